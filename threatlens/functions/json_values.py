@@ -1,16 +1,24 @@
 """Loosely shaped JSON as Spark variants.
 
 A key in a security log may be absent, null, a number, a string or an object, and each means
-something else. A fixed ``from_json`` schema loses these differences; a variant keeps them. An absent
+something else. A schema of strings or numbers loses these differences; variants keep them. An absent
 key is SQL null here, while an explicit JSON null is a variant that holds null.
+
+Spark's parsers stop after the first value and ignore what follows. To find out whether a line is
+exactly one value, it is parsed as ``[line, seal]``. The seal then has to come second, and as it is the
+line's own hash, no line can forge it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+
+from threatlens.schemas import LONG, TEXT, schema_of
 
 # A top-level key, in which a dot is an ordinary character, or a tuple of nested keys.
 KeyPath = str | tuple[str, ...]
@@ -18,6 +26,23 @@ KeyPath = str | tuple[str, ...]
 # Stands between texts that are searched together, so that no keyword matches across two of them.
 TEXT_BREAK = "\uffff"
 
+_SEAL_KEY = "threatlens seal"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+
+class JsonValue(NamedTuple):
+    """A variant beside its text: a string unchanged, null as null, and anything else as JSON."""
+
+    variant: Column
+    text: Column
+
+    def is_absent(self) -> Column:
+        return self.variant.isNull()
+
+    def is_string(self) -> Column:
+        """Tells ``"7.5"`` from ``7.5``. It is costly, so it is asked only where the text leaves a doubt."""
+        return F.schema_of_variant(self.variant) == "STRING"
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of a repeated key count. By default Spark rejects the whole line."""
@@ -25,68 +50,80 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_sealed(line: Column) -> Column:
-    """The line parsed as ``[line, seal]``, for :func:`is_one_value` and :func:`unseal`.
-
-    Spark's parser stops after the first value and ignores what follows. The seal comes second only
-    if the line is exactly one value, and as it is the line's own hash, no line can forge it.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), _seal(line), F.lit('"]')))
+    """The whole line as a variant, for :func:`is_one_value` and :func:`unseal`."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
 
 
 def is_one_value(sealed: Column, line: Column) -> Column:
     """Whether the line holds exactly one JSON value."""
-    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_seal(line))
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(line))
 
 
 def unseal(sealed: Column) -> Column:
-    """The value of a line that passed :func:`is_one_value`."""
-    return _at(sealed, "$[0]")
+    """The value of a line that holds exactly one."""
+    return F.try_variant_get(sealed, "$[0]", "variant")
+
 
+def opens_object(line: Column) -> Column:
+    """Whether the line starts like a JSON object."""
+    return line.startswith("{") | line.rlike(r"\A\s++\{")
 
-def _seal(line: Column) -> Column:
-    return F.hex(F.xxhash64(line))
 
+class ObjectReader:
+    """Picks some keys out of JSON objects in one pass over their text.
 
-def _at(value: Column, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
+    This is several times faster than parsing the whole object and asking it for each key, because
+    most keys are absent and Spark pays an exception for every lookup that fails.
+    """
 
+    def __init__(self, paths: Iterable[KeyPath]):
+        self._top_keys = list(dict.fromkeys(_steps(path)[0] for path in paths))
 
-def member(value: Column, path: KeyPath) -> Column:
-    """The value under a key; null if the key is absent or its parent is no object."""
-    keys = (path,) if isinstance(path, str) else path
-    return _at(value, "$" + "".join(f'["{key}"]' if "'" in key else f"['{key}']" for key in keys))
+    def parse(self, line: Column) -> Column:
+        """The parsed line, for :meth:`is_object` and :meth:`picked`."""
+        item = StructType([*[StructField(key, VariantType()) for key in self._top_keys], StructField(_SEAL_KEY, LONG)])
+        sealed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_SEAL_KEY}":'), F.xxhash64(line), F.lit("}]}"))
+        return F.from_json(F.when(opens_object(line), sealed), schema_of(items=ArrayType(item), corrupt=TEXT), _STRICT_JSON)
 
+    def is_object(self, parsed: Column, line: Column) -> Column:
+        """Whether the line holds exactly one JSON object."""
+        return parsed["corrupt"].isNull() & F.get(parsed["items"], 1)[_SEAL_KEY].eqNullSafe(F.xxhash64(line))
 
-def first_present(value: Column, paths: Sequence[KeyPath]) -> Column:
-    """The value under the first of several keys that is present, even if it holds null."""
-    if not paths:
-        return F.lit(None).cast("variant")
-    return F.coalesce(*[member(value, path) for path in paths])
+    def picked(self, parsed: Column) -> Column:
+        """The object's wanted keys, renamed by position because Spark's field names ignore case."""
+        fields = {f"key_{place}": VariantType() for place in range(len(self._top_keys))}
+        return F.get(parsed["items"], 0).cast(schema_of(**fields, seal=LONG))
 
+    def first_present(self, picked: Column, paths: Sequence[KeyPath]) -> Column:
+        """The variant under the first of several keys that is present, even if it holds null."""
+        return F.coalesce(*[self._member(picked, path) for path in paths], F.lit(None).cast("variant"))
 
-def as_text(value: Column) -> Column:
-    """A string unchanged, null as null, and any other value as its JSON text."""
-    return value.cast("string")
+    def _member(self, picked: Column, path: KeyPath) -> Column:
+        top, *nested = _steps(path)
+        value = picked[f"key_{self._top_keys.index(top)}"]
+        for key in nested:
+            value = F.try_element_at(members(value), F.lit(key))
+        return value
 
 
-def is_string(value: Column) -> Column:
-    """Whether the value is a JSON string, which tells ``"7.5"`` from ``7.5``."""
-    return F.schema_of_variant(value) == "STRING"
+def _steps(path: KeyPath) -> tuple[str, ...]:
+    return (path,) if isinstance(path, str) else path
 
 
-def members(value: Column) -> Column:
+def members(variant: Column) -> Column:
     """The keys and values of an object as a map; null for any other value."""
-    return value.try_cast("map<string,variant>")
+    return variant.try_cast("map<string,variant>")
 
 
-def json_type(variant_schema: Column) -> Column:
-    """The JSON name of the type that ``schema_of_variant`` reports."""
+def json_type(variant: Column) -> Column:
+    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    schema = F.schema_of_variant(variant)
     return (
-        F.when(variant_schema == "STRING", "string")
-        .when(variant_schema.startswith("OBJECT"), "object")
-        .when(variant_schema.startswith("ARRAY"), "array")
-        .when(variant_schema == "BOOLEAN", "boolean")
-        .when(variant_schema == "VOID", "null")
+        F.when(schema == "STRING", "string")
+        .when(schema.startswith("OBJECT"), "object")
+        .when(schema.startswith("ARRAY"), "array")
+        .when(schema == "BOOLEAN", "boolean")
+        .when(schema == "VOID", "null")
         .otherwise("number")
     )
 

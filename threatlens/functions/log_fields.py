@@ -10,16 +10,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from threatlens.functions.json_values import (
-    TEXT_BREAK,
-    as_text,
-    decoded_tokens,
-    first_present,
-    is_string,
-    member,
-)
+from threatlens.functions.json_values import TEXT_BREAK, JsonValue, decoded_tokens
 from threatlens.functions.times import feed_time, whole_seconds
-from threatlens.functions.values import INTEGER, empty_as_null, to_double
+from threatlens.functions.values import INTEGER, choose, empty_as_null
 
 # Keywords and the attack that each names. The first in this order that occurs decides.
 ATTACK_KEYWORDS = (
@@ -36,9 +29,6 @@ ATTACK_KEYWORDS = (
 )
 DEFAULT_ATTACK_TYPE = "Malware"
 
-# The keys whose values describe what happened, besides the alert object itself.
-DESCRIPTIVE_KEYS = ("signature", "category", "event_type", "message")
-
 # Severity words on the feed's scale of 1 to 10.
 SEVERITY_WORDS = {"critical": 8, "high": 8, "medium": 5, "low": 2}
 LOWEST_SEVERITY, DEFAULT_SEVERITY, HIGHEST_SEVERITY = 1, 5, 10
@@ -50,13 +40,7 @@ _NO_TIME = ("0", "0.0", "-0.0", "false", "[]", "{}")
 _JSON_PUNCTUATION = frozenset('"{}[]:,')
 
 
-def descriptive_values(record: Column) -> dict[str, Column]:
-    """The values to search for keywords. A key inside ``alert`` replaces the top-level one."""
-    values = {key: first_present(record, [("alert", key), key]) for key in DESCRIPTIVE_KEYS}
-    return {**values, "alert": member(record, "alert")}
-
-
-def search_text(values: Iterable[Column], keywords: Iterable[str] | None = None) -> Column:
+def search_text(values: Iterable[JsonValue], keywords: Iterable[str] | None = None) -> Column:
     """The lower-cased texts of ``values``, joined so that no keyword can match across two of them.
 
     An object or array is searched as its JSON text where that finds the same as searching its
@@ -64,31 +48,30 @@ def search_text(values: Iterable[Column], keywords: Iterable[str] | None = None)
     """
     plain_keywords = keywords is not None and all(_JSON_PUNCTUATION.isdisjoint(word) for word in keywords)
 
-    def searchable(value: Column) -> Column:
-        text = as_text(value)
-        encoded = text.contains("\\") & ~is_string(value) if plain_keywords else ~is_string(value)
-        return F.when(encoded, decoded_tokens(text)).otherwise(text)
+    def searchable(value: JsonValue) -> Column:
+        encoded = value.text.contains("\\") & ~value.is_string() if plain_keywords else ~value.is_string()
+        return F.when(encoded, decoded_tokens(value.text)).otherwise(value.text)
 
     return F.lower(F.concat_ws(TEXT_BREAK, *[searchable(value) for value in values]))
 
 
-def first_match(text: Column, rules: Sequence[tuple[str, object]]) -> Column:
-    """The result of the first ``(keyword, result)`` rule whose keyword occurs in the lower-cased text."""
-    matches = [F.when(text.contains(keyword.lower()), result) for keyword, result in rules]
-    return F.coalesce(*matches, F.lit(None))
+def first_keyword(text: Column, keywords: Sequence[str]) -> Column:
+    """The place, from 0, of the first of ``keywords`` that occurs in the lower-cased text; null if none does."""
+    matches = [F.when(text.contains(keyword.lower()), place) for place, keyword in enumerate(keywords)]
+    return F.coalesce(*matches, F.lit(None).cast("int"))
 
 
 def infer_attack_type(
     text: Column, rules: Sequence[tuple[str, str]] = ATTACK_KEYWORDS, default: str = DEFAULT_ATTACK_TYPE
 ) -> Column:
     """The attack that the lower-cased text names, by the order of ``rules``, not that of the text."""
-    return F.coalesce(first_match(text, rules), F.lit(default))
+    rule = first_keyword(text, [keyword for keyword, _ in rules])
+    return F.coalesce(choose([attack for _, attack in rules], rule), F.lit(default))
 
 
-def lacks_time(value: Column) -> Column:
+def lacks_time(value: JsonValue) -> Column:
     """Whether the value is absent, null, empty, 0 or false."""
-    text = as_text(value)
-    return empty_as_null(text).isNull() | (text.isin(*_NO_TIME) & ~is_string(value))
+    return value.text.isNull() | (value.text == "") | (value.text.isin(*_NO_TIME) & ~value.is_string())
 
 
 def read_log_time(text: Column) -> Column:
@@ -96,24 +79,21 @@ def read_log_time(text: Column) -> Column:
     return feed_time(F.replace(F.substring(text, 1, 19), F.lit("T"), F.lit(" ")))
 
 
-def normalize_timestamp(value: Column, received_at: Column) -> Column:
+def normalize_timestamp(value: JsonValue, received_at: Column) -> Column:
     """The event's time: null if it is unreadable, and the time of receipt if none is given."""
-    return F.when(lacks_time(value), whole_seconds(received_at)).otherwise(read_log_time(as_text(value)))
+    return F.when(lacks_time(value), whole_seconds(received_at)).otherwise(read_log_time(value.text))
 
 
 def severity_of_text(text: Column) -> Column:
     """The severity that an integer or a severity word in any case states, not yet clamped."""
-    level = F.when(text.rlike(INTEGER), text.try_cast("double"))
-    for word, severity in SEVERITY_WORDS.items():
-        level = level.when(F.lower(text) == word, float(severity))
-    return level
+    words = F.map_from_arrays(F.lit(list(SEVERITY_WORDS)), F.lit(list(SEVERITY_WORDS.values())))
+    return F.when(text.rlike(INTEGER), text.try_cast("double")).otherwise(F.try_element_at(words, F.lower(text)))
 
 
-def read_severity(value: Column) -> Column:
+def read_severity(value: JsonValue) -> Column:
     """The severity that a JSON value states, not yet clamped. Booleans count as the lowest."""
-    text = as_text(value)
-    unquoted = F.when(text.isin("true", "false"), float(LOWEST_SEVERITY)).otherwise(text.try_cast("double"))
-    return F.coalesce(severity_of_text(text), F.when(~is_string(value), unquoted))
+    unquoted = F.when(value.text.isin("true", "false"), float(LOWEST_SEVERITY)).otherwise(value.text.try_cast("double"))
+    return F.coalesce(severity_of_text(value.text), F.when(~value.is_string(), unquoted))
 
 
 def normalize_severity(level: Column) -> Column:
@@ -122,11 +102,6 @@ def normalize_severity(level: Column) -> Column:
     return F.least(F.greatest(given, F.lit(LOWEST_SEVERITY)), F.lit(HIGHEST_SEVERITY)).cast("int")
 
 
-def read_bytes(value: Column) -> Column:
-    """The byte count that a number or a numeric string states."""
-    return to_double(as_text(value))
-
-
 def bytes_to_gb(byte_count: Column) -> Column:
     """Gigabytes to four decimals, ties to even; 0 for null.
 
@@ -135,7 +110,6 @@ def bytes_to_gb(byte_count: Column) -> Column:
     return F.coalesce(F.rint(byte_count / BYTES_PER_GB * 1e4) / 1e4, F.lit(0.0))
 
 
-def text_field(value: Column, if_absent: str | None = None) -> Column:
+def text_field(value: JsonValue, if_absent: str | None = None) -> Column:
     """The value as text, null if it is null or empty, and ``if_absent`` if its key is absent."""
-    text = empty_as_null(as_text(value))
-    return text if if_absent is None else F.when(value.isNull(), if_absent).otherwise(text)
+    return F.when(value.is_absent(), if_absent).otherwise(empty_as_null(value.text))

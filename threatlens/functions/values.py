@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from threatlens.functions.times import feed_time
 from threatlens.schemas import DOUBLE, FLAG, INT, LONG, TEXT, TIME
@@ -22,7 +24,7 @@ def nan_as_null(number: Column) -> Column:
 
 def empty_as_null(text: Column) -> Column:
     """Null in place of empty text."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def is_blank(text: Column) -> Column:
@@ -30,6 +32,11 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"\A\s*+\z")
 
 
+def choose(options: Sequence, place: Column, kind: DataType = TEXT) -> Column:
+    """The constant at a place counted from 0; null for any other place."""
+    return F.get(F.lit(list(options)).cast(ArrayType(kind)), place.cast("int"))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """100 times ``part`` over ``whole``; null if ``whole`` is 0."""
     return F.try_divide(part * 100.0, whole)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions.json_values import json_type, members
-from threatlens.operators.logs import LINE_STATUSES, STANDARD_KEYS, LogKeys, json_records, read_fields
+from threatlens.operators.logs import LINE_STATUSES, STANDARD_KEYS, LogKeys, json_records, parse_log_lines, read_fields
 
 
 def status_counts() -> list[Column]:
@@ -25,7 +25,7 @@ def fallback_counts(lines: DataFrame, keys: LogKeys = STANDARD_KEYS) -> DataFram
         return F.count_if(F.col(field).isNull()).alias(name)
 
     return (
-        read_fields(json_records(lines), keys)
+        read_fields(parse_log_lines(lines, keys))
         .groupBy("source")
         .agg(
             F.count("*").alias("events"),
@@ -41,21 +41,27 @@ def fallback_counts(lines: DataFrame, keys: LogKeys = STANDARD_KEYS) -> DataFram
 
 
 def key_inventory(lines: DataFrame) -> DataFrame:
-    """Per sensor, the keys of the two levels that the normalizer reads, with JSON type and frequency."""
-    top_level = json_records(lines).select("source", F.explode(members(F.col("record"))).alias("key", "value"))
-    inner = F.col("inner")
-
-    def entry(parent: Column, key: Column, schema: Column) -> Column:
-        return F.struct(parent.alias("parent_key"), key.alias("key_name"), schema.alias("schema"))
-
-    own_schema = F.when(inner.isNull(), F.schema_of_variant("value")).otherwise("OBJECT")
-    itself = entry(F.lit(None).cast("string"), F.col("key"), own_schema)
-    nested = F.transform(F.map_entries(inner), lambda it: entry(F.col("key"), it.key, F.schema_of_variant(it.value)))
-    entries = F.when(inner.isNull(), F.array(itself)).otherwise(F.array_append(nested, itself))
-    keys = top_level.withColumn("inner", members(F.col("value"))).select("source", F.inline(entries))
-    return keys.groupBy("source", "parent_key", "key_name", json_type(F.col("schema")).alias("json_type")).agg(
-        F.count("*").alias("line_count")
+    """Per sensor, the keys of the two levels that the normalizer reads, with JSON type and frequency.
+
+    Lines of the same shape have the same keys and types, so only one example of each is taken apart.
+    """
+    shapes = (
+        json_records(lines)
+        .groupBy("source", F.schema_of_variant("record"))
+        .agg(F.count("*").alias("lines"), F.any_value("line").alias("example"))
+    )
+    top_level = shapes.select(
+        "source", "lines", F.lit(None).alias("parent_key"), F.explode(members(F.try_parse_json("example")))
+    )
+    itself = F.array(F.struct("parent_key", "key", "value"))
+    nested = F.transform(
+        F.map_entries(members(F.col("value"))),
+        lambda inner: F.struct(F.col("key").alias("parent_key"), inner.key.alias("key"), inner.value.alias("value")),
     )
+    keys = top_level.select("source", "lines", F.inline(F.concat(itself, F.coalesce(nested, F.array()))))
+    return keys.groupBy(
+        "source", "parent_key", F.col("key").alias("key_name"), json_type(F.col("value")).alias("json_type")
+    ).agg(F.sum("lines").alias("line_count"))
 
 
 def source_profile(events: DataFrame) -> DataFrame:

@@ -6,18 +6,18 @@ there is one. Every step is a projection, so normalizing needs no shuffle and al
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions import json_values, log_fields
-from threatlens.functions.json_values import KeyPath
-from threatlens.functions.values import is_blank
+from threatlens.functions.json_values import JsonValue, KeyPath, ObjectReader
+from threatlens.functions.values import choose, is_blank, to_double
 from threatlens.operators.shaping import evaluate_once
-from threatlens.schemas import FEED_FIELDS
+from threatlens.schemas import FEED_FIELDS, LONG
 from threatlens.sources.workspace import materialize
 
 ACCEPTED, BLANK, NON_OBJECT, MALFORMED = LINE_STATUSES = ("accepted", "blank", "non_object", "malformed")
@@ -25,6 +25,15 @@ ACCEPTED, BLANK, NON_OBJECT, MALFORMED = LINE_STATUSES = ("accepted", "blank", "
 # What an event says where its log line says nothing. A sensor reports a detection, not an outcome.
 UNKNOWN_PLACE, UNKNOWN_EVENT_TYPE, DETECTED = "Unknown", "unknown", "Detected"
 
+# The values that are searched for keywords. A key inside the alert object replaces the top-level one.
+SEARCHED_VALUES = {
+    "searched_signature": [("alert", "signature"), "signature"],
+    "searched_category": [("alert", "category"), "category"],
+    "searched_event_type": [("alert", "event_type"), "event_type"],
+    "searched_message": [("alert", "message"), "message"],
+    "searched_alert": ["alert"],
+}
+
 # Keyword rules are compiled into the plan, this many in one pass over the lines.
 RULES_PER_PASS = 500
 
@@ -64,58 +73,80 @@ def line_ids(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name == "line_id"]
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``status`` and its parsed ``record``. Only exactly one JSON object is accepted."""
+def parse_lines(lines: DataFrame, wanted: Mapping[str, Sequence[KeyPath]] | None = None) -> DataFrame:
+    """Add each line's ``status``, and per ``wanted`` name the variant under the first present of its keys.
+
+    Only a line of exactly one JSON object is accepted.
+    """
     json_values.allow_repeated_keys(lines.sparkSession)
-    line, sealed = F.col("line"), F.col("sealed")
-    parsed = evaluate_once(lines, sealed=json_values.parse_sealed(line))
-    as_value = F.when(line.startswith("{") | line.rlike(r"\A\s++\{"), ACCEPTED).otherwise(NON_OBJECT)
-    status = F.when(json_values.is_one_value(sealed, line), as_value).when(is_blank(line), BLANK).otherwise(MALFORMED)
-    return parsed.select(*lines.columns, status.alias("status"), json_values.unseal(sealed).alias("record"))
+    wanted = wanted or {}
+    reader = ObjectReader(path for paths in wanted.values() for path in paths)
+    line, parsed = F.col("line"), F.col("parsed")
+    status = (
+        F.when(reader.is_object(parsed, line), ACCEPTED)
+        .when(is_blank(line), BLANK)
+        .when(parsed.isNull() & json_values.is_one_value(json_values.parse_sealed(line), line), NON_OBJECT)
+        .otherwise(MALFORMED)
+    )
+    values = [reader.first_present(F.col("picked"), paths).alias(f"{name}_value") for name, paths in wanted.items()]
+    return (
+        evaluate_once(lines, parsed=reader.parse(line))
+        .withColumn("picked", reader.picked(parsed))
+        .select(*lines.columns, status.alias("status"), *values)
+    )
 
 
-def accepted(classified: DataFrame) -> DataFrame:
-    """The lines of :func:`classify_lines` that hold a JSON object."""
-    return classified.filter(F.col("status") == ACCEPTED).drop("status")
+def parse_log_lines(lines: DataFrame, keys: LogKeys = STANDARD_KEYS) -> DataFrame:
+    """:func:`parse_lines` for everything that the normalizer reads."""
+    return parse_lines(lines, {**vars(keys), **SEARCHED_VALUES})
 
 
 def json_records(lines: DataFrame) -> DataFrame:
-    """The lines that hold a JSON object, with that object as ``record``."""
-    return accepted(classify_lines(lines))
+    """The lines that hold a JSON object, with that whole object as the variant ``record``."""
+    json_values.allow_repeated_keys(lines.sparkSession)
+    line, sealed = F.col("line"), F.col("sealed")
+    parsed = evaluate_once(lines.filter(json_values.opens_object(line)), sealed=json_values.parse_sealed(line))
+    objects = parsed.filter(json_values.is_one_value(sealed, line))
+    return objects.select(*lines.columns, json_values.unseal(sealed).alias("record"))
 
 
-def _with_search_text(records: DataFrame, keywords: Iterable[str] | None) -> DataFrame:
-    values = {f"{key}_value": value for key, value in log_fields.descriptive_values(F.col("record")).items()}
-    text = log_fields.search_text([F.col(name) for name in values], keywords)
-    return records.withColumns(values).select(*records.columns, text.alias("text"))
+def _accepted_with_texts(parsed: DataFrame) -> DataFrame:
+    """Each value is turned into text in a projection of its own: once, or never if nothing selects it."""
+    names = [name.removesuffix("_value") for name, kind in parsed.dtypes if kind == "variant"]
+    texts = {f"{name}_text": F.col(f"{name}_value").cast("string") for name in names}
+    return parsed.filter(F.col("status") == ACCEPTED).withColumns(texts)
 
 
-def read_fields(
-    records: DataFrame,
-    keys: LogKeys = STANDARD_KEYS,
-    keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS,
-) -> DataFrame:
-    """What each record states. ``keyword``, ``named_attack``, ``level`` and ``byte_count`` may be null.
+def _value(name: str) -> JsonValue:
+    return JsonValue(F.col(f"{name}_value"), F.col(f"{name}_text"))
 
-    Each value is looked up in a projection of its own, so it is fetched once however often it is
-    used, and not at all if no selected column needs it.
-    """
-    looked_up = {f"{name}_value": json_values.first_present(F.col("record"), paths) for name, paths in vars(keys).items()}
-    values = _with_search_text(records, [keyword for keyword, _ in keywords]).withColumns(looked_up)
-    time, text = F.col("time_value"), F.col("text")
-    return values.select(
-        *line_ids(records),
+
+def _search_text(keywords: Iterable[str] | None) -> Column:
+    return log_fields.search_text(map(_value, SEARCHED_VALUES), keywords)
+
+
+def read_fields(parsed: DataFrame, keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS) -> DataFrame:
+    """What each accepted line of :func:`parse_log_lines` states, before any default is filled in."""
+    words, attacks = [word for word, _ in keywords], [attack for _, attack in keywords]
+    searched = evaluate_once(_accepted_with_texts(parsed), text=_search_text(words) if words else F.lit(""))
+    stated = evaluate_once(
+        searched.withColumn("rule", log_fields.first_keyword(F.col("text"), words)),
+        ts=log_fields.normalize_timestamp(_value("time"), F.col("received_at")),
+        level=log_fields.read_severity(_value("severity")),
+        byte_count=to_double(_value("byte_count").text),
+    )
+    return stated.select(
+        *line_ids(parsed),
         "source",
-        log_fields.lacks_time(time).alias("lacks_time"),
-        log_fields.normalize_timestamp(time, F.col("received_at")).alias("ts"),
-        log_fields.first_match(text, [(keyword, keyword) for keyword, _ in keywords]).cast("string").alias("keyword"),
-        log_fields.first_match(text, keywords).cast("string").alias("named_attack"),
-        log_fields.read_severity(F.col("severity_value")).alias("level"),
-        log_fields.read_bytes(F.col("byte_count_value")).alias("byte_count"),
-        *[log_fields.text_field(F.col(f"{name}_value")).alias(name) for name in ("src_ip", "dst_ip", "protocol")],
-        log_fields.text_field(F.col("country_value"), UNKNOWN_PLACE).alias("country"),
-        log_fields.text_field(F.col("industry_value"), UNKNOWN_PLACE).alias("industry"),
-        log_fields.text_field(F.col("event_type_value"), UNKNOWN_EVENT_TYPE).alias("raw_event_type"),
+        "ts",
+        "level",
+        "byte_count",
+        log_fields.lacks_time(_value("time")).alias("lacks_time"),
+        choose(words, F.col("rule")).alias("keyword"),
+        choose(attacks, F.col("rule")).alias("named_attack"),
+        *[log_fields.text_field(_value(name)).alias(name) for name in ("src_ip", "dst_ip", "protocol")],
+        *[log_fields.text_field(_value(name), UNKNOWN_PLACE).alias(name) for name in ("country", "industry")],
+        log_fields.text_field(_value("event_type"), UNKNOWN_EVENT_TYPE).alias("raw_event_type"),
     )
 
 
@@ -132,15 +163,9 @@ def with_defaults(fields: DataFrame, default_attack: str = log_fields.DEFAULT_AT
     )
 
 
-def normalize_records(
-    records: DataFrame,
-    keys: LogKeys = STANDARD_KEYS,
-    keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS,
-    default_attack: str = log_fields.DEFAULT_ATTACK_TYPE,
-) -> DataFrame:
-    """One feed event per parsed record."""
-    events = with_defaults(read_fields(records, keys, keywords), default_attack)
-    return events.select(*line_ids(records), *FEED_FIELDS.names)
+def as_events(fields: DataFrame, default_attack: str = log_fields.DEFAULT_ATTACK_TYPE) -> DataFrame:
+    """The stated fields as feed events."""
+    return with_defaults(fields, default_attack).select(*line_ids(fields), *FEED_FIELDS.names)
 
 
 def normalize_logs(
@@ -150,12 +175,12 @@ def normalize_logs(
     default_attack: str = log_fields.DEFAULT_ATTACK_TYPE,
 ) -> DataFrame:
     """One feed event per line that holds a JSON object. Other lines are skipped."""
-    return normalize_records(json_records(lines), keys, keywords, default_attack)
+    return as_events(read_fields(parse_log_lines(lines, keys), keywords), default_attack)
 
 
 def explain_attack_types(lines: DataFrame) -> DataFrame:
     """Each line's attack type beside the built-in keyword that decided it; null where the default did."""
-    events = with_defaults(read_fields(json_records(lines)))
+    events = with_defaults(read_fields(parse_log_lines(lines)))
     return events.select(*line_ids(lines), "source", "keyword", "attack_type")
 
 
@@ -170,16 +195,18 @@ def classify_by_rules(
     ordered = rules.select("rule_id", "keyword", "attack_type").orderBy("rule_id")
     head = ordered.take(RULES_PER_PASS + 1)
     one_pass = len(head) <= RULES_PER_PASS
-    texts = _with_search_text(json_records(lines), [rule.keyword for rule in head] if one_pass else None)
-    ids, text, decided = line_ids(lines), F.col("text"), F.col("rule")
-    state = texts.select(*ids, "text", F.lit(None).cast("struct<rule_id:bigint,attack_type:string>").alias("rule"))
+    searched = _search_text([rule.keyword for rule in head] if one_pass else None)
+    texts = evaluate_once(_accepted_with_texts(parse_lines(lines, SEARCHED_VALUES)), text=searched)
+    ids, undecided = line_ids(lines), F.col("rule_id").isNull()
+    state = texts.select(*ids, "text", F.lit(None).cast(LONG).alias("rule_id"), F.lit(default_attack).alias("attack_type"))
     for number, page in enumerate(batched(head if one_pass else ordered.toLocalIterator(), RULES_PER_PASS)):
         if number:
-            state = materialize(state.withColumn("text", F.when(decided.isNull(), text)), "undecided-lines")
-        place = log_fields.first_match(text, [(rule.keyword, index) for index, rule in enumerate(page)])
-        verdicts = F.arrays_zip(
-            F.lit([rule.rule_id for rule in page]).cast("array<bigint>").alias("rule_id"),
-            F.lit([rule.attack_type for rule in page]).alias("attack_type"),
+            state = materialize(state.withColumn("text", F.when(undecided, F.col("text"))), "undecided-lines")
+        rule_ids, words, attacks = zip(*page, strict=True)
+        state = state.withColumn("rule", log_fields.first_keyword(F.col("text"), words)).withColumns(
+            {
+                "rule_id": F.coalesce(choose(rule_ids, F.col("rule"), LONG), "rule_id"),
+                "attack_type": F.coalesce(choose(attacks, F.col("rule")), "attack_type"),
+            }
         )
-        state = state.withColumn("rule", F.coalesce(decided, F.get(verdicts, place)))
-    return state.select(*ids, "rule.rule_id", F.coalesce("rule.attack_type", F.lit(default_attack)).alias("attack_type"))
+    return state.select(*ids, "rule_id", "attack_type")

@@ -18,6 +18,8 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
     After a plain projection, Catalyst copies an expression into every filter that it pushes down.
     Nothing that reads a generator's output can be pushed below it, and this one yields one row.
+    A generator also starts a new method in the generated code, which matters for wide projections:
+    the JVM never compiles a method of over 8,000 bytes.
     """
     computed = F.struct(*[column.alias(name) for name, column in columns.items()])
     return rows.select("*", F.inline(F.array(computed)))

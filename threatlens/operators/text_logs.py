@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 
 from threatlens.functions import log_fields
 from threatlens.functions.times import feed_time, utc_day, whole_seconds
-from threatlens.functions.values import empty_as_null, to_double
-from threatlens.operators.logs import (
-    MALFORMED,
-    UNKNOWN_EVENT_TYPE,
-    UNKNOWN_PLACE,
-    classify_lines,
-    line_ids,
-    with_defaults,
-)
-from threatlens.schemas import FEED_FIELDS
+from threatlens.functions.values import choose, empty_as_null, to_double
+from threatlens.operators.logs import MALFORMED, UNKNOWN_EVENT_TYPE, UNKNOWN_PLACE, as_events, parse_lines
+from threatlens.operators.shaping import evaluate_once
+from threatlens.schemas import INT
 
 # The keys that firewalls use for each field, in any case. The leftmost in the line counts.
 FIELD_KEYS = {
@@ -44,23 +38,25 @@ SYSLOG_SEVERITIES = (10, 9, 8, 7, 5, 3, 2, 1)
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _LOOKS_LIKE_JSON = r'\A\s*+(?:\{|\[\s*+[{\["])'
-_PRIORITY = r"\A\s*+<(\d{1,3})>"
-_START = r"\A\s*+(?:<\d{1,3}>(?:1 )?)?\[?"
-_FULL_TIME = _START + r"(\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d)"
-_YEARLESS_TIME = _START + rf"((?:{'|'.join(MONTHS)}) {{1,2}}\d\d? \d\d:\d\d:\d\d)"
-# The time and host of a syslog header. The host's name says nothing about the attack.
-_HEADER = rf"\A\s*+(?:<\d{{1,3}}>1 \S++ \S++ |(?:<\d{{1,3}}>)?(?:{'|'.join(MONTHS)}) +\d\d? [\d:]{{8}} [^\s:]++ )"
-_PROGRAM = _HEADER + r"([\w./][\w./-]*+)"
-_VERDICT = r"(?i)(?<![\w=./-])(pass|accept|allow|block|deny|drop|reject)(?![\w=./-])"
-_PEER = r"\bfrom (\d{1,3}(?:\.\d{1,3}){3}|[\da-fA-F:]*::[\da-fA-F:]*+|(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4})"
-
-
-def _found(line: Column, pattern: str) -> Column:
-    return empty_as_null(F.regexp_extract(line, pattern, 1))
+_START = r"\A\s*+(?:<\d{1,3}>(?:1 )?)?"
+_YEARLESS_TIME = rf"(?:{'|'.join(MONTHS)})  ?\d\d? \d\d:\d\d:\d\d"
+_FULL_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
+_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}|[\da-fA-F:]{0,34}::[\da-fA-F:]*+|(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
+# A syslog header up to the host, whose name says nothing about the attack.
+_HEADER = rf"\A\s*+(?:<\d{{1,3}}>1 \S++ \S++ |(?:<\d{{1,3}}>)?{_YEARLESS_TIME} [^\s:]++ )"
+_PARTS = {
+    "priority": r"\A\s*+<(\d{1,3})>",
+    "full_time": rf"{_START}\[?({_FULL_TIME})",
+    "yearless_time": rf"{_START}({_YEARLESS_TIME})",
+    "program": rf"{_HEADER}([\w./][\w./-]*+)",
+    "verdict": r"(?i)(?<![\w=./-])(pass|accept|allow|block|deny|drop|reject)(?![\w=./-])",
+    "peer": rf"\bfrom ({_ADDRESS})",
+}
 
 
 def _field(line: Column, keys: Sequence[str]) -> Column:
-    return _found(line, rf'(?i)(?<![\w.-])(?:{"|".join(keys)})="?+((?<=")[^"]*+|[^\s,;|]*+)')
+    """The value of ``key=value`` or ``key="value"``; empty if the line has none of the keys."""
+    return F.regexp_extract(line, rf'(?i)(?<![\w.-])(?:{"|".join(keys)})="?+((?<=")[^"]*+|[^\s,;|]*+)', 1)
 
 
 def _dated(yearless: Column, received_at: Column) -> Column:
@@ -75,7 +71,7 @@ def _dated(yearless: Column, received_at: Column) -> Column:
 def text_lines(lines: DataFrame) -> DataFrame:
     """The lines that are plain text: not blank, not JSON, and not the cut-off start of a JSON record."""
     candidates = lines.filter(~F.col("line").startswith("{")).filter(~F.col("line").rlike(_LOOKS_LIKE_JSON))
-    return classify_lines(candidates).filter(F.col("status") == MALFORMED).select(*lines.columns)
+    return parse_lines(candidates).filter(F.col("status") == MALFORMED).select(*lines.columns)
 
 
 def normalize_text_logs(
@@ -89,34 +85,28 @@ def normalize_text_logs(
     a severity field or else the syslog priority.
     """
     line, received_at = F.col("line"), F.col("received_at")
-    parts = text_lines(lines).withColumns(
-        {
-            **{name: _field(line, keys) for name, keys in FIELD_KEYS.items()},
-            "full_time": _found(line, _FULL_TIME),
-            "yearless_time": _found(line, _YEARLESS_TIME),
-            "text": F.lower(F.regexp_replace(line, _HEADER, "")),
-        }
-    )
+    found = text_lines(lines).withColumns({name: _field(line, keys) for name, keys in FIELD_KEYS.items()})
+    parts = evaluate_once(
+        found,
+        **{name: F.regexp_extract(line, pattern, 1) for name, pattern in _PARTS.items()},
+        text=F.lower(F.regexp_replace(line, _HEADER, "")),
+    ).withColumns({name: empty_as_null(F.col(name)) for name in [*FIELD_KEYS, *_PARTS]})
     stated_time = F.coalesce("full_time", F.concat("date", F.lit(" "), "time"))
     ts = (
         F.when(stated_time.isNotNull(), log_fields.read_log_time(stated_time))
         .when(F.col("yearless_time").isNotNull(), _dated(F.col("yearless_time"), received_at))
         .otherwise(whole_seconds(received_at))
     )
-    by_priority = F.get(F.lit(list(SYSLOG_SEVERITIES)), _found(line, _PRIORITY).cast("int") % 8)
-    event_type = F.coalesce(
-        F.lower(F.coalesce("action", _found(line, _VERDICT))), _found(line, _PROGRAM), F.lit(UNKNOWN_EVENT_TYPE)
-    )
-    fields = parts.withColumns(
+    by_priority = choose(SYSLOG_SEVERITIES, F.col("priority").cast(INT) % len(SYSLOG_SEVERITIES), INT)
+    fields = evaluate_once(parts, ts=ts).withColumns(
         {
-            "ts": ts,
-            "named_attack": log_fields.first_match(F.col("text"), keywords),
+            "named_attack": log_fields.infer_attack_type(F.col("text"), keywords, default_attack),
             "level": F.coalesce(log_fields.severity_of_text(F.col("level")), by_priority),
             "byte_count": to_double(F.col("byte_count")),
-            "src_ip": F.coalesce("src_ip", _found(line, _PEER)),
+            "src_ip": F.coalesce("src_ip", "peer"),
             "country": F.coalesce("country", F.lit(UNKNOWN_PLACE)),
             "industry": F.coalesce("industry", F.lit(UNKNOWN_PLACE)),
-            "raw_event_type": event_type,
+            "raw_event_type": F.coalesce(F.lower(F.coalesce("action", "verdict")), "program", F.lit(UNKNOWN_EVENT_TYPE)),
         }
     )
-    return with_defaults(fields, default_attack).select(*line_ids(lines), *FEED_FIELDS.names)
+    return as_events(fields)

@@ -33,8 +33,8 @@ class Ingestion:
 def ingest_logs(lines: DataFrame, feed: LiveFeed, keys: logs.LogKeys = logs.STANDARD_KEYS) -> Ingestion:
     """Normalize log lines and append the events to the feed. Unusable lines are skipped and counted."""
     tally = Observation()
-    classified = logs.classify_lines(lines).observe(tally, *status_counts())
-    events = materialize(logs.normalize_records(logs.accepted(classified), keys), "log-events")
+    parsed = logs.parse_log_lines(lines, keys).observe(tally, *status_counts())
+    events = materialize(logs.as_events(logs.read_fields(parsed)), "log-events")
     feed.append(events, LOG_WRITER)
     ingestion = Ingestion(events, observed(tally))
     log.info("appended to %s: %s", feed.root.path, ingestion.lines)
@@ -56,5 +56,5 @@ def audit_logs(lines: DataFrame, quarantine: PathLike) -> DataFrame:
     """Each sensor's lines by status. Malformed and non-object lines go to a new table at ``quarantine``."""
     rejected = F.col("status").isin(logs.NON_OBJECT, logs.MALFORMED)
     evidence = [*logs.line_ids(lines), "line"]
-    statuses = set_aside(logs.classify_lines(lines), rejected, ["source"], evidence, quarantine)
+    statuses = set_aside(logs.parse_lines(lines), rejected, ["source"], evidence, quarantine)
     return statuses.groupBy("source").agg(*status_counts())
