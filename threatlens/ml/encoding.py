@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.functions.values import nan_as_null
+from threatlens.functions.values import choose, nan_as_null
 from threatlens.ml.tasks import Task
 from threatlens.operators.shaping import rank_groups
 from threatlens.session import side_by_side
@@ -108,14 +108,14 @@ class Encoding:
 
     def label(self) -> Column:
         """The number of the row's class."""
-        return (F.nullifzero(F.array_position(self._class_names(), F.col(self.task.label))) - 1).cast("int")
+        return F.coalesce(
+            *[F.when(F.col(self.task.label) == name, number) for number, name in enumerate(self.classes)],
+            F.lit(None).cast("int"),
+        )
 
     def class_name(self, number: Column) -> Column:
         """The class of that number."""
-        return F.get(self._class_names(), number.cast("int"))
-
-    def _class_names(self) -> Column:
-        return F.lit(self.classes).cast("array<string>")
+        return choose(self.classes, number)
 
     def one_hot(self, category: str) -> Column:
         """The indicators of one category. Its rarest value is all zeros."""

@@ -121,8 +121,11 @@ def roc_auc(verdicts: DataFrame) -> DataFrame:
     No task sees all of a model's scores: they are cut into ranges, each range is merged on its own,
     and then only one row per range is left to merge.
     """
-    ranges = _ties(_scored(verdicts), "score").repartitionByRange("model", "score")
-    merged = _merge_in_order(ranges.withColumn("range", F.spark_partition_id()), ["model", "range"], "score")
+    tasks = int(verdicts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = _ties(_scored(verdicts), "score").repartitionByRange(tasks, "model", "score")
+    # Placing each range by its number gives every task one; hashing would give some tasks several.
+    numbered = ranges.withColumn("range", F.spark_partition_id()).repartitionById(tasks, "range")
+    merged = _merge_in_order(numbered, ["range", "model"], "score")
     return _area(_merge_in_order(merged, ["model"], "range"))
 
 

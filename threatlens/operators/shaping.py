@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threatlens.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-MIN_SALTS = 16
+HOT_KEY_SALTS, STREAM_SALTS = 1_000, 32
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -38,17 +38,25 @@ class Lookup:
     def add_to(self, rows: DataFrame, columns: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
         """Left-join ``columns`` to batch or streaming ``rows``.
 
-        A small lookup is broadcast and the rows stay where they are. Beyond that size, the rows of
-        each key are salted by ``spread_by``, so that a dominant key is shared by many tasks.
+        A small lookup is broadcast and the rows stay where they are. Beyond that size the join
+        shuffles, and the rows of each hot key are salted by ``spread_by`` over many tasks.
         """
         wanted = self.table.select(self.key, *columns)
         if self.bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(wanted), self.key, "left")
-        salts = max(MIN_SALTS, rows.sparkSession.sparkContext.defaultParallelism // 4)
+        salts = self._salts_per_key(rows)
         salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), salts))
-        copies = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        copies = wanted.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [self.key, "salt"], "left").drop("salt")
 
+    def _salts_per_key(self, rows: DataFrame) -> Column:
+        """Many for the few keys that hold a large share of the rows. A stream's hot keys can't be known."""
+        if rows.isStreaming:
+            return F.lit(STREAM_SALTS)
+        key_hash = F.xxhash64(self.key)
+        ((hot,),) = rows.select(key_hash.alias("key")).freqItems(["key"], support=1 / HOT_KEY_SALTS).collect()
+        return F.when(key_hash.isin(hot), HOT_KEY_SALTS).otherwise(1)
+
 
 def observed(observation: Observation) -> dict:
     """The metrics of a finished action; none if Spark found the input empty and skipped the step."""

@@ -11,7 +11,7 @@ from threatlens.operators.enrich import EVENT_GROUP, enrich_incidents, event_pro
 from threatlens.schemas import DATE, EVENT_FIELDS, EVENT_FIGURES, INT, LONG, TABLES, schema_of
 from threatlens.sources.enriched import HISTORY_ID, UPLOAD_ID, enriched_dataset
 from threatlens.sources.locations import PathLike
-from threatlens.sources.partitioned import PartitionedDataset, same_values
+from threatlens.sources.partitioned import PartitionedDataset, State, same_values
 from threatlens.sources.workspace import materialize
 
 
@@ -42,6 +42,13 @@ def late_event_ledger(spark: SparkSession, path: PathLike) -> PartitionedDataset
     return PartitionedDataset(spark, path, schema_of(EVENT_FIELDS, line_id=LONG, year=INT), ["year"])
 
 
+def with_late_events(events: DataFrame, ledger_path: PathLike) -> DataFrame:
+    """The security events together with all late ones that were merged so far."""
+    ledger = late_event_ledger(events.sparkSession, ledger_path)
+    on_time = events.select(*EVENT_FIELDS.names)
+    return on_time if ledger.state() == State.ABSENT else on_time.union(ledger.read().select(*EVENT_FIELDS.names))
+
+
 def merge_late_events(late: DataFrame, events: DataFrame, path: PathLike, ledger_path: PathLike) -> None:
     """Fold late events into the event figures of the incidents whose type and year they touch.
 
@@ -51,13 +58,12 @@ def merge_late_events(late: DataFrame, events: DataFrame, path: PathLike, ledger
     """
     spark = late.sparkSession
     dataset = _open_for_merge(spark, path)
-    ledger = late_event_ledger(spark, ledger_path)
     counting = clean_security_events(late)
-    ledger.insert_new(counting, UPLOAD_ID)
+    late_event_ledger(spark, ledger_path).insert_new(counting, UPLOAD_ID)
 
-    all_events = clean_security_events(events.select(*EVENT_FIELDS.names).union(ledger.read().select(*EVENT_FIELDS.names)))
-    # At most six types times 10,002 years.
+    # Both broadcasts hold one row per known type and four-digit year at most.
     touched = F.broadcast(counting.select(*EVENT_GROUP).distinct())
+    all_events = clean_security_events(with_late_events(events, ledger_path))
     profile = materialize(event_profile(all_events.join(touched, list(EVENT_GROUP), "left_semi")), "event-profile")
     stale = same_values(dataset.read_partitions_of(profile), F.broadcast(profile), profile.columns, "left_anti")
     outdated = dataset.read_partitions_of(stale)

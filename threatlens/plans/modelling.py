@@ -189,7 +189,7 @@ def predict_outcomes(sessions: DataFrame, output: PathLike) -> OutcomeRun:
 
 def score_sessions(sessions: DataFrame, model_path: PathLike) -> DataFrame:
     """Label sessions with a stored model. ``status`` says why a row has no prediction."""
-    classifier = Classifier.load(model_path, sessions.sparkSession)
+    classifier = Classifier.load(sessions.sparkSession, model_path)
     encoding = classifier.encoding
     status = F.when(encoding.can_express(), "scored").when(encoding.is_complete(), "unseen").otherwise("incomplete")
     return classifier.predict(sessions).withColumn("status", status)

@@ -18,11 +18,14 @@ from threatlens.schemas import TABLES
 from threatlens.session import side_by_side
 from threatlens.sources.enriched import UPLOAD_ID
 from threatlens.sources.locations import PathLike
-from threatlens.sources.tables import small_table
-from threatlens.sources.workspace import materialize
+from threatlens.sources.tables import read_optional_table, read_table, small_table, table_location
+from threatlens.sources.text_files import read_upload_lines
+from threatlens.sources.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
+_TABLE_OF_DATASET = {"incidents": "incidents", "events": "security_events", "sessions": "attack_sessions"}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -36,11 +39,28 @@ class Load:
         return sum(self.lines.values()) - self.lines[uploads.ACCEPTED]
 
 
-def standard_aliases(spark: SparkSession) -> DataFrame:
-    """The rename map for a site that has none of its own."""
+def read_aliases(spark: SparkSession, data_dir: PathLike) -> DataFrame:
+    """The site's rename map in ``data_dir``, or the standard one if it has none."""
+    if table_location(spark, data_dir, "header_aliases").exists():
+        return read_table(spark, data_dir, "header_aliases")
     return small_table(spark, uploads.STANDARD_HEADERS.items(), TABLES["header_aliases"])
 
 
+def register_files(spark: SparkSession, files: PathLike, dataset: str, data_dir: PathLike) -> None:
+    """Add the lines of CSV files to the ``upload_lines`` table, numbered after those already there."""
+    ((last_id,),) = read_optional_table(spark, data_dir, "upload_lines").agg(F.zeroifnull(F.max("line_id"))).collect()
+    lines = read_upload_lines(spark, files, dataset, first_id=last_id + 1)
+    lines.write.mode("append").parquet(table_location(spark, data_dir, "upload_lines").path)
+
+
+def import_files(spark: SparkSession, files: PathLike, dataset: str, data_dir: PathLike) -> Load:
+    """Create the historical table of a dataset from CSV files. A row's id is the number of its line."""
+    name = _TABLE_OF_DATASET[dataset]
+    load = load_files(read_upload_lines(spark, files, dataset), read_aliases(spark, data_dir), dataset)
+    columns = [column if column in load.rows.columns else F.col("line_id").alias(column) for column in TABLES[name].names]
+    return Load(store(load.rows.select(*columns), table_location(spark, data_dir, name)), load.lines)
+
+
 def load_files(lines: DataFrame, aliases: DataFrame, dataset: str) -> Load:
     """Parse one dataset's files into a typed table, counting the lines left out in the same pass."""
     tally = Observation()

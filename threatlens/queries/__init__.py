@@ -4,3 +4,23 @@
 Jobs that publish something write it to a fresh folder of the shared workspace. The ``*_sql``
 modules state the same results in DuckDB SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("enrichment", "dashboard", "uploads", "logs", "feed", "streams", "features", "models", "verdicts")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all areas by name, for the command line."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{area}") for area in AREAS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -23,7 +23,7 @@ CRITICAL_SERVICES = Selection(
 )
 
 
-def published_dataset(spark: SparkSession, data_dir: str) -> str:
+def _published_dataset(spark: SparkSession, data_dir: str) -> str:
     """Build the enriched dataset in a fresh folder, and return its path."""
     path = fresh_folder(spark, "enriched")
     ensure_enriched(spark, data_dir, path)
@@ -38,18 +38,18 @@ def _selected(spark: SparkSession, data_dir: str, by_country: bool = False) -> D
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """All key figures and incident panels under the default selection, from the published dataset."""
     live = read_optional_table(spark, data_dir, "live_events")
-    return dashboard.refresh(spark, published_dataset(spark, data_dir), live)
+    return dashboard.refresh(spark, _published_dataset(spark, data_dir), live)
 
 
 def dataset_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and layout of the published dataset, and the length of the live feed."""
     live = read_optional_table(spark, data_dir, "live_events")
-    return dashboard.status(spark, published_dataset(spark, data_dir), live)
+    return dashboard.status(spark, _published_dataset(spark, data_dir), live)
 
 
 def filter_incidents(spark: SparkSession, data_dir: str, chosen: Selection = CRITICAL_SERVICES) -> DataFrame:
     """One viewer's selection from the published dataset. Only the selected partitions are read."""
-    return selection.filter_incidents(read_enriched(spark, published_dataset(spark, data_dir)), chosen)
+    return selection.filter_incidents(read_enriched(spark, _published_dataset(spark, data_dir)), chosen)
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threatlens.plans.modelling import fit_outcome_model
 from threatlens.sources.feed import LiveFeed
 from threatlens.sources.snapshots import Snapshot
-from threatlens.sources.tables import read_table
+from threatlens.sources.tables import read_line_table, read_table
 from threatlens.sources.workspace import fresh_folder
 from threatlens.streaming import annotate, live_panel, logs, profiles
 from threatlens.streaming.backfill import StartJob, backfill
@@ -19,7 +19,8 @@ _ARRIVAL_IDS = {"raw_logs": "line_id", "live_events": "live_id", "attack_session
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: str, start: StartJob) -> None:
-    backfill(read_table(spark, data_dir, table), start, fresh_folder(spark, "backfill"), _ARRIVAL_IDS.get(table))
+    read = read_line_table if table == "raw_logs" else read_table
+    backfill(read(spark, data_dir, table), start, fresh_folder(spark, "backfill"), _ARRIVAL_IDS.get(table))
 
 
 def stream_normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,6 @@ def stream_enrich_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving session's chance of success, by an outcome model that was fitted and stored beforehand."""
     model, path = fresh_folder(spark, "outcome-model"), fresh_folder(spark, "scores")
-    fit_outcome_model(read_table(spark, data_dir, "attack_sessions")).save(model, spark)
+    fit_outcome_model(read_table(spark, data_dir, "attack_sessions")).save(spark, model)
     _backfill(spark, data_dir, "attack_sessions", lambda rows, run: annotate.score_arriving_sessions(rows, model, path, run))
     return spark.read.parquet(path)

@@ -10,14 +10,16 @@ from __future__ import annotations
 import re
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType
 
 from threatlens.functions.csv_cells import split_record, unquote
 from threatlens.functions.values import empty_as_null, nan_as_null, parse_as
 from threatlens.operators.shaping import evaluate_once
 from threatlens.schemas import DOUBLE, FEED_FIELDS, LONG, TEXT, schema_of
-from threatlens.sources.locations import Location, PathLike, child, is_hidden
+from threatlens.sources.locations import EVERY_FILE, Location, PathLike, child, is_hidden
 from threatlens.sources.tables import empty_table
 
 # The header of a feed file. Writers that know only the first eight fields leave out the rest.
@@ -121,15 +123,15 @@ class LiveFeed:
     def stream(self, **options: object) -> DataFrame:
         """The appended events as a stream, from the first segment on, each with its ``writer``."""
         (self.root / _SEGMENTS).make_folder()
-        return self._read_segments(self.spark.readStream.options(**{"maxFileAge": "36500d", **options}))
+        return self._read_segments(self.spark.readStream.options(**EVERY_FILE | options))
 
-    def _read_segments(self, reader) -> DataFrame:
+    def _read_segments(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.schema(self._stored).options(**_CSV_FORMAT, recursiveFileLookup=True)
         writer = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
         return files.csv(child(self.root, _SEGMENTS)).select("*", writer).toDF(*self._columns.names, "writer")
 
 
-def _cell(events: DataFrame, name: str, kind) -> Column:
+def _cell(events: DataFrame, name: str, kind: DataType) -> Column:
     value = (F.col(name) if name in events.columns else F.lit(None)).cast(kind)
     if kind == TEXT:
         return empty_as_null(value)

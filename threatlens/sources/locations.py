@@ -13,6 +13,9 @@ PathLike = str | os.PathLike
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# By default a file stream silently skips a file that is a week older than the newest one it has seen.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def child(path: PathLike, *names: str) -> str:
     """The path of an entry below ``path``, which may be a URI."""

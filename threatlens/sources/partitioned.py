@@ -6,24 +6,23 @@ The dataset stays plain, Hive-partitioned Parquet that any tool can read. It tak
 from __future__ import annotations
 
 import secrets
+from collections import defaultdict
 from collections.abc import Sequence
 from enum import StrEnum
-from functools import reduce
-from operator import and_
-from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threatlens.schemas import TEXT, schema_of
-from threatlens.sources.locations import Location, PathLike, is_hidden
+from threatlens.schemas import FLAG, schema_of
+from threatlens.sources.locations import SUCCESS_MARKER, Location, PathLike, is_hidden
 from threatlens.sources.workspace import materialize
 
-# Up to this many partitions are named in a predicate and broadcast; more are matched by a shuffled join.
+# Up to this many partitions are named in a predicate; more are matched by a join.
 MAX_LISTED_PARTITIONS = 10_000
 
-_REDO, _APPLIED, _LEFT_FOLDER = "_redo", "_APPLIED", "left_folder"
+_REDO, _APPLIED = "_redo", "_APPLIED"
 
 
 class State(StrEnum):
@@ -71,11 +70,15 @@ class PartitionedDataset:
         """The columns that the files and folders really hold; the declared ones if there are no rows."""
         if all(is_hidden(name) for name in self.root.names()):
             return self.schema.names
-        return self.spark.read.parquet(self.root.path).columns
+        return self.spark.read.option("mergeSchema", True).parquet(self.root.path).columns
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into. No other partition is scanned."""
-        return self._within_partitions_of(self.read(), rows)
+        """The stored rows of the partitions that ``rows`` fall into. Other partitions are pruned."""
+        partitions = rows.select(*self.partition_by).distinct()
+        listed = partitions.take(MAX_LISTED_PARTITIONS + 1)
+        if len(listed) > MAX_LISTED_PARTITIONS:
+            return same_values(self.read(), partitions, self.partition_by, "left_semi")
+        return self.read().filter(_among(self.partition_by, listed))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole dataset. A folder that holds anything but such a dataset is refused."""
@@ -95,59 +98,73 @@ class PartitionedDataset:
         if not self.root.is_committed():
             if not all(is_hidden(name) for name in self.root.names()):
                 raise DatasetError(f"the dataset at {self.root.path} is {State.UNFINISHED}")
-            (self.root / "_SUCCESS").write_text()
+            (self.root / SUCCESS_MARKER).write_text()
         self.recover()
 
     def insert_new(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose ``key`` isn't stored yet. No stored file is rewritten."""
+        """Append the rows whose unique ``key`` isn't stored yet. No stored file is rewritten."""
         self.open_for_writing()
         stored = self.read().filter(_key_range(rows, key))
         self._append(rows.join(stored.select(key), key, "left_anti"))
 
     def upsert(self, rows: DataFrame, key: str) -> None:
-        """Store ``rows`` in place of any stored rows with the same non-null ``key``.
+        """Store ``rows`` in place of any stored rows with the same unique, non-null ``key``.
 
         New keys are appended and unchanged rows skipped, so the work follows the size of ``rows``.
         Only a partition that holds an outdated row is rewritten.
         """
         self.open_for_writing()
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias(_LEFT_FOLDER)
-        stored = self.read().select("*", folder).filter(_key_range(rows, key))
-        resent = stored.join(rows.select(key), key, "left_semi")
-        outdated = same_values(resent, rows, self.schema.names, "left_anti")
-        if not outdated.isEmpty():
-            outdated = materialize(outdated.select(key, *self.partition_by, _LEFT_FOLDER), "outdated-rows")
-            kept = self.read_partitions_of(outdated).join(outdated.select(key), key, "left_anti")
-            self._rewrite(kept.unionByName(outdated.drop(key).distinct(), allowMissingColumns=True))
-        self.insert_new(rows, key)
+        whole_row = F.struct(*self.schema.names)
+        stored = self.read().filter(_key_range(rows, key)).select(key, whole_row.alias("stored"))
+        paired = rows.join(stored, key, "left")
+        is_new = F.col("stored").isNull()
+        is_changed = ~is_new & (F.col("stored") != whole_row)
+        ((new, changed),) = paired.agg(F.count_if(is_new), F.count_if(is_changed)).collect()
+        if changed:
+            outdated = paired.filter(is_changed).select(*[f"stored.{name}" for name in (key, *self.partition_by)])
+            outdated = materialize(outdated, "outdated-rows")
+            flags = outdated.select(key, F.lit(True).alias("superseded"))
+            self._rewrite(self.read_partitions_of(outdated).join(flags, key, "left").fillna({"superseded": False}))
+            self.insert_new(rows, key)
+        elif new:
+            self._append(rows.join(stored.select(key), key, "left_anti"))
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into; they may derive from them."""
         self.open_for_writing()
-        self._rewrite(rows.select(*self.schema.names).withColumn(_LEFT_FOLDER, F.lit(None).cast(TEXT)))
+        self._rewrite(rows.withColumn("superseded", F.lit(False)))
 
     def _rewrite(self, rows: DataFrame) -> None:
-        """Overwrite partitions from a redo copy.
+        """Overwrite the partitions of ``rows`` with those that aren't ``superseded``, from a redo copy.
 
         Spark swaps a partition in two steps, and a stop between them would lose it. The copy lasts
-        until every swap is done, so :meth:`recover` can repeat them. A row with a ``left_folder``
-        is no data: it names a partition that must be overwritten even if no row remains in it.
+        until every swap is done, so that :meth:`recover` can repeat them.
         """
         with (self.root / _REDO).temporary_child() as redo:
-            rows.write.parquet((redo / "rows").path)
+            rows.select(*self.schema.names, "superseded").write.parquet((redo / "rows").path)
             self._apply(redo)
 
     def _apply(self, redo: Location) -> None:
-        schema = schema_of(self.schema, **{_LEFT_FOLDER: TEXT})
-        copy = self.spark.read.schema(schema).parquet((redo / "rows").path)
-        rows, left = copy.filter(F.col(_LEFT_FOLDER).isNull()), copy.filter(F.col(_LEFT_FOLDER).isNotNull())
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.path)
-        if not left.isEmpty():
-            no_rows = rows.drop(_LEFT_FOLDER, *self.partition_by).limit(0)
-            for emptied in same_values(left, rows, self.partition_by, "left_anti").toLocalIterator():
-                no_rows.write.mode("overwrite").parquet(unquote(emptied[_LEFT_FOLDER]))
+        copy = self.spark.read.schema(schema_of(self.schema, superseded=FLAG)).parquet((redo / "rows").path)
+        current, superseded = copy.filter(~F.col("superseded")), copy.filter("superseded")
+        self._writer(current).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.path)
+        if not superseded.isEmpty():
+            partitions = copy.groupBy(*self.partition_by).agg(F.every("superseded").alias("emptied"))
+            for partition in partitions.filter("emptied").drop("emptied").toLocalIterator():
+                self._overwrite_with_nothing(partition.asDict())
         (redo / _APPLIED).write_text()
 
+    def _overwrite_with_nothing(self, partition: dict) -> None:
+        """A dynamic overwrite passes over a partition that has no rows left; this names it outright."""
+        view = f"dataset_{uuid4().hex}"
+        self.spark.read.schema(self.schema).parquet(self.root.path).createTempView(view)
+        spec = ", ".join(f"{name} = :{name}" for name in partition)
+        nothing = f"SELECT * EXCEPT ({', '.join(partition)}) FROM {view} WHERE false"
+        try:
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) {nothing}", args=partition)
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def _stopped_rewrites(self) -> list[Location]:
         copies = [self.root / _REDO / name for name in (self.root / _REDO).names()]
         return [redo for redo in copies if (redo / "rows").is_committed() and not (redo / _APPLIED).exists()]
@@ -163,24 +180,20 @@ class PartitionedDataset:
         balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
         return balanced.write.partitionBy(*self.partition_by)
 
-    def _within_partitions_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        partitions = rows.select(*self.partition_by).distinct()
-        listed = partitions.limit(MAX_LISTED_PARTITIONS + 1).collect()
-        if len(listed) <= MAX_LISTED_PARTITIONS:
-            bounds = [_one_of(name, {row[name] for row in listed}) for name in self.partition_by]
-            stored, partitions = stored.filter(reduce(and_, bounds)), F.broadcast(partitions)
-            if len(self.partition_by) == 1:
-                return stored
-        return same_values(stored, partitions, self.partition_by, "left_semi")
-
 
 def _is_bookkeeping(name: str) -> bool:
     return name.startswith(("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging", _REDO))
 
 
-def _one_of(name: str, values: set) -> Column:
-    listed = F.col(name).isin(list(values - {None}))
-    return listed | F.col(name).isNull() if None in values else listed
+def _among(columns: Sequence[str], partitions: Sequence[tuple]) -> Column:
+    """A predicate on the partition columns alone that holds for exactly these combinations of values."""
+    column, rests = F.col(columns[0]), defaultdict(list)
+    for value, *rest in partitions:
+        rests[value].append(rest)
+    if len(columns) == 1:
+        return column.isin([value for value in rests if value is not None]) | (column.isNull() & F.lit(None in rests))
+    branches = [F.when(column.eqNullSafe(value), _among(columns[1:], rest)) for value, rest in rests.items()]
+    return F.coalesce(*branches, F.lit(False))
 
 
 def _key_range(rows: DataFrame, key: str) -> Column:

@@ -13,15 +13,20 @@ from threatlens.schemas import TABLES, require_columns
 from threatlens.sources.locations import Location, PathLike, child
 
 
+def table_location(spark: SparkSession, data_dir: PathLike, name: str) -> Location:
+    """Where the table of that name lies: a Parquet file or a folder of them."""
+    return Location(spark, child(data_dir, f"{name}.parquet"))
+
+
 def read_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
     """Read ``NAME.parquet``; fails at once if it is absent or lacks a column of its declared schema."""
-    rows = spark.read.parquet(child(data_dir, f"{name}.parquet"))
+    rows = spark.read.parquet(table_location(spark, data_dir, name).path)
     return require_columns(rows, TABLES[name], name).select(*TABLES[name].names)
 
 
 def read_optional_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
     """Read a table that may not exist yet, such as a feed that nobody has written to; it is empty then."""
-    present = Location(spark, child(data_dir, f"{name}.parquet")).exists()
+    present = table_location(spark, data_dir, name).exists()
     return read_table(spark, data_dir, name) if present else empty_table(spark, TABLES[name])
 
 

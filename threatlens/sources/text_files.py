@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from threatlens.operators.logs import json_records
 from threatlens.operators.shaping import Lookup
-from threatlens.sources.locations import PathLike, child
+from threatlens.sources.locations import EVERY_FILE, PathLike, child
 from threatlens.sources.workspace import materialize
 
 DEFAULT_SOURCE = "custom"
@@ -78,7 +78,7 @@ def read_log_lines(
 
 def stream_log_lines(spark: SparkSession, folder: PathLike, source: str | None = None, **options: object) -> DataFrame:
     """The same for files as they appear in ``folder``. Each must be finished when it is moved there."""
-    text = spark.readStream.options(recursiveFileLookup=True, **options).text(child(folder))
+    text = spark.readStream.options(**EVERY_FILE | options).text(child(folder))
     return _as_log_lines(text, source)
 
 

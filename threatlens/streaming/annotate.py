@@ -31,6 +31,6 @@ def enrich_live_events(events: DataFrame, context: Lookup, path: PathLike, run:
 
 def score_arriving_sessions(sessions: DataFrame, model_path: PathLike, path: PathLike, run: Run) -> StreamingQuery:
     """Append the stored model's estimate for each arriving session of a modelled type that has all inputs."""
-    classifier = Classifier.load(model_path, sessions.sparkSession)
+    classifier = Classifier.load(sessions.sparkSession, model_path)
     scorable = filter_attack_types(sessions, MODELLED_ATTACK_TYPES).filter(classifier.encoding.is_complete())
     return run.append_parquet(classifier.predict(scorable).select(*SESSION_KEY, "actual", "predicted", "score"), path)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatlens.sources.locations import Location, PathLike, child
+from threatlens.sources.locations import EVERY_FILE, Location, PathLike, child
 from threatlens.streaming.runtime import Run
 
 DELIVERIES = 3
@@ -41,7 +41,7 @@ def backfill(table: DataFrame, start: StartJob, folder: PathLike, key: str | Non
         # One empty delivery lets the job publish its empty result.
         parts = [waiting / "nothing"]
         table.write.parquet(parts[0].path)
-    arrivals = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+    arrivals = spark.readStream.schema(table.schema).options(**EVERY_FILE).parquet(inbox.path)
     for place, part in enumerate(parts):
         part.rename_to(inbox / f"{place:05d}")
         started = start(arrivals, Run(child(folder, "checkpoint")))
