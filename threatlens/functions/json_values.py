@@ -82,17 +82,20 @@ class ObjectReader:
     def parse(self, line: Column) -> Column:
         """The parsed line, for :meth:`is_object` and :meth:`picked`."""
         item = StructType([*[StructField(key, VariantType()) for key in self._top_keys], StructField(_SEAL_KEY, LONG)])
-        sealed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_SEAL_KEY}":'), F.xxhash64(line), F.lit("}]}"))
+        seal = F.concat(F.lit(f'{{"{_SEAL_KEY}":'), F.xxhash64(line), F.lit("}"))
+        # Only an object reports that it is corrupt. The seal in front keeps a line from repeating its key.
+        sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
         return F.from_json(F.when(opens_object(line), sealed), schema_of(items=ArrayType(item), corrupt=TEXT), _STRICT_JSON)
 
     def is_object(self, parsed: Column, line: Column) -> Column:
         """Whether the line holds exactly one JSON object."""
-        return parsed["corrupt"].isNull() & F.get(parsed["items"], 1)[_SEAL_KEY].eqNullSafe(F.xxhash64(line))
+        before, after = (F.get(parsed["items"], place)[_SEAL_KEY].eqNullSafe(F.xxhash64(line)) for place in (0, 2))
+        return parsed["corrupt"].isNull() & before & after
 
     def picked(self, parsed: Column) -> Column:
         """The object's wanted keys, renamed by position because Spark's field names ignore case."""
         fields = {f"key_{place}": VariantType() for place in range(len(self._top_keys))}
-        return F.get(parsed["items"], 0).cast(schema_of(**fields, seal=LONG))
+        return F.get(parsed["items"], 1).cast(schema_of(**fields, seal=LONG))
 
     def first_present(self, picked: Column, paths: Sequence[KeyPath]) -> Column:
         """The variant under the first of several keys that is present, even if it holds null."""

@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threatlens.schemas import FLAG, schema_of
+from threatlens.schemas import FLAG, TEXT, schema_of
 from threatlens.sources.locations import SUCCESS_MARKER, Location, PathLike, is_hidden
+from threatlens.sources.tables import empty_table
 from threatlens.sources.workspace import materialize
 
 # Up to this many partitions are named in a predicate; more are matched by a join.
 MAX_LISTED_PARTITIONS = 10_000
 
 _REDO, _APPLIED = "_redo", "_APPLIED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class State(StrEnum):
@@ -150,18 +152,19 @@ class PartitionedDataset:
         self._writer(current).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.path)
         if not superseded.isEmpty():
             partitions = copy.groupBy(*self.partition_by).agg(F.every("superseded").alias("emptied"))
-            for partition in partitions.filter("emptied").drop("emptied").toLocalIterator():
+            names = [F.coalesce(F.col(name).cast(TEXT), F.lit(_NULL_PARTITION)).alias(name) for name in self.partition_by]
+            for partition in partitions.filter("emptied").select(*names).toLocalIterator():
                 self._overwrite_with_nothing(partition.asDict())
         (redo / _APPLIED).write_text()
 
-    def _overwrite_with_nothing(self, partition: dict) -> None:
+    def _overwrite_with_nothing(self, partition: dict[str, str]) -> None:
         """A dynamic overwrite passes over a partition that has no rows left; this names it outright."""
-        view = f"dataset_{uuid4().hex}"
-        self.spark.read.schema(self.schema).parquet(self.root.path).createTempView(view)
+        nothing, view = empty_table(self.spark, self.schema).drop(*partition), f"dataset_{uuid4().hex}"
+        by_name = schema_of(nothing.schema, **dict.fromkeys(partition, TEXT))
+        self.spark.read.schema(by_name).parquet(self.root.path).createTempView(view)
         spec = ", ".join(f"{name} = :{name}" for name in partition)
-        nothing = f"SELECT * EXCEPT ({', '.join(partition)}) FROM {view} WHERE false"
         try:
-            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) {nothing}", args=partition)
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) TABLE {{rows}}", partition, rows=nothing)
         finally:
             self.spark.catalog.dropTempView(view)
 
