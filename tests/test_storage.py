@@ -11,7 +11,7 @@ from threatlens.plans import merges
 from threatlens.plans.inputs import History
 from threatlens.schemas import FEED_FIELDS, INT, LONG, TEXT, schema_of
 from threatlens.sources import partitioned
-from threatlens.sources.enriched import read_enriched, write_partitioned
+from threatlens.sources.enriched import materialize_if_missing, read_enriched, write_partitioned
 from threatlens.sources.feed import LiveFeed, append_live_feed, read_live_feed
 from threatlens.sources.locations import Location
 from threatlens.sources.partitioned import DatasetError, PartitionedDataset, State
@@ -95,7 +95,7 @@ def test_the_task_output_of_a_stopped_append_is_not_committed_later(dataset, row
     assert tuples(dataset.read()) == [*STORED, (5, "a", 2020, "five")]
 
 
-def test_late_events_touch_only_their_partitions_and_keep_merged_uploads(spark, tmp_path):
+def test_late_events_touch_only_their_partitions_and_keep_merged_uploads(spark, tmp_path, monkeypatch):
     path, ledger = tmp_path / "enriched", tmp_path / "ledger"
     event = {"attack_type": "DDoS", "ts": "2020-01-01", "event_id": "e", "source_ip": "x", "attack_severity": "Low"}
     groups = [{"attack_type": kind, "year": year} for kind in ("DDoS", "Malware") for year in (2020, 2021)]
@@ -117,7 +117,10 @@ def test_late_events_touch_only_their_partitions_and_keep_merged_uploads(spark,
     merges.merge_late_events(first, events, path, ledger)
     assert data_files(path) == after
 
-    merges.merge_late_events(late(3, source_ip="y"), events, path, ledger)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(PartitionedDataset, "_apply", stop)
+        merges.merge_late_events(late(3, source_ip="y"), events, path, ledger)
+    assert materialize_if_missing(spark, path, build=stop) == State.COMPLETE
     merged = merges.read_with_origin(spark, path).filter("attack_type = 'DDoS' AND year = 2020")
     figures = merged.select("origin", "record_id", "event_count", "event_avg_severity", "event_unique_ips")
     assert tuples(figures) == [("history", 1, 3, 2.0, 2), ("upload", 1, 3, 2.0, 2)]

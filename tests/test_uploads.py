@@ -8,7 +8,7 @@ from threatlens.operators.uploads import check_dataset
 from threatlens.plans import uploads
 from threatlens.queries import uploads as upload_queries
 from threatlens.queries import uploads_sql
-from threatlens.schemas import DOUBLE, TEXT, schema_of
+from threatlens.schemas import DOUBLE, TEXT, SchemaError, schema_of
 from threatlens.sources.tables import read_table
 from threatlens.sources.text_files import read_csv, read_numbered_lines
 
@@ -73,6 +73,15 @@ def test_files_with_the_standard_headers_become_a_table(spark, tmp_path):
     assert tuples(incidents.select("incident_id", "country", "attack_type", "financial_loss_m")) == [(2, "Velmora", "DDoS", 1.5)]
 
 
+def test_cells_with_line_breaks_are_refused_or_imported_whole(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('Event ID,a.b,Threat Intelligence,Data Exfiltrated\ne1,x,"two\n""lines""",True\n')
+    with pytest.raises(SchemaError, match="2 lines are badly quoted"):
+        uploads.import_files(spark, tmp_path / "in.csv", "events", tmp_path / "data")
+    uploads.import_files(spark, tmp_path / "in.csv", "events", tmp_path / "data", multiline=True)
+    events = read_table(spark, tmp_path / "data", "security_events")
+    assert tuples(events.select("event_id", "ts", "threat_intel", "data_exfiltrated")) == [("e1", None, 'two\n"lines"', True)]
+
+
 def test_read_csv_with_and_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_text('name,loss\n"a, ""b""",1.5\nc,\n')
     inferred = read_csv(spark, tmp_path / "in.csv")

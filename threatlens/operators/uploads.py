@@ -110,6 +110,18 @@ def typed_records(checked: DataFrame, dataset: str) -> DataFrame:
     return texts.withColumns({field.name: parse_as(F.col(field.name), field.dataType) for field in fields})
 
 
+def typed_columns(texts: DataFrame, aliases: DataFrame, dataset: str) -> DataFrame:
+    """The dataset's fields, by the same rules, from a table of text whose column names are the headers."""
+    renames = dict(aliases.filter(F.col("header_text").isin(texts.columns)).select("header_text", "field_name").collect())
+    names = [renames.get(header, header) for header in texts.columns]
+    cells = texts.toDF(*[f"cell_{place}" for place in range(len(names))])
+
+    def cell(name: str) -> Column:
+        return F.col(f"cell_{names.index(name)}") if name in names else F.lit(None).cast("string")
+
+    return cells.select(*[parse_as(cell(field.name), field.dataType).alias(field.name) for field in UPLOAD_FIELDS[dataset]])
+
+
 def is_rejected() -> Column:
     """Whether a checked line holds something that couldn't be read."""
     return ~F.col("status").isin(ACCEPTED, BLANK)

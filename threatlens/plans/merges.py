@@ -9,14 +9,14 @@ from threatlens.functions.times import utc_day
 from threatlens.operators.clean import clean_security_events
 from threatlens.operators.enrich import EVENT_GROUP, enrich_incidents, event_profile, join_event_profile
 from threatlens.schemas import DATE, EVENT_FIELDS, EVENT_FIGURES, INT, LONG, TABLES, schema_of
-from threatlens.sources.enriched import HISTORY_ID, UPLOAD_ID, enriched_dataset
+from threatlens.sources.enriched import BOTH_IDS, HISTORY_ID, UPLOAD_ID, enriched_dataset
 from threatlens.sources.locations import PathLike
 from threatlens.sources.partitioned import PartitionedDataset, State, same_values
 from threatlens.sources.workspace import materialize
 
 
 def _open_for_merge(spark: SparkSession, path: PathLike) -> PartitionedDataset:
-    dataset = enriched_dataset(spark, path, [HISTORY_ID, UPLOAD_ID])
+    dataset = enriched_dataset(spark, path, BOTH_IDS)
     dataset.recover()
     dataset.require_complete()
     return dataset
@@ -31,7 +31,7 @@ def merge_incidents(uploaded: DataFrame, events: DataFrame, sessions: DataFrame,
 
 def read_with_origin(spark: SparkSession, path: PathLike) -> DataFrame:
     """The published dataset with each row's ``origin``, 'history' or 'upload', and its id there."""
-    rows = enriched_dataset(spark, path, [HISTORY_ID, UPLOAD_ID]).read()
+    rows = enriched_dataset(spark, path, BOTH_IDS).read()
     origin = F.when(F.col(UPLOAD_ID).isNull(), "history").otherwise("upload")
     record_id = F.coalesce(UPLOAD_ID, HISTORY_ID)
     return rows.select(origin.alias("origin"), record_id.alias("record_id"), "*").drop(HISTORY_ID, UPLOAD_ID)
@@ -67,8 +67,10 @@ def merge_late_events(late: DataFrame, events: DataFrame, path: PathLike, ledger
     profile = materialize(event_profile(all_events.join(touched, list(EVENT_GROUP), "left_semi")), "event-profile")
     stale = same_values(dataset.read_partitions_of(profile), F.broadcast(profile), profile.columns, "left_anti")
     outdated = dataset.read_partitions_of(stale)
-    if not outdated.isEmpty():
-        dataset.rewrite_partitions(join_event_profile(outdated.drop(*EVENT_FIGURES.names), profile))
+    (id_counts,) = outdated.agg(*[F.count(name).alias(name) for name in BOTH_IDS]).collect()
+    if ids_in_use := [name for name in BOTH_IDS if id_counts[name]]:
+        refreshed = join_event_profile(outdated.drop(*EVENT_FIGURES.names), profile)
+        enriched_dataset(spark, path, ids_in_use).rewrite_partitions(refreshed)
 
 
 def feed_history(spark: SparkSession, path: PathLike) -> PartitionedDataset:

@@ -14,12 +14,12 @@ from threatlens.operators.shaping import Lookup, observed
 from threatlens.plans.enrichment import Publication, publish_enriched
 from threatlens.plans.inputs import History
 from threatlens.plans.quarantine import set_aside
-from threatlens.schemas import TABLES
+from threatlens.schemas import TABLES, SchemaError
 from threatlens.session import side_by_side
 from threatlens.sources.enriched import UPLOAD_ID
 from threatlens.sources.locations import PathLike
 from threatlens.sources.tables import read_optional_table, read_table, small_table, table_location
-from threatlens.sources.text_files import read_upload_lines
+from threatlens.sources.text_files import read_csv, read_upload_lines
 from threatlens.sources.workspace import materialize, store
 
 log = logging.getLogger(__name__)
@@ -53,12 +53,24 @@ def register_files(spark: SparkSession, files: PathLike, dataset: str, data_dir:
     lines.write.mode("append").parquet(table_location(spark, data_dir, "upload_lines").path)
 
 
-def import_files(spark: SparkSession, files: PathLike, dataset: str, data_dir: PathLike) -> Load:
-    """Create the historical table of a dataset from CSV files. A row's id is the number of its line."""
+def import_files(spark: SparkSession, files: PathLike, dataset: str, data_dir: PathLike, multiline: bool = False) -> None:
+    """Create the historical table of a dataset from CSV files, giving each row an id.
+
+    Quoted cells may hold line breaks only with ``multiline``. The files must then share one layout,
+    and can't be split among tasks. Without it such files are refused, rather than losing records.
+    """
+    aliases = read_aliases(spark, data_dir)
+    if multiline:
+        texts = read_csv(spark, files, multiLine=True, inferSchema=False, recursiveFileLookup=True)
+        rows = uploads.typed_columns(texts, aliases, dataset).withColumn("line_id", F.monotonically_increasing_id())
+    else:
+        load = load_files(read_upload_lines(spark, files, dataset), aliases, dataset)
+        if broken := load.lines[uploads.BADLY_QUOTED]:
+            raise SchemaError(f"{files}: {broken} lines are badly quoted; if cells hold line breaks, import as multiline")
+        rows = load.rows
     name = _TABLE_OF_DATASET[dataset]
-    load = load_files(read_upload_lines(spark, files, dataset), read_aliases(spark, data_dir), dataset)
-    columns = [column if column in load.rows.columns else F.col("line_id").alias(column) for column in TABLES[name].names]
-    return Load(store(load.rows.select(*columns), table_location(spark, data_dir, name)), load.lines)
+    columns = [column if column in rows.columns else F.col("line_id").alias(column) for column in TABLES[name].names]
+    store(rows.select(*columns), table_location(spark, data_dir, name))
 
 
 def load_files(lines: DataFrame, aliases: DataFrame, dataset: str) -> Load:

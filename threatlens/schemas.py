@@ -134,7 +134,7 @@ TABLES = {
 
 
 class SchemaError(ValueError):
-    """An input lacks a required column or holds it with another type."""
+    """An input doesn't have the columns, types or form that a job requires."""
 
 
 def require_columns(rows: DataFrame, required: StructType, what: str) -> DataFrame:

@@ -13,7 +13,7 @@ from threatlens.sources.partitioned import PartitionedDataset, State
 PARTITION_COLUMNS = ("attack_type", "year")
 
 # A row published from the incident table has the first id; one merged in from an upload has the second.
-HISTORY_ID, UPLOAD_ID = "incident_id", "line_id"
+HISTORY_ID, UPLOAD_ID = BOTH_IDS = ("incident_id", "line_id")
 
 
 def enriched_dataset(

@@ -83,15 +83,14 @@ class LiveFeed:
         headers = [*FEED_HEADER, *self.keys]
         self._stored = schema_of(**{name: field.dataType for name, field in zip(headers, self._columns, strict=True)})
 
-    def exists(self) -> bool:
-        return self.root.exists()
-
     def append(self, events: DataFrame, writer: str = "batch", segment: str | None = None) -> bool:
         """Add events, creating the feed if it is absent. Columns that ``events`` lacks are left empty.
 
         Appending under the name of a ``segment`` that is there already does nothing and returns
         false. A writer that names its segments can therefore repeat an append after a failure.
         """
+        if self.root.is_file():
+            raise NotADirectoryError(f"{self.root.path} is a single file; move it into a folder and append to that")
         name = segment or uuid4().hex
         for part in (writer, name):
             if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", part):

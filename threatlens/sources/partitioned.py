@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from enum import StrEnum
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -88,7 +88,7 @@ class PartitionedDataset:
         foreign = [name for name in self.root.names() if not (name.startswith(prefix) or _is_bookkeeping(name))]
         if foreign:
             raise DatasetError(f"{self.root.path} holds {foreign[0]!r}, which is no part of a dataset")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.root.path)
+        self._write(rows.select(*self.schema.names), "overwrite", {"partitionOverwriteMode": "static"})
 
     def recover(self) -> None:
         """Finish a partition rewrite that was stopped midway."""
@@ -147,13 +147,14 @@ class PartitionedDataset:
             self._apply(redo)
 
     def _apply(self, redo: Location) -> None:
-        copy = self.spark.read.schema(schema_of(self.schema, superseded=FLAG)).parquet((redo / "rows").path)
-        current, superseded = copy.filter(~F.col("superseded")), copy.filter("superseded")
-        self._writer(current).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root.path)
-        if not superseded.isEmpty():
-            partitions = copy.groupBy(*self.partition_by).agg(F.every("superseded").alias("emptied"))
-            names = [F.coalesce(F.col(name).cast(TEXT), F.lit(_NULL_PARTITION)).alias(name) for name in self.partition_by]
-            for partition in partitions.filter("emptied").select(*names).toLocalIterator():
+        """The copy is read with its own schema: the job that made it may have known more columns."""
+        copy = self.spark.read.parquet((redo / "rows").path)
+        current = copy.filter(~F.col("superseded")).drop("superseded")
+        self._write(current, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        if not copy.filter("superseded").isEmpty():
+            names = [F.col(name).cast(TEXT).alias(name) for name in self.partition_by]
+            partitions = copy.groupBy(*names).agg(F.every("superseded").alias("emptied"))
+            for partition in partitions.filter("emptied").drop("emptied").fillna(_NULL_PARTITION).toLocalIterator():
                 self._overwrite_with_nothing(partition.asDict())
         (redo / _APPLIED).write_text()
 
@@ -174,14 +175,13 @@ class PartitionedDataset:
 
     def _append(self, rows: DataFrame) -> None:
         # Under the default attempt id 0, Hadoop would also commit the task output of a stopped append.
-        attempt = secrets.randbelow(2**31)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.root.path)
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._write(rows.select(*self.schema.names), "append", attempt)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
         # Rebalancing gives a small partition one file, and splits a hot one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        return balanced.write.partitionBy(*self.partition_by)
+        balanced = rows.hint("rebalance", *self.partition_by)
+        balanced.write.options(**options).parquet(self.root.path, mode, self.partition_by)
 
 
 def _is_bookkeeping(name: str) -> bool:

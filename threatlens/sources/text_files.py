@@ -16,14 +16,14 @@ from threatlens.sources.workspace import materialize
 DEFAULT_SOURCE = "custom"
 
 
-def read_csv(spark: SparkSession, path: PathLike, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: PathLike, schema: StructType | None = None, **options: object) -> DataFrame:
     """Read headed CSV files that share one layout. Missing and unreadable cells are null.
 
     Without a ``schema`` the types are inferred, at the cost of a second pass. A file whose header
     differs is an error; :func:`read_upload_lines` takes files of mixed layouts.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, timeZone="UTC")
-    return reader.csv(child(path), schema=schema, inferSchema=schema is None)
+    defaults = {"header": True, "escape": '"', "enforceSchema": False, "inferSchema": True, "timeZone": "UTC"}
+    return spark.read.options(**defaults | options).csv(child(path), schema=schema)
 
 
 def read_numbered_lines(spark: SparkSession, path: PathLike, first_id: int = 1) -> DataFrame:
