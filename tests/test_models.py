@@ -90,7 +90,7 @@ def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):
     tuning = tune_random_forest(tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES, SMALL_GRID)
     assert list(tuning.cv_f1) == [Setting(4, 1), Setting(4, 6), Setting(12, 1), Setting(12, 6)]
     assert tuning.chosen.depth == 6 and tuning.cv_f1[tuning.chosen] == max(tuning.cv_f1.values()) > 0.9
-    assert tuning.forest.model.getNumTrees == tuning.chosen.trees
+    assert sum(part.getNumTrees for part in tuning.forest.models) == tuning.chosen.trees
     shares = records(training.feature_importance(spark, tuning.forest, 4))
     assert shares[0]["feature"] == "attack_duration_min"
     assert sum(row["importance"] for row in shares) == pytest.approx(1)

@@ -71,7 +71,12 @@ class Slot:
         return F.col(self.column).eqNullSafe(self.value).cast("double")
 
     def standardized(self) -> Column:
-        return (self.raw() - self.mean) / self.deviation if self.deviation else F.lit(0.0)
+        if not self.deviation:
+            return F.lit(0.0)
+        if self.value is None:
+            return (self.raw() - self.mean) / self.deviation
+        off, on = ((indicator - self.mean) / self.deviation for indicator in (0, 1))
+        return F.when(F.col(self.column) == self.value, on).otherwise(off)
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ from threatlens.plans.reporting import deliver
 from threatlens.schemas import DOUBLE, FLAG, INT, LONG, MODELLED_ATTACK_TYPES, schema_of
 from threatlens.session import side_by_side
 from threatlens.sources.locations import PathLike
-from threatlens.sources.tables import small_table
+from threatlens.sources.tables import small_table, spread_over_cores
 from threatlens.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def _scores(counts: DataFrame) -> Row:
 
 def _label(eligible: DataFrame, classifier: Classifier, name: str) -> tuple[DataFrame, DataFrame]:
     """Score all sessions once. Returns them, and the verdicts on the held-out ones."""
-    scored = classifier.predict(mark_split(eligible, tasks.SESSION_KEY))
+    scored = classifier.predict(mark_split(spread_over_cores(eligible, *tasks.SESSION_KEY), tasks.SESSION_KEY))
     labelled = materialize(scored.select(*tasks.SESSION_KEY, "split", "actual", "predicted", "score"), "labelled")
     return labelled, labelled.filter(F.col("split") == TEST).withColumn("model", F.lit(name))
 

@@ -30,15 +30,18 @@ def read_optional_table(spark: SparkSession, data_dir: PathLike, name: str) -> D
     return read_table(spark, data_dir, name) if present else empty_table(spark, TABLES[name])
 
 
-def read_line_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
-    """Read a table of text lines that are about to be parsed.
+def spread_over_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores. A large one isn't shuffled.
 
-    Parsing costs far more than moving a line, so an input with fewer splits than the cluster has
-    cores is spread over them. A large input has enough splits and isn't shuffled.
+    This pays before work that costs far more per row than moving it, such as parsing or scoring.
     """
-    lines = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def read_line_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
+    """Read a table of text lines that are about to be parsed."""
+    return spread_over_cores(read_table(spark, data_dir, name), "line_id")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
