@@ -68,7 +68,7 @@ def test_totals_of_estimated_sources_reuse_one_scan(spark, data):
 
 def test_normalizing_parses_once_and_never_shuffles(spark, data):
     plan = physical_plan(normalize_logs(read_table(spark, data, "raw_logs")))
-    assert plan.count('{"items":[') == 1 and "Exchange" not in plan
+    assert plan.count("from_json(") == 1 and "Exchange" not in plan
 
 
 def test_generated_methods_are_small_enough_to_be_compiled(spark, data, capsys):

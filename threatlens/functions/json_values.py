@@ -5,20 +5,20 @@ something else. A schema of strings or numbers loses these differences; variants
 key is SQL null here, while an explicit JSON null is a variant that holds null.
 
 Spark's parsers stop after the first value and ignore what follows. To find out whether a line is
-exactly one value, it is parsed as ``[line, seal]``. The seal then has to come second, and as it is the
-line's own hash, no line can forge it.
+exactly one value, it is parsed as ``[line, seal]``, and the seal has to come second.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
-from threatlens.schemas import LONG, TEXT, schema_of
+from threatlens.schemas import FLAG, TEXT, schema_of
 
 # A top-level key, in which a dot is an ordinary character, or a tuple of nested keys.
 KeyPath = str | tuple[str, ...]
@@ -26,7 +26,9 @@ KeyPath = str | tuple[str, ...]
 # Stands between texts that are searched together, so that no keyword matches across two of them.
 TEXT_BREAK = "\uffff"
 
-_SEAL_KEY = "threatlens seal"
+# Random, so that no line can forge it. It never reaches a result.
+_SEAL = f"seal_{uuid4().hex}"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -51,12 +53,12 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 
 def parse_sealed(line: Column) -> Column:
     """The whole line as a variant, for :func:`is_one_value` and :func:`unseal`."""
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_SEAL}"]')))
 
 
-def is_one_value(sealed: Column, line: Column) -> Column:
+def is_one_value(sealed: Column) -> Column:
     """Whether the line holds exactly one JSON value."""
-    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(line))
+    return F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(_SEAL)
 
 
 def unseal(sealed: Column) -> Column:
@@ -72,7 +74,7 @@ def opens_object(line: Column) -> Column:
 class ObjectReader:
     """Picks some keys out of JSON objects in one pass over their text.
 
-    This is several times faster than parsing the whole object and asking it for each key, because
+    This is about twice as fast as parsing the whole object and asking it for each key, because
     most keys are absent and Spark pays an exception for every lookup that fails.
     """
 
@@ -80,22 +82,21 @@ class ObjectReader:
         self._top_keys = list(dict.fromkeys(_steps(path)[0] for path in paths))
 
     def parse(self, line: Column) -> Column:
-        """The parsed line, for :meth:`is_object` and :meth:`picked`."""
-        item = StructType([*[StructField(key, VariantType()) for key in self._top_keys], StructField(_SEAL_KEY, LONG)])
-        seal = F.concat(F.lit(f'{{"{_SEAL_KEY}":'), F.xxhash64(line), F.lit("}"))
-        # Only an object reports that it is corrupt. The seal in front keeps a line from repeating its key.
-        sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
-        return F.from_json(F.when(opens_object(line), sealed), schema_of(items=ArrayType(item), corrupt=TEXT), _STRICT_JSON)
-
-    def is_object(self, parsed: Column, line: Column) -> Column:
+        """The parsed line; null unless it starts like an object."""
+        item = schema_of(**dict.fromkeys(self._top_keys, VariantType()), **{_SEAL: FLAG})
+        # Only an outer object can report that something inside it is corrupt.
+        outer = schema_of(**{_SEAL: ArrayType(item)}, corrupt=TEXT)
+        sealed = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":true}}]}}'))
+        return F.from_json(F.when(opens_object(line), sealed), outer, _STRICT_JSON)
+
+    def is_object(self, parsed: Column) -> Column:
         """Whether the line holds exactly one JSON object."""
-        before, after = (F.get(parsed["items"], place)[_SEAL_KEY].eqNullSafe(F.xxhash64(line)) for place in (0, 2))
-        return parsed["corrupt"].isNull() & before & after
+        return parsed["corrupt"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL].isNotNull()
 
     def picked(self, parsed: Column) -> Column:
         """The object's wanted keys, renamed by position because Spark's field names ignore case."""
         fields = {f"key_{place}": VariantType() for place in range(len(self._top_keys))}
-        return F.get(parsed["items"], 1).cast(schema_of(**fields, seal=LONG))
+        return F.get(parsed[_SEAL], 0).cast(schema_of(**fields, seal=FLAG))
 
     def first_present(self, picked: Column, paths: Sequence[KeyPath]) -> Column:
         """The variant under the first of several keys that is present, even if it holds null."""

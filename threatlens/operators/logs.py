@@ -83,9 +83,9 @@ def parse_lines(lines: DataFrame, wanted: Mapping[str, Sequence[KeyPath]] | None
     reader = ObjectReader(path for paths in wanted.values() for path in paths)
     line, parsed = F.col("line"), F.col("parsed")
     status = (
-        F.when(reader.is_object(parsed, line), ACCEPTED)
+        F.when(reader.is_object(parsed), ACCEPTED)
         .when(is_blank(line), BLANK)
-        .when(parsed.isNull() & json_values.is_one_value(json_values.parse_sealed(line), line), NON_OBJECT)
+        .when(parsed.isNull() & json_values.is_one_value(json_values.parse_sealed(line)), NON_OBJECT)
         .otherwise(MALFORMED)
     )
     values = [reader.first_present(F.col("picked"), paths).alias(f"{name}_value") for name, paths in wanted.items()]
@@ -106,7 +106,7 @@ def json_records(lines: DataFrame) -> DataFrame:
     json_values.allow_repeated_keys(lines.sparkSession)
     line, sealed = F.col("line"), F.col("sealed")
     parsed = evaluate_once(lines.filter(json_values.opens_object(line)), sealed=json_values.parse_sealed(line))
-    objects = parsed.filter(json_values.is_one_value(sealed, line))
+    objects = parsed.filter(json_values.is_one_value(sealed))
     return objects.select(*lines.columns, json_values.unseal(sealed).alias("record"))
 
 
