@@ -30,7 +30,8 @@ TIMES = [
     "",
     None,
 ]
-NUMBERS = ["7", " 7 ", "+2021", "2022.0", "2.021e3", "-.5", "5.", "2021.5", "3000000000", "1e999", "NaN", "1,5", "1d", ""]
+NO_NUMBERS = ["1e999", "NaN", "1,5", "1d", ""]
+NUMBERS = ["7", " 7 ", "+2021", "2022.0", "2.021e3", "-.5", "5.", "2021.5", "3000000000", *NO_NUMBERS]
 
 
 def _rows(pick: random.Random, count: int, **choices: list) -> list[dict]:
@@ -43,7 +44,12 @@ def _csv(pick: random.Random, cells: list) -> str:
 
 
 def _upload_lines(pick: random.Random) -> list[dict]:
-    texts = {"attack_type": TYPES, "ts": TIMES, "attack_severity": ["Low", "High", "3"], "outcome": ["Success", "Failure"]}
+    texts = {
+        "attack_type": TYPES,
+        "ts": TIMES,
+        "attack_severity": ["Low", "High", "3"],
+        "outcome": ["Success", "Failure"],
+    }
     by_type = {"string": ["a", "b", "a", "b", "", ' x\\,"y" '], "boolean": ["true", "FALSE", " true", "1", ""]}
     lines, file_id = [], 0
     for dataset, schema in UPLOAD_FIELDS.items():
@@ -69,10 +75,33 @@ def _upload_lines(pick: random.Random) -> list[dict]:
 
 
 def _log_lines(pick: random.Random) -> list[str]:
-    words = ["RANSOM note", "nosql", "Man In The Middle", "man in", "the middle", "\trojan", "SEÑUELO", 'say "hi"', "", None, 7]
+    words = [
+        "RANSOM note",
+        "nosql",
+        "Man In The Middle",
+        "man in",
+        "the middle",
+        "\trojan",
+        "SEÑUELO",
+        'say "hi"',
+        "",
+        None,
+        7,
+    ]
     texts = ["192.0.2.1", "192.0.2.2", "", None, 6, True]
     levels = [7.9, -3, 0, 4e10, "7", "+4", "7.5", "HIGH", " high", "low", "true", True, False, None, "", [3], {"a": 1}]
-    times = ["2025-03-09T02:30:00.5-0500", "2025-03-01 00:00:00", "2025-02-30T00:00:00", "2025-03-01", 0, "0", False, "", None, 17]
+    times = [
+        "2025-03-09T02:30:00.5-0500",
+        "2025-03-01 00:00:00",
+        "2025-02-30T00:00:00",
+        "2025-03-01",
+        0,
+        "0",
+        False,
+        "",
+        None,
+        17,
+    ]
     values = {
         "timestamp": times,
         "time": times,
@@ -84,18 +113,23 @@ def _log_lines(pick: random.Random) -> list[str]:
         "rule": [{"level": 9}, "level"],
         "data": [{"srcip": "192.0.2.9", "dstip": None}, []],
         **dict.fromkeys(["signature", "category", "event_type", "message"], [*words, ["x", "Phishing"]]),
-        **dict.fromkeys(["src_ip", "SRC_IP", "source_ip", "id.orig_h", "dest_ip", "dst_ip", "proto", "protocol"], texts),
+        **dict.fromkeys(
+            ["src_ip", "SRC_IP", "source_ip", "id.orig_h", "dest_ip", "dst_ip", "proto", "protocol"], texts
+        ),
         **dict.fromkeys(["country", "industry"], PLACES),
     }
     objects = [
-        json.dumps({key: pick.choice(options) for key, options in values.items() if pick.random() < 0.3}, ensure_ascii=n % 2 == 0)
+        json.dumps(
+            {key: pick.choice(options) for key, options in values.items() if pick.random() < 0.3},
+            ensure_ascii=n % 2 == 0,
+        )
         for n in range(500)
     ]
     return [
         *objects,
         *[line[: pick.randrange(len(line))] for line in objects[:30]],
-        *["", " \t", "{}", " {} ", "null", "7", '"text"', "[{}]", "{}{}", "{} x", "{},{}", "{}]", "{'a':1}", '{"a":1,}'],
-        *['{"a":NaN}', '{"severity":1,"severity":9}', "plain text"],
+        *["", " \t", "{}", " {} ", "null", "7", '"text"', "[{}]", "{}{}", "{} x", "{},{}", "{}]"],
+        *["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"severity":1,"severity":9}', "plain text"],
     ]
 
 
@@ -129,7 +163,10 @@ def odd_tables() -> dict[str, list[dict]]:
     )
     feed_times = ["2025-03-09 02:30:00", "2025-03-09T02:30:00", "2025-02-30 00:00:00", "timestamp", ""]
     feed_cells = [feed_times, TYPES, NUMBERS, PLACES, PLACES, NUMBERS, PLACES, NUMBERS, *[PLACES] * 6]
-    feed = [_csv(pick, [pick.choice(cells) for cells in feed_cells[: pick.choice([7, 8, 8, 13, 13, 14])]]) for _ in range(200)]
+    feed = [
+        _csv(pick, [pick.choice(cells) for cells in feed_cells[: pick.choice([7, 8, 8, 13, 13, 14])]])
+        for _ in range(200)
+    ]
     keywords = ["señuelo", "NoSQL", ".*", 'say "hi"', '":"', "in the", "score", "rojan", "nosql"]
     return {
         "incidents": _rows(
@@ -173,7 +210,11 @@ def odd_tables() -> dict[str, list[dict]]:
         + [{"model": "one class", "actual": "Success", "predicted": "Success", "score": 1.0}, {"model": "silent"}],
         "header_aliases": [{"header_text": "Kind, of attack", "field_name": "attack_type"}],
         "keyword_rules": [
-            {"rule_id": 100 - place, "keyword": word, "attack_type": f"Rule {place}"} for place, word in enumerate(keywords)
+            {
+                "rule_id": 100 - place,
+                "keyword": word,
+                "attack_type": f"Rule {place}",
+            } for place, word in enumerate(keywords)
         ],
         "saved_filters": [
             {},

@@ -66,7 +66,9 @@ def test_metrics_equal_mllib_evaluators(spark):
 def test_roc_area_equals_counting_all_pairs(spark):
     pick = random.Random(4)
     positives, negatives = ([round(pick.gauss(mean, 1), 1) for _ in range(300)] for mean in (0.5, 0))
-    rows = [{"actual": "Success", "score": s} for s in positives] + [{"actual": "Failure", "score": s} for s in negatives]
+    rows = [
+        {"actual": "Success", "score": s} for s in positives
+    ] + [{"actual": "Failure", "score": s} for s in negatives]
     area = sum((p > n) + (p == n) / 2 for p in positives for n in negatives) / 300**2
     judged = table(spark, "model_verdicts", [row | {"model": "m"} for row in rows])
     assert_same_rows(evaluation.roc_auc(judged), [("m", 300, 300, area)])
@@ -74,13 +76,20 @@ def test_roc_area_equals_counting_all_pairs(spark):
 
 def test_approximate_area_holds_for_rare_positives_beside_a_heavy_tie(spark):
     draw = F.rand(1)
-    negatives = spark.range(60_000).select(F.lit("Failure").alias("actual"), F.when(F.col("id") < 20_000, 0.5).otherwise(draw))
+    negatives = spark.range(60_000).select(
+        F.lit("Failure").alias("actual"), F.when(F.col("id") < 20_000, 0.5).otherwise(draw)
+    )
     positives = spark.range(20).select(F.lit("Success"), 0.5 + (F.col("id") - 5) * 1e-9)
     judged = negatives.union(positives).toDF("actual", "score").withColumn("model", F.lit("m"))
-    assert evaluation.approx_roc_auc(judged).first().auc == pytest.approx(evaluation.roc_auc(judged).first().auc, abs=0.002)
+    assert evaluation.approx_roc_auc(judged).first().auc == pytest.approx(
+        evaluation.roc_auc(judged).first().auc, abs=0.002
+    )
 
 
 def test_approximate_area_is_close_on_the_tables(spark, odd_dir, empty_dir):
     for data in (supplied("sf0.1"), odd_dir, empty_dir):
-        exact, estimated = ({row[:3]: row[3] for row in tuples(area(spark, data))} for area in (verdicts.roc_auc, verdicts.approx_roc_auc))
+        exact, estimated = (
+            {row[:3]: row[3] for row in tuples(area(spark, data))}
+            for area in (verdicts.roc_auc, verdicts.approx_roc_auc)
+        )
         assert estimated == pytest.approx(exact, abs=0.002)

@@ -39,7 +39,9 @@ def history(spark):
         {"attack_type": "DDoS", "ts": "2025-01-01", "data_compromised_gb": 3.0, "mitigation_method": "Drop"},
     ]
     return History(
-        table(spark, "incidents", incidents), table(spark, "security_events", events), table(spark, "attack_sessions", sessions)
+        table(spark, "incidents", incidents), table(spark, "security_events", events), table(
+            spark, "attack_sessions", sessions
+        )
     )
 
 
@@ -47,7 +49,8 @@ def test_enrichment_by_hand(history, tmp_path):
     published = publish_enriched(history, tmp_path / "enriched")
     of_events, no_events = (2, 2.5, None, 2), (None,) * 4
     of_sessions, no_sessions = (1, 3.0, None, None, None, 1), (None,) * 6
-    assert tuples(published.rows.select("incident_id", "attack_type", *EVENT_FIGURES.names, *SESSION_FIGURES.names)) == [
+    figures = published.rows.select("incident_id", "attack_type", *EVENT_FIGURES.names, *SESSION_FIGURES.names)
+    assert tuples(figures) == [
         (1, "DDoS", *of_events, *of_sessions),
         (2, "DDoS", *no_events, *of_sessions),
         (3, "DDoS", *no_events, *of_sessions),
@@ -88,7 +91,9 @@ def test_start_up_builds_only_what_is_missing_or_unfinished(spark, odd_dir, tmp_
 
 
 def test_incidents_are_renamed_and_coerced_without_losing_rows(spark):
-    raw = small_table(spark, [("DDoS", "2020.0", "1.5"), (None, "n/a", "$2")], schema_of(Kind=TEXT, Year=TEXT, Loss=TEXT))
+    raw = small_table(
+        spark, [("DDoS", "2020.0", "1.5"), (None, "n/a", "$2")], schema_of(Kind=TEXT, Year=TEXT, Loss=TEXT)
+    )
     cleaned = clean.clean_incidents(raw, {"Kind": "attack_type", "Year": "year", "Loss": "financial_loss_m"})
     assert cleaned.dtypes == [("attack_type", "string"), ("year", "int"), ("financial_loss_m", "double")]
     assert tuples(cleaned) == [(None, None, None), ("DDoS", 2020, 1.5)]

@@ -48,7 +48,13 @@ def test_usable_time_and_its_year(apply):
 
 
 def test_feed_time_takes_one_format_only(apply):
-    refused = ["2025-03-09T02:30:00", "2025-03-09", " 2025-03-09 02:30:00", "2025-03-09 02:30:00.5", "2025-02-30 00:00:00"]
+    refused = [
+        "2025-03-09T02:30:00",
+        "2025-03-09",
+        " 2025-03-09 02:30:00",
+        "2025-03-09 02:30:00.5",
+        "2025-02-30 00:00:00",
+    ]
     expected = {"2025-03-09 02:30:00": utc("2025-03-09 02:30:00")} | dict.fromkeys(refused)
     assert apply(feed_time, expected) == expected
 
@@ -73,9 +79,24 @@ def test_doubles(apply):
 
 
 def test_whole_numbers_are_exact_to_64_bits(apply):
-    readable = {" +7 ": 7, "2019.0": 2019, "2.019e3": 2019, "0e999999999": 0, "-0.0": 0, "9007199254740993.0": 2**53 + 1}
+    readable = {
+        " +7 ": 7,
+        "2019.0": 2019,
+        "2.019e3": 2019,
+        "0e999999999": 0,
+        "-0.0": 0,
+        "9007199254740993.0": 2**53 + 1,
+    }
     limits = {"9223372036854775807": 2**63 - 1, "-9223372036854775808.0": -(2**63)}
-    refused = ["2019.5", "9007199254740993.5", "9223372036854775808", "9223372036854775808.0", "1e-999999999", "1e99", "x"]
+    refused = [
+        "2019.5",
+        "9007199254740993.5",
+        "9223372036854775808",
+        "9223372036854775808.0",
+        "1e-999999999",
+        "1e99",
+        "x",
+    ]
     expected = readable | limits | dict.fromkeys(refused)
     assert apply(to_whole, expected) == expected
     narrow = {"2147483647": 2**31 - 1, "2147483648": None, "2147483648.0": None}
@@ -108,4 +129,7 @@ def test_badly_quoted_lines_have_no_cells(apply):
 
 def test_very_long_lines_are_split_whole(apply):
     many_quotes, many_cells = '"' + 'x""' * 100_000 + '"', '"a",' * 50_000
-    assert apply(_cells, [many_quotes, many_cells]) == {many_quotes: ['x"' * 100_000], many_cells: ["a"] * 50_000 + [""]}
+    assert apply(_cells, [many_quotes, many_cells]) == {
+        many_quotes: ['x"' * 100_000],
+        many_cells: ["a"] * 50_000 + [""],
+    }

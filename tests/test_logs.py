@@ -77,16 +77,21 @@ JSON_CASES = {
     '{"flow":{"bytes_toserver":"x"}}': {},
     '{"flow":3}': {},
     '{"src_ip":null,"source_ip":"a","dst_ip":"b","destination_ip":"c","protocol":6}': {"dst_ip": "b", "protocol": "6"},
-    '{"country":null,"industry":"","event_type":[1,true]}': {"country": None, "industry": None, "raw_event_type": "[1,true]"},
+    '{"country":null,"industry":"","event_type":[1,true]}': {
+        "country": None,
+        "industry": None,
+        "raw_event_type": "[1,true]",
+    },
 }
 
 REJECTED = {
     "blank": ["", " \t"],
     "non_object": ["null", "[1,2]", ' "text" ', "3.5", "[{}]"],
     "malformed": [
-        *['{"cut":', '{"message":"cut', "{}{}", "{} x", "{},{}", "{}]", "{}]}", '{}],"items":[{}', "1,2", "[1] x", "plain"],
-        *["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\\q"}', '{"a":"\t"}', '{"a":[1,]}', "{a:1}", "{} // note"],
-        *['{"severity":NaN}', '{"message":"\\q"}', '{"message":"\t"}', '{"alert":{"a":1,}}', '{"alert":{"a":tru},"b":1}'],
+        *['{"cut":', '{"message":"cut', "{}{}", "{} x", "{},{}", "{}]", "{}]}", '{}],"items":[{}'],
+        *["1,2", "[1] x", "plain", "{a:1}", "{} // note", '{"alert":{"a":tru},"b":1}'],
+        *["{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\\q"}', '{"a":"\t"}', '{"a":[1,]}'],
+        *['{"severity":NaN}', '{"message":"\\q"}', '{"message":"\t"}', '{"alert":{"a":1,}}'],
     ],
 }
 
@@ -112,11 +117,11 @@ TEXT_CASES = {
         "protocol": "UDP",
         "raw_event_type": "kernel",
     },
-    '<191>date=2024-05-06 time=07:08:09 natsrc=192.0.2.9 action="Deny" level=high srccountry="South Emberia" msg=DDoS': {
+    '<191>date=2024-05-06 time=07:08:09 natsrc=192.0.2.9 action="Deny" level=high srccountry="Port Vel" msg=DDoS': {
         "ts": utc("2024-05-06 07:08:09"),
         "attack_type": "DDoS",
         "severity": 8,
-        "country": "South Emberia",
+        "country": "Port Vel",
         "raw_event_type": "deny",
     },
     "<7>Feb 30 00:00:00 gate cron: tick": {"ts": None, "severity": 1, "raw_event_type": "cron"},
@@ -126,7 +131,9 @@ TEXT_CASES = {
 
 def _lines(spark, lines):
     received = RECEIVED.replace(microsecond=750_000)
-    return table(spark, "raw_logs", [{"source": "ids", "received_at": received, "line": line} for line in lines]).repartition(2)
+    return table(
+        spark, "raw_logs", [{"source": "ids", "received_at": received, "line": line} for line in lines]
+    ).repartition(2)
 
 
 def _assert_events(events, cases):
@@ -175,9 +182,17 @@ def test_quarantine_keeps_the_rejected_lines_with_their_reason(spark, tmp_path):
 def test_log_files_are_appended_to_a_headed_feed(spark, tmp_path):
     log_file, feed = tmp_path / "sensor.json", tmp_path / "feed"
     log_file.write_bytes(b'{"message":"ransom \xff"}\r\n\n[1]\n{"cut\n')
-    counted = ingest_log_files(spark, log_file, feed).lines
-    assert counted == {"total_lines": 4, "accepted_lines": 1, "blank_lines": 1, "non_object_lines": 1, "malformed_lines": 1}
+    counted = ingest_log_files(spark, log_file, feed)
+    assert counted == {
+        "total_lines": 4,
+        "accepted_lines": 1,
+        "blank_lines": 1,
+        "non_object_lines": 1,
+        "malformed_lines": 1,
+    }
     ingest_log_files(spark, log_file, feed, source="ids")
-    assert tuples(read_live_feed(spark, feed).select("source", "attack_type")) == [("custom", "Ransomware"), ("ids", "Ransomware")]
+    assert tuples(
+        read_live_feed(spark, feed).select("source", "attack_type")
+    ) == [("custom", "Ransomware"), ("ids", "Ransomware")]
     assert {path.read_text().splitlines()[0] for path in feed.rglob("part-*")} == {",".join(FEED_HEADER)}
     assert read_json_logs(spark, log_file).count() == 1

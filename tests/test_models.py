@@ -29,10 +29,14 @@ def planted(spark):
     """Made-up sessions whose duration gives the type away, and whose response time gives the outcome away."""
     pick, rows = random.Random(1), []
     for number in range(900):
-        row = {name: pick.random() for name in SESSION_MEASURES} | {name: pick.choice("ab") for name in SESSION_CATEGORIES}
+        row = {name: pick.random() for name in SESSION_MEASURES} | {
+            name: pick.choice("ab") for name in SESSION_CATEGORIES
+        }
         row["attack_type"] = MODELLED_ATTACK_TYPES[int(row["attack_duration_min"] * 5)]
         row["outcome"] = "Success" if row["response_time_min"] > 0.3 else "Failure"
-        rows.append(row | {"ts": "2024-01-01", "attacker_ip": "x"} | ({"industry": f"rare {number}"} if number < 12 else {}))
+        rows.append(
+            row | {"ts": "2024-01-01", "attacker_ip": "x"} | ({"industry": f"rare {number}"} if number < 12 else {})
+        )
     odd = [{"attack_severity": float("nan")}, {"user_role": None}, {"attack_type": "ddos"}, {"outcome": "Pending"}]
     return table(spark, "attack_sessions", rows + [rows[-1] | differences for differences in odd]).repartition(2)
 
@@ -54,7 +58,7 @@ def test_attack_type_models_beat_guessing_on_held_out_sessions(spark, data, quer
 
 
 def test_only_values_unseen_in_training_go_without_a_prediction(planted):
-    labelled = modelling.label_attack_types(planted, training.train_decision_tree, "tree")
+    labelled = modelling.label_attack_types(planted, modelling.TREE)
     assert labelled.count() == 901
     unseen = tuples(labelled.filter("split = 'test' AND (session_id <= 12 OR session_id = 904)"))
     assert unseen and unseen == tuples(labelled.filter("predicted IS NULL"))
@@ -66,7 +70,9 @@ def test_held_out_rows_have_no_influence_on_the_model(planted):
 
     eligible = tasks.complete_sessions(planted)
     train, test = split_train_test(eligible, tasks.SESSION_KEY)
-    tampered = train.union(test.withColumns({"attack_type": F.lit("DDoS"), "attack_severity": F.lit(1e6), "industry": F.lit("z")}))
+    tampered = train.union(
+        test.withColumns({"attack_type": F.lit("DDoS"), "attack_severity": F.lit(1e6), "industry": F.lit("z")})
+    )
     honest, other = fitted(eligible), fitted(tampered)
     assert honest.encoding.dictionaries == other.encoding.dictionaries
     assert [slot.mean for slot in honest.encoding.slots] == pytest.approx([slot.mean for slot in other.encoding.slots])
@@ -116,12 +122,35 @@ def test_comparison_judges_all_models_on_the_same_rows(planted, tmp_path):
         own = [cell for cell in cells if cell["model"] == model]
         correct = sum(cell["sessions"] for cell in own if cell["actual"] == cell["predicted"])
         assert 0.5 < own[0]["accuracy"] == pytest.approx(correct / sum(cell["sessions"] for cell in own))
-        totals.add(tuple(sum(cell["sessions"] for cell in own if cell["actual"] == name) for name in MODELLED_ATTACK_TYPES))
+        totals.add(
+            tuple(sum(cell["sessions"] for cell in own if cell["actual"] == name) for name in MODELLED_ATTACK_TYPES)
+        )
     assert len(totals) == 1
     sizes = {name: report.count() for name, report in comparison.reports.items()}
     assert sizes == {"model_scores": 3, "forest_confusion": 5, "forest_per_class": 5, "forest_importance": 8}
 
 
+def test_scoreboard_sets_each_model_beside_its_own_chance_level(planted, tmp_path):
+    board = modelling.scoreboard(planted, tmp_path, SMALL_GRID)
+    assert tuples(board.select("model", "chance", "beats_chance", F.col("auc") > 0.9)) == [
+        ("DecisionTree", 0.2, True, None),
+        ("GBT", 0.5, True, True),
+        ("MLP", 0.2, True, None),
+        ("RandomForest", 0.2, True, None),
+    ]
+
+
+def test_a_forest_of_several_parts_votes_by_trees_and_survives_storing(spark, planted, tmp_path):
+    sessions = tasks.decided_sessions(planted)
+    with training.training_set(sessions, tasks.OUTCOME) as examples:
+        forest = training.train_random_forest(examples, trees=30, depth=3)
+    assert [part.getNumTrees for part in forest.models] == [25, 5]
+    forest.save(spark, tmp_path)
+    scored = training.with_features(training.Classifier.load(spark, tmp_path).predict(sessions), forest.encoding)
+    for row in scored.take(5):
+        assert row.score == pytest.approx(sum(part.predictRaw(row.features)[1] for part in forest.models) / 30)
+
+
 def test_outcome_scores_rank_held_out_sessions(spark, data):
     scored = models.predict_attack_outcome(spark, data)
     assert _area(scored.filter("split = 'test'")) >= 0.7
@@ -137,18 +166,26 @@ def test_the_last_boosting_step_is_the_model(planted, tmp_path):
     held_out = records(run.sessions.filter("split = 'test' AND score IS NOT NULL"))
     losses = [-math.log(row["score"] if row["actual"] == "Success" else 1 - row["score"]) for row in held_out]
     assert steps[-1]["test_loss"] == pytest.approx(sum(losses) / len(held_out))
-    assert steps[-1]["test_accuracy"] == pytest.approx(sum(row["actual"] == row["predicted"] for row in held_out) / len(held_out))
+    assert steps[-1]["test_accuracy"] == pytest.approx(
+        sum(row["actual"] == row["predicted"] for row in held_out) / len(held_out)
+    )
     assert steps[-1]["train_loss"] < steps[0]["train_loss"]
 
 
 def test_uploads_are_scored_by_the_stored_model(spark, data):
     scored = models.score_new_sessions(spark, data)
-    assert_same_rows(scored.select("line_id", "actual"), uploads.load_session_files(spark, data).select("line_id", "attack_type"))
+    assert_same_rows(
+        scored.select("line_id", "actual"), uploads.load_session_files(spark, data).select("line_id", "attack_type")
+    )
     expressible = features.encode_new_sessions(spark, data).select("line_id")
     assert_same_rows(scored.filter("status = 'scored'").select("line_id"), expressible)
     rows = records(scored)
-    assert {(row["status"], row["predicted"] is None) for row in rows} == {("scored", False), ("unseen", True), ("incomplete", True)}
-    assert _lead_over_guessing([row for row in rows if row["predicted"] and row["actual"] in MODELLED_ATTACK_TYPES]) > 0.15
+    assert {
+        (row["status"], row["predicted"] is None) for row in rows
+    } == {("scored", False), ("unseen", True), ("incomplete", True)}
+    assert _lead_over_guessing(
+        [row for row in rows if row["predicted"] and row["actual"] in MODELLED_ATTACK_TYPES]
+    ) > 0.15
 
 
 def test_streamed_scores_equal_the_batch_scores(spark, odd_dir):

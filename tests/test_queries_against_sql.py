@@ -60,6 +60,7 @@ STATED = {
     uploads.merge_late_events: uploads_sql.ENRICHED_WITH_LATE_EVENTS,
     logs.normalize_logs: logs_sql.NORMALIZED_LOGS,
     logs.audit_log_lines: logs_sql.LINE_AUDIT,
+    logs.quarantined_log_lines: logs_sql.QUARANTINED_LINES,
     logs.log_attack_types: logs_sql.DECIDING_KEYWORDS,
     logs.classify_logs_site_rules: logs_sql.SITE_RULE_VERDICTS,
     logs.map_logs_site_aliases: logs_sql.EXTENDED_KEY_FIELDS,

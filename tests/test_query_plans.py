@@ -72,7 +72,9 @@ def test_normalizing_parses_once_and_never_shuffles(spark, data):
 
 
 def test_generated_methods_are_small_enough_to_be_compiled(spark, data, capsys):
-    checked = check_dataset(read_table(spark, data, "upload_lines"), read_table(spark, data, "header_aliases"), "incidents")
+    checked = check_dataset(
+        read_table(spark, data, "upload_lines"), read_table(spark, data, "header_aliases"), "incidents"
+    )
     parsers = [logs.normalize_text_logs, logs.log_source_profile, logs.classify_logs_site_rules, feed.read_live_feed]
     for rows in [typed_records(checked, "incidents"), normalize_logs(read_table(spark, data, "raw_logs"))]:
         rows.explain("codegen")

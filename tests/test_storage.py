@@ -90,7 +90,9 @@ def test_a_rewrite_stopped_between_delete_and_rename_loses_nothing(dataset, rows
 
 def test_the_task_output_of_a_stopped_append_is_not_committed_later(dataset, rows, tmp_path):
     new = rows((5, "a", 2020, "five"))
-    new.write.partitionBy("kind", "year").parquet(str(tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"))
+    new.write.partitionBy("kind", "year").parquet(
+        str(tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000")
+    )
     dataset.insert_new(new, "key")
     assert tuples(dataset.read()) == [*STORED, (5, "a", 2020, "five")]
 
@@ -146,7 +148,9 @@ def test_archive_keeps_every_column_and_adds_late_events_to_their_day(spark, tmp
 def test_any_text_survives_the_feed(spark, tmp_path):
     pick = random.Random(11)
     texts = [field.name for field in FEED_FIELDS if field.dataType == TEXT]
-    values = [{name: "".join(pick.choices('a,"\\ \n\r\t#é', k=pick.randrange(1, 5))) for name in texts} for _ in range(400)]
+    values = [
+        {name: "".join(pick.choices('a,"\\ \n\r\t#é', k=pick.randrange(1, 5))) for name in texts} for _ in range(400)
+    ]
     events = table(spark, "live_events", [*values, {}, {"ts": utc("0999-01-01 00:00:00"), "data_gb": float("inf")}])
     append_live_feed(events, tmp_path)
     assert_same_rows(read_live_feed(spark, tmp_path), events.drop("live_id"))

@@ -52,7 +52,9 @@ def test_replayed_logs_reach_the_feed_once(spark, odd_dir, tmp_path):
 def test_replayed_events_count_once_in_the_profile(spark, odd_dir, tmp_path):
     events, path = read_table(spark, odd_dir, "security_events"), tmp_path / "profile"
     backfill_with_replays(events, lambda arrivals, run: profiles.keep_event_profile(arrivals, path, run), tmp_path)
-    assert_same_rows(profiles.profile_table(spark, path).read().drop("batch"), event_profile(clean_security_events(events)))
+    assert_same_rows(
+        profiles.profile_table(spark, path).read().drop("batch"), event_profile(clean_security_events(events))
+    )
 
 
 def test_replayed_events_count_once_in_the_summary(spark, odd_dir, tmp_path):
@@ -69,7 +71,9 @@ def test_replayed_events_count_once_in_their_hour(spark, odd_dir, tmp_path):
 
 def test_replayed_events_without_ids_are_listed_once(spark, odd_dir, tmp_path):
     events, recent = read_table(spark, odd_dir, "live_events").drop("live_id"), Snapshot(spark, tmp_path / "recent")
-    backfill_with_replays(events, lambda arrivals, run: live_panel.keep_recent_events(arrivals, recent, run, key=None), tmp_path)
+    backfill_with_replays(
+        events, lambda arrivals, run: live_panel.keep_recent_events(arrivals, recent, run, key=None), tmp_path
+    )
     assert_same_rows(recent.read(), live.recent_events(events, ties=FEED_FIELDS.names[1:]))
 
 
@@ -101,7 +105,9 @@ def test_context_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monk
 
 def test_a_running_monitor_sees_new_logs_and_other_writers(spark, tmp_path):
     (inbox := tmp_path / "logs").mkdir()
-    feed, figures, recent = LiveFeed(spark, tmp_path / "feed"), Snapshot(spark, tmp_path / "f"), Snapshot(spark, tmp_path / "r")
+    feed, figures, recent = LiveFeed(
+        spark, tmp_path / "feed"
+    ), Snapshot(spark, tmp_path / "f"), Snapshot(spark, tmp_path / "r")
     run = Run(tmp_path / "checkpoint", interval="100 milliseconds")
     queries = logs.monitor_logs(stream_log_lines(spark, inbox), feed, figures, recent, run)
     try:

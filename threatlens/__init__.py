@@ -1,7 +1,5 @@
 """Security incident, log and attack-session analytics on Apache Spark.
 
-The packages build on each other in this order:
-
 ``functions``  column expressions: times, numbers, CSV cells, JSON values, log fields
 ``sources``    reading and writing: input tables, partitioned datasets, the live feed
 ``operators``  transformations from DataFrames to DataFrames

@@ -143,6 +143,7 @@ def approx_roc_auc(verdicts: DataFrame, groups: int = ROC_GROUPS) -> DataFrame:
     below, score = F.col("below"), F.col("score")
     # A binary search for the number of thresholds below the score, one projection per step.
     for step in (1 << bit for bit in reversed(range(groups.bit_length()))):
-        rows = rows.withColumn("below", F.when(F.get("thresholds", below + (step - 1)) < score, below + step).otherwise(below))
+        passed = F.get("thresholds", below + (step - 1)) < score
+        rows = rows.withColumn("below", F.when(passed, below + step).otherwise(below))
     grouped = rows.withColumn("group", 2 * below + F.get("thresholds", below).eqNullSafe(score).cast("int"))
     return _area(_merge_in_order(_ties(grouped, "group"), ["model"], "group"))

@@ -96,6 +96,11 @@ def parse_lines(lines: DataFrame, wanted: Mapping[str, Sequence[KeyPath]] | None
     )
 
 
+def is_rejected() -> Column:
+    """Whether a parsed line holds something that can't become an event."""
+    return F.col("status").isin(NON_OBJECT, MALFORMED)
+
+
 def parse_log_lines(lines: DataFrame, keys: LogKeys = STANDARD_KEYS) -> DataFrame:
     """:func:`parse_lines` for everything that the normalizer reads."""
     return parse_lines(lines, {**vars(keys), **SEARCHED_VALUES})
@@ -198,7 +203,8 @@ def classify_by_rules(
     searched = _search_text([rule.keyword for rule in head] if one_pass else None)
     texts = evaluate_once(_accepted_with_texts(parse_lines(lines, SEARCHED_VALUES)), text=searched)
     ids, undecided = line_ids(lines), F.col("rule_id").isNull()
-    state = texts.select(*ids, "text", F.lit(None).cast(LONG).alias("rule_id"), F.lit(default_attack).alias("attack_type"))
+    no_verdict = {"rule_id": F.lit(None).cast(LONG), "attack_type": F.lit(default_attack)}
+    state = texts.select(*ids, "text").withColumns(no_verdict)
     for number, page in enumerate(batched(head if one_pass else ordered.toLocalIterator(), RULES_PER_PASS)):
         if number:
             state = materialize(state.withColumn("text", F.when(undecided, F.col("text"))), "undecided-lines")

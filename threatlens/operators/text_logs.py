@@ -106,7 +106,7 @@ def normalize_text_logs(
             "src_ip": F.coalesce("src_ip", "peer"),
             "country": F.coalesce("country", F.lit(UNKNOWN_PLACE)),
             "industry": F.coalesce("industry", F.lit(UNKNOWN_PLACE)),
-            "raw_event_type": F.coalesce(F.lower(F.coalesce("action", "verdict")), "program", F.lit(UNKNOWN_EVENT_TYPE)),
+            "raw_event_type": F.coalesce(F.lower("action"), F.lower("verdict"), "program", F.lit(UNKNOWN_EVENT_TYPE)),
         }
     )
     return as_events(fields)

@@ -66,7 +66,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def file_layouts(lines: DataFrame, aliases: DataFrame) -> DataFrame:
     """:func:`file_headers` with ``names``: each header renamed by ``aliases``, or else as it is spelled."""
-    cells = file_headers(lines).select("file_id", "dataset", "width", F.posexplode("headers").alias("place", "header_text"))
+    cells = file_headers(lines).select(
+        "file_id", "dataset", "width", F.posexplode("headers").alias("place", "header_text")
+    )
     named = cells.join(aliases, "header_text", "left")
     column = F.struct("place", "header_text", F.coalesce("field_name", "header_text").alias("name"))
     files = named.groupBy("file_id", "dataset", "width").agg(F.sort_array(F.collect_list(column)).alias("columns"))
@@ -112,14 +114,17 @@ def typed_records(checked: DataFrame, dataset: str) -> DataFrame:
 
 def typed_columns(texts: DataFrame, aliases: DataFrame, dataset: str) -> DataFrame:
     """The dataset's fields, by the same rules, from a table of text whose column names are the headers."""
-    renames = dict(aliases.filter(F.col("header_text").isin(texts.columns)).select("header_text", "field_name").collect())
+    in_use = aliases.filter(F.col("header_text").isin(texts.columns))
+    renames = {alias.header_text: alias.field_name for alias in in_use.collect()}
     names = [renames.get(header, header) for header in texts.columns]
     cells = texts.toDF(*[f"cell_{place}" for place in range(len(names))])
 
     def cell(name: str) -> Column:
         return F.col(f"cell_{names.index(name)}") if name in names else F.lit(None).cast("string")
 
-    return cells.select(*[parse_as(cell(field.name), field.dataType).alias(field.name) for field in UPLOAD_FIELDS[dataset]])
+    return cells.select(
+        *[parse_as(cell(field.name), field.dataType).alias(field.name) for field in UPLOAD_FIELDS[dataset]]
+    )
 
 
 def is_rejected() -> Column:

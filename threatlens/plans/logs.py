@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from threatlens.operators import logs
 from threatlens.operators.log_quality import status_counts
@@ -15,30 +13,27 @@ from threatlens.plans.quarantine import set_aside
 from threatlens.sources.feed import LiveFeed
 from threatlens.sources.locations import PathLike
 from threatlens.sources.text_files import read_log_lines
-from threatlens.sources.workspace import materialize
+from threatlens.sources.workspace import store
 
 log = logging.getLogger(__name__)
 
 LOG_WRITER = "logs"
 
 
-@dataclass(frozen=True)
-class Ingestion:
-    """The events that were appended, and how many lines had each status."""
+def ingest_logs(
+    lines: DataFrame, feed: LiveFeed, keys: logs.LogKeys = logs.STANDARD_KEYS, trace: PathLike | None = None
+) -> dict[str, int]:
+    """Normalize log lines and append the events to the feed. Returns how many lines had each status.
 
-    events: DataFrame
-    lines: dict[str, int]
-
-
-def ingest_logs(lines: DataFrame, feed: LiveFeed, keys: logs.LogKeys = logs.STANDARD_KEYS) -> Ingestion:
-    """Normalize log lines and append the events to the feed. Unusable lines are skipped and counted."""
+    The feed has no ids. With ``trace``, a new table there keeps each event beside the id of its line.
+    """
     tally = Observation()
     parsed = logs.parse_log_lines(lines, keys).observe(tally, *status_counts())
-    events = materialize(logs.as_events(logs.read_fields(parsed)), "log-events")
-    feed.append(events, LOG_WRITER)
-    ingestion = Ingestion(events, observed(tally))
-    log.info("appended to %s: %s", feed.root.path, ingestion.lines)
-    return ingestion
+    events = logs.as_events(logs.read_fields(parsed))
+    feed.append(events if trace is None else store(events, trace), LOG_WRITER)
+    counts = observed(tally)
+    log.info("appended to %s: %s", feed.root.path, counts)
+    return counts
 
 
 def ingest_log_files(
@@ -47,14 +42,13 @@ def ingest_log_files(
     feed_path: PathLike,
     source: str | None = None,
     keys: logs.LogKeys = logs.STANDARD_KEYS,
-) -> Ingestion:
+) -> dict[str, int]:
     """:func:`ingest_logs` from JSON-lines files, tagged with ``source`` or else 'custom'."""
     return ingest_logs(read_log_lines(spark, input_path, source), LiveFeed(spark, feed_path), keys)
 
 
 def audit_logs(lines: DataFrame, quarantine: PathLike) -> DataFrame:
     """Each sensor's lines by status. Malformed and non-object lines go to a new table at ``quarantine``."""
-    rejected = F.col("status").isin(logs.NON_OBJECT, logs.MALFORMED)
     evidence = [*logs.line_ids(lines), "line"]
-    statuses = set_aside(logs.parse_lines(lines), rejected, ["source"], evidence, quarantine)
+    statuses = set_aside(logs.parse_lines(lines), logs.is_rejected(), ["source"], evidence, quarantine)
     return statuses.groupBy("source").agg(*status_counts())

@@ -36,12 +36,20 @@ log = logging.getLogger(__name__)
 Learner = Callable[[TrainingSet], Classifier]
 
 FOREST, TREE, NETWORK, BOOSTED_TREES = "RandomForest", "DecisionTree", "MLP", "GBT"
+ATTACK_TYPE_LEARNERS = {FOREST: train_random_forest, TREE: train_decision_tree, NETWORK: train_mlp}
 
 # How many inputs the importance reports list.
 TOP_FOREST_INPUTS, TOP_OUTCOME_INPUTS = 8, 6
 
 _SETTINGS = schema_of(
-    trees=INT, depth=INT, cv_f1=DOUBLE, chosen=FLAG, model_rows=LONG, test_rows=LONG, test_accuracy=DOUBLE, test_f1=DOUBLE
+    trees=INT,
+    depth=INT,
+    cv_f1=DOUBLE,
+    chosen=FLAG,
+    model_rows=LONG,
+    test_rows=LONG,
+    test_accuracy=DOUBLE,
+    test_f1=DOUBLE,
 )
 
 
@@ -74,10 +82,11 @@ def _label(eligible: DataFrame, classifier: Classifier, name: str) -> tuple[Data
     return labelled, labelled.filter(F.col("split") == TEST).withColumn("model", F.lit(name))
 
 
-def label_attack_types(sessions: DataFrame, learner: Learner, name: str) -> DataFrame:
-    """Train one attack-type model, report its held-out scores, and label every complete session."""
+def label_attack_types(sessions: DataFrame, name: str) -> DataFrame:
+    """Train the attack-type model of that name, report its held-out scores, and label every complete session."""
     eligible = tasks.complete_sessions(sessions)
-    labelled, held_out = _label(eligible, fit_on_training_rows(eligible, tasks.TYPE_FROM_ALL_INPUTS, learner), name)
+    classifier = fit_on_training_rows(eligible, tasks.TYPE_FROM_ALL_INPUTS, ATTACK_TYPE_LEARNERS[name])
+    labelled, held_out = _label(eligible, classifier, name)
     log.info("%s on held-out sessions: %s", name, _scores(evaluation.prediction_distribution(held_out)).asDict())
     return labelled.drop("score")
 
@@ -141,7 +150,11 @@ def compare_classifiers(sessions: DataFrame, output: PathLike, grid: Grid = Grid
     spark, task = sessions.sparkSession, tasks.TYPE_FROM_ALL_INPUTS
     train, test = split_train_test(tasks.complete_sessions(sessions), tasks.SESSION_KEY)
     with training_set(train, task) as training:
-        fits = [partial(cross_validate, train, task, grid), partial(train_decision_tree, training), partial(train_mlp, training)]
+        fits = [
+            partial(cross_validate, train, task, grid),
+            partial(train_decision_tree, training),
+            partial(train_mlp, training),
+        ]
         cv_f1, tree, network = side_by_side(spark, fits)
         setting = max(cv_f1, key=cv_f1.get)
         classifiers = {FOREST: train_random_forest(training, *setting), TREE: tree, NETWORK: network}
@@ -177,8 +190,9 @@ def predict_outcomes(sessions: DataFrame, output: PathLike) -> OutcomeRun:
     classifier = fit_outcome_model(sessions)
     labelled, held_out = _label(tasks.decided_sessions(sessions), classifier, BOOSTED_TREES)
     counts = evaluation.prediction_distribution(held_out)
+    area = evaluation.roc_auc(held_out).select("model", "auc")
     reports = {
-        "outcome_scores": evaluation.compare_models(counts).join(evaluation.roc_auc(held_out).select("model", "auc"), "model"),
+        "outcome_scores": evaluation.compare_models(counts).join(area, "model"),
         "outcome_predictions": counts,
         "outcome_importance": feature_importance(sessions.sparkSession, classifier, TOP_OUTCOME_INPUTS),
     }
@@ -187,6 +201,19 @@ def predict_outcomes(sessions: DataFrame, output: PathLike) -> OutcomeRun:
     return run
 
 
+def scoreboard(sessions: DataFrame, output: PathLike, grid: Grid = Grid()) -> DataFrame:
+    """Run both model jobs, and set the held-out scores of all four models beside their chance levels."""
+    jobs = [partial(compare_classifiers, sessions, output, grid), partial(predict_outcomes, sessions, output)]
+    types, outcomes = side_by_side(sessions.sparkSession, jobs)
+    return types.reports["model_scores"].unionByName(outcomes.reports["outcome_scores"], allowMissingColumns=True)
+
+
+def store_attack_type_model(sessions: DataFrame, model_path: PathLike, learner: Learner = train_decision_tree) -> None:
+    """Train on all complete sessions, holding none out, and store the model for :func:`score_sessions`."""
+    with training_set(tasks.complete_sessions(sessions), tasks.TYPE_FROM_ALL_INPUTS) as training:
+        learner(training).save(sessions.sparkSession, model_path)
+
+
 def score_sessions(sessions: DataFrame, model_path: PathLike) -> DataFrame:
     """Label sessions with a stored model. ``status`` says why a row has no prediction."""
     classifier = Classifier.load(sessions.sparkSession, model_path)

@@ -53,7 +53,9 @@ def register_files(spark: SparkSession, files: PathLike, dataset: str, data_dir:
     lines.write.mode("append").parquet(table_location(spark, data_dir, "upload_lines").path)
 
 
-def import_files(spark: SparkSession, files: PathLike, dataset: str, data_dir: PathLike, multiline: bool = False) -> None:
+def import_files(
+    spark: SparkSession, files: PathLike, dataset: str, data_dir: PathLike, multiline: bool = False
+) -> None:
     """Create the historical table of a dataset from CSV files, giving each row an id.
 
     Quoted cells may hold line breaks only with ``multiline``. The files must then share one layout,
@@ -66,7 +68,9 @@ def import_files(spark: SparkSession, files: PathLike, dataset: str, data_dir: P
     else:
         load = load_files(read_upload_lines(spark, files, dataset), aliases, dataset)
         if broken := load.lines[uploads.BADLY_QUOTED]:
-            raise SchemaError(f"{files}: {broken} lines are badly quoted; if cells hold line breaks, import as multiline")
+            raise SchemaError(
+                f"{files}: {broken} lines are badly quoted; if cells hold line breaks, import as multiline"
+            )
         rows = load.rows
     name = _TABLE_OF_DATASET[dataset]
     columns = [column if column in rows.columns else F.col("line_id").alias(column) for column in TABLES[name].names]

@@ -78,7 +78,8 @@ SELECT filter_id, attack_type, count(*) AS incidents,
 FROM {_SELECTED} GROUP BY filter_id, attack_type"""
 
 LOSS_BY_YEAR_ATTACK = f"""
-SELECT filter_id, year, attack_type, {_TOTAL_LOSS} AS total_loss_m FROM {_SELECTED} GROUP BY filter_id, year, attack_type"""
+SELECT filter_id, year, attack_type, {_TOTAL_LOSS} AS total_loss_m
+FROM {_SELECTED} GROUP BY filter_id, year, attack_type"""
 
 INCIDENTS_BY_YEAR_ATTACK = f"""
 WITH selected AS {_SELECTED}

@@ -50,7 +50,8 @@ FROM ({counting(sessions)}) GROUP BY attack_type"""
 
 def enriched(incidents: str = "incidents", events: str = "security_events", sessions: str = "attack_sessions") -> str:
     return f"""
-SELECT i.* REPLACE (nullif(i.attack_type, '') AS attack_type), e.* EXCLUDE (attack_type, year), s.* EXCLUDE (attack_type)
+SELECT i.* REPLACE (nullif(i.attack_type, '') AS attack_type),
+       e.* EXCLUDE (attack_type, year), s.* EXCLUDE (attack_type)
 FROM {incidents} i
 LEFT JOIN ({event_profile(events)}) e ON e.attack_type = i.attack_type AND e.year = i.year
 LEFT JOIN ({session_profile(sessions)}) s ON s.attack_type = i.attack_type"""

@@ -48,7 +48,8 @@ _VALUE_LISTS = ", ".join(
     f"list(value ORDER BY value_index) FILTER (column_name = '{name}') AS {name}_values" for name in SESSION_CATEGORIES
 )
 _INDICATORS = ", ".join(
-    f"list_transform({name}_values[:-2], lambda value: (value = s.{name})::DOUBLE) AS {name}" for name in SESSION_CATEGORIES
+    f"list_transform({name}_values[:-2], lambda value: (value = s.{name})::DOUBLE) AS {name}"
+    for name in SESSION_CATEGORIES
 )
 
 ONE_HOT_SESSIONS = f"""

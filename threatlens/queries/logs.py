@@ -17,7 +17,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed event of every JSON log line, after appending them all to a new CSV feed."""
-    return ingest_logs(_lines(spark, data_dir), LiveFeed(spark, fresh_folder(spark, "feed"))).events
+    feed, trace = LiveFeed(spark, fresh_folder(spark, "feed")), fresh_folder(spark, "log-events")
+    ingest_logs(_lines(spark, data_dir), feed, trace=trace)
+    return spark.read.parquet(trace)
 
 
 def normalize_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,12 @@ def audit_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_logs(_lines(spark, data_dir), fresh_folder(spark, "log-quarantine"))
 
 
+def quarantined_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that :func:`audit_log_lines` sets aside, each with its reason, to take up with a sensor's owner."""
+    rejected = logs.parse_lines(_lines(spark, data_dir)).filter(logs.is_rejected())
+    return rejected.select("source", "line_id", "line", "status").withColumnRenamed("status", "reason")
+
+
 def log_attack_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attack behind each line, and the built-in keyword that decided it."""
     return logs.explain_attack_types(_lines(spark, data_dir))

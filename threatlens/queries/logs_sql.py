@@ -67,7 +67,8 @@ _SEVERITY_KEYS = ("severity", "alert/severity", "level")
 
 _FIELDS = f"""(
 SELECT *, {_TEXTS} AS texts,
-       list_filter({_KEYWORDS}, lambda word: list_bool_or(list_transform(texts, lambda t: contains(t, word))))[1] AS keyword,
+       list_filter({_KEYWORDS}, lambda word: list_bool_or(list_transform(texts, lambda t: contains(t, word))))[1]
+       AS keyword,
        coalesce(MAP {dict(ATTACK_KEYWORDS)}[keyword], 'Malware') AS attack_type,
        coalesce({_TIME}::VARCHAR, 'null') IN ('null', '""', '0', '0.0', 'false', '[]', '{{}}') AS lacks_time,
        CASE WHEN lacks_time THEN date_trunc('second', received_at AT TIME ZONE 'UTC')
@@ -80,7 +81,8 @@ FROM {_RECORDS})"""
 NORMALIZED_LOGS = f"""
 SELECT line_id, ts, attack_type, {_clamped("level")} AS severity,
        {_field(_first("country"), "'Unknown'")} AS country, {_field(_first("industry"), "'Unknown'")} AS industry,
-       coalesce(printf('%.4f', byte_count / 1073741824)::DOUBLE, 0) AS data_gb, 'Detected' AS outcome, 0 AS duration_min,
+       coalesce(printf('%.4f', byte_count / 1073741824)::DOUBLE, 0) AS data_gb,
+       'Detected' AS outcome, 0 AS duration_min,
        src_ip, dst_ip, {_field(_first("proto", "protocol"))} AS protocol, source,
        {_field(_first("event_type"), "'unknown'")} AS raw_event_type
 FROM {_FIELDS}"""
@@ -91,6 +93,9 @@ SELECT source, count(*) AS total_lines, count(*) FILTER (status = 'accepted') AS
        count(*) FILTER (status = 'malformed') AS malformed_lines
 FROM {_LINES} GROUP BY source"""
 
+QUARANTINED_LINES = f"""
+SELECT source, line_id, line, status AS reason FROM {_LINES} WHERE status IN ('non_object', 'malformed')"""
+
 DECIDING_KEYWORDS = f"SELECT line_id, source, keyword, attack_type FROM {_FIELDS}"
 
 SITE_RULE_VERDICTS = f"""
@@ -108,9 +113,11 @@ SELECT line_id, source, {_field(_first(*_SRC_KEYS, "data/srcip", "id.orig_h"))}
 FROM {_RECORDS}"""
 
 FALLBACK_COUNTS = f"""
-SELECT source, count(*) AS events, count(*) FILTER (lacks_time) AS missing_time, count(*) - count(ts) AS unreadable_time,
+SELECT source, count(*) AS events, count(*) FILTER (lacks_time) AS missing_time,
+       count(*) - count(ts) AS unreadable_time,
        count(*) - count(keyword) AS no_keyword, count(*) - count(level) AS default_severity,
-       count(*) - count(byte_count) AS no_bytes, count(*) - count(src_ip) AS no_src_ip, count(*) - count(dst_ip) AS no_dst_ip
+       count(*) - count(byte_count) AS no_bytes, count(*) - count(src_ip) AS no_src_ip,
+       count(*) - count(dst_ip) AS no_dst_ip
 FROM {_FIELDS} GROUP BY source"""
 
 KEY_INVENTORY = f"""

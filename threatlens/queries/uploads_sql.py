@@ -32,10 +32,12 @@ def typed(text: str, kind: str) -> str:
 
 _SPLIT = f"(SELECT *, {BLANK} AS blank, {CELLS} AS cells FROM upload_lines)"
 _HEADER_CELLS = f"""(
-SELECT file_id, dataset, len(cells) AS width, generate_subscripts(cells, 1)::INT AS column_no, unnest(cells) AS header_text
+SELECT file_id, dataset, len(cells) AS width,
+       generate_subscripts(cells, 1)::INT AS column_no, unnest(cells) AS header_text
 FROM {_SPLIT} WHERE line_no = 1)"""
 _NAMED_CELLS = f"""(
-SELECT *, coalesce(field_name, header_text) AS name FROM {_HEADER_CELLS} LEFT JOIN header_aliases USING (header_text))"""
+SELECT *, coalesce(field_name, header_text) AS name
+FROM {_HEADER_CELLS} LEFT JOIN header_aliases USING (header_text))"""
 
 
 def _loaded(dataset: str) -> str:
@@ -59,21 +61,24 @@ SELECT file_id, column_no, header_text, count(cell) AS filled_cells,
             WHEN bool_and(regexp_full_match(cell, {DECIMAL})) THEN 'double'
             WHEN bool_and(lower(cell) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END AS inferred_type
 FROM (SELECT h.*, nullif(l.cells[column_no], '') AS cell FROM {_HEADER_CELLS} h
-      LEFT JOIN (SELECT * FROM {_SPLIT} WHERE line_no > 1 AND NOT blank) l ON l.file_id = h.file_id AND len(l.cells) = width)
+      LEFT JOIN (SELECT * FROM {_SPLIT} WHERE line_no > 1 AND NOT blank) l
+      ON l.file_id = h.file_id AND len(l.cells) = width)
 GROUP BY file_id, column_no, header_text"""
 
 _EXPECTED = ", ".join(f"('{dataset}', {sorted(fields.names)})" for dataset, fields in UPLOAD_FIELDS.items())
 
 UPLOAD_VERDICTS = f"""
 WITH headers AS (
-    SELECT *, NOT list_contains(expected, name) OR column_no > min(column_no) OVER (PARTITION BY file_id, name) AS ignored
+    SELECT *, NOT list_contains(expected, name)
+              OR column_no > min(column_no) OVER (PARTITION BY file_id, name) AS ignored
     FROM {_NAMED_CELLS} JOIN (VALUES {_EXPECTED}) datasets(dataset, expected) USING (dataset)
 ), files AS (
     SELECT file_id, dataset, width, expected, list(name) AS names,
            coalesce(list(header_text ORDER BY column_no) FILTER (ignored), []) AS ignored_headers
     FROM headers GROUP BY ALL
 ), counted AS (
-    SELECT file_id, files.dataset, list_filter(expected, lambda name: NOT list_contains(names, name)) AS missing_columns,
+    SELECT file_id, files.dataset,
+           list_filter(expected, lambda name: NOT list_contains(names, name)) AS missing_columns,
            ignored_headers, count(line_id) AS data_lines, count(line_id) FILTER (blank) AS blank_lines,
            count(line_id) FILTER (NOT blank AND len(cells) IS DISTINCT FROM width) AS rejected_lines,
            count(line_id) FILTER (NOT blank AND len(cells) = width) AS accepted_lines

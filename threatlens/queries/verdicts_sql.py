@@ -35,6 +35,7 @@ ROC_AREA = """
 SELECT model, count(*) FILTER (positive) AS positives, count(*) FILTER (NOT positive) AS negatives,
        (sum(mean_rank) FILTER (positive) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
 FROM (SELECT model, actual = 'Success' AS positive,
-             rank() OVER (PARTITION BY model ORDER BY score) + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mean_rank
+             rank() OVER (PARTITION BY model ORDER BY score)
+             + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS mean_rank
       FROM model_verdicts WHERE actual IN ('Success', 'Failure') AND NOT isnan(score))
 GROUP BY model"""

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Writing many small partitions is bound by opening files, so even a few megabytes deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

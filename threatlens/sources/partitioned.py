@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threatlens.schemas import FLAG, TEXT, schema_of
+from threatlens.schemas import TEXT, schema_of
 from threatlens.sources.locations import SUCCESS_MARKER, Location, PathLike, is_hidden
 from threatlens.sources.tables import empty_table
 from threatlens.sources.workspace import materialize
@@ -104,9 +104,9 @@ class PartitionedDataset:
         self.recover()
 
     def insert_new(self, rows: DataFrame, key: str) -> None:
-        """Append the rows whose unique ``key`` isn't stored yet. No stored file is rewritten."""
+        """Append the rows whose unique ``key`` isn't in their partition yet. No stored file is rewritten."""
         self.open_for_writing()
-        stored = self.read().filter(_key_range(rows, key))
+        stored = self.read_partitions_of(rows).filter(_key_range(rows, key))
         self._append(rows.join(stored.select(key), key, "left_anti"))
 
     def upsert(self, rows: DataFrame, key: str) -> None:

@@ -23,7 +23,9 @@ def arrival_ranges(rows: DataFrame, key: str, parts: int) -> list[Column]:
     return [F.col(key).between(start, min(start + length - 1, highest)) for start in range(lowest, highest + 1, length)]
 
 
-def backfill(table: DataFrame, start: StartJob, folder: PathLike, key: str | None = None, deliveries: int = DELIVERIES) -> None:
+def backfill(
+    table: DataFrame, start: StartJob, folder: PathLike, key: str | None = None, deliveries: int = DELIVERIES
+) -> None:
     """Hand ``table`` to a job in several deliveries, in the order of ``key`` if it has one.
 
     The job is started for each delivery, catches up and stops, so no micro-batch has to hold all of

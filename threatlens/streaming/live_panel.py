@@ -56,7 +56,9 @@ def keep_recent_events(
 
 def hourly_table(spark: SparkSession, path: PathLike) -> PartitionedDataset:
     """The stored figures per hour and attack type, partitioned by UTC day."""
-    schema = schema_of(hour_start=TIME, attack_type=TEXT, events=LONG, avg_severity=DOUBLE, success_pct=DOUBLE, day=DATE)
+    schema = schema_of(
+        hour_start=TIME, attack_type=TEXT, events=LONG, avg_severity=DOUBLE, success_pct=DOUBLE, day=DATE
+    )
     return PartitionedDataset(spark, path, schema, ["day"])
 
 
@@ -67,7 +69,9 @@ def keep_hourly_figures(events: DataFrame, path: PathLike, run: Run) -> Streamin
         table = hourly_table(changes.sparkSession, path)
         table.open_for_writing()
         with cached(changes.withColumn("day", utc_day(F.col("hour_start")))) as changed:
-            unchanged = same_values(table.read_partitions_of(changed), changed, ["hour_start", "attack_type"], "left_anti")
+            unchanged = same_values(
+                table.read_partitions_of(changed), changed, ["hour_start", "attack_type"], "left_anti"
+            )
             table.rewrite_partitions(unchanged.unionByName(changed))
 
     return run.each_batch(live.hourly_figures(events), upsert, mode="update")

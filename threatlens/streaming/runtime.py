@@ -30,7 +30,9 @@ class Run:
         """Append the stream to a Parquet table. The sink's own log makes each row appear once."""
         return self._start(rows.writeStream.format("parquet").option("path", child(path)))
 
-    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle(batch, name)`` for every micro-batch.
 
         A batch that is delivered again after a failure has the same name; no other batch of any job does.
