@@ -1,11 +1,13 @@
 """Normalizing JSON and plain-text logs. All log lines, the corrupted ones too, are made up for the tests."""
 
 import json
+import random
 
 import pytest
 
 from tests.support import assert_equals_sql, records, table, tuples, utc
 from threatlens.operators import logs
+from threatlens.operators.log_quality import key_inventory
 from threatlens.operators.text_logs import normalize_text_logs
 from threatlens.plans.logs import audit_logs, ingest_log_files
 from threatlens.queries import logs_sql
@@ -160,6 +162,47 @@ def test_status_does_not_depend_on_the_keys_that_are_read(spark, parse):
     assert logs.json_records(_lines(spark, expected)).count() == 1
 
 
+def _status_by_strict_parser(line):
+    if not line.strip():
+        return "blank"
+    try:
+        return "accepted" if isinstance(json.loads(line, parse_constant=int), dict) else "non_object"
+    except ValueError:
+        return "malformed"
+
+
+def test_status_of_randomly_damaged_lines_agrees_with_a_strict_parser(spark):
+    pick, expected = random.Random(9), {}
+    intact = [line for line in JSON_CASES if len(line) < 200] + REJECTED["non_object"]
+    for _ in range(20_000):
+        line = pick.choice(intact)
+        for _ in range(pick.randrange(1, 3)):
+            start = pick.randrange(len(line) + 1)
+            line = line[:start] + pick.choice(["", *'{}[]",:\\ \t-+.e0é\x00']) + line[start + pick.randrange(3) :]
+        expected[line] = _status_by_strict_parser(line)
+    lines = _lines(spark, expected)
+    for parse in (logs.parse_lines, logs.parse_log_lines):
+        assert dict(tuples(parse(lines).select("line", "status"))) == expected
+    accepted = list(expected.values()).count("accepted")
+    assert len(records(logs.normalize_logs(lines))) == logs.json_records(lines).count() == accepted
+
+
+def test_hostile_lines_do_not_stop_a_job(spark):
+    def nested(depth):
+        return '{"alert":' + '{"a":[' * (depth // 2) + '"ransom"' + "]}" * (depth // 2) + "}"
+
+    readable = [
+        nested(980),
+        '{"alert":{"a":1e999,"b":"\\nransom"},"severity":1e999,"flow":{"bytes_toserver":1e999}}',
+        '{"message":"\\ud800 ransom \\u0000","severity":-1e999,"":{"":0}}',
+        json.dumps({"alert": {str(number): "ransom" for number in range(50_000)}}),
+    ]
+    lines = _lines(spark, [*readable, nested(100_000), "[" * 100_000, "<1>" + "a=" * 100_000, " " * 100_000 + "x"])
+    assert [row["attack_type"] for row in records(logs.normalize_logs(lines))] == ["Ransomware"] * len(readable)
+    assert records(key_inventory(lines))
+    assert len(records(normalize_text_logs(lines))) == 2
+
+
 def test_keys_keywords_and_default_are_arguments(spark):
     keys = logs.STANDARD_KEYS.extended(src_ip=["SRC_IP", ("net", "peer", "it's")])
     lines = _lines(spark, ['{"SRC_IP":"a","message":"ÉCLAIR"}', '{"net":{"peer":{"it\'s":"b"}},"message":"ransom"}'])

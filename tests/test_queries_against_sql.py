@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB: on the supplied, odd and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_equals_sql, supplied
@@ -21,6 +23,7 @@ from threatlens.queries import (
     verdicts,
     verdicts_sql,
 )
+from threatlens.session import side_by_side
 
 STATED = {
     enrichment.enrich_incidents: enrichment_sql.ENRICHED_INCIDENTS,
@@ -96,11 +99,13 @@ STATED = {
 }
 
 
-@pytest.fixture(params=["supplied", "odd", "empty"])
-def data_dir(request):
-    return supplied("sf0.001") if request.param == "supplied" else request.getfixturevalue(f"{request.param}_dir")
-
-
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-def test_query_equals_sql(spark, query, data_dir):
-    assert_equals_sql(query(spark, data_dir), STATED[query], data_dir)
+def test_query_equals_sql(spark, query, odd_dir, empty_dir):
+    def check(data_dir):
+        try:
+            assert_equals_sql(query(spark, data_dir), STATED[query], data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    side_by_side(spark, [partial(check, data_dir) for data_dir in (supplied("sf0.001"), odd_dir, empty_dir)])
