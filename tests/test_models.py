@@ -199,7 +199,7 @@ def test_batch_run_publishes_its_dataset_and_reports(spark, data, tmp_path):
     assert report["stored_rows"] == report["incident_rows"] == spark.read.parquet(str(tmp_path / "enriched")).count()
     assert abs(report["test_rows"] - report["model_rows"] / 5) <= 3 * math.sqrt(report["model_rows"])
     assert min(report["accuracy"], report["weighted_f1"]) > 0.4
-    assert {path.name for path in (tmp_path / "reports").iterdir()} == {
+    assert {path.name for path in tmp_path.glob("reports/*/*")} == {
         *["run", "stage_counts", "preview", "forest_predictions"],
         *["impact_by_attack", "yearly_totals", "severity_vs_data"],
     }

@@ -46,7 +46,7 @@ def dataset(spark, rows, tmp_path):
 def test_a_folder_with_other_content_is_never_replaced(spark, rows, tmp_path):
     (tmp_path / "thesis.txt").write_text("irreplaceable")
     for path in (tmp_path, tmp_path / "thesis.txt"):
-        with pytest.raises(DatasetError, match="thesis.txt"):
+        with pytest.raises(FileExistsError, match="thesis.txt"):
             PartitionedDataset(spark, path, SCHEMA, ["kind"]).replace(rows(*STORED))
     assert (tmp_path / "thesis.txt").read_text() == "irreplaceable"
 

@@ -13,7 +13,7 @@ from threatlens.operators.audit import stage_counts
 from threatlens.plans.enrichment import Publication, publish_enriched
 from threatlens.plans.inputs import History
 from threatlens.plans.modelling import TunedForest, tune_forest
-from threatlens.plans.reporting import deliver
+from threatlens.plans.reporting import deliver, new_report_folder
 from threatlens.schemas import DOUBLE, INT, LONG, schema_of
 from threatlens.session import side_by_side
 from threatlens.sources.locations import PathLike, child
@@ -32,11 +32,11 @@ def run_batch(
     n: int | None = None,
     grid: Grid = Grid(),
 ) -> DataFrame:
-    """Publish ``output/enriched`` and ``output/reports``, and return the run's figures as one row.
+    """Publish ``output/enriched`` and a folder in ``output/reports``, and return the run's figures as one row.
 
     ``fraction`` and ``n`` make it a quick run on samples of the events and the sessions.
     """
-    history = History.read(spark, data_dir)
+    history, report_folder = History.read(spark, data_dir), new_report_folder(output)
 
     def publish() -> tuple[Publication, dict[str, DataFrame]]:
         published = publish_enriched(history, child(output, DATASET_FOLDER), fraction, n)
@@ -47,10 +47,11 @@ def run_batch(
             "yearly_totals": reports.yearly_totals(published.rows),
             "severity_vs_data": reports.severity_vs_data(published.rows),
         }
-        return published, deliver(output, summaries)
+        return published, deliver(report_folder, summaries)
 
     def tune() -> TunedForest:
-        return tune_forest(tasks.measured_sessions(history.sessions, n), tasks.TYPE_FROM_MEASURES, output, grid)
+        eligible = tasks.measured_sessions(history.sessions, n)
+        return tune_forest(eligible, tasks.TYPE_FROM_MEASURES, report_folder, grid)
 
     (published, delivered), forest = side_by_side(spark, [publish, tune])
     stages = {(table, stage): count for table, stage, count in delivered["stage_counts"].collect()}
@@ -71,4 +72,5 @@ def run_batch(
         "weighted_f1": (DOUBLE, forest.weighted_f1),
     }
     schema = schema_of(**{name: kind for name, (kind, _) in figures.items()})
-    return deliver(output, {"run": small_table(spark, [[value for _, value in figures.values()]], schema)})["run"]
+    report = small_table(spark, [[value for _, value in figures.values()]], schema)
+    return deliver(report_folder, {"run": report})["run"]

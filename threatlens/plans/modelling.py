@@ -115,11 +115,11 @@ class TunedForest:
         return small_table(self.held_out.sparkSession, rows, _SETTINGS)
 
 
-def tune_forest(eligible: DataFrame, task: tasks.Task, output: PathLike, grid: Grid = Grid()) -> TunedForest:
+def tune_forest(eligible: DataFrame, task: tasks.Task, report_folder: PathLike, grid: Grid = Grid()) -> TunedForest:
     """Tune a forest on the training rows, and deliver its held-out counts per actual and predicted type."""
     train, test = split_train_test(eligible, tasks.SESSION_KEY)
     tuning = tune_random_forest(train, task, grid)
-    (counts,) = deliver(output, {"forest_predictions": held_out_counts({FOREST: tuning.forest}, test)}).values()
+    (counts,) = deliver(report_folder, {"forest_predictions": held_out_counts({FOREST: tuning.forest}, test)}).values()
     ((test_rows,),) = counts.agg(F.zeroifnull(F.sum("verdicts"))).collect()
     scores = _scores(counts)
     log.info("chose %s; on %d held-out sessions: %s", tuning.chosen, test_rows, scores.asDict())
@@ -145,7 +145,7 @@ class Comparison:
         )
 
 
-def compare_classifiers(sessions: DataFrame, output: PathLike, grid: Grid = Grid()) -> Comparison:
+def compare_classifiers(sessions: DataFrame, report_folder: PathLike, grid: Grid = Grid()) -> Comparison:
     """Train a tuned forest, a tree and a network on the same examples, and judge them on the same rows."""
     spark, task = sessions.sparkSession, tasks.TYPE_FROM_ALL_INPUTS
     train, test = split_train_test(tasks.complete_sessions(sessions), tasks.SESSION_KEY)
@@ -168,7 +168,7 @@ def compare_classifiers(sessions: DataFrame, output: PathLike, grid: Grid = Grid
     }
     ((test_rows,),) = of_forest.agg(F.zeroifnull(F.sum("verdicts"))).collect()
     log.info("trained on %d sessions and held out %d; chose %s", training.encoding.size, test_rows, setting)
-    return Comparison(classifiers, setting, counts, deliver(output, reports))
+    return Comparison(classifiers, setting, counts, deliver(report_folder, reports))
 
 
 def fit_outcome_model(sessions: DataFrame) -> Classifier:
@@ -185,7 +185,7 @@ class OutcomeRun:
     reports: dict[str, DataFrame]
 
 
-def predict_outcomes(sessions: DataFrame, output: PathLike) -> OutcomeRun:
+def predict_outcomes(sessions: DataFrame, report_folder: PathLike) -> OutcomeRun:
     """Train the outcome model, score the sessions, and deliver its held-out figures and main inputs."""
     classifier = fit_outcome_model(sessions)
     labelled, held_out = _label(tasks.decided_sessions(sessions), classifier, BOOSTED_TREES)
@@ -196,14 +196,17 @@ def predict_outcomes(sessions: DataFrame, output: PathLike) -> OutcomeRun:
         "outcome_predictions": counts,
         "outcome_importance": feature_importance(sessions.sparkSession, classifier, TOP_OUTCOME_INPUTS),
     }
-    run = OutcomeRun(classifier, labelled, deliver(output, reports))
+    run = OutcomeRun(classifier, labelled, deliver(report_folder, reports))
     log.info("outcome model on held-out sessions: %s", run.reports["outcome_scores"].first())
     return run
 
 
-def scoreboard(sessions: DataFrame, output: PathLike, grid: Grid = Grid()) -> DataFrame:
+def scoreboard(sessions: DataFrame, report_folder: PathLike, grid: Grid = Grid()) -> DataFrame:
     """Run both model jobs, and set the held-out scores of all four models beside their chance levels."""
-    jobs = [partial(compare_classifiers, sessions, output, grid), partial(predict_outcomes, sessions, output)]
+    jobs = [
+        partial(compare_classifiers, sessions, report_folder, grid),
+        partial(predict_outcomes, sessions, report_folder),
+    ]
     types, outcomes = side_by_side(sessions.sparkSession, jobs)
     return types.reports["model_scores"].unionByName(outcomes.reports["outcome_scores"], allowMissingColumns=True)
 

@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 PathLike = str | os.PathLike
 
 SUCCESS_MARKER = "_SUCCESS"
+_SPARK_MARKERS = (SUCCESS_MARKER, "_temporary", "spark-staging-")
+
+# Some clusters turn the marker off, but without it a finished write can't be told from a stopped one.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 # By default a file stream silently skips a file that is a week older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -58,6 +62,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def require_only(self, *prefixes: str) -> None:
+        """Before an overwrite: refuse if the folder holds anything but such entries and Spark's own markers."""
+        foreign = [name for name in self.names() if not name.lstrip(".").startswith(prefixes + _SPARK_MARKERS)]
+        if foreign:
+            raise FileExistsError(f"{self.path} holds {foreign[0]!r}, which is no output of this job")
+
     def make_folder(self) -> Location:
         self._files.mkdirs(self._path)
         return self

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threatlens.schemas import TEXT, schema_of
-from threatlens.sources.locations import SUCCESS_MARKER, Location, PathLike, is_hidden
+from threatlens.sources.locations import MARK_SUCCESS, SUCCESS_MARKER, Location, PathLike, is_hidden
 from threatlens.sources.tables import empty_table
 from threatlens.sources.workspace import materialize
 
@@ -84,14 +84,11 @@ class PartitionedDataset:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole dataset. A folder that holds anything but such a dataset is refused."""
-        prefix = f"{self.partition_by[0]}="
-        foreign = [name for name in self.root.names() if not (name.startswith(prefix) or _is_bookkeeping(name))]
-        if foreign:
-            raise DatasetError(f"{self.root.path} holds {foreign[0]!r}, which is no part of a dataset")
+        self.root.require_only(f"{self.partition_by[0]}=", _REDO)
         self._write(rows.select(*self.schema.names), "overwrite", {"partitionOverwriteMode": "static"})
 
     def recover(self) -> None:
-        """Finish a partition rewrite that was stopped midway."""
+        """Finish a partition rewrite that was stopped midway. Its redo copy stays, marked as applied."""
         for redo in self._stopped_rewrites():
             self._apply(redo)
 
@@ -143,7 +140,7 @@ class PartitionedDataset:
         until every swap is done, so that :meth:`recover` can repeat them.
         """
         with (self.root / _REDO).temporary_child() as redo:
-            rows.select(*self.schema.names, "superseded").write.parquet((redo / "rows").path)
+            rows.select(*self.schema.names, "superseded").write.options(**MARK_SUCCESS).parquet((redo / "rows").path)
             self._apply(redo)
 
     def _apply(self, redo: Location) -> None:
@@ -181,11 +178,7 @@ class PartitionedDataset:
     def _write(self, rows: DataFrame, mode: str, options: dict[str, object]) -> None:
         # Rebalancing gives a small partition one file, and splits a hot one over many tasks.
         balanced = rows.hint("rebalance", *self.partition_by)
-        balanced.write.options(**options).parquet(self.root.path, mode, self.partition_by)
-
-
-def _is_bookkeeping(name: str) -> bool:
-    return name.startswith(("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging", _REDO))
+        balanced.write.options(**MARK_SUCCESS, **options).parquet(self.root.path, mode, self.partition_by)
 
 
 def _among(columns: Sequence[str], partitions: Sequence[tuple]) -> Column:

@@ -39,6 +39,7 @@ class Snapshot:
         latest = self._latest()
         number = 0 if latest is None else latest.number + 1
         slot = self._slot(number)
+        slot.require_only("part-", _MARKER)
         rows.write.mode("overwrite").parquet(slot.path)
         (slot / f"{_MARKER}.{number}.{batch}").write_text()
 
