@@ -71,6 +71,9 @@ def _upload_lines(pick: random.Random) -> list[dict]:
         {"file_id": 23, "dataset": "invoices", "line_no": 1, "line": "huge,flag"},
         {"file_id": 23, "dataset": "invoices", "line_no": 2, "line": "9223372036854775808,True"},
     ]
+    sessions = [f",DDoS,,{size},2,9,1e1,Success,{system},b,a,A,b " for size in (0, 7.5) for system in ("a", "unseen")]
+    for line_no, line in enumerate([",".join(UPLOAD_FIELDS["sessions"].names), *sessions], start=1):
+        lines.append({"file_id": 24, "dataset": "sessions", "line_no": line_no, "line": line})
     return pick.sample(lines, len(lines))
 
 

@@ -71,11 +71,10 @@ def assert_equals_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    actual, expected = (
-        tuples(side) if isinstance(side, DataFrame) else sorted(
-            map(_plain, side), key=_order
-        ) for side in (actual, expected)
-    )
+    def ordered(side):
+        return tuples(side) if isinstance(side, DataFrame) else sorted(map(_plain, side), key=_order)
+
+    actual, expected = ordered(actual), ordered(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected, strict=True):
         assert _close(got, wanted), f"{got} != {wanted}"

@@ -133,9 +133,8 @@ TEXT_CASES = {
 
 def _lines(spark, lines):
     received = RECEIVED.replace(microsecond=750_000)
-    return table(
-        spark, "raw_logs", [{"source": "ids", "received_at": received, "line": line} for line in lines]
-    ).repartition(2)
+    rows = [{"source": "ids", "received_at": received, "line": line} for line in lines]
+    return table(spark, "raw_logs", rows).repartition(2)
 
 
 def _assert_events(events, cases):
@@ -234,8 +233,7 @@ def test_log_files_are_appended_to_a_headed_feed(spark, tmp_path):
         "malformed_lines": 1,
     }
     ingest_log_files(spark, log_file, feed, source="ids")
-    assert tuples(
-        read_live_feed(spark, feed).select("source", "attack_type")
-    ) == [("custom", "Ransomware"), ("ids", "Ransomware")]
+    events = read_live_feed(spark, feed).select("source", "attack_type")
+    assert tuples(events) == [("custom", "Ransomware"), ("ids", "Ransomware")]
     assert {path.read_text().splitlines()[0] for path in feed.rglob("part-*")} == {",".join(FEED_HEADER)}
     assert read_json_logs(spark, log_file).count() == 1

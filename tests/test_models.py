@@ -183,9 +183,8 @@ def test_uploads_are_scored_by_the_stored_model(spark, data):
     assert {
         (row["status"], row["predicted"] is None) for row in rows
     } == {("scored", False), ("unseen", True), ("incomplete", True)}
-    assert _lead_over_guessing(
-        [row for row in rows if row["predicted"] and row["actual"] in MODELLED_ATTACK_TYPES]
-    ) > 0.15
+    judged = [row for row in rows if row["predicted"] and row["actual"] in MODELLED_ATTACK_TYPES]
+    assert _lead_over_guessing(judged) > 0.15
 
 
 def test_streamed_scores_equal_the_batch_scores(spark, odd_dir):

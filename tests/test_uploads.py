@@ -36,9 +36,8 @@ def aliases(spark):
 
 def test_load_types_the_cells_and_counts_what_it_leaves_out(lines, aliases):
     load = uploads.load_files(lines, aliases, "incidents")
-    assert tuples(
-        load.rows.select("line_id", "year", "country", "attack_type")
-    ) == [(2, 2020, 'A, "B"', None), (3, None, None, None)]
+    typed = load.rows.select("line_id", "year", "country", "attack_type")
+    assert tuples(typed) == [(2, 2020, 'A, "B"', None), (3, None, None, None)]
     assert load.lines == {"accepted": 2, "blank": 1, "wrong_width": 1, "badly_quoted": 1, "no_header": 1}
     assert load.left_out == 4
 
@@ -74,9 +73,8 @@ def test_files_with_the_standard_headers_become_a_table(spark, tmp_path):
     )
     uploads.import_files(spark, tmp_path / "in.csv", "incidents", tmp_path / "data")
     incidents = read_table(spark, tmp_path / "data", "incidents")
-    assert tuples(
-        incidents.select("incident_id", "country", "attack_type", "financial_loss_m")
-    ) == [(2, "Velmora", "DDoS", 1.5)]
+    typed = incidents.select("incident_id", "country", "attack_type", "financial_loss_m")
+    assert tuples(typed) == [(2, "Velmora", "DDoS", 1.5)]
 
 
 def test_cells_with_line_breaks_are_refused_or_imported_whole(spark, tmp_path):
@@ -85,9 +83,8 @@ def test_cells_with_line_breaks_are_refused_or_imported_whole(spark, tmp_path):
         uploads.import_files(spark, tmp_path / "in.csv", "events", tmp_path / "data")
     uploads.import_files(spark, tmp_path / "in.csv", "events", tmp_path / "data", multiline=True)
     events = read_table(spark, tmp_path / "data", "security_events")
-    assert tuples(
-        events.select("event_id", "ts", "threat_intel", "data_exfiltrated")
-    ) == [("e1", None, 'two\n"lines"', True)]
+    typed = events.select("event_id", "ts", "threat_intel", "data_exfiltrated")
+    assert tuples(typed) == [("e1", None, 'two\n"lines"', True)]
 
 
 def test_read_csv_with_and_without_a_schema(spark, tmp_path):

@@ -75,3 +75,8 @@ def keep_hourly_figures(events: DataFrame, path: PathLike, run: Run) -> Streamin
             table.rewrite_partitions(unchanged.unionByName(changed))
 
     return run.each_batch(live.hourly_figures(events), upsert, mode="update")
+
+
+def keep_daily_history(events: DataFrame, path: PathLike, run: Run) -> StreamingQuery:
+    """Append each event to the Parquet folder of its UTC day. The checkpoint stands in for ids that events may lack."""
+    return run.append_parquet(events.withColumn("event_day", utc_day(F.col("ts"))), path, ["event_day"])

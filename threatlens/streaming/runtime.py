@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -26,9 +26,9 @@ class Run:
         """The same settings for one of a job's several queries."""
         return replace(self, checkpoint=child(self.checkpoint, name))
 
-    def append_parquet(self, rows: DataFrame, path: PathLike) -> StreamingQuery:
+    def append_parquet(self, rows: DataFrame, path: PathLike, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet table. The sink's own log makes each row appear once."""
-        return self._start(rows.writeStream.format("parquet").option("path", child(path)))
+        return self._start(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", child(path)))
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
