@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, records, supplied, table, tuples
 from threatlens.ml import encoding, evaluation, tasks
 from threatlens.ml.encoding import Encoding
+from threatlens.plans.modelling import encode_sessions
 from threatlens.queries import features, verdicts
 
 TINY = tasks.Task("attack_type", ("attack_severity",), ("industry", "user_role"))
@@ -45,6 +46,8 @@ def test_empty_text_single_values_and_unseen_values(spark):
         (3, True, None),
         (4, False, None),
     ]
+    encoded = encode_sessions(new, fitted)
+    assert (encoded.sessions.count(), encoded.incomplete, encoded.unseen) == (2, 1, 1)
 
 
 def test_a_column_of_too_many_values_is_refused(spark, monkeypatch):

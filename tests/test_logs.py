@@ -205,7 +205,7 @@ def test_hostile_lines_do_not_stop_a_job(spark):
 def test_keys_keywords_and_default_are_arguments(spark):
     keys = logs.STANDARD_KEYS.extended(src_ip=["SRC_IP", ("net", "peer", "it's")])
     lines = _lines(spark, ['{"SRC_IP":"a","message":"ÉCLAIR"}', '{"net":{"peer":{"it\'s":"b"}},"message":"ransom"}'])
-    events = logs.normalize_logs(lines, keys, keywords=[("Éclair", "Pastry")], default_attack="Other")
+    events = logs.normalize_logs(lines, logs.LogRules(keys, keywords=[("Éclair", "Pastry")], default_attack="Other"))
     assert tuples(events.select("src_ip", "attack_type")) == [("a", "Pastry"), ("b", "Other")]
 
 

@@ -58,7 +58,10 @@ def test_attack_type_models_beat_guessing_on_held_out_sessions(spark, data, quer
 
 
 def test_only_values_unseen_in_training_go_without_a_prediction(planted):
-    labelled = modelling.label_attack_types(planted, modelling.TREE)
+    labelling = modelling.label_attack_types(planted, modelling.TREE)
+    labelled = labelling.sessions
+    hits = labelled.filter("split = 'test'").selectExpr("avg(int(actual = predicted))").first()[0]
+    assert labelling.accuracy == pytest.approx(hits)
     assert labelled.count() == 901
     unseen = tuples(labelled.filter("split = 'test' AND (session_id <= 12 OR session_id = 904)"))
     assert unseen and unseen == tuples(labelled.filter("predicted IS NULL"))

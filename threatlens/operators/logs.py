@@ -17,7 +17,7 @@ from threatlens.functions import json_values, log_fields
 from threatlens.functions.json_values import JsonValue, KeyPath, ObjectReader
 from threatlens.functions.values import choose, is_blank, to_double
 from threatlens.operators.shaping import evaluate_once
-from threatlens.schemas import FEED_FIELDS, LONG
+from threatlens.schemas import FEED_FIELDS, LONG, SchemaError
 from threatlens.sources.workspace import materialize
 
 ACCEPTED, BLANK, NON_OBJECT, MALFORMED = LINE_STATUSES = ("accepted", "blank", "non_object", "malformed")
@@ -68,6 +68,26 @@ EXTENDED_KEYS = STANDARD_KEYS.extended(
 )
 
 
+@dataclass(frozen=True)
+class LogRules:
+    """All that a site can adapt: where the fields are, which keywords name which attack, and the default."""
+
+    keys: LogKeys = STANDARD_KEYS
+    keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS
+    default_attack: str = log_fields.DEFAULT_ATTACK_TYPE
+
+
+STANDARD_RULES = LogRules()
+
+
+def keywords_of(rules: DataFrame) -> list[tuple[str, str]]:
+    """A table of keyword rules as :attr:`LogRules.keywords`. Longer ones need :func:`classify_by_rules`."""
+    listed = rules.orderBy("rule_id").take(RULES_PER_PASS + 1)
+    if len(listed) > RULES_PER_PASS:
+        raise SchemaError(f"the normalizer takes at most {RULES_PER_PASS} keyword rules")
+    return [(rule.keyword, rule.attack_type) for rule in listed]
+
+
 def line_ids(lines: DataFrame) -> list[str]:
     """The id column of the lines, if they have one."""
     return [name for name in lines.columns if name == "line_id"]
@@ -173,14 +193,14 @@ def as_events(fields: DataFrame, default_attack: str = log_fields.DEFAULT_ATTACK
     return with_defaults(fields, default_attack).select(*line_ids(fields), *FEED_FIELDS.names)
 
 
-def normalize_logs(
-    lines: DataFrame,
-    keys: LogKeys = STANDARD_KEYS,
-    keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS,
-    default_attack: str = log_fields.DEFAULT_ATTACK_TYPE,
-) -> DataFrame:
+def normalize_parsed(parsed: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
+    """One feed event per accepted line of :func:`parse_log_lines`."""
+    return as_events(read_fields(parsed, rules.keywords), rules.default_attack)
+
+
+def normalize_logs(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
     """One feed event per line that holds a JSON object. Other lines are skipped."""
-    return as_events(read_fields(parse_log_lines(lines, keys), keywords), default_attack)
+    return normalize_parsed(parse_log_lines(lines, rules.keys), rules)
 
 
 def explain_attack_types(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from threatlens.functions import log_fields
 from threatlens.functions.times import feed_time, utc_day, whole_seconds
 from threatlens.functions.values import choose, empty_as_null, to_double
-from threatlens.operators.logs import MALFORMED, UNKNOWN_EVENT_TYPE, UNKNOWN_PLACE, as_events, parse_lines
+from threatlens.operators.logs import (
+    MALFORMED,
+    STANDARD_RULES,
+    UNKNOWN_EVENT_TYPE,
+    UNKNOWN_PLACE,
+    LogRules,
+    as_events,
+    parse_lines,
+)
 from threatlens.operators.shaping import evaluate_once
 from threatlens.schemas import INT
 
@@ -74,11 +82,7 @@ def text_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(candidates).filter(F.col("status") == MALFORMED).select(*lines.columns)
 
 
-def normalize_text_logs(
-    lines: DataFrame,
-    keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS,
-    default_attack: str = log_fields.DEFAULT_ATTACK_TYPE,
-) -> DataFrame:
+def normalize_text_logs(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
     """One feed event per plain-text line.
 
     ``raw_event_type`` is the firewall's verdict or else the logging program. ``severity`` comes from
@@ -100,7 +104,7 @@ def normalize_text_logs(
     by_priority = choose(SYSLOG_SEVERITIES, F.col("priority").cast(INT) % len(SYSLOG_SEVERITIES), INT)
     fields = evaluate_once(parts, ts=ts).withColumns(
         {
-            "named_attack": log_fields.infer_attack_type(F.col("text"), keywords, default_attack),
+            "named_attack": log_fields.infer_attack_type(F.col("text"), rules.keywords, rules.default_attack),
             "level": F.coalesce(log_fields.severity_of_text(F.col("level")), by_priority),
             "byte_count": to_double(F.col("byte_count")),
             "src_ip": F.coalesce("src_ip", "peer"),

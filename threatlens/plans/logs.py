@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from threatlens.operators import logs
 from threatlens.operators.log_quality import status_counts
 from threatlens.operators.shaping import observed
+from threatlens.operators.text_logs import normalize_text_logs
 from threatlens.plans.quarantine import set_aside
 from threatlens.sources.feed import LiveFeed
 from threatlens.sources.locations import PathLike
@@ -21,15 +22,15 @@ LOG_WRITER = "logs"
 
 
 def ingest_logs(
-    lines: DataFrame, feed: LiveFeed, keys: logs.LogKeys = logs.STANDARD_KEYS, trace: PathLike | None = None
+    lines: DataFrame, feed: LiveFeed, rules: logs.LogRules = logs.STANDARD_RULES, trace: PathLike | None = None
 ) -> dict[str, int]:
     """Normalize log lines and append the events to the feed. Returns how many lines had each status.
 
     The feed has no ids. With ``trace``, a new table there keeps each event beside the id of its line.
     """
     tally = Observation()
-    parsed = logs.parse_log_lines(lines, keys).observe(tally, *status_counts())
-    events = logs.as_events(logs.read_fields(parsed))
+    parsed = logs.parse_log_lines(lines, rules.keys).observe(tally, *status_counts())
+    events = logs.normalize_parsed(parsed, rules)
     feed.append(events if trace is None else store(events, trace), LOG_WRITER)
     counts = observed(tally)
     log.info("appended to %s: %s", feed.root.path, counts)
@@ -41,10 +42,18 @@ def ingest_log_files(
     input_path: PathLike,
     feed_path: PathLike,
     source: str | None = None,
-    keys: logs.LogKeys = logs.STANDARD_KEYS,
+    rules: logs.LogRules = logs.STANDARD_RULES,
+    with_text: bool = False,
 ) -> dict[str, int]:
-    """:func:`ingest_logs` from JSON-lines files, tagged with ``source`` or else 'custom'."""
-    return ingest_logs(read_log_lines(spark, input_path, source), LiveFeed(spark, feed_path), keys)
+    """:func:`ingest_logs` from log files, tagged with ``source`` or else 'custom'.
+
+    ``with_text`` also appends the events of plain-text lines, which the counts list as malformed JSON.
+    """
+    lines, feed = read_log_lines(spark, input_path, source), LiveFeed(spark, feed_path)
+    counts = ingest_logs(lines, feed, rules)
+    if with_text:
+        feed.append(normalize_text_logs(lines, rules), LOG_WRITER)
+    return counts
 
 
 def audit_logs(lines: DataFrame, quarantine: PathLike) -> DataFrame:

@@ -82,13 +82,23 @@ def _label(eligible: DataFrame, classifier: Classifier, name: str) -> tuple[Data
     return labelled, labelled.filter(F.col("split") == TEST).withColumn("model", F.lit(name))
 
 
-def label_attack_types(sessions: DataFrame, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class Labelling:
+    """Every eligible session with its prediction, and the model's scores on the held-out ones."""
+
+    sessions: DataFrame
+    accuracy: float | None
+    weighted_f1: float | None
+
+
+def label_attack_types(sessions: DataFrame, name: str) -> Labelling:
     """Train the attack-type model of that name, report its held-out scores, and label every complete session."""
     eligible = tasks.complete_sessions(sessions)
     classifier = fit_on_training_rows(eligible, tasks.TYPE_FROM_ALL_INPUTS, ATTACK_TYPE_LEARNERS[name])
     labelled, held_out = _label(eligible, classifier, name)
-    log.info("%s on held-out sessions: %s", name, _scores(evaluation.prediction_distribution(held_out)).asDict())
-    return labelled.drop("score")
+    scores = _scores(evaluation.prediction_distribution(held_out))
+    log.info("%s on held-out sessions: %s", name, scores.asDict())
+    return Labelling(labelled.drop("score"), scores.accuracy, scores.weighted_f1)
 
 
 @dataclass(frozen=True)
@@ -225,9 +235,18 @@ def score_sessions(sessions: DataFrame, model_path: PathLike) -> DataFrame:
     return classifier.predict(sessions).withColumn("status", status)
 
 
-def encode_sessions(sessions: DataFrame, encoding: Encoding) -> DataFrame:
+@dataclass(frozen=True)
+class EncodedSessions:
+    """The sessions with their ``features``, and how many were dropped for missing and for unseen values."""
+
+    sessions: DataFrame
+    incomplete: int
+    unseen: int
+
+
+def encode_sessions(sessions: DataFrame, encoding: Encoding) -> EncodedSessions:
     """Add ``features`` by an encoding fitted elsewhere. Rows it can't express are dropped and counted."""
     complete, usable = encoding.is_complete(), encoding.can_express()
     ((incomplete, unseen),) = sessions.agg(F.count_if(~complete), F.count_if(complete & ~usable)).collect()
     log.info("dropped %d sessions for missing and %d for unseen values", incomplete, unseen)
-    return sessions.filter(usable).withColumn("features", encoding.scaled())
+    return EncodedSessions(sessions.filter(usable).withColumn("features", encoding.scaled()), incomplete, unseen)

@@ -58,4 +58,4 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded sessions in the encoding of :func:`scale_features`, without those it can't express."""
     fitted = Encoding.fit(drop_incomplete_sessions(spark, data_dir), tasks.TYPE_FROM_ALL_INPUTS)
-    return encode_sessions(load_session_files(spark, data_dir), fitted).select("line_id", "features")
+    return encode_sessions(load_session_files(spark, data_dir), fitted).sessions.select("line_id", "features")

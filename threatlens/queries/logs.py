@@ -50,7 +50,7 @@ def classify_logs_site_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_logs_site_aliases(spark: SparkSession, data_dir: str, keys: logs.LogKeys = logs.EXTENDED_KEYS) -> DataFrame:
     """Addresses, protocol and severity of each line, from longer lists of alternative keys."""
-    events = logs.normalize_logs(_lines(spark, data_dir), keys, keywords=())
+    events = logs.normalize_logs(_lines(spark, data_dir), logs.LogRules(keys, keywords=()))
     return events.select("line_id", "source", "src_ip", "dst_ip", "protocol", "severity")
 
 

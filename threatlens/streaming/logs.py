@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.operators.live import summarize_tallies, type_tallies
-from threatlens.operators.logs import STANDARD_KEYS, LogKeys, normalize_logs
+from threatlens.operators.logs import STANDARD_RULES, LogRules, normalize_logs
 from threatlens.plans.logs import LOG_WRITER
 from threatlens.sources.feed import LiveFeed
 from threatlens.sources.snapshots import Snapshot
@@ -15,9 +15,9 @@ from threatlens.streaming.live_panel import keep_recent_events
 from threatlens.streaming.runtime import Run
 
 
-def follow_logs(lines: DataFrame, feed: LiveFeed, run: Run, keys: LogKeys = STANDARD_KEYS) -> StreamingQuery:
+def follow_logs(lines: DataFrame, feed: LiveFeed, run: Run, rules: LogRules = STANDARD_RULES) -> StreamingQuery:
     """Normalize arriving lines and append them to the feed. A batch is one named segment, added once."""
-    return run.each_batch(normalize_logs(lines, keys), lambda events, batch: feed.append(events, LOG_WRITER, batch))
+    return run.each_batch(normalize_logs(lines, rules), lambda events, batch: feed.append(events, LOG_WRITER, batch))
 
 
 def keep_feed_figures(events: DataFrame, snapshot: Snapshot, run: Run) -> StreamingQuery:
@@ -33,14 +33,14 @@ def keep_feed_figures(events: DataFrame, snapshot: Snapshot, run: Run) -> Stream
 
 
 def monitor_logs(
-    lines: DataFrame, feed: LiveFeed, figures: Snapshot, recent: Snapshot, run: Run, keys: LogKeys = STANDARD_KEYS
+    lines: DataFrame, feed: LiveFeed, figures: Snapshot, recent: Snapshot, run: Run, rules: LogRules = STANDARD_RULES
 ) -> list[StreamingQuery]:
     """Follow the logs, and keep the figures and the newest events of the whole feed current.
 
     The panel reads the feed, not the logs, so it also sees earlier rows and other writers. A run
     that only catches up lets the logs finish first, so that the panel includes them.
     """
-    following = follow_logs(lines, feed, run.part("feed"), keys)
+    following = follow_logs(lines, feed, run.part("feed"), rules)
     if run.interval is None:
         following.awaitTermination()
     events = feed.stream()
