@@ -5,13 +5,14 @@ import random
 
 import pytest
 
-from tests.support import assert_equals_sql, records, table, tuples, utc
+from tests.support import assert_equals_sql, records, run_sql, supplied, table, tuples, utc
 from threatlens.operators import logs
 from threatlens.operators.log_quality import key_inventory
 from threatlens.operators.text_logs import normalize_text_logs
 from threatlens.plans.logs import audit_logs, ingest_log_files
 from threatlens.queries import logs_sql
 from threatlens.queries.logs import classify_logs_site_rules
+from threatlens.queries.logs import normalize_text_logs as text_events
 from threatlens.sources.feed import FEED_HEADER, read_live_feed
 from threatlens.sources.text_files import read_json_logs
 
@@ -154,6 +155,18 @@ def test_text_lines_become_events(spark):
     _assert_events(normalize_text_logs(_lines(spark, [*TEXT_CASES, *no_text])), TEXT_CASES)
 
 
+def test_every_firewall_line_keeps_its_fields(spark):
+    data = supplied("sf0.01")
+    events = {row["line_id"]: row for row in records(text_events(spark, data))}
+    firewall = run_sql("SELECT line_id, line FROM raw_logs WHERE line LIKE '<%'", data).to_pylist()
+    assert firewall
+    for row in firewall:
+        stated, event = dict(word.split("=") for word in row["line"].split() if "=" in word), events[row["line_id"]]
+        assert (event["src_ip"], event["dst_ip"], event["protocol"]) == (stated["src"], stated["dst"], stated["proto"])
+        assert event["data_gb"] == round(int(stated["len"]) / 2**30, 4)
+        assert f"{event['ts'].day} {event['ts']:%H:%M:%S}" in row["line"]
+
+
 @pytest.mark.parametrize("parse", [logs.parse_lines, logs.parse_log_lines])
 def test_status_does_not_depend_on_the_keys_that_are_read(spark, parse):
     expected = {line: status for status, lines in REJECTED.items() for line in lines} | {' {"a":1,"a":2}\t': "accepted"}

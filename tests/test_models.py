@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from threatlens.plans import modelling
 from threatlens.plans.batch_run import run_batch
 from threatlens.queries import features, models, streams, uploads
 from threatlens.schemas import MODELLED_ATTACK_TYPES, SESSION_CATEGORIES, SESSION_MEASURES
+from threatlens.session import side_by_side
 
 SMALL_GRID = Grid(trees=(4, 12), depths=(1, 6), folds=2)
 
@@ -41,6 +43,23 @@ def planted(spark):
     return table(spark, "attack_sessions", rows + [rows[-1] | differences for differences in odd]).repartition(2)
 
 
+@pytest.fixture(scope="module")
+def reports(spark, planted, tmp_path_factory):
+    """The rows of the model reports on the planted sessions, at their full settings."""
+    folder = tmp_path_factory.mktemp("planted")
+    planted.write.parquet(str(folder / "attack_sessions.parquet"))
+    queries = [
+        models.tune_numeric_forest,
+        models.forest_feature_importance,
+        models.compare_attack_classifiers,
+        models.outcome_gbt_by_round,
+        models.outcome_feature_importance,
+        models.model_scoreboard,
+    ]
+    results = side_by_side(spark, [partial(query, spark, str(folder)) for query in queries])
+    return dict(zip(queries, map(records, results), strict=True))
+
+
 def _lead_over_guessing(rows):
     commonest = Counter(row["actual"] for row in rows).most_common(1)[0][1]
     return (sum(row["actual"] == row["predicted"] for row in rows) - commonest) / len(rows)
@@ -133,14 +152,35 @@ def test_comparison_judges_all_models_on_the_same_rows(planted, tmp_path):
     assert sizes == {"model_scores": 3, "forest_confusion": 5, "forest_per_class": 5, "forest_importance": 8}
 
 
-def test_scoreboard_sets_each_model_beside_its_own_chance_level(planted, tmp_path):
-    board = modelling.scoreboard(planted, tmp_path, SMALL_GRID)
-    assert tuples(board.select("model", "chance", "beats_chance", F.col("auc") > 0.9)) == [
-        ("DecisionTree", 0.2, True, None),
-        ("GBT", 0.5, True, True),
-        ("MLP", 0.2, True, None),
-        ("RandomForest", 0.2, True, None),
-    ]
+def test_scoreboard_sets_each_model_beside_its_own_chance_level(reports):
+    board = {row["model"]: row for row in reports[models.model_scoreboard]}
+    chances = {name: row["chance"] for name, row in board.items()}
+    assert chances == {"RandomForest": 0.2, "DecisionTree": 0.2, "MLP": 0.2, "GBT": 0.5}
+    assert all(row["beats_chance"] for row in board.values())
+    assert [name for name, row in board.items() if row["auc"] is not None] == ["GBT"] and board["GBT"]["auc"] > 0.9
+
+
+def test_full_settings_learn_the_planted_signal(reports):
+    (chosen,) = [row for row in reports[models.tune_numeric_forest] if row["chosen"]]
+    assert chosen["model_rows"] == 902 and chosen["test_accuracy"] > 0.9
+    cells = reports[models.compare_attack_classifiers]
+    assert len(cells) == 75 and min(cell["accuracy"] for cell in cells) > 0.7
+    last = max(reports[models.outcome_gbt_by_round], key=lambda row: row["round_no"])
+    assert last["round_no"] == 20 and last["test_accuracy"] > 0.9
+
+
+@pytest.mark.parametrize(
+    ("query", "listed", "signal"),
+    [
+        (models.forest_feature_importance, 8, "attack_duration_min"),
+        (models.outcome_feature_importance, 6, "response_time_min"),
+    ],
+)
+def test_the_planted_signal_is_the_most_important_input(reports, query, listed, signal):
+    shares = [row["importance"] for row in reports[query]]
+    assert [row["rank"] for row in reports[query]] == list(range(1, listed + 1))
+    assert reports[query][0]["feature"] == signal
+    assert shares == sorted(shares, reverse=True) and 0.8 < sum(shares) < 1 + 1e-9
 
 
 def test_a_forest_of_several_parts_votes_by_trees_and_survives_storing(spark, planted, tmp_path):

@@ -36,9 +36,7 @@ def monitor_logs_live(spark: SparkSession, data_dir: str) -> DataFrame:
     feed.append(read_table(spark, data_dir, "live_events"))
     figures, recent = Snapshot(spark, fresh_folder(spark, "figures")), Snapshot(spark, fresh_folder(spark, "recent"))
     _backfill(spark, data_dir, "raw_logs", lambda lines, run: logs.monitor_logs(lines, feed, figures, recent, run))
-    return figures.read().select(
-        "total_events", "log_events", "top_attack_type", "avg_severity", "success_pct", "latest_ts"
-    )
+    return figures.read()
 
 
 def stream_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +71,7 @@ def stream_enrich_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live event with the historical cost and session context of its attack type."""
     incidents, sessions = read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "attack_sessions")
     context, path = annotate.historical_context(incidents, sessions), fresh_folder(spark, "enriched-events")
-    _backfill(
-        spark, data_dir, "live_events", lambda events, run: annotate.enrich_live_events(events, context, path, run)
-    )
+    _backfill(spark, data_dir, "live_events", lambda rows, run: annotate.enrich_live_events(rows, context, path, run))
     return spark.read.parquet(path)
 
 

@@ -14,6 +14,8 @@ from threatlens.sources.snapshots import Snapshot
 from threatlens.streaming.live_panel import keep_recent_events
 from threatlens.streaming.runtime import Run
 
+FEED_FIGURES = ("total_events", "log_events", "top_attack_type", "avg_severity", "success_pct", "latest_ts")
+
 
 def follow_logs(lines: DataFrame, feed: LiveFeed, run: Run, rules: LogRules = STANDARD_RULES) -> StreamingQuery:
     """Normalize arriving lines and append them to the feed. A batch is one named segment, added once."""
@@ -27,7 +29,7 @@ def keep_feed_figures(events: DataFrame, snapshot: Snapshot, run: Run) -> Stream
 
     def publish(current: DataFrame, batch: str) -> None:
         totals = F.zeroifnull(F.sum("from_logs")).alias("log_events"), F.max("latest").alias("latest_ts")
-        snapshot.publish(summarize_tallies(current, *totals), batch)
+        snapshot.publish(summarize_tallies(current, *totals).select(*FEED_FIGURES), batch)
 
     return run.each_batch(tallies, publish, mode="complete")
 
