@@ -18,6 +18,7 @@ from threatlens.queries import features, models, streams, uploads
 from threatlens.schemas import MODELLED_ATTACK_TYPES, SESSION_CATEGORIES, SESSION_MEASURES
 from threatlens.session import side_by_side
 
+ATTACK_TYPE_MODELS = [models.train_random_forest, models.train_decision_tree, models.train_mlp]
 SMALL_GRID = Grid(trees=(4, 12), depths=(1, 6), folds=2)
 
 
@@ -26,6 +27,13 @@ def data():
     return supplied("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def results(spark, data):
+    """The model queries on the supplied sessions. They mostly wait for small jobs, so they run together."""
+    queries = [*ATTACK_TYPE_MODELS, models.tune_full_forest, models.predict_attack_outcome, models.score_new_sessions]
+    return dict(zip(queries, side_by_side(spark, [partial(query, spark, data) for query in queries]), strict=True))
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Made-up sessions whose duration gives the type away, and whose response time gives the outcome away."""
@@ -69,9 +77,9 @@ def _area(scored):
     return evaluation.roc_auc(scored.withColumn("model", F.lit("m"))).first().auc
 
 
-@pytest.mark.parametrize("query", [models.train_random_forest, models.train_decision_tree, models.train_mlp])
-def test_attack_type_models_beat_guessing_on_held_out_sessions(spark, data, query):
-    labelled = query(spark, data)
+@pytest.mark.parametrize("query", ATTACK_TYPE_MODELS)
+def test_attack_type_models_beat_guessing_on_held_out_sessions(spark, data, results, query):
+    labelled = results[query]
     assert_same_rows(labelled.select("session_id", "actual", "split"), features.split_train_test(spark, data))
     assert _lead_over_guessing(records(labelled.filter("split = 'test'"))) > 0.15
 
@@ -124,8 +132,8 @@ def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):
     assert sum(row["importance"] for row in shares) == pytest.approx(1)
 
 
-def test_tuning_report_has_held_out_scores_for_the_chosen_setting_alone(spark, data):
-    settings = records(models.tune_full_forest(spark, data))
+def test_tuning_report_has_held_out_scores_for_the_chosen_setting_alone(spark, data, results):
+    settings = records(results[models.tune_full_forest])
     assert [(row["trees"], row["depth"]) for row in settings] == [(50, 5), (50, 10), (100, 5), (100, 10)]
     (chosen,) = [row for row in settings if row["chosen"]]
     assert chosen["cv_f1"] == max(row["cv_f1"] for row in settings)
@@ -194,8 +202,8 @@ def test_a_forest_of_several_parts_votes_by_trees_and_survives_storing(spark, pl
         assert row.score == pytest.approx(sum(part.predictRaw(row.features)[1] for part in forest.models) / 30)
 
 
-def test_outcome_scores_rank_held_out_sessions(spark, data):
-    scored = models.predict_attack_outcome(spark, data)
+def test_outcome_scores_rank_held_out_sessions(results):
+    scored = results[models.predict_attack_outcome]
     assert _area(scored.filter("split = 'test'")) >= 0.7
     assert scored.filter("(predicted = 'Success') != (score > 0.5) OR score NOT BETWEEN 0 AND 1").isEmpty()
 
@@ -215,8 +223,8 @@ def test_the_last_boosting_step_is_the_model(planted, tmp_path):
     assert steps[-1]["train_loss"] < steps[0]["train_loss"]
 
 
-def test_uploads_are_scored_by_the_stored_model(spark, data):
-    scored = models.score_new_sessions(spark, data)
+def test_uploads_are_scored_by_the_stored_model(spark, data, results):
+    scored = results[models.score_new_sessions]
     assert_same_rows(
         scored.select("line_id", "actual"), uploads.load_session_files(spark, data).select("line_id", "attack_type")
     )
