@@ -1,4 +1,4 @@
-"""Times, numbers and CSV cells from text."""
+"""Times, numbers and CSV cells from text. The texts, the broken ones too, are made up for the tests."""
 
 import csv
 import io

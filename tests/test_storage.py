@@ -146,6 +146,7 @@ def test_archive_keeps_every_column_and_adds_late_events_to_their_day(spark, tmp
 
 
 def test_any_text_survives_the_feed(spark, tmp_path):
+    # Made-up jumbles of the characters that trouble CSV.
     pick = random.Random(11)
     texts = [field.name for field in FEED_FIELDS if field.dataType == TEXT]
     values = [

@@ -1,3 +1,6 @@
+"""Runs the command line for ``python -m threatlens`` and for spark-submit."""
+
 from threatlens.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

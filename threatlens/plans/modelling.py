@@ -77,7 +77,8 @@ def _scores(counts: DataFrame) -> Row:
 
 def _label(eligible: DataFrame, classifier: Classifier, name: str) -> tuple[DataFrame, DataFrame]:
     """Score all sessions once. Returns them, and the verdicts on the held-out ones."""
-    scored = classifier.predict(mark_split(spread_over_cores(eligible, *tasks.SESSION_KEY), tasks.SESSION_KEY))
+    spread = spread_over_cores(eligible, *tasks.SESSION_KEY)
+    scored = classifier.predict(mark_split(spread, tasks.SESSION_KEY))
     labelled = materialize(scored.select(*tasks.SESSION_KEY, "split", "actual", "predicted", "score"), "labelled")
     return labelled, labelled.filter(F.col("split") == TEST).withColumn("model", F.lit(name))
 

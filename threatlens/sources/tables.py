@@ -34,6 +34,7 @@ def spread_over_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread an input with fewer splits than the cluster has cores. A large one isn't shuffled.
 
     This pays before work that costs far more per row than moving it, such as parsing or scoring.
+    It is meant for scans: asking a plan for its partitions runs any shuffles below it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
