@@ -74,9 +74,13 @@ class Location:
 
     def write_text(self, text: str = "") -> None:
         """Write a small file of metadata."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file."""
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
