@@ -46,6 +46,10 @@ class Location:
     def __fspath__(self) -> str:
         return self.path
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers and writers other than Spark's."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
