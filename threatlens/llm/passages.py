@@ -145,8 +145,9 @@ def _seed_matches(seeds: DataFrame, k: int) -> DataFrame:
 def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         found = {"doc_id": [], "stretches": [], "chains": []}
-        for doc_id, matches in zip(batch["doc_id"].to_pylist(), batch["matches"], strict=True):
-            stretches, chains = _chain_document(doc_id, sorted(matches.values.to_numpy().reshape(-1, 4).tolist()), rules)
+        for doc_id, numbers in zip(batch["doc_id"].to_pylist(), batch["matches"], strict=True):
+            matches = sorted(numbers.values.to_numpy().reshape(-1, 4).tolist())
+            stretches, chains = _chain_document(doc_id, matches, rules)
             if stretches or chains:
                 for column, value in zip(found.values(), (doc_id, stretches, chains), strict=True):
                     column.append(value)

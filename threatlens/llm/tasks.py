@@ -96,12 +96,19 @@ def stored(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def one_text_per_id(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of the rows that have an id. Of rows that share one, the greatest text counts.
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Of rows that share a ``doc_id``, the one with the greatest ``text``. Rows without an id all stay.
 
     Only ids are shuffled to find out whether any repeats.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    if texts.groupBy("doc_id").count().where("count > 1").count() == 0:
-        return texts
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    named = documents.where(F.isnotnull("doc_id"))
+    if named.groupBy("doc_id").count().where("count > 1").count() == 0:
+        return documents
+    rows = named.select(F.struct("*").alias("row"))
+    greatest = F.max_by("row", F.struct("row.text", F.col("row").cast("string"))).alias("row")
+    return rows.groupBy("row.doc_id").agg(greatest).select("row.*").union(documents.where(F.isnull("doc_id")))
+
+
+def one_text_per_id(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of :func:`one_row_per_id`, for the rows that have an id."""
+    return one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text")).where(F.isnotnull("doc_id"))
