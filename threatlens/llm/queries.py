@@ -5,22 +5,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threatlens.llm import jaccard, passages
+from threatlens.llm import jaccard, language, mixing, neighbours, packing, passages, quality, token_files, toxicity
+from threatlens.llm.tokens import token_counts, tokenizer_file
+from threatlens.llm.words import word_count
 from threatlens.sources.tables import table_location
+from threatlens.sources.workspace import fresh_folder
 
+END_OF_DOCUMENT_ID = 2
+SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM_SCORE = 0.3
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_location(spark, data_dir, name).path)
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a row belongs to one of so many folds, by a checksum of ``doc_id`` that any tool can repeat."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def mix_by_words(documents: DataFrame) -> mixing.Mix:
+    """The standard mix: as many words as there are, from sources that weigh 5, 2 and 1 in turn."""
+    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mixing.mix_sources(sizes, mixing.cyclic_weights(documents, SOURCE_WEIGHTS))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has, and a list of those."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
     return passages.remove_passages(documents, passages.find_passages(documents))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others found with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search_index(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"))
+
+
+def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files; read back each one's place, number of ids and their checksum."""
+    folder = fresh_folder(spark, "tokens")
+    token_files.write_token_files(read_corpus_table(spark, data_dir), folder, tokenizer_file(), END_OF_DOCUMENT_ID)
+    return token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of 5-word shingles, its component at a similarity of 0.8, and its number of links."""
-    return jaccard.jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+    return jaccard.jaccard_join(read_corpus_table(spark, data_dir))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document lies in sequences of 256 to 8,192 tokens."""
+    return packing.pack_sequences(token_counts(read_corpus_table(spark, data_dir), tokenizer_file()))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, its text without the lines that aren't prose, and whether it is kept."""
+    return quality.clean_lines(read_corpus_table(spark, data_dir))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model from which a third of the documents is held out."""
+    documents = read_corpus_table(spark, data_dir).withColumn("held_out", in_fold(1, 3))
+    model = language.train_language_model(documents.where("NOT held_out"))
+    return language.predict_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the standard mix takes, beside its source's size and target."""
+    return mix_by_words(read_corpus_table(spark, data_dir)).documents
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, by a model from which a quarter of the labels is held out."""
+    documents, held_out = read_corpus_table(spark, data_dir), in_fold(2, 4)
+    model = toxicity.train_toxicity_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
