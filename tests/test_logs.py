@@ -5,13 +5,11 @@ import random
 
 import pytest
 
-from tests.support import assert_equals_sql, records, run_sql, supplied, table, tuples, utc
+from tests.support import records, run_sql, supplied, table, tuples, utc
 from threatlens.operators import logs
 from threatlens.operators.log_quality import key_inventory
 from threatlens.operators.text_logs import normalize_text_logs
 from threatlens.plans.logs import audit_logs, ingest_log_files
-from threatlens.queries import logs_sql
-from threatlens.queries.logs import classify_logs_site_rules
 from threatlens.queries.logs import normalize_text_logs as text_events
 from threatlens.sources.feed import FEED_HEADER, read_live_feed
 from threatlens.sources.text_files import read_json_logs
@@ -45,7 +43,8 @@ JSON_CASES = {
     '{"category":["x","PHISH"]}': {"attack_type": "Phishing"},
     '{"alert":{"ddos_score":0}}': {"attack_type": "DDoS"},
     '{"alert":{"a":{"b":["\\u006ditm"]}}}': {"attack_type": "Man-in-the-Middle"},
-    '{"alert":{"a":"\\ransom"}}': {},
+    '{"alert":{"a":"\\ransom"}}': {"attack_type": "Ransomware"},
+    '{"message":"\\ransom"}': {},
     '{"alert":{"a":"ransom","a":"quiet"}}': {},
     '{"alert":"denial"}': {"attack_type": "DDoS"},
     '{"signature":"ransom","alert":{"signature":"phish"}}': {"attack_type": "Phishing"},
@@ -129,6 +128,15 @@ TEXT_CASES = {
     },
     "<7>Feb 30 00:00:00 gate cron: tick": {"ts": None, "severity": 1, "raw_event_type": "cron"},
     "log rotated": {},
+    '<788>Jan 01 00:06:00 gate msg="a \\" src=192.0.2.7" nat_src=192.0.2.8 src= src=192.0.2.4 proto="a\\"b"': {
+        "ts": utc("2025-01-01 00:06:00"),
+        "src_ip": "192.0.2.4",
+        "protocol": 'a"b',
+    },
+    "<199>2024-02-29T01:02:03.5+02:00 sql.test portal[7]: up": {
+        "ts": utc("2024-02-29 01:02:03"),
+        "raw_event_type": "portal",
+    },
 }
 
 
@@ -222,9 +230,30 @@ def test_keys_keywords_and_default_are_arguments(spark):
     assert tuples(events.select("src_ip", "attack_type")) == [("a", "Pastry"), ("b", "Other")]
 
 
-def test_a_long_rule_table_gives_the_same_verdicts_in_several_passes(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(logs, "RULES_PER_PASS", 4)
-    assert_equals_sql(classify_logs_site_rules(spark, odd_dir), logs_sql.SITE_RULE_VERDICTS, odd_dir)
+@pytest.mark.parametrize("unrelated", [0, 497, 498, 2000])
+def test_a_verdict_does_not_depend_on_unrelated_rules(spark, unrelated):
+    listed = ["null", '"user"', 'say "hi"', *(f"never:{number}" for number in range(unrelated))]
+    rules = table(spark, "keyword_rules", [{"keyword": word, "attack_type": word} for word in [*listed, "last"]])
+    lines = _lines(spark, ['{"alert":{"user":null}}', '{"alert":{"a":"say \\"hi\\""}}', '{"alert":["Last"]}'])
+    verdicts = [(1, None, "Malware"), (2, 3, 'say "hi"'), (3, unrelated + 4, "last")]
+    assert tuples(logs.classify_by_rules(lines, rules)) == verdicts
+    events = logs.normalize_logs(lines, logs.site_rules(rules))
+    assert tuples(events.select("line_id", "attack_type")) == [verdict[::2] for verdict in verdicts]
+
+
+def test_deciding_keywords_are_looked_for_after_decoding(spark):
+    lines = _lines(spark, ['{"alert":{"a":"\\ransom"}}', '{"alert":{"a":"\\u0072ansom"}}'])
+    assert tuples(logs.explain_attack_types(lines).select("line_id", "keyword")) == [(1, None), (2, "ransom")]
+
+
+def test_values_other_than_strings_become_canonical_json_text(spark):
+    events = logs.normalize_logs(_lines(spark, ['{"proto":6.0,"src_ip":10.10,"dst_ip":{"b": 1, "a": [true]}}']))
+    assert tuples(events.select("protocol", "src_ip", "dst_ip")) == [("6", "10.1", '{"a":[true],"b":1}')]
+
+
+def test_lines_beyond_the_limits_of_the_parser_reach_the_quarantine(spark, tmp_path):
+    audit_logs(_lines(spark, ['{"a":' * 1200 + "1" + "}" * 1200, '{"a":' + "9" * 1200 + "}"]), tmp_path / "held")
+    assert tuples(spark.read.parquet(str(tmp_path / "held")).select("reason")) == [("malformed",)] * 2
 
 
 def test_quarantine_keeps_the_rejected_lines_with_their_reason(spark, tmp_path):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.json_values import TEXT_BREAK, JsonValue, decoded_tokens
 from threatlens.functions.times import feed_time, whole_seconds
-from threatlens.functions.values import INTEGER, choose, empty_as_null
+from threatlens.functions.values import INTEGER, choose, constants, empty_as_null
+from threatlens.schemas import INT
 
 # Keywords and the attack that each names. The first in this order that occurs decides.
 ATTACK_KEYWORDS = (
@@ -37,28 +38,26 @@ BYTES_PER_GB = 2**30
 
 # JSON values other than strings and null that stand for "no time given".
 _NO_TIME = ("0", "0.0", "-0.0", "false", "[]", "{}")
-_JSON_PUNCTUATION = frozenset('"{}[]:,')
 
 
-def search_text(values: Iterable[JsonValue], keywords: Iterable[str] | None = None) -> Column:
+def search_text(values: Iterable[JsonValue], decoded: bool) -> Column:
     """The lower-cased texts of ``values``, joined so that no keyword can match across two of them.
 
-    An object or array is searched as its JSON text where that finds the same as searching its
-    decoded keys and values: it has no escapes, and ``keywords`` are known and free of JSON punctuation.
+    An object or array gives its JSON text. With ``decoded`` it gives each of its keys and values
+    instead, at any depth and with escapes resolved; a null has no text then.
     """
-    plain_keywords = keywords is not None and all(_JSON_PUNCTUATION.isdisjoint(word) for word in keywords)
 
     def searchable(value: JsonValue) -> Column:
-        encoded = value.text.contains("\\") & ~value.is_string() if plain_keywords else ~value.is_string()
-        return F.when(encoded, decoded_tokens(value.text)).otherwise(value.text)
+        is_nested = F.substring(value.text, 1, 1).isin("{", "[") & ~value.is_string()
+        return F.when(is_nested, decoded_tokens(value.text)).otherwise(value.text) if decoded else value.text
 
     return F.lower(F.concat_ws(TEXT_BREAK, *[searchable(value) for value in values]))
 
 
 def first_keyword(text: Column, keywords: Sequence[str]) -> Column:
     """The place, from 0, of the first of ``keywords`` that occurs in the lower-cased text; null if none does."""
-    matches = [F.when(text.contains(keyword.lower()), place) for place, keyword in enumerate(keywords)]
-    return F.coalesce(*matches, F.lit(None).cast("int"))
+    occurs = F.transform(constants([keyword.lower() for keyword in keywords]), lambda keyword: text.contains(keyword))
+    return choose([None, *range(len(keywords))], F.array_position(occurs, True), INT)
 
 
 def infer_attack_type(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -32,9 +33,14 @@ def is_blank(text: Column) -> Column:
     return text.rlike(r"\A\s*+\z")
 
 
+def constants(values: Sequence, kind: DataType = TEXT) -> Column:
+    """An array of texts or numbers. It enters the plan as one literal, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(kind))
+
+
 def choose(options: Sequence, place: Column, kind: DataType = TEXT) -> Column:
     """The constant at a place counted from 0; null for any other place."""
-    return F.get(F.lit(list(options)).cast(ArrayType(kind)), place.cast("int"))
+    return F.get(constants(options, kind), place.cast("int"))
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -6,9 +6,8 @@ there is one. Every step is a projection, so normalizing needs no shuffle and al
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,7 @@ from threatlens.functions import json_values, log_fields
 from threatlens.functions.json_values import JsonValue, KeyPath, ObjectReader
 from threatlens.functions.values import choose, is_blank, to_double
 from threatlens.operators.shaping import evaluate_once
-from threatlens.schemas import FEED_FIELDS, LONG, SchemaError
-from threatlens.sources.workspace import materialize
+from threatlens.schemas import FEED_FIELDS, LONG
 
 ACCEPTED, BLANK, NON_OBJECT, MALFORMED = LINE_STATUSES = ("accepted", "blank", "non_object", "malformed")
 
@@ -34,9 +32,6 @@ SEARCHED_VALUES = {
     "searched_alert": ["alert"],
 }
 
-# Keyword rules are compiled into the plan, this many in one pass over the lines.
-RULES_PER_PASS = 500
-
 
 @dataclass(frozen=True)
 class LogKeys:
@@ -70,22 +65,24 @@ EXTENDED_KEYS = STANDARD_KEYS.extended(
 
 @dataclass(frozen=True)
 class LogRules:
-    """All that a site can adapt: where the fields are, which keywords name which attack, and the default."""
+    """All that a site can adapt: where the fields are, which keywords name which attack, and the default.
+
+    Nested values are searched as JSON text, or with ``decoded`` as their separate keys and values.
+    """
 
     keys: LogKeys = STANDARD_KEYS
     keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS
     default_attack: str = log_fields.DEFAULT_ATTACK_TYPE
+    decoded: bool = False
 
 
 STANDARD_RULES = LogRules()
 
 
-def keywords_of(rules: DataFrame) -> list[tuple[str, str]]:
-    """A table of keyword rules as :attr:`LogRules.keywords`. Longer ones need :func:`classify_by_rules`."""
-    listed = rules.orderBy("rule_id").take(RULES_PER_PASS + 1)
-    if len(listed) > RULES_PER_PASS:
-        raise SchemaError(f"the normalizer takes at most {RULES_PER_PASS} keyword rules")
-    return [(rule.keyword, rule.attack_type) for rule in listed]
+def site_rules(rules: DataFrame, keys: LogKeys = STANDARD_KEYS) -> LogRules:
+    """A site's table of ``rule_id, keyword, attack_type``, to be applied as by :func:`classify_by_rules`."""
+    keywords = [(rule.keyword, rule.attack_type) for rule in rules.orderBy("rule_id").collect()]
+    return LogRules(keys, keywords, decoded=True)
 
 
 def line_ids(lines: DataFrame) -> list[str]:
@@ -146,14 +143,14 @@ def _value(name: str) -> JsonValue:
     return JsonValue(F.col(f"{name}_value"), F.col(f"{name}_text"))
 
 
-def _search_text(keywords: Iterable[str] | None) -> Column:
-    return log_fields.search_text(map(_value, SEARCHED_VALUES), keywords)
+def _search_text(decoded: bool) -> Column:
+    return log_fields.search_text(map(_value, SEARCHED_VALUES), decoded)
 
 
-def read_fields(parsed: DataFrame, keywords: Sequence[tuple[str, str]] = log_fields.ATTACK_KEYWORDS) -> DataFrame:
+def read_fields(parsed: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
     """What each accepted line of :func:`parse_log_lines` states, before any default is filled in."""
-    words, attacks = [word for word, _ in keywords], [attack for _, attack in keywords]
-    searched = evaluate_once(_accepted_with_texts(parsed), text=_search_text(words) if words else F.lit(""))
+    words, attacks = [word for word, _ in rules.keywords], [attack for _, attack in rules.keywords]
+    searched = evaluate_once(_accepted_with_texts(parsed), text=_search_text(rules.decoded) if words else F.lit(""))
     stated = evaluate_once(
         searched.withColumn("rule", log_fields.first_keyword(F.col("text"), words)),
         ts=log_fields.normalize_timestamp(_value("time"), F.col("received_at")),
@@ -195,7 +192,7 @@ def as_events(fields: DataFrame, default_attack: str = log_fields.DEFAULT_ATTACK
 
 def normalize_parsed(parsed: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
     """One feed event per accepted line of :func:`parse_log_lines`."""
-    return as_events(read_fields(parsed, rules.keywords), rules.default_attack)
+    return as_events(read_fields(parsed, rules), rules.default_attack)
 
 
 def normalize_logs(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
@@ -205,7 +202,7 @@ def normalize_logs(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFr
 
 def explain_attack_types(lines: DataFrame) -> DataFrame:
     """Each line's attack type beside the built-in keyword that decided it; null where the default did."""
-    events = with_defaults(read_fields(parse_log_lines(lines)))
+    events = with_defaults(read_fields(parse_log_lines(lines), LogRules(decoded=True)))
     return events.select(*line_ids(lines), "source", "keyword", "attack_type")
 
 
@@ -214,25 +211,13 @@ def classify_by_rules(
 ) -> DataFrame:
     """Name each line's attack by a table of ``rule_id, keyword, attack_type``; the lowest id wins.
 
-    The rules become expressions, so lines and rules are never joined. A table too long for one plan
-    is applied in several passes in rule order, each searching only the lines still undecided.
+    The rules are a site's configuration and enter the plan as constants, so lines and rules are never
+    joined, and any number of rules takes one pass. Nested values are searched decoded.
     """
-    ordered = rules.select("rule_id", "keyword", "attack_type").orderBy("rule_id")
-    head = ordered.take(RULES_PER_PASS + 1)
-    one_pass = len(head) <= RULES_PER_PASS
-    searched = _search_text([rule.keyword for rule in head] if one_pass else None)
-    texts = evaluate_once(_accepted_with_texts(parse_lines(lines, SEARCHED_VALUES)), text=searched)
-    ids, undecided = line_ids(lines), F.col("rule_id").isNull()
-    no_verdict = {"rule_id": F.lit(None).cast(LONG), "attack_type": F.lit(default_attack)}
-    state = texts.select(*ids, "text").withColumns(no_verdict)
-    for number, page in enumerate(batched(head if one_pass else ordered.toLocalIterator(), RULES_PER_PASS)):
-        if number:
-            state = materialize(state.withColumn("text", F.when(undecided, F.col("text"))), "undecided-lines")
-        rule_ids, words, attacks = zip(*page, strict=True)
-        state = state.withColumn("rule", log_fields.first_keyword(F.col("text"), words)).withColumns(
-            {
-                "rule_id": F.coalesce(choose(rule_ids, F.col("rule"), LONG), "rule_id"),
-                "attack_type": F.coalesce(choose(attacks, F.col("rule")), "attack_type"),
-            }
-        )
-    return state.select(*ids, "rule_id", "attack_type")
+    ordered = rules.select("rule_id", "keyword", "attack_type").orderBy("rule_id").toArrow().to_pydict()
+    texts = evaluate_once(_accepted_with_texts(parse_lines(lines, SEARCHED_VALUES)), text=_search_text(decoded=True))
+    return texts.withColumn("rule", log_fields.first_keyword(F.col("text"), ordered["keyword"])).select(
+        *line_ids(lines),
+        choose(ordered["rule_id"], F.col("rule"), LONG).alias("rule_id"),
+        F.coalesce(choose(ordered["attack_type"], F.col("rule")), F.lit(default_attack)).alias("attack_type"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions import log_fields
+from threatlens.functions.json_values import TEXT_BREAK
 from threatlens.functions.times import feed_time, utc_day, whole_seconds
 from threatlens.functions.values import choose, empty_as_null, to_double
 from threatlens.operators.logs import (
@@ -26,7 +27,9 @@ from threatlens.operators.logs import (
 from threatlens.operators.shaping import evaluate_once
 from threatlens.schemas import INT
 
-# The keys that firewalls use for each field, in any case. The leftmost in the line counts.
+PLAIN_TEXT = "plain_text"
+
+# The keys that firewalls use for each field, in any case. The leftmost one with a value counts.
 FIELD_KEYS = {
     "src_ip": ("src", "srcip", "src_ip", "source_ip", "rhost"),
     "dst_ip": ("dst", "dstip", "dst_ip", "dest_ip", "destination_ip"),
@@ -42,6 +45,7 @@ FIELD_KEYS = {
 
 # The feed severity of the syslog levels emergency, alert, critical, error, warning, notice, info, debug.
 SYSLOG_SEVERITIES = (10, 9, 8, 7, 5, 3, 2, 1)
+HIGHEST_PRIORITY = 191
 
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -51,20 +55,23 @@ _YEARLESS_TIME = rf"(?:{'|'.join(MONTHS)})  ?\d\d? \d\d:\d\d:\d\d"
 _FULL_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}|[\da-fA-F:]{0,34}::[\da-fA-F:]*+|(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}"
 # A syslog header up to the host, whose name says nothing about the attack.
-_HEADER = rf"\A\s*+(?:<\d{{1,3}}>1 \S++ \S++ |(?:<\d{{1,3}}>)?{_YEARLESS_TIME} [^\s:]++ )"
+_HEADER = rf"\A\s*+(?:<\d{{1,3}}>1 \S++ \S++ |(?:<\d{{1,3}}>)?(?:{_YEARLESS_TIME}|{_FULL_TIME}\S*+) [^\s:=]++ )"
+# Matching whole fields from left to right passes over whatever merely looks like one inside quotes.
+_FIELD = r'(?<![\w.-])[\w.-]++=(?:"(?:[^"\\]++|\\.)*+|[^\s,;|]*+)'
 _PARTS = {
     "priority": r"\A\s*+<(\d{1,3})>",
     "full_time": rf"{_START}\[?({_FULL_TIME})",
     "yearless_time": rf"{_START}({_YEARLESS_TIME})",
-    "program": rf"{_HEADER}([\w./][\w./-]*+)",
+    "program": rf"{_HEADER}([\w./][\w./-]*+)(?!=)",
     "verdict": r"(?i)(?<![\w=./-])(pass|accept|allow|block|deny|drop|reject)(?![\w=./-])",
     "peer": rf"\bfrom ({_ADDRESS})",
 }
 
 
-def _field(line: Column, keys: Sequence[str]) -> Column:
-    """The value of ``key=value`` or ``key="value"``; empty if the line has none of the keys."""
-    return F.regexp_extract(line, rf'(?i)(?<![\w.-])(?:{"|".join(keys)})="?+((?<=")[^"]*+|[^\s,;|]*+)', 1)
+def _field(fields: Column, keys: Sequence[str]) -> Column:
+    """The value of ``key=value`` or ``key="value"`` among a line's fields; empty if it has none of the keys."""
+    value = F.regexp_extract(fields, rf'(?i){TEXT_BREAK}(?:{"|".join(keys)})="?+([^{TEXT_BREAK}]++)', 1)
+    return F.replace(value, F.lit('\\"'), F.lit('"'))
 
 
 def _dated(yearless: Column, received_at: Column) -> Column:
@@ -76,20 +83,28 @@ def _dated(yearless: Column, received_at: Column) -> Column:
     return feed_time(F.format_string("%04d-%02d-%02d %s", year, month, day, F.get(parts, 2)))
 
 
-def text_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are plain text: not blank, not JSON, and not the cut-off start of a JSON record."""
-    candidates = lines.filter(~F.col("line").startswith("{")).filter(~F.col("line").rlike(_LOOKS_LIKE_JSON))
-    return parse_lines(candidates).filter(F.col("status") == MALFORMED).select(*lines.columns)
+def is_text() -> Column:
+    """Whether a parsed line is plain text: not blank, not JSON, and not the cut-off start of a JSON record."""
+    line = F.col("line")
+    return ~line.startswith("{") & ~line.rlike(_LOOKS_LIKE_JSON) & (F.col("status") == MALFORMED)
 
 
 def normalize_text_logs(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
-    """One feed event per plain-text line.
+    """One feed event per plain-text line. Other lines are skipped."""
+    candidates = lines.filter(~F.col("line").startswith("{"))
+    return read_text_lines(parse_lines(candidates).filter(is_text()).select(*lines.columns), rules)
+
+
+def read_text_lines(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> DataFrame:
+    """One feed event for each of these lines, which are known to be plain text.
 
     ``raw_event_type`` is the firewall's verdict or else the logging program. ``severity`` comes from
     a severity field or else the syslog priority.
     """
     line, received_at = F.col("line"), F.col("received_at")
-    found = text_lines(lines).withColumns({name: _field(line, keys) for name, keys in FIELD_KEYS.items()})
+    fields = F.concat_ws(TEXT_BREAK, F.lit(""), F.regexp_extract_all(line, F.lit(_FIELD), 0))
+    found = evaluate_once(lines, fields=fields)
+    found = found.withColumns({name: _field(F.col("fields"), keys) for name, keys in FIELD_KEYS.items()})
     parts = evaluate_once(
         found,
         **{name: F.regexp_extract(line, pattern, 1) for name, pattern in _PARTS.items()},
@@ -101,8 +116,10 @@ def normalize_text_logs(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> D
         .when(F.col("yearless_time").isNotNull(), _dated(F.col("yearless_time"), received_at))
         .otherwise(whole_seconds(received_at))
     )
-    by_priority = choose(SYSLOG_SEVERITIES, F.col("priority").cast(INT) % len(SYSLOG_SEVERITIES), INT)
-    fields = evaluate_once(parts, ts=ts).withColumns(
+    priority = F.col("priority").cast(INT)
+    syslog_level = F.when(priority <= HIGHEST_PRIORITY, priority % len(SYSLOG_SEVERITIES))
+    by_priority = choose(SYSLOG_SEVERITIES, syslog_level, INT)
+    stated = evaluate_once(parts, ts=ts).withColumns(
         {
             "named_attack": log_fields.infer_attack_type(F.col("text"), rules.keywords, rules.default_attack),
             "level": F.coalesce(log_fields.severity_of_text(F.col("level")), by_priority),
@@ -113,4 +130,4 @@ def normalize_text_logs(lines: DataFrame, rules: LogRules = STANDARD_RULES) -> D
             "raw_event_type": F.coalesce(F.lower("action"), F.lower("verdict"), "program", F.lit(UNKNOWN_EVENT_TYPE)),
         }
     )
-    return as_events(fields)
+    return as_events(stated)

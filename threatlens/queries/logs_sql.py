@@ -65,11 +65,13 @@ _TIME = _first("timestamp", "time")
 _SRC_KEYS, _DST_KEYS = ("src_ip", "source_ip"), ("dest_ip", "dst_ip", "destination_ip")
 _SEVERITY_KEYS = ("severity", "alert/severity", "level")
 
+_VERDICT = f"""
+list_filter({_KEYWORDS}, lambda word: list_bool_or(list_transform(texts, lambda t: contains(t, word))))[1] AS keyword,
+coalesce(MAP {dict(ATTACK_KEYWORDS)}[keyword], 'Malware') AS attack_type"""
+_DECODED = f"(SELECT *, {_TEXTS} AS texts FROM {_RECORDS})"
+
 _FIELDS = f"""(
-SELECT *, {_TEXTS} AS texts,
-       list_filter({_KEYWORDS}, lambda word: list_bool_or(list_transform(texts, lambda t: contains(t, word))))[1]
-       AS keyword,
-       coalesce(MAP {dict(ATTACK_KEYWORDS)}[keyword], 'Malware') AS attack_type,
+SELECT *, list_transform([{", ".join(_SEARCHED)}, top['alert']], lambda held: lower(held ->> '$')) AS texts, {_VERDICT},
        coalesce({_TIME}::VARCHAR, 'null') IN ('null', '""', '0', '0.0', 'false', '[]', '{{}}') AS lacks_time,
        CASE WHEN lacks_time THEN date_trunc('second', received_at AT TIME ZONE 'UTC')
             ELSE {typed(f"replace({_text(_TIME)}[1:19], 'T', ' ')", "timestamp")} END AS ts,
@@ -96,12 +98,12 @@ FROM {_LINES} GROUP BY source"""
 QUARANTINED_LINES = f"""
 SELECT source, line_id, line, status AS reason FROM {_LINES} WHERE status IN ('non_object', 'malformed')"""
 
-DECIDING_KEYWORDS = f"SELECT line_id, source, keyword, attack_type FROM {_FIELDS}"
+DECIDING_KEYWORDS = f"SELECT line_id, source, {_VERDICT} FROM {_DECODED}"
 
 SITE_RULE_VERDICTS = f"""
 SELECT line_id, min(rule_id) AS rule_id, coalesce(arg_min(matches.attack_type, rule_id), 'Malware') AS attack_type
 FROM {_RECORDS} LEFT JOIN (
-    SELECT line_id, rule_id, attack_type FROM (SELECT line_id, unnest(texts) AS text FROM {_FIELDS})
+    SELECT line_id, rule_id, attack_type FROM (SELECT line_id, unnest(texts) AS text FROM {_DECODED})
     JOIN keyword_rules ON contains(text, lower(keyword))) matches USING (line_id)
 GROUP BY line_id"""
 
