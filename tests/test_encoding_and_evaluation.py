@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, records, supplied, table, tuples
-from threatlens.ml import encoding, evaluation, tasks
+from threatlens.ml import evaluation, tasks
 from threatlens.ml.encoding import Encoding
 from threatlens.plans.modelling import encode_sessions
 from threatlens.queries import features, verdicts
@@ -50,10 +50,14 @@ def test_empty_text_single_values_and_unseen_values(spark):
     assert (encoded.sessions.count(), encoded.incomplete, encoded.unseen) == (2, 1, 1)
 
 
-def test_a_column_of_too_many_values_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_DICTIONARY_ENTRIES", 5)
-    with pytest.raises(ValueError, match="over 5 values"):
-        Encoding.fit(table(spark, "attack_sessions", [{"industry": str(number)} for number in range(6)]), TINY)
+def test_a_category_may_have_any_number_of_values(spark):
+    fixed = {"attack_type": "DDoS", "attack_severity": 1.0, "user_role": "only"}
+    sessions = table(spark, "attack_sessions", [fixed | {"industry": f"{number:04d}"} for number in range(6000)])
+    fitted = Encoding.fit(sessions, TINY)
+    some = sessions.repartition(2).filter("session_id IN (1, 5999, 6000)").select("session_id", fitted.scaled())
+    off, on = -(6000**-0.5), 5999 * 6000**-0.5
+    for session_id, scaled in tuples(some):
+        assert scaled == pytest.approx([0.0, *(on if place == session_id else off for place in range(1, 6000))])
 
 
 def test_metrics_equal_mllib_evaluators(spark):

@@ -14,7 +14,7 @@ from threatlens.ml.tuning import Grid, Setting, tune_random_forest
 from threatlens.operators.sampling import mark_split, split_train_test
 from threatlens.plans import modelling
 from threatlens.plans.batch_run import run_batch
-from threatlens.queries import features, models, streams, uploads
+from threatlens.queries import enrichment, features, models, streams, uploads
 from threatlens.schemas import MODELLED_ATTACK_TYPES, SESSION_CATEGORIES, SESSION_MEASURES
 from threatlens.session import side_by_side
 
@@ -117,9 +117,24 @@ def test_a_single_example_can_be_learned(planted, learner):
     assert row["predicted"] == row["actual"]
 
 
-def test_training_without_rows_is_refused(planted):
-    with pytest.raises(ValueError, match="no rows"):
-        modelling.fit_outcome_model(planted.filter("false"))
+def test_without_sessions_the_model_queries_keep_their_columns(spark, empty_dir, results):
+    def shape(query):
+        result = query(spark, empty_dir)
+        return result.dtypes, result.count()
+
+    for query, filled in results.items():
+        assert shape(query) == (filled.dtypes, 4 if query is models.tune_full_forest else 0)
+    assert shape(models.outcome_gbt_by_round)[1] == shape(models.model_scoreboard)[1] == 0
+    (report,) = records(enrichment.batch_run_report(spark, empty_dir))
+    assert (report["model_rows"], report["accuracy"]) == (0, None)
+
+
+def test_tasks_keep_growing_with_the_rows_and_a_forest_keeps_its_parts(planted):
+    for rows_per_task, partitions in ((1000, 1), (30, 30)):
+        with training.training_set(tasks.decided_sessions(planted), tasks.OUTCOME, rows_per_task=rows_per_task) as rows:
+            assert rows.examples.rdd.getNumPartitions() == partitions
+            parts = training.train_random_forest(rows, trees=60, depth=1).models
+        assert [(part.getNumTrees, part.getSeed()) for part in parts] == [(25, 42), (25, 67), (10, 92)]
 
 
 def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):

@@ -2,15 +2,16 @@
 
 The result equals MLlib's indexer, one-hot encoder, assembler and scaler in a row. An indicator's mean
 and deviation follow from its value's frequency, so fitting never has to build the vectors, and
-encoding is one projection. Empty text and a category of one value, which MLlib's encoder refuses,
-work too, and a row with an unseen value can be marked instead of silently dropped.
+encoding is one projection with one lookup per category, however many values it has. Empty text and a
+category of one value, which MLlib's encoder refuses, work too, and a row with an unseen value can be
+marked instead of silently dropped.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_
@@ -18,14 +19,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.functions.values import choose, nan_as_null
+from threatlens.functions.values import choose, constants, nan_as_null
 from threatlens.ml.tasks import Task
 from threatlens.operators.shaping import rank_groups
+from threatlens.schemas import DOUBLE
 from threatlens.session import side_by_side
 
-# Dictionaries become part of the plan and of the model. A column with more values is no category.
-MAX_DICTIONARY_ENTRIES = 5_000
-
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each non-null value occurs in each of ``columns``, from one pass."""
@@ -64,19 +63,12 @@ class Slot:
     mean: float
     deviation: float
 
-    def raw(self) -> Column:
-        """A missing input gives the mean or 0, so that a model can pass over the row without failing."""
-        if self.value is None:
-            return F.coalesce(nan_as_null(F.col(self.column)), F.lit(self.mean))
-        return F.col(self.column).eqNullSafe(self.value).cast("double")
+    def standardize(self, value: Column | float) -> Column | float:
+        return (value - self.mean) / self.deviation if self.deviation else 0.0
+
 
-    def standardized(self) -> Column:
-        if not self.deviation:
-            return F.lit(0.0)
-        if self.value is None:
-            return (self.raw() - self.mean) / self.deviation
-        off, on = ((indicator - self.mean) / self.deviation for indicator in (0, 1))
-        return F.when(F.col(self.column) == self.value, on).otherwise(off)
+def _as_it_is(_: Slot, value: Column | float) -> Column | float:
+    return value
 
 
 @dataclass(frozen=True)
@@ -93,11 +85,9 @@ class Encoding:
     def fit(cls, rows: DataFrame, task: Task) -> Encoding:
         """Fit on rows that have the label and all inputs of ``task``."""
         frequencies = value_frequencies(rows, [task.label, *task.categories])
-        commonest = frequencies.orderBy(F.desc("frequency"), "value").limit(MAX_DICTIONARY_ENTRIES + 1)
         moments = rows.agg(*[F.struct(F.avg(name), F.stddev_samp(name)).alias(name) for name in task.measures])
-        entries, (spread,) = side_by_side(rows.sparkSession, [commonest.collect, moments.collect])
-        if len(entries) > MAX_DICTIONARY_ENTRIES:
-            raise ValueError(f"the categories {task.categories} hold over {MAX_DICTIONARY_ENTRIES} values")
+        entries, (spread,) = side_by_side(rows.sparkSession, [frequencies.collect, moments.collect])
+        entries.sort(key=lambda entry: (-entry.frequency, entry.value))
 
         def counted(column: str) -> dict[str, int]:
             return {entry.value: entry.frequency for entry in entries if entry.column_name == column}
@@ -113,10 +103,8 @@ class Encoding:
 
     def label(self) -> Column:
         """The number of the row's class."""
-        return F.coalesce(
-            *[F.when(F.col(self.task.label) == name, number) for number, name in enumerate(self.classes)],
-            F.lit(None).cast("int"),
-        )
+        place = F.array_position(constants(self.classes), F.col(self.task.label))
+        return (F.nullif(place, F.lit(0)) - 1).cast("int")
 
     def class_name(self, number: Column) -> Column:
         """The class of that number."""
@@ -124,15 +112,29 @@ class Encoding:
 
     def one_hot(self, category: str) -> Column:
         """The indicators of one category. Its rarest value is all zeros."""
-        return F.array(*[slot.raw() for slot in self.slots if slot.column == category]).cast("array<double>")
+        return self._block(category, _as_it_is)
 
     def assembled(self) -> Column:
         """The measures, then each category's indicators, unscaled."""
-        return F.array(*[slot.raw() for slot in self.slots])
+        return self._vector(_as_it_is)
 
     def scaled(self) -> Column:
         """Every slot, indicators too, minus its mean and over its sample deviation; 0 if it never varied."""
-        return F.array(*[slot.standardized() for slot in self.slots])
+        return self._vector(Slot.standardize)
+
+    def _vector(self, scale: Callable) -> Column:
+        """A missing measure gives its mean, so that a model can pass over the row without failing."""
+        slots = self.slots[: len(self.task.measures)]
+        measures = [scale(slot, F.coalesce(nan_as_null(F.col(slot.column)), F.lit(slot.mean))) for slot in slots]
+        return F.concat(F.array(*map(F.lit, measures)), *[self._block(name, scale) for name in self.task.categories])
+
+    def _block(self, category: str, scale: Callable) -> Column:
+        """All indicators off, but for that of the row's value if it has one."""
+        slots = [slot for slot in self.slots if slot.column == category]
+        off, on = (constants([scale(slot, indicator) for slot in slots], DOUBLE) for indicator in (0.0, 1.0))
+        found = F.array_position(constants([slot.value for slot in slots]), F.col(category))
+        place = F.coalesce(F.pmod(found - 1, len(slots) + 1), F.lit(len(slots))).cast("int")
+        return F.concat(F.slice(off, 1, place), F.slice(on, place + 1, 1), F.slice(off, place + 2, len(slots)))
 
     def is_complete(self) -> Column:
         """Whether the row has all inputs."""
@@ -141,7 +143,7 @@ class Encoding:
 
     def can_express(self) -> Column:
         """Whether the row has all inputs, and only category values that occurred in the fit."""
-        seen = [F.col(name).isin(values) for name, values in self.dictionaries.items()]
+        seen = [F.array_contains(constants(values), F.col(name)) for name, values in self.dictionaries.items()]
         return reduce(and_, seen, self.is_complete())
 
     def to_json(self) -> str:
