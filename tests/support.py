@@ -19,6 +19,8 @@ from threatlens.schemas import TABLES
 
 def supplied(scale: str) -> str:
     """The folder of the supplied tables at one scale factor."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
