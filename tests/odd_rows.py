@@ -197,7 +197,7 @@ def odd_tables() -> dict[str, list[dict]]:
         ),
         "live_events": live + live[:20],
         "raw_logs": [
-            {"source": pick.choice(["ids", "IDS"]), "received_at": start + timedelta(seconds=1.75), "line": line}
+            {"source": pick.choice(["ids", "IDS", ""]), "received_at": start + timedelta(seconds=1.75), "line": line}
             for line in _log_lines(pick)
         ],
         "feed_lines": [{"line": line} for line in [*feed, "", '"cut', feed[0]]],

@@ -146,17 +146,37 @@ def test_samples_and_split_keep_the_mix_of_types(spark):
         assert abs(held_out[attack_type] - eligible / 5) <= 3 * math.sqrt(eligible)
 
 
-def test_quick_run_keeps_every_incident_and_does_not_scale_counts_up(spark):
-    data = supplied("sf0.01")
+def test_quick_run_keeps_every_incident_and_stays_within_its_errors(spark):
+    data = supplied("sf0.1")
     whole = {row["incident_id"]: row for row in run_sql(enrichment_sql.ENRICHED_INCIDENTS, data).to_pylist()}
     quick = records(enrichment.enrich_incidents_sampled(spark, data))
     assert sorted(row["incident_id"] for row in quick) == sorted(whole)
+    sessions = clean.filter_attack_types(History.read(spark, data).sessions)
+    shares = {"event_count": 0.25, "event_exfiltrations": 0.25, "session_count": 6000 / sessions.count()}
+    spreads = [F.stddev(F.nanvl(measure, F.lit(None))).alias(name) for name, measure in enrich.SESSION_MEANS.items()]
+    deviations = {row["attack_type"]: row for row in records(sessions.groupBy("attack_type").agg(*spreads))}
+    assert shares["session_count"] < 0.2
     for row in quick:
         exact = whole[row["incident_id"]]
-        expected = (exact["event_count"] or 0) / 4
-        assert abs((row["event_count"] or 0) - expected) <= 6 * math.sqrt(expected) + 3
+        for count, share in shares.items():
+            expected = (exact[count] or 0) * share
+            assert abs((row[count] or 0) - expected) <= 6 * math.sqrt(expected) + 3
         assert (row["event_unique_ips"] or 0) <= (exact["event_unique_ips"] or 0)
-        assert row["session_count"] == exact["session_count"]
+        if (row["event_count"] or 0) >= 100:
+            assert abs(row["event_avg_severity"] - exact["event_avg_severity"]) <= 6 * 1.5 / row["event_count"] ** 0.5
+        for mean in enrich.SESSION_MEANS if (row["session_count"] or 0) >= 100 else ():
+            error = deviations[row["attack_type"]][mean] / math.sqrt(row["session_count"])
+            assert abs(row[mean] - exact[mean]) <= 6 * error
+
+
+def test_copies_and_near_copies_of_an_event_are_drawn_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES_PER_BLOCK", 300)
+    scan = [{"attack_type": "DDoS", "ts": "2022-06-01", "destination_ip": str(number)} for number in range(4000)]
+    events = table(spark, "security_events", scan + [{"attack_type": "Malware", "ts": "2022-06-01"}] * 4000)
+    kept = _per_type(enrich.counting_events(events, 0.25))
+    assert kept == pytest.approx({"DDoS": 1000, "Malware": 1000}, abs=6 * math.sqrt(1000) + 3)
+    assert kept == _per_type(enrich.counting_events(events.repartition(5), 0.25))
+    assert enrich.counting_events(events, 1.0).count() == 8000
 
 
 def test_estimated_sources_are_close_to_exact(spark, odd_dir, empty_dir):

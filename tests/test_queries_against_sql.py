@@ -39,6 +39,7 @@ STATED = {
     enrichment.attack_overview: enrichment_sql.ATTACK_OVERVIEW,
     enrichment.preview_enriched: enrichment_sql.ENRICHED_PREVIEW,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_PANELS,
+    dashboard.serve_published_dashboard: dashboard_sql.WHOLE_DASHBOARD,
     dashboard.dataset_status: dashboard_sql.DATASET_STATUS,
     dashboard.filter_incidents: dashboard_sql.CRITICAL_SERVICE_INCIDENTS,
     dashboard.filter_domains: dashboard_sql.FILTER_DOMAINS,
@@ -79,6 +80,7 @@ STATED = {
     feed.archive_feed_daily: feed_sql.DAILY_FIGURES,
     streams.stream_normalize_logs: logs_sql.NORMALIZED_LOGS,
     streams.monitor_logs_live: streams_sql.MONITORED_FIGURES,
+    streams.monitor_external_feed: streams_sql.EXTERNAL_FEED_PANEL,
     streams.stream_live_summary: feed_sql.LIVE_SUMMARY,
     streams.stream_recent_events: feed_sql.RECENT_EVENTS,
     streams.stream_feed_hourly: streams_sql.HOURLY_FIGURES,

@@ -5,13 +5,14 @@ import shutil
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, table, tuples, utc
 from threatlens.plans import merges
 from threatlens.plans.inputs import History
 from threatlens.schemas import FEED_FIELDS, INT, LONG, TEXT, schema_of
 from threatlens.sources import partitioned
-from threatlens.sources.enriched import materialize_if_missing, read_enriched, write_partitioned
+from threatlens.sources.enriched import materialize_if_missing, read_enriched, read_with_origin, write_partitioned
 from threatlens.sources.feed import LiveFeed, append_live_feed, read_live_feed
 from threatlens.sources.locations import Location
 from threatlens.sources.partitioned import DatasetError, PartitionedDataset, State
@@ -51,6 +52,33 @@ def test_a_folder_with_other_content_is_never_replaced(spark, rows, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "irreplaceable"
 
 
+def test_a_failed_write_or_audit_leaves_the_earlier_dataset(dataset, rows):
+    new = rows((5, "a", 2020, "five"))
+    with pytest.raises(Exception, match="failed on purpose"):
+        dataset.replace(new.repartition(1).withColumn("note", F.raise_error("failed on purpose").cast(TEXT)))
+    with pytest.raises(Stopped):
+        dataset.replace(new, audit=stop)
+    dataset.recover()
+    assert tuples(dataset.read()) == STORED
+
+
+@pytest.mark.parametrize("kind", ["x" * 251, "/" * 84, "é" * 126, "__HIVE_DEFAULT_PARTITION__"])
+def test_a_value_that_can_name_no_folder_is_reported(dataset, rows, kind):
+    for write in (dataset.replace, lambda new: dataset.upsert(new, "key")):
+        with pytest.raises(DatasetError, match=f"the kind '{kind}'"):
+            write(rows((5, kind, 2020, "five")))
+    assert tuples(dataset.read()) == STORED
+
+
+def test_a_replacement_stopped_between_its_two_renames_is_finished(dataset, rows, monkeypatch):
+    rename, longest = Location.rename_to, (5, "x" * 250, 2020, "five")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "rename_to", lambda own, to: (stop if to is dataset.root else rename)(own, to))
+        dataset.replace(rows(longest))
+    dataset.recover()
+    assert tuples(dataset.read()) == [longest]
+
+
 def test_upsert_appends_new_rows_and_skips_unchanged_ones(dataset, rows, tmp_path):
     before = data_files(tmp_path)
     dataset.upsert(rows(STORED[1], STORED[3], (5, "a", 2020, "five")), "key")
@@ -116,17 +144,25 @@ def test_late_events_touch_only_their_partitions_and_keep_merged_uploads(spark,
     after = data_files(path)
     untouched = {name.rpartition("/")[0] for name, _ in before.items() & after.items()}
     assert untouched == {"attack_type=DDoS/year=2021", "attack_type=Malware/year=2020"}
-    merges.merge_late_events(first, events, path, ledger)
+    never_read_again = events.filter(F.raise_error("the history was read again").isNull())
+    merges.merge_late_events(first, never_read_again, path, ledger)
     assert data_files(path) == after
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedDataset, "_apply", stop)
-        merges.merge_late_events(late(3, source_ip="y"), events, path, ledger)
+        merges.merge_late_events(late(3, source_ip="y"), never_read_again, path, ledger)
     assert materialize_if_missing(spark, path, build=stop) == State.COMPLETE
-    merged = merges.read_with_origin(spark, path).filter("attack_type = 'DDoS' AND year = 2020")
+    merged = read_with_origin(spark, path).filter("attack_type = 'DDoS' AND year = 2020")
     figures = merged.select("origin", "record_id", "event_count", "event_avg_severity", "event_unique_ips")
     assert tuples(figures) == [("history", 1, 3, 2.0, 2), ("upload", 1, 3, 2.0, 2)]
-    assert read_enriched(spark, path).count() == 5
+    ids = [(None, 1), (1, None), (2, None), (3, None), (4, None)]
+    for rows in (read_enriched(spark, path), spark.read.parquet(str(path))):
+        assert tuples(rows.select("incident_id", "line_id")) == ids
+
+    doubled = events.union(events)
+    write_partitioned(History(incidents, doubled, history.sessions).enriched(), path)
+    merges.merge_late_events(first, doubled, path, ledger)
+    assert read_enriched(spark, path).filter("incident_id = 1").first().event_count == 4
 
 
 def test_nothing_is_merged_into_a_dataset_that_was_never_published(spark, odd_dir, tmp_path):

@@ -1,18 +1,22 @@
 """Streaming jobs that fail and are started again end with the same result as the batch computation."""
 
+import shutil
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_equals_sql, assert_same_rows, data_files, table, tuples, utc
+from tests.support import assert_equals_sql, assert_same_rows, data_files, table, tuples, utc, write_tables
 from threatlens.operators import live, shaping
 from threatlens.operators.clean import clean_security_events
 from threatlens.operators.enrich import event_profile
 from threatlens.operators.logs import normalize_logs
 from threatlens.queries import streams, streams_sql
 from threatlens.schemas import FEED_FIELDS
-from threatlens.sources.feed import LiveFeed
+from threatlens.sources import segments
+from threatlens.sources.feed import FEED_HEADER, LiveFeed
+from threatlens.sources.segments import Journal
 from threatlens.sources.snapshots import Snapshot
 from threatlens.sources.tables import read_table
 from threatlens.sources.text_files import stream_log_lines
@@ -44,17 +48,87 @@ def backfill_with_replays(rows, start, folder, key=None):
 
 
 def test_replayed_logs_reach_the_feed_once(spark, odd_dir, tmp_path):
-    lines, feed = read_table(spark, odd_dir, "raw_logs"), LiveFeed(spark, tmp_path / "feed", key="line_id")
-    backfill_with_replays(lines, lambda arrivals, run: logs.follow_logs(arrivals, feed, run), tmp_path)
-    assert_same_rows(feed.read(), normalize_logs(lines))
+    lines = read_table(spark, odd_dir, "raw_logs")
+    feed, trace = LiveFeed(spark, tmp_path / "feed"), Journal(spark, tmp_path / "trace")
+    backfill_with_replays(lines, lambda arrivals, run: logs.follow_logs(arrivals, feed, run, trace=trace), tmp_path)
+    assert_same_rows(trace.read(), normalize_logs(lines))
+    assert_same_rows(feed.read(), normalize_logs(lines).drop("line_id").replace("", None, "source"))
+    assert {path.read_text().partition("\n")[0] for path in tmp_path.glob("feed/**/*.csv")} == {",".join(FEED_HEADER)}
+
+
+def _made_up_lines(*listed):
+    return [{"source": source, "received_at": utc("2025-01-02 00:00:00"), "line": line} for source, line in listed]
+
+
+JSON_LINES = _made_up_lines(
+    ("ids", '{"message":"ransom","severity":9,"src_ip":"192.0.2.1","flow":{"bytes_toserver":1073741824}}'),
+    ("ids", '{"cut":'),
+    ("", "{}"),
+    ("mute", " "),
+)
+TEXT_LINES = _made_up_lines(("ids", "<134>Jan  1 08:00:00 gate filter: ddos src=192.0.2.1"), ("ids", "[1]"))
+
+
+def test_every_line_is_accounted_for_once_across_replays(spark, tmp_path):
+    feed, accounts = LiveFeed(spark, tmp_path / "feed"), logs.LineAccounts(spark, tmp_path / "accounts")
+    follow = partial(logs.follow_logs, feed=feed, with_text=True, accounts=accounts)
+    lines = table(spark, "raw_logs", JSON_LINES + TEXT_LINES)
+    backfill_with_replays(lines, lambda arrivals, run: follow(arrivals, run=run), tmp_path, "line_id")
+    assert tuples(accounts.counts.read()) == [(None, 1, 1, 0, 0, 0), ("ids", 4, 1, 1, 0, 2), ("mute", 1, 0, 0, 1, 0)]
+    assert tuples(accounts.quarantine.read().select("line_id", "reason")) == [(2, "malformed"), (6, "non_object")]
+    assert feed.read().count() == 3
+
+
+def test_mixed_logs_by_hand(spark, tmp_path, empty_dir):
+    received, logged = utc("2025-01-02 00:00:00"), utc("2025-01-01 08:00:00")
+    data = write_tables(tmp_path, raw_logs=JSON_LINES, text_logs=TEXT_LINES)
+    assert tuples(streams.monitor_mixed_logs(spark, data)) == [
+        (None, 1, 1, 0, 0, 0, "Malware", 5.0, 0.0, 0, received, received),
+        ("ids", 4, 1, 1, 0, 2, "DDoS", 5.5, 1.0, 1, logged, received),
+        ("mute", 1, 0, 0, 1, 0, None, None, None, 0, None, None),
+    ]
+    assert tuples(streams.monitor_mixed_logs(spark, empty_dir)) == []
+
+
+def test_panel_and_archive_take_a_backlog_of_plain_files_and_segments_in_several_batches(spark, tmp_path):
+    feed, panel = LiveFeed(spark, tmp_path / "feed"), live_panel.LivePanel(spark, tmp_path / "panel")
+    feed.append(table(spark, "live_events", [{"severity": 1}]))
+    for name in ("eight.csv", "seg", "segments.csv", "sensor/thirteen", "_hidden"):
+        (tmp_path / "feed" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "feed" / name).write_text("timestamp,a,b,c,d,e,f,g\n,,2,,,,,\n\n,,3,,,,,,,,,ids,\ncut,\n")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        live_panel.monitor_feed(feed, panel, DyingRun(tmp_path / "checkpoint"), maxBytesPerTrigger=1)
+    query = live_panel.monitor_feed(feed, panel, Run(tmp_path / "checkpoint"), maxBytesPerTrigger=1)
+    assert len(query.recentProgress) >= 4
+    assert_same_rows(panel.figures.read().drop("log_events", "latest_ts"), live.live_summary(feed.read()))
+    live_panel.keep_daily_history(feed, tmp_path / "history", Run(tmp_path / "archived"))
+    assert spark.read.parquet(str(tmp_path / "history")).count() == panel.read().count() == feed.read().count() == 9
+
+
+def test_finished_days_are_not_listed_again(spark, tmp_path, monkeypatch):
+    feed, panel = LiveFeed(spark, tmp_path / "feed"), live_panel.LivePanel(spark, tmp_path / "panel")
+    event, run = table(spark, "live_events", [{"severity": 1}]), Run(tmp_path / "checkpoint")
+    with monkeypatch.context() as patch:
+        patch.setattr(segments, "day_name", lambda days_ago=0: "19991231")
+        feed.append(event, "logs", "old")
+        live_panel.monitor_feed(feed, panel, run)
+    assert not feed.append(event, "logs", "old")
+    feed.append(event)
+    live_panel.monitor_feed(feed, panel, run)
+    feed.close_days()
+
+    # A reader that still listed the finished day would count this copy.
+    old = tmp_path / "feed" / "segments" / "19991231" / "logs"
+    shutil.copytree(old / "old", old / "copy")
+    feed.append(event)
+    live_panel.monitor_feed(feed, panel, run)
+    assert panel.figures.read().first().total_events == feed.read().count() == 3
 
 
 def test_replayed_events_count_once_in_the_profile(spark, odd_dir, tmp_path):
     events, path = read_table(spark, odd_dir, "security_events"), tmp_path / "profile"
     backfill_with_replays(events, lambda arrivals, run: profiles.keep_event_profile(arrivals, path, run), tmp_path)
-    assert_same_rows(
-        profiles.profile_table(spark, path).read().drop("batch"), event_profile(clean_security_events(events))
-    )
+    assert_same_rows(profiles.profile_table(spark, path).read(), event_profile(clean_security_events(events)))
 
 
 def test_replayed_events_count_once_in_the_summary(spark, odd_dir, tmp_path):
@@ -105,11 +179,9 @@ def test_context_too_large_to_broadcast_gives_the_same_rows(spark, odd_dir, monk
 
 def test_a_running_monitor_sees_new_logs_and_other_writers(spark, tmp_path):
     (inbox := tmp_path / "logs").mkdir()
-    feed, figures, recent = LiveFeed(
-        spark, tmp_path / "feed"
-    ), Snapshot(spark, tmp_path / "f"), Snapshot(spark, tmp_path / "r")
+    feed, panel = LiveFeed(spark, tmp_path / "feed"), live_panel.LivePanel(spark, tmp_path / "panel")
     run = Run(tmp_path / "checkpoint", interval="100 milliseconds")
-    queries = logs.monitor_logs(stream_log_lines(spark, inbox), feed, figures, recent, run)
+    queries = logs.monitor_logs(stream_log_lines(spark, inbox), feed, panel, run)
     try:
         feed.append(table(spark, "live_events", [{"outcome": "Success", "ts": utc("2025-01-01 00:00:00")}]))
         # A made-up log line.
@@ -121,5 +193,5 @@ def test_a_running_monitor_sees_new_logs_and_other_writers(spark, tmp_path):
     finally:
         for query in queries:
             query.stop()
-    assert tuples(figures.read().select("total_events", "log_events", "success_pct")) == [(2, 1, 50.0)]
-    assert tuples(recent.read().select("rank", "clock_time")) == [(1, "03:04:05"), (2, "00:00:00")]
+    assert tuples(panel.figures.read().select("total_events", "log_events", "success_pct")) == [(2, 1, 50.0)]
+    assert tuples(panel.recent.read().select("rank", "clock_time")) == [(1, "03:04:05"), (2, "00:00:00")]

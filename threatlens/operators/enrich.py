@@ -16,13 +16,13 @@ from threatlens.operators.clean import (
     clean_security_events,
     filter_attack_types,
 )
-from threatlens.operators.sampling import sample_fraction
+from threatlens.operators.sampling import sample_each
 from threatlens.schemas import EVENT_FIGURES, SESSION_FIGURES
 
 EVENT_GROUP = ("attack_type", "year")
 
-# Events have no key. A quick run draws on these columns, so that it needn't read the long texts.
-EVENT_SAMPLE_KEY = ("event_id", "ts", "source_ip", "attack_type", "attack_severity", "data_exfiltrated")
+# All that the event profile needs of a cleaned event.
+PROFILED_EVENT_COLUMNS = (*EVENT_GROUP, "event_id", "source_ip", "severity_score", "data_exfiltrated")
 
 # A usable time has a four-digit year, which a zone offset can move by one.
 FIRST_YEAR, LAST_YEAR = -1, 10_000
@@ -38,23 +38,18 @@ SESSION_MEANS = {
 SKETCH_BITS = 14
 
 
-def running_event_figures() -> list[Column]:
-    """The figures of the event profile that a stream can keep up from running sums."""
-    return [
-        F.count("event_id").alias("event_count"),
-        F.avg("severity_score").alias("event_avg_severity"),
-        F.sum(F.col("data_exfiltrated").cast("int")).alias("event_exfiltrations"),
-    ]
-
-
 def event_profile(clean_events: DataFrame) -> DataFrame:
     """Volume, mean severity, exfiltrations and exact distinct attackers per type and year.
 
     The distinct count shuffles by address after each task has merged its own repeats, so neither a
     dominant type nor a dominant address makes a hot task.
     """
-    attackers = F.count_distinct("source_ip").alias("event_unique_ips")
-    return clean_events.groupBy(*EVENT_GROUP).agg(*running_event_figures(), attackers)
+    return clean_events.groupBy(*EVENT_GROUP).agg(
+        F.count("event_id").alias("event_count"),
+        F.avg("severity_score").alias("event_avg_severity"),
+        F.sum(F.col("data_exfiltrated").cast("int")).alias("event_exfiltrations"),
+        F.count_distinct("source_ip").alias("event_unique_ips"),
+    )
 
 
 def session_profile(clean_sessions: DataFrame) -> DataFrame:
@@ -83,8 +78,9 @@ def join_session_profile(incidents: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def counting_events(events: DataFrame, fraction: float | None = None) -> DataFrame:
-    """The cleaned events, or a repeatable ``fraction`` of them."""
-    return clean_security_events(events if fraction is None else sample_fraction(events, EVENT_SAMPLE_KEY, fraction))
+    """What the profile needs of the cleaned events: of all, or of each with the chance ``fraction``."""
+    profiled = clean_security_events(events).select(*PROFILED_EVENT_COLUMNS)
+    return profiled if fraction is None else sample_each(profiled, fraction)
 
 
 def enrich_incidents(

@@ -49,7 +49,7 @@ def live_summary(live: DataFrame) -> DataFrame:
 
 
 def _newest_first(ties: Sequence[str]) -> list[Column]:
-    return [F.desc_nulls_last("ts"), *[F.asc(name) for name in ties]]
+    return [F.desc_nulls_last("ts"), *map(F.asc_nulls_last, ties)]
 
 
 def newest(live: DataFrame, k: int = RECENT_EVENTS, ties: Sequence[str] = ("live_id",)) -> DataFrame:

@@ -9,13 +9,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.functions.json_values import json_type, members
-from threatlens.operators.logs import LINE_STATUSES, STANDARD_KEYS, LogKeys, json_records, parse_log_lines, read_fields
+from threatlens.functions.values import empty_as_null
+from threatlens.operators.logs import (
+    ACCEPTED,
+    BLANK,
+    LINE_STATUSES,
+    STANDARD_KEYS,
+    LogKeys,
+    is_rejected,
+    json_records,
+    parse_log_lines,
+    read_fields,
+)
+from threatlens.operators.text_logs import PLAIN_TEXT
 
 
-def status_counts() -> list[Column]:
+def status_counts(lines_per_row: Column | int = 1) -> list[Column]:
     """Aggregates that count all classified lines, and those of each status."""
-    by_status = [F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in LINE_STATUSES]
-    return [F.count("*").alias("total_lines"), *by_status]
+    statuses = {"total": F.lit(True)} | {status: F.col("status") == status for status in LINE_STATUSES}
+    return [F.zeroifnull(F.sum(F.when(has, lines_per_row))).alias(f"{name}_lines") for name, has in statuses.items()]
+
+
+def line_fates(judged: DataFrame) -> DataFrame:
+    """Per source, as the feed spells it: how many lines became events of either kind, were blank, or were rejected."""
+    status = F.col("status")
+    return judged.groupBy(empty_as_null(F.col("source")).alias("source")).agg(
+        F.count("*").alias("total_lines"),
+        F.count_if(status == ACCEPTED).alias("json_events"),
+        F.count_if(status == PLAIN_TEXT).alias("text_events"),
+        F.count_if(status == BLANK).alias("blank_lines"),
+        F.count_if(is_rejected()).alias("quarantined_lines"),
+    )
 
 
 def fallback_counts(lines: DataFrame, keys: LogKeys = STANDARD_KEYS) -> DataFrame:
@@ -66,11 +90,24 @@ def key_inventory(lines: DataFrame) -> DataFrame:
 
 def source_profile(events: DataFrame) -> DataFrame:
     """Volume, severity, data sent, distinct attackers and time span per sensor and attack type."""
-    return events.groupBy("source", "attack_type").agg(
-        F.count("*").alias("events"),
+    return events.groupBy("source", "attack_type").agg(F.count("*").alias("events"), *_event_figures())
+
+
+def source_report(fates: DataFrame, events: DataFrame) -> DataFrame:
+    """Each sensor's :func:`line_fates` beside the commonest attack and the figures of its events."""
+    # Structs are equal where their fields are null, so lines without a source join like the rest.
+    sensor = F.struct("source").alias("sensor")
+    types = events.groupBy(sensor, "attack_type").count()
+    commonest = F.min_by("attack_type", F.struct(-F.col("count"), "attack_type")).alias("top_attack_type")
+    figures = types.groupBy("sensor").agg(commonest).join(events.groupBy(sensor).agg(*_event_figures()), "sensor")
+    return fates.select(sensor, "*").join(figures, "sensor", "left").drop("sensor").fillna(0, "unique_src_ips")
+
+
+def _event_figures() -> list[Column]:
+    return [
         F.avg("severity").alias("avg_severity"),
         F.sum("data_gb").alias("total_data_gb"),
         F.count_distinct("src_ip").alias("unique_src_ips"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-    )
+    ]

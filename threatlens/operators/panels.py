@@ -7,8 +7,6 @@ are matched against the cells, and every panel is a small aggregate of the *sele
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ TOP_BY_INCIDENTS, TOP_BY_LOSS = 10, 15
 
 # Enrichment figures that depend on type and year alone, and so are constant within a cell.
 _CELL_CONTEXT = ("event_avg_severity", "session_avg_data_gb")
+_PANEL_ROW = "struct<panel: string, label: string, year: int, value: double>"
 
 
 def incident_cells(incidents: DataFrame, by_country: bool = False) -> DataFrame:
@@ -135,30 +134,45 @@ def top_countries_by_loss(selected: DataFrame, k: int = TOP_BY_LOSS) -> DataFram
     return _ranked(countries, F.round("total_loss_m", 6).desc(), "country").filter(F.col("rank") <= k)
 
 
-def all_panels(selected: DataFrame, filters: DataFrame, live: DataFrame) -> DataFrame:
-    """Every figure of the dashboard in one long table: ``filter_id, panel, label, year, value``."""
-    key_figures = kpis(selected, filters, live).unpivot("filter_id", None, "figure", "value")
-    panels = {
-        "kpi": (key_figures, "figure", "value"),
-        "share": (attack_share(selected), "attack_type", "share_pct"),
-        "loss_trend": (loss_by_year_attack(selected), "attack_type", "total_loss_m"),
-        "count_trend": (incidents_by_year_attack(selected), "attack_type", "incidents"),
-        "avg_loss": (avg_loss_by_attack(selected), "attack_type", "avg_loss_m"),
-        "severity": (severity_by_attack(selected), "attack_type", "avg_event_severity"),
-        "data_gb": (data_by_attack(selected), "attack_type", "avg_data_gb"),
-        "industry": (incidents_by_industry(selected), "target_industry", "incidents"),
-        "top_count": (top_countries_by_incidents(selected), "country", "incidents"),
-        "top_loss": (top_countries_by_loss(selected), "country", "total_loss_m"),
-    }
-    return reduce(DataFrame.unionByName, [_long_form(name, *parts) for name, parts in panels.items()])
-
-
-def _long_form(panel: str, rows: DataFrame, label: str, figure: str) -> DataFrame:
-    year = F.col("year") if "year" in rows.columns else F.lit(None).cast("int")
-    return rows.select(
-        "filter_id",
-        F.lit(panel).alias("panel"),
-        F.col(label).alias("label"),
-        year.alias("year"),
-        F.col(figure).cast("double").alias("value"),
+def all_panels(cells: DataFrame, live: DataFrame) -> DataFrame:
+    """Every figure of one selection's cells in one pass and one long table: ``panel, label, year, value``."""
+    # An empty cell gives the key figures a row even if nothing is selected; its null labels are dropped.
+    cells = cells.unionByName(cells.sparkSession.sql("SELECT 0L AS incidents"), allowMissingColumns=True)
+    keys = attack, year, industry, country = "attack_type", "year", "target_industry", "country"
+    rated = F.when(F.isnotnull("event_avg_severity"), F.col("incidents"))
+    groups = cells.groupingSets([[], [attack], [attack, year], [industry], [country]], *keys).agg(
+        (F.grouping_id() == 2 ** len(keys) - 1).alias("is_total"),
+        _incidents(),
+        _total_loss(),
+        F.zeroifnull(F.sum("users")).alias("users"),
+        F.try_divide(F.sum("loss_m"), F.sum("known_losses")).alias("avg_loss"),
+        (F.sum(F.col("event_avg_severity") * rated) / F.sum(rated)).alias("severity"),
+        F.max("session_avg_data_gb").alias("data_gb"),
     )
+    is_total, is_trend, is_country = F.col("is_total"), F.isnotnull(year), F.isnotnull(country)
+    is_attack, everything = F.isnotnull(attack) & ~is_trend, Window.partitionBy()
+    incidents, loss = F.col("incidents"), F.col("total_loss_m")
+
+    def among_top(k: int, figure: Column) -> Column:
+        return is_country & (F.row_number().over(everything.orderBy(~is_country, figure.desc(), country)) <= k)
+
+    def entry(panel: str, shown: Column, value: Column, label: str | None = None) -> Column:
+        name = F.coalesce(F.lit(label), attack, industry, country)
+        return F.when(shown, F.struct(F.lit(panel), name, year, value.cast("double")).cast(_PANEL_ROW))
+
+    entries = [
+        entry("kpi", is_total, incidents, "incidents"),
+        entry("kpi", is_total, loss / 1e3, "loss_billions"),
+        entry("kpi", is_total, F.col("users") / 1e9, "users_billions"),
+        entry("kpi", is_total, F.count(country).over(everything), "countries"),
+        entry("kpi", is_total, row_count(live), "live_events"),
+        entry("share", is_attack, percent(incidents, F.max(incidents).over(everything))),
+        entry("loss_trend", is_trend, loss),
+        entry("count_trend", is_trend, incidents),
+        entry("avg_loss", is_attack, F.col("avg_loss")),
+        *[entry(mean, is_attack & F.isnotnull(mean), F.col(mean)) for mean in ("severity", "data_gb")],
+        entry("industry", F.isnotnull(industry), incidents),
+        entry("top_count", among_top(TOP_BY_INCIDENTS, incidents), incidents),
+        entry("top_loss", among_top(TOP_BY_LOSS, F.round(loss, 6)), loss),
+    ]
+    return groups.select(F.array(*entries).alias("entries")).select(F.inline(F.array_compact("entries")))

@@ -14,6 +14,8 @@ from threatlens.functions.draws import SEED, uniform_draw
 EVENT_FRACTION = 0.25
 SESSION_SAMPLE = 6000
 
+COPIES_PER_BLOCK = 10_000
+
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
 
@@ -27,6 +29,19 @@ def sample_fraction(
     return rows.filter(uniform_draw(key, "fraction", seed) < fraction)
 
 
+def sample_each(rows: DataFrame, fraction: float = EVENT_FRACTION, seed: int = SEED) -> DataFrame:
+    """Keep each row with chance ``fraction``, for rows without a key: equal ones are drawn one by one.
+
+    Equal rows are counted and their copies numbered, in blocks that spread a row of very many
+    copies over many tasks.
+    """
+    counted = rows.groupBy(F.struct("*").alias("row")).count()
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(COPIES_PER_BLOCK))))
+    numbers = F.sequence("first", F.least("count", F.col("first") + (COPIES_PER_BLOCK - 1)))
+    copies = blocks.repartition("row", "first").withColumn("copy", F.explode(numbers))
+    return sample_fraction(copies, ["row", "copy"], fraction, seed).select("row.*")
+
+
 def sample_exact(rows: DataFrame, key: Sequence[str], n: int = SESSION_SAMPLE, seed: int = SEED) -> DataFrame:
     """Draw exactly ``n`` rows by their unique ``key``, or all if there are fewer.
 

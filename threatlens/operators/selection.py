@@ -87,8 +87,10 @@ def filter_domains(incidents: DataFrame) -> DataFrame:
     return rank_groups(choices, [as_year, F.col("value")], within=["dimension"])
 
 
-def incident_detail(enriched: DataFrame, selection: Selection = Selection()) -> DataFrame:
-    """Every selected incident with its context, ranked by falling loss. Missing losses come last."""
-    selected = filter_incidents(enriched, selection).select("incident_id", *DETAIL_COLUMNS)
-    ranked = rank_rows(selected, [known_loss().desc_nulls_last(), F.asc("incident_id")])
-    return ranked.select("incident_id", "rank", *DETAIL_COLUMNS)
+def incident_detail(
+    enriched: DataFrame, selection: Selection = Selection(), key: Sequence[str] = ("incident_id",)
+) -> DataFrame:
+    """Every selected incident with its context, ranked by falling loss, then by ``key``. Missing losses come last."""
+    selected = filter_incidents(enriched, selection).select(*key, *DETAIL_COLUMNS)
+    ranked = rank_rows(selected, [known_loss().desc_nulls_last(), *map(F.asc, key)])
+    return ranked.select(*key, "rank", *DETAIL_COLUMNS)

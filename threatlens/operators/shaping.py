@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,13 @@ class Lookup:
 
 def observed(observation: Observation) -> dict:
     """The metrics of a finished action; none if Spark found the input empty and skipped the step."""
-    return observation.get if observation._jo.getRow().size() else {}
+    try:
+        return observation.get
+    except Py4JJavaError as error:
+        # Spark reports a skipped step as a row without a schema, which it then fails to convert.
+        if "toPyRow" not in str(error):
+            raise
+        return {}
 
 
 def rank_groups(groups: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:

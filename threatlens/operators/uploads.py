@@ -133,7 +133,10 @@ def is_rejected() -> Column:
 
 
 def validate_files(layouts: DataFrame, checked: DataFrame) -> DataFrame:
-    """Per file of a known dataset: the columns it lacks, the headers that go unused, and its line counts."""
+    """Per file of a known dataset: the columns it lacks, the headers that go unused, and its line counts.
+
+    ``checked`` gives a ``count`` of lines for each ``file_id`` and ``status``.
+    """
     names, headers = F.col("names"), F.col("headers")
     expected = F.coalesce(
         *[F.when(F.col("dataset") == dataset, F.lit(sorted(fields.names))) for dataset, fields in UPLOAD_FIELDS.items()]
@@ -154,10 +157,10 @@ def validate_files(layouts: DataFrame, checked: DataFrame) -> DataFrame:
         )
     )
     counts = checked.groupBy("file_id").agg(
-        F.count("*").alias("data_lines"),
-        F.count_if(F.col("status") == BLANK).alias("blank_lines"),
-        F.count_if(is_rejected()).alias("rejected_lines"),
-        F.count_if(F.col("status") == ACCEPTED).alias("accepted_lines"),
+        F.sum("count").alias("data_lines"),
+        F.sum(F.when(F.col("status") == BLANK, F.col("count"))).alias("blank_lines"),
+        F.sum(F.when(is_rejected(), F.col("count"))).alias("rejected_lines"),
+        F.sum(F.when(F.col("status") == ACCEPTED, F.col("count"))).alias("accepted_lines"),
     )
     valid = (F.array_size("missing_columns") == 0) & (F.col("rejected_lines") == 0)
     return files.join(counts, "file_id", "left").fillna(0).withColumn("valid", valid)

@@ -2,17 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.operators.audit import dataset_stats, row_count
+from threatlens.operators.live import live_summary, recent_events
 from threatlens.operators.panels import all_panels, incident_cells
-from threatlens.operators.selection import Selection, filter_incidents
-from threatlens.sources.enriched import enriched_dataset, read_enriched
+from threatlens.operators.selection import DETAIL_COLUMNS, Selection, filter_domains, filter_incidents, incident_detail
+from threatlens.schemas import FEED_FIELDS
+from threatlens.sources.enriched import enriched_dataset, read_enriched, read_with_origin
+from threatlens.sources.feed import read_live_feed
 from threatlens.sources.locations import PathLike
 from threatlens.sources.partitioned import State
 from threatlens.sources.tables import empty_table
-from threatlens.sources.workspace import materialize
+
+# Events of the same second are listed by what the panel shows of them, then by the rest.
+_RECENT_TIES = list(dict.fromkeys(["attack_type", "country", "severity", *FEED_FIELDS.names[1:]]))
+_CHOICE_PANELS = {"year": "year_choices", "attack_type": "type_choices", "target_industry": "industry_choices"}
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """All that a viewer sees. The selection applies to ``panels`` and ``detail`` only."""
+
+    panels: DataFrame
+    detail: DataFrame
+    choices: DataFrame
+    live: DataFrame
+    recent: DataFrame
+
+    def as_table(self) -> DataFrame:
+        """Everything in one long table. Columns that a ``panel`` doesn't use are null."""
+
+        def panel(name: str, rows: DataFrame, label: str, *more: Column | str) -> DataFrame:
+            return rows.select(F.lit(name).alias("panel"), F.col(label).alias("label"), *more)
+
+        figures = self.live.drop("top_attack_type").unpivot([], None, "figure", "value")
+        severity = F.col("severity").alias("value")
+        parts = [
+            self.panels.withColumn("rank", F.lit(None)).select("panel", "label", "year", "rank", "value"),
+            panel("detail", self.detail, "origin", "rank", "record_id", *DETAIL_COLUMNS),
+            self.choices.replace(_CHOICE_PANELS, subset="dimension").toDF("panel", "label", "rank"),
+            panel("live", figures, "figure", "value"),
+            panel("live_top", self.live, "top_attack_type"),
+            panel("recent", self.recent, "clock_time", "rank", "attack_type", "country", severity),
+        ]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _panels(enriched: DataFrame, live: DataFrame, selection: Selection) -> DataFrame:
+    return all_panels(incident_cells(filter_incidents(enriched, selection), by_country=True), live)
 
 
 def refresh(spark: SparkSession, path: PathLike, live: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -20,10 +62,19 @@ def refresh(spark: SparkSession, path: PathLike, live: DataFrame, selection: Sel
 
     The selected partitions of the published dataset are scanned once for all panels.
     """
-    viewer = selection.as_saved_filter(spark, filter_id=0)
-    cells = incident_cells(filter_incidents(read_enriched(spark, path), selection), by_country=True)
-    selected = materialize(cells.withColumn("filter_id", F.lit(0).cast("bigint")), "dashboard-cells")
-    return all_panels(selected, viewer, live).drop("filter_id")
+    return _panels(read_enriched(spark, path), live, selection)
+
+
+def serve(spark: SparkSession, path: PathLike, feed_path: PathLike, selection: Selection = Selection()) -> Dashboard:
+    """The whole dashboard from the published dataset, with all that was merged into it, and the CSV feed alone."""
+    enriched, live = read_with_origin(spark, path), read_live_feed(spark, feed_path)
+    return Dashboard(
+        _panels(enriched, live, selection),
+        incident_detail(enriched, selection, key=("origin", "record_id")),
+        filter_domains(enriched),
+        live_summary(live),
+        recent_events(live, ties=_RECENT_TIES),
+    )
 
 
 def status(spark: SparkSession, path: PathLike, live: DataFrame) -> DataFrame:

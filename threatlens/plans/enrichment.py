@@ -11,7 +11,7 @@ from threatlens.operators.audit import join_coverage, row_count
 from threatlens.operators.clean import clean_attack_sessions
 from threatlens.operators.enrich import counting_events
 from threatlens.plans.inputs import History
-from threatlens.sources.enriched import HISTORY_ID, materialize_if_missing, read_enriched, write_partitioned
+from threatlens.sources.enriched import HISTORY_ID, enriched_dataset, materialize_if_missing
 from threatlens.sources.locations import PathLike
 from threatlens.sources.partitioned import DatasetError, State
 
@@ -33,22 +33,26 @@ def publish_enriched(
     n: int | None = None,
     key: str = HISTORY_ID,
 ) -> Publication:
-    """Replace the dataset at ``path`` with the enriched incidents, and verify it by reading it back.
+    """Write the enriched incidents, audit them as read back, and only then let them replace the dataset at ``path``.
 
     With ``fraction`` or ``n``, the figures come from samples, whose sizes the audit also gives.
     """
-    write_partitioned(history.enriched(fraction, n), path, key)
-    stored = read_enriched(history.incidents.sparkSession, path, key)
-    figures = join_coverage(history.incidents, stored)
-    if fraction is not None:
-        figures = figures.withColumn("sampled_events", row_count(counting_events(history.events, fraction)))
-    if n is not None:
-        figures = figures.withColumn("sampled_sessions", row_count(clean_attack_sessions(history.sessions, n)))
-    (audit,) = figures.collect()
-    if audit.enriched_rows != audit.incident_rows:
-        raise DatasetError(f"{path} holds {audit.enriched_rows} rows for {audit.incident_rows} incidents")
-    log.info("published %s: %s", path, audit.asDict())
-    return Publication(stored, audit)
+
+    def audit(staged: DataFrame) -> Row:
+        figures = join_coverage(history.incidents, staged)
+        if fraction is not None:
+            figures = figures.withColumn("sampled_events", row_count(counting_events(history.events, fraction)))
+        if n is not None:
+            figures = figures.withColumn("sampled_sessions", row_count(clean_attack_sessions(history.sessions, n)))
+        (found,) = figures.collect()
+        if found.enriched_rows != found.incident_rows:
+            raise DatasetError(f"{found.enriched_rows} rows were written for {found.incident_rows} incidents")
+        return found
+
+    dataset = enriched_dataset(history.incidents.sparkSession, path, [key])
+    findings = dataset.replace(history.enriched(fraction, n), audit)
+    log.info("published %s: %s", path, findings.asDict())
+    return Publication(dataset.read(), findings)
 
 
 def ensure_enriched(spark: SparkSession, data_dir: PathLike, path: PathLike) -> State:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from threatlens.operators import logs
 from threatlens.operators.log_quality import status_counts
@@ -60,4 +61,4 @@ def audit_logs(lines: DataFrame, quarantine: PathLike) -> DataFrame:
     """Each sensor's lines by status. Malformed and non-object lines go to a new table at ``quarantine``."""
     evidence = [*logs.line_ids(lines), "line"]
     statuses = set_aside(logs.parse_lines(lines), logs.is_rejected(), ["source"], evidence, quarantine)
-    return statuses.groupBy("source").agg(*status_counts())
+    return statuses.groupBy("source").agg(*status_counts(F.col("count")))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.times import utc_day
 from threatlens.operators.clean import clean_security_events
-from threatlens.operators.enrich import EVENT_GROUP, enrich_incidents, event_profile, join_event_profile
+from threatlens.operators.enrich import enrich_incidents, join_event_profile
 from threatlens.schemas import DATE, EVENT_FIELDS, EVENT_FIGURES, INT, LONG, TABLES, schema_of
 from threatlens.sources.enriched import BOTH_IDS, HISTORY_ID, UPLOAD_ID, enriched_dataset
-from threatlens.sources.locations import PathLike
+from threatlens.sources.event_tallies import EventTallies
+from threatlens.sources.locations import PathLike, child
 from threatlens.sources.partitioned import PartitionedDataset, State, same_values
 from threatlens.sources.workspace import materialize
 
@@ -26,20 +27,13 @@ def merge_incidents(uploaded: DataFrame, events: DataFrame, sessions: DataFrame,
     """Enrich uploaded incidents and upsert them by ``line_id`` into the published dataset."""
     dataset = _open_for_merge(uploaded.sparkSession, path)
     enriched = enrich_incidents(uploaded, events, sessions).withColumn(HISTORY_ID, F.lit(None).cast(LONG))
+    dataset.declare_columns()
     dataset.upsert(materialize(enriched, "enriched-upload"), UPLOAD_ID)
 
 
-def read_with_origin(spark: SparkSession, path: PathLike) -> DataFrame:
-    """The published dataset with each row's ``origin``, 'history' or 'upload', and its id there."""
-    rows = enriched_dataset(spark, path, BOTH_IDS).read()
-    origin = F.when(F.col(UPLOAD_ID).isNull(), "history").otherwise("upload")
-    record_id = F.coalesce(UPLOAD_ID, HISTORY_ID)
-    return rows.select(origin.alias("origin"), record_id.alias("record_id"), "*").drop(HISTORY_ID, UPLOAD_ID)
-
-
 def late_event_ledger(spark: SparkSession, path: PathLike) -> PartitionedDataset:
-    """All late events that count, each stored once under its ``line_id``."""
-    return PartitionedDataset(spark, path, schema_of(EVENT_FIELDS, line_id=LONG, year=INT), ["year"])
+    """All late events that count, each stored once under its ``line_id`` with the number of its merge."""
+    return PartitionedDataset(spark, path, schema_of(EVENT_FIELDS, line_id=LONG, merge_no=LONG, year=INT), ["year"])
 
 
 def with_late_events(events: DataFrame, ledger_path: PathLike) -> DataFrame:
@@ -52,19 +46,24 @@ def with_late_events(events: DataFrame, ledger_path: PathLike) -> DataFrame:
 def merge_late_events(late: DataFrame, events: DataFrame, path: PathLike, ledger_path: PathLike) -> None:
     """Fold late events into the event figures of the incidents whose type and year they touch.
 
-    Means and distinct counts can't be corrected by adding to them. The touched profiles are computed
-    anew from ``events`` and the ledger, which makes a repeated or resumed merge harmless, and only
-    partitions whose figures differ are rewritten.
+    The figures come from stored tallies, to which only the ledger's new rows are added. ``events`` is
+    read just once for each edition of the dataset, to start them. A repeated or resumed merge is
+    harmless, and only partitions whose figures differ are rewritten.
     """
     spark = late.sparkSession
-    dataset = _open_for_merge(spark, path)
+    dataset, ledger = _open_for_merge(spark, path), late_event_ledger(spark, ledger_path)
+    ledger.open_for_writing()
     counting = clean_security_events(late)
-    late_event_ledger(spark, ledger_path).insert_new(counting, UPLOAD_ID)
-
-    # Both broadcasts hold one row per known type and four-digit year at most.
-    touched = F.broadcast(counting.select(*EVENT_GROUP).distinct())
-    all_events = clean_security_events(with_late_events(events, ledger_path))
-    profile = materialize(event_profile(all_events.join(touched, list(EVENT_GROUP), "left_semi")), "event-profile")
+    ledger.insert_new(counting.withColumn("merge_no", F.lit(_last_merge(ledger) + 1).cast(LONG)), UPLOAD_ID)
+
+    tallies, merged = EventTallies(spark, child(ledger_path, "_tallies", dataset.edition())), _last_merge(ledger)
+    if counted := tallies.totals.latest_batch():
+        pending = ledger.read().filter(F.col("merge_no") > int(counted)).select(*EVENT_FIELDS.names)
+    else:
+        pending = with_late_events(events, ledger_path)
+    tallies.add(clean_security_events(pending), str(merged))
+    profile = materialize(tallies.profile_of(counting), "event-profile")
+    # The broadcast holds one row per known type and four-digit year at most.
     stale = same_values(dataset.read_partitions_of(profile), F.broadcast(profile), profile.columns, "left_anti")
     outdated = dataset.read_partitions_of(stale)
     (id_counts,) = outdated.agg(*[F.count(name).alias(name) for name in BOTH_IDS]).collect()
@@ -73,6 +72,10 @@ def merge_late_events(late: DataFrame, events: DataFrame, path: PathLike, ledger
         enriched_dataset(spark, path, ids_in_use).rewrite_partitions(refreshed)
 
 
+def _last_merge(ledger: PartitionedDataset) -> int:
+    return ledger.read().agg(F.zeroifnull(F.max("merge_no"))).first()[0]
+
+
 def feed_history(spark: SparkSession, path: PathLike) -> PartitionedDataset:
     """The archived feed, partitioned by the UTC day of each event."""
     return PartitionedDataset(spark, path, schema_of(TABLES["live_events"], event_day=DATE), ["event_day"])

@@ -14,13 +14,14 @@ from threatlens.sources.workspace import materialize, store
 def set_aside(
     lines: DataFrame, rejected: Column, origin: Sequence[str], evidence: Sequence[str], quarantine: PathLike
 ) -> DataFrame:
-    """Write the rejected lines to a new table, and return ``origin`` and ``status`` of all lines.
+    """Write the rejected lines to a new table, and return rows of ``origin``, ``status`` and a ``count`` of lines.
 
     The quarantine holds ``origin``, ``evidence`` and the status as ``reason``. Both results come from
-    one parse, through a ledger that keeps evidence for rejected lines only and so stays small.
+    one parse, through a ledger in which all other lines are already reduced to counts.
     """
     kept = F.when(rejected, F.struct(*evidence)).alias("evidence")
-    ledger = materialize(lines.select(*origin, "status", kept), "line-ledger")
+    ledger = materialize(lines.groupBy(*origin, "status", kept).count(), "line-ledger")
     held = ledger.filter(F.col("evidence").isNotNull())
-    store(held.select(*origin, "evidence.*", F.col("status").alias("reason")), quarantine)
+    each_copy = F.inline(F.array_repeat("evidence", F.col("count").cast("int")))
+    store(held.select(*origin, each_copy, F.col("status").alias("reason")), quarantine)
     return ledger.drop("evidence")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threatlens.operators import panels, selection
 from threatlens.operators.clean import clean_attack_sessions, clean_security_events
 from threatlens.operators.enrich import event_profile, join_event_profile, join_session_profile, session_profile
 from threatlens.operators.selection import Selection
-from threatlens.plans import dashboard
+from threatlens.plans import dashboard, merges
 from threatlens.plans.enrichment import ensure_enriched
 from threatlens.plans.inputs import History
+from threatlens.queries.uploads import load_event_files, load_incident_files
 from threatlens.sources.enriched import read_enriched
 from threatlens.sources.tables import read_optional_table, read_table
 from threatlens.sources.workspace import fresh_folder
@@ -41,6 +44,17 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.refresh(spark, _published_dataset(spark, data_dir), live)
 
 
+def serve_published_dashboard(spark: SparkSession, data_dir: str, chosen: Selection = Selection()) -> DataFrame:
+    """Panels, filter choices, detail table and live panel, after uploaded incidents and late events were merged."""
+    history, feed = History.read(spark, data_dir), fresh_folder(spark, "feed")
+    steps = [partial(step, spark, data_dir) for step in (_published_dataset, load_incident_files, load_event_files)]
+    feed_files = partial(read_optional_table(spark, data_dir, "feed_lines").select("line").write.text, feed)
+    path, uploaded, late, _ = side_by_side(spark, [*steps, feed_files])
+    merges.merge_incidents(uploaded, history.events, history.sessions, path)
+    merges.merge_late_events(late, history.events, path, fresh_folder(spark, "late-events"))
+    return dashboard.serve(spark, path, feed, chosen).as_table()
+
+
 def dataset_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and layout of the published dataset, and the length of the live feed."""
     live = read_optional_table(spark, data_dir, "live_events")

@@ -1,6 +1,8 @@
 """The results of :mod:`threatlens.queries.dashboard` in DuckDB SQL, over views named after the tables."""
 
 from threatlens.queries.enrichment_sql import ENRICHED_INCIDENTS, LOSS
+from threatlens.queries.feed_sql import LIVE_SUMMARY, PARSED_FEED_LINES
+from threatlens.queries.uploads_sql import HISTORY_WITH_BOTH_MERGES
 
 _HAS_DIMENSIONS = "year IS NOT NULL AND attack_type IS NOT NULL AND target_industry IS NOT NULL"
 
@@ -22,8 +24,7 @@ _SELECTED = _selected("incidents")
 _SELECTED_ENRICHED = _selected(f"({ENRICHED_INCIDENTS})")
 _TOTAL_LOSS = f"coalesce(sum({LOSS}), 0)"
 
-DASHBOARD_PANELS = f"""
-WITH shown AS (SELECT * FROM ({ENRICHED_INCIDENTS}) WHERE {_HAS_DIMENSIONS})
+_PANELS_OF_SHOWN = f"""
 SELECT 'kpi' AS panel, 'incidents' AS label, NULL::INT AS year, count(*)::DOUBLE AS value FROM shown
 UNION ALL SELECT 'kpi', 'loss_billions', NULL, {_TOTAL_LOSS} / 1000 FROM shown
 UNION ALL SELECT 'kpi', 'users_billions', NULL, coalesce(sum(affected_users), 0) / 1e9 FROM shown
@@ -43,6 +44,32 @@ UNION ALL (SELECT 'top_count', country, NULL, count(*) FROM shown WHERE country
 UNION ALL (SELECT 'top_loss', country, NULL, {_TOTAL_LOSS} FROM shown WHERE country IS NOT NULL
            GROUP BY 2 ORDER BY round({_TOTAL_LOSS}, 6) DESC, country LIMIT 15)"""
 
+DASHBOARD_PANELS = f"WITH shown AS (SELECT * FROM ({ENRICHED_INCIDENTS}) WHERE {_HAS_DIMENSIONS}) {_PANELS_OF_SHOWN}"
+
+_CHOICES = " UNION ALL ".join(
+    f"""SELECT '{panel}_choices' AS panel, {name}::VARCHAR AS label, row_number() OVER (ORDER BY {name}) AS rank
+        FROM published WHERE {name} IS NOT NULL GROUP BY {name}"""
+    for panel, name in (("year", "year"), ("type", "attack_type"), ("industry", "target_industry"))
+)
+
+WHOLE_DASHBOARD = f"""
+WITH published AS ({HISTORY_WITH_BOTH_MERGES}), shown AS (SELECT * FROM published WHERE {_HAS_DIMENSIONS}),
+     live_events AS ({PARSED_FEED_LINES}), live AS ({LIVE_SUMMARY})
+SELECT panel, label, year, NULL::BIGINT AS rank, value FROM ({_PANELS_OF_SHOWN})
+UNION ALL BY NAME
+SELECT 'detail' AS panel, origin AS label, year, record_id, country, attack_type, target_industry, financial_loss_m,
+       affected_users, event_count, event_avg_severity, session_avg_data_gb,
+       row_number() OVER (ORDER BY {LOSS} DESC NULLS LAST, origin, record_id) AS rank FROM shown
+UNION ALL BY NAME ({_CHOICES})
+UNION ALL BY NAME
+SELECT 'live' AS panel, unnest(['total_events', 'avg_severity', 'success_pct']) AS label,
+       unnest([total_events, avg_severity, success_pct]) AS value FROM live
+UNION ALL BY NAME SELECT 'live_top' AS panel, top_attack_type AS label FROM live
+UNION ALL BY NAME
+SELECT 'recent' AS panel, strftime(ts, '%H:%M:%S') AS label, severity AS value, attack_type, country,
+       row_number() OVER (ORDER BY ts DESC NULLS LAST, attack_type, country, severity) AS rank
+FROM live_events QUALIFY rank <= 15"""
+
 DATASET_STATUS = f"""
 SELECT true AS dataset_present, count(*) AS stored_rows, 21 AS stored_columns,
        count(DISTINCT {{'type': nullif(attack_type, ''), 'year': year}}) AS partitions,

@@ -6,14 +6,20 @@ A job is stopped after every delivery and resumed from its checkpoint for the ne
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from threatlens.operators.log_quality import source_report
 from threatlens.plans.modelling import fit_outcome_model
 from threatlens.sources.feed import LiveFeed
+from threatlens.sources.locations import Location
+from threatlens.sources.segments import Journal
 from threatlens.sources.snapshots import Snapshot
 from threatlens.sources.tables import read_line_table, read_table
 from threatlens.sources.workspace import fresh_folder
 from threatlens.streaming import annotate, live_panel, logs, profiles
-from threatlens.streaming.backfill import StartJob, backfill
+from threatlens.streaming.backfill import DELIVERIES, StartJob, backfill, deliver
+from threatlens.streaming.runtime import Run
 
 _ARRIVAL_IDS = {"raw_logs": "line_id", "live_events": "live_id", "attack_sessions": "session_id"}
 
@@ -25,18 +31,44 @@ def _backfill(spark: SparkSession, data_dir: str, table: str, start: StartJob) -
 
 def stream_normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed that follow mode builds from the log lines, each event with the id of its line."""
-    feed = LiveFeed(spark, fresh_folder(spark, "feed"), key="line_id")
-    _backfill(spark, data_dir, "raw_logs", lambda lines, run: logs.follow_logs(lines, feed, run))
-    return feed.read()
+    feed, trace = LiveFeed(spark, fresh_folder(spark, "feed")), Journal(spark, fresh_folder(spark, "log-events"))
+    _backfill(spark, data_dir, "raw_logs", lambda lines, run: logs.follow_logs(lines, feed, run, trace=trace))
+    return trace.read()
+
+
+def _feed_and_panel(spark: SparkSession) -> tuple[LiveFeed, live_panel.LivePanel]:
+    return LiveFeed(spark, fresh_folder(spark, "feed")), live_panel.LivePanel(spark, fresh_folder(spark, "panel"))
 
 
 def monitor_logs_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live panel's figures after the logs have been streamed into the existing feed."""
-    feed = LiveFeed(spark, fresh_folder(spark, "feed"))
+    feed, panel = _feed_and_panel(spark)
     feed.append(read_table(spark, data_dir, "live_events"))
-    figures, recent = Snapshot(spark, fresh_folder(spark, "figures")), Snapshot(spark, fresh_folder(spark, "recent"))
-    _backfill(spark, data_dir, "raw_logs", lambda lines, run: logs.monitor_logs(lines, feed, figures, recent, run))
-    return figures.read()
+    _backfill(spark, data_dir, "raw_logs", lambda lines, run: logs.monitor_logs(lines, feed, panel, run))
+    return panel.figures.read()
+
+
+def monitor_mixed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each sensor's lines, and its events in the feed, after streaming JSON and text logs together."""
+    (feed, panel), accounts = _feed_and_panel(spark), logs.LineAccounts(spark, fresh_folder(spark, "accounts"))
+    json_lines, text_lines = (
+        read_line_table(spark, data_dir, name).withColumn("table", F.lit(name)) for name in ("raw_logs", "text_logs")
+    )
+
+    def start(lines: DataFrame, run: Run) -> list[StreamingQuery]:
+        return logs.monitor_logs(lines, feed, panel, run, with_text=True, accounts=accounts)
+
+    backfill(json_lines.union(text_lines), start, fresh_folder(spark, "backfill"), "line_id")
+    return source_report(accounts.counts.read(), feed.read())
+
+
+def monitor_external_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen newest events beside the four live figures, kept current over CSV files that other tools write."""
+    (feed, panel), run = _feed_and_panel(spark), Run(fresh_folder(spark, "checkpoint"))
+    lines, waiting = read_table(spark, data_dir, "feed_lines"), Location(spark, fresh_folder(spark, "waiting"))
+    for _ in deliver(lines, waiting, feed.root, "line_id", DELIVERIES, text="line"):
+        live_panel.monitor_feed(feed, panel, run)
+    return panel.read()
 
 
 def stream_live_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +96,7 @@ def stream_event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event profile, kept current as security events arrive instead of rebuilt from all history."""
     path = fresh_folder(spark, "event-profile")
     _backfill(spark, data_dir, "security_events", lambda events, run: profiles.keep_event_profile(events, path, run))
-    return profiles.profile_table(spark, path).read().drop("batch")
+    return profiles.profile_table(spark, path).read()
 
 
 def stream_enrich_live_events(spark: SparkSession, data_dir: str) -> DataFrame:

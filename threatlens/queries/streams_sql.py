@@ -1,8 +1,16 @@
 """What the jobs of :mod:`threatlens.queries.streams` end with, in DuckDB SQL, where no batch query says so."""
 
 from threatlens.queries.enrichment_sql import LOSS, SESSION_PROFILE
-from threatlens.queries.feed_sql import FEED_AS_WRITTEN, LIVE_IN_UTC, SUCCESS_PCT, top_attack_type
+from threatlens.queries.feed_sql import (
+    FEED_AS_WRITTEN,
+    LIVE_IN_UTC,
+    LIVE_SUMMARY,
+    PARSED_FEED_LINES,
+    SUCCESS_PCT,
+    top_attack_type,
+)
 from threatlens.queries.logs_sql import NORMALIZED_LOGS
+from threatlens.schemas import FEED_FIELDS
 
 MONITORED_FIGURES = f"""
 WITH feed AS (SELECT NULL::BIGINT AS line_id, * FROM ({FEED_AS_WRITTEN}) UNION ALL {NORMALIZED_LOGS})
@@ -21,3 +29,11 @@ FROM {LIVE_IN_UTC}
 LEFT JOIN (SELECT attack_type, count(*) AS past_incidents, avg({LOSS}) AS avg_loss_m FROM incidents GROUP BY 1)
 USING (attack_type)
 LEFT JOIN ({SESSION_PROFILE}) USING (attack_type)"""
+
+_FEED_ORDER = ", ".join(f"{name} NULLS LAST" for name in FEED_FIELDS.names[1:])
+
+EXTERNAL_FEED_PANEL = f"""
+WITH live_events AS (SELECT * EXCLUDE (line_id) FROM ({PARSED_FEED_LINES}))
+SELECT row_number() OVER (ORDER BY ts DESC NULLS LAST, {_FEED_ORDER})::INT AS rank,
+       strftime(ts, '%H:%M:%S') AS clock_time, *
+FROM live_events, ({LIVE_SUMMARY}) QUALIFY rank <= 15"""

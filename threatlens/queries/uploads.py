@@ -8,7 +8,7 @@ from threatlens.operators.uploads import infer_schemas
 from threatlens.plans import merges, uploads
 from threatlens.plans.inputs import History
 from threatlens.session import side_by_side
-from threatlens.sources.enriched import read_enriched, write_partitioned
+from threatlens.sources.enriched import read_enriched, read_with_origin, write_partitioned
 from threatlens.sources.tables import read_line_table, read_table
 from threatlens.sources.workspace import fresh_folder
 
@@ -63,7 +63,7 @@ def merge_uploaded_incidents(spark: SparkSession, data_dir: str, attempts: int =
     history, path, uploaded = _publish_and_load(spark, data_dir, "incidents")
     for _ in range(attempts):
         merges.merge_incidents(uploaded, history.events, history.sessions, path)
-    return merges.read_with_origin(spark, path)
+    return read_with_origin(spark, path)
 
 
 def merge_late_events(spark: SparkSession, data_dir: str, attempts: int = 2) -> DataFrame:

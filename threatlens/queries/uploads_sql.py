@@ -95,6 +95,10 @@ HISTORY_WITH_UPLOADS = f"""
 SELECT 'history' AS origin, incident_id AS record_id, * EXCLUDE (incident_id) FROM ({ENRICHED_INCIDENTS})
 UNION ALL SELECT 'upload', * FROM ({enriched(_UPLOADED_INCIDENTS)})"""
 
-ENRICHED_WITH_LATE_EVENTS = enriched(
-    events=f"(SELECT * FROM security_events UNION ALL SELECT * EXCLUDE (line_id, file_id) FROM ({LOADED_EVENTS}))"
-)
+_ALL_EVENTS = f"(SELECT * FROM security_events UNION ALL SELECT * EXCLUDE (line_id, file_id) FROM ({LOADED_EVENTS}))"
+
+ENRICHED_WITH_LATE_EVENTS = enriched(events=_ALL_EVENTS)
+
+HISTORY_WITH_BOTH_MERGES = f"""
+SELECT 'history' AS origin, incident_id AS record_id, * EXCLUDE (incident_id) FROM ({ENRICHED_WITH_LATE_EVENTS})
+UNION ALL SELECT 'upload', * FROM ({enriched(_UPLOADED_INCIDENTS, events=_ALL_EVENTS)})"""

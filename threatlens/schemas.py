@@ -122,6 +122,7 @@ TABLES = {
     "attack_sessions": schema_of(schema_of(session_id=LONG), SESSION_FIELDS),
     "live_events": schema_of(schema_of(live_id=LONG), FEED_FIELDS),
     "raw_logs": schema_of(line_id=LONG, source=TEXT, received_at=TIME, line=TEXT),
+    "text_logs": schema_of(line_id=LONG, source=TEXT, received_at=TIME, line=TEXT),
     "feed_lines": schema_of(line_id=LONG, line=TEXT),
     "upload_lines": schema_of(line_id=LONG, file_id=LONG, dataset=TEXT, line_no=LONG, line=TEXT),
     "model_verdicts": schema_of(case_id=LONG, model=TEXT, actual=TEXT, predicted=TEXT, score=DOUBLE),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatlens.schemas import EVENT_FIGURES, INCIDENT_FIELDS, LONG, SESSION_FIGURES, schema_of
 from threatlens.sources.locations import PathLike
@@ -30,8 +31,20 @@ def write_partitioned(enriched: DataFrame, path: PathLike, key: str = HISTORY_ID
 
 
 def read_enriched(spark: SparkSession, path: PathLike, key: str = HISTORY_ID) -> DataFrame:
-    """Read the finished dataset. Filters on type and year skip whole folders."""
-    return enriched_dataset(spark, path, [key]).read()
+    """Read the finished dataset. Filters on type and year skip whole folders.
+
+    Once uploads have been merged into it, it has both id columns, and each row has one of them.
+    """
+    merged = enriched_dataset(spark, path, BOTH_IDS)
+    return (merged if merged.has_declared_columns() else enriched_dataset(spark, path, [key])).read()
+
+
+def read_with_origin(spark: SparkSession, path: PathLike) -> DataFrame:
+    """The finished dataset with each row's ``origin``, 'history' or 'upload', and its ``record_id`` there."""
+    rows = enriched_dataset(spark, path, BOTH_IDS).read()
+    origin = F.when(F.col(UPLOAD_ID).isNull(), "history").otherwise("upload")
+    record_id = F.coalesce(UPLOAD_ID, HISTORY_ID)
+    return rows.select(origin.alias("origin"), record_id.alias("record_id"), "*").drop(HISTORY_ID, UPLOAD_ID)
 
 
 def materialize_if_missing(spark: SparkSession, path: PathLike, build: Callable[[], DataFrame]) -> State:

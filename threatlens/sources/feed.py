@@ -1,15 +1,12 @@
 """The live feed: an append-only CSV log of events, shared by any number of writers.
 
-A feed is a folder. Each append becomes one *segment*, ``segments/WRITER/NAME``, of headed CSV files.
-A segment is written out of sight and then renamed into place, so writers don't disturb each other
-and no reader sees half an append. Other tools may put plain CSV files beside ``segments``.
+A feed is a folder of :class:`~threatlens.sources.segments.Segments` of headed CSV files. Other tools
+may move finished CSV files of eight or thirteen columns beside ``segments``. A day that has ended can
+be *closed*, after which readers take one Parquet copy of it instead of listing its segments.
 """
 
 from __future__ import annotations
 
-import re
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -18,8 +15,10 @@ from pyspark.sql.types import DataType
 from threatlens.functions.csv_cells import split_record, unquote
 from threatlens.functions.values import empty_as_null, nan_as_null, parse_as
 from threatlens.operators.shaping import evaluate_once
-from threatlens.schemas import DOUBLE, FEED_FIELDS, LONG, TEXT, schema_of
-from threatlens.sources.locations import EVERY_FILE, Location, PathLike, child, is_hidden
+from threatlens.schemas import DOUBLE, FEED_FIELDS, TEXT, schema_of
+from threatlens.sources import segments
+from threatlens.sources.locations import BOUNDED_BATCHES, EVERY_FILE, PathLike, child, is_hidden
+from threatlens.sources.segments import SEGMENTS, Segments, days_from
 from threatlens.sources.tables import empty_table
 
 # The header of a feed file. Writers that know only the first eight fields leave out the rest.
@@ -43,7 +42,7 @@ FEED_WIDTHS = (8, 13)
 # A file whose values may hold line breaks can't be split, so its size is bounded instead.
 ROWS_PER_FILE = 1_000_000
 
-_SEGMENTS, _INCOMING = "segments", "_incoming"
+_STORED = schema_of(**{name: field.dataType for name, field in zip(FEED_HEADER, FEED_FIELDS, strict=True)})
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
@@ -72,16 +71,19 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     return texts.withColumns({field.name: parse_as(F.col(field.name), field.dataType) for field in FEED_FIELDS})
 
 
+def first_open_day() -> str:
+    """No append reaches an earlier day any more, even if its writer's clock is hours behind."""
+    return segments.day_name(days_ago=1)
+
+
 class LiveFeed:
-    """The feed at ``path``. A feed opened with a ``key`` stores that id after the thirteen columns."""
+    """The feed at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: PathLike, key: str | None = None):
+    def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
-        self.root = Location(spark, path)
-        self.keys = [key] if key else []
-        self._columns = schema_of(FEED_FIELDS, **dict.fromkeys(self.keys, LONG))
-        headers = [*FEED_HEADER, *self.keys]
-        self._stored = schema_of(**{name: field.dataType for name, field in zip(headers, self._columns, strict=True)})
+        self._segments = Segments(spark, path)
+        self.root = self._segments.root
+        self._closed = self.root / "_closed"
 
     def append(self, events: DataFrame, writer: str = "batch", segment: str | None = None) -> bool:
         """Add events, creating the feed if it is absent. Columns that ``events`` lacks are left empty.
@@ -91,43 +93,53 @@ class LiveFeed:
         """
         if self.root.is_file():
             raise NotADirectoryError(f"{self.root.path} is a single file; move it into a folder and append to that")
-        name = segment or uuid4().hex
-        for part in (writer, name):
-            if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", part):
-                raise ValueError(f"{part!r} can't name a writer or a segment")
-        target = self.root / _SEGMENTS / writer / name
-        if target.exists():
-            return False
-        incoming = self.root / _INCOMING / uuid4().hex
-        cells = events.select(*[_cell(events, field.name, field.dataType) for field in self._columns])
-        cells.toDF(*self._stored.names).write.options(**_CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(incoming.path)
-        incoming.rename_to(target)
-        return True
+        cells = events.select(*[_cell(events, field.name, field.dataType) for field in FEED_FIELDS])
+        csv = cells.toDF(*FEED_HEADER).write.options(**_CSV_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv
+        return self._segments.add(csv, writer, segment)[1]
 
     def read(self) -> DataFrame:
         """All events so far. The path may also be a single CSV file; a missing feed is an empty table."""
-        events = empty_table(self.spark, self._columns)
         if self.root.is_file():
-            plain_files = [self.root.path]
-        else:
-            names = [name for name in self.root.names() if not is_hidden(name)]
-            plain_files = [child(self.root, name) for name in names if name != _SEGMENTS]
-            if _SEGMENTS in names:
-                events = self._read_segments(self.spark.read).drop("writer")
-        if plain_files:
-            plain = parse_feed_lines(self.spark.read.text(plain_files).toDF("line"))
-            events = events.unionByName(plain, allowMissingColumns=True)
-        return events.select(*self.keys, *FEED_FIELDS.names)
-
-    def stream(self, **options: object) -> DataFrame:
-        """The appended events as a stream, from the first segment on, each with its ``writer``."""
-        (self.root / _SEGMENTS).make_folder()
-        return self._read_segments(self.spark.readStream.options(**EVERY_FILE | options))
-
-    def _read_segments(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.schema(self._stored).options(**_CSV_FORMAT, recursiveFileLookup=True)
-        writer = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-        return files.csv(child(self.root, _SEGMENTS)).select("*", writer).toDF(*self._columns.names, "writer")
+            return parse_feed_lines(self.spark.read.text(self.root.path).toDF("line"))
+        events, closed = empty_table(self.spark, FEED_FIELDS), self._closed.names()
+        if closed:
+            copies = self.spark.read.schema(FEED_FIELDS).parquet(*[child(self._closed, day) for day in closed])
+            events = events.union(copies)
+        if days := [child(self._segments.folder, day) for day in self._segments.folder.names() if day not in closed]:
+            events = events.union(_read_segments(self.spark.read, days).drop("writer"))
+        if plain := [child(self.root, name) for name in self.root.names() if not is_hidden(name) and name != SEGMENTS]:
+            events = events.union(parse_feed_lines(self.spark.read.text(plain, recursiveFileLookup=True).toDF("line")))
+        return events
+
+    def stream(self, from_day: str | None = None, **options: object) -> DataFrame:
+        """The same events as a stream, each with its ``writer``, which is null for plain files.
+
+        The segments of the days before ``from_day`` are neither listed nor read.
+        """
+        days = child(self._segments.folder.make_folder(), days_from(from_day) if from_day else "*")
+        appended = _read_segments(self.spark.readStream.options(**BOUNDED_BATCHES | options), days)
+        plain = self.spark.readStream.options(**EVERY_FILE | options).text(child(self.root, _visible_but(SEGMENTS)))
+        return appended.unionByName(parse_feed_lines(plain.toDF("line")), allowMissingColumns=True)
+
+    def close_days(self) -> None:
+        """Copy each day that has ended to Parquet. Its segments stay, for streams that are yet to read them."""
+        closed = self._closed.names()
+        for day in self._segments.folder.names():
+            if day < first_open_day() and day not in closed:
+                events = _read_segments(self.spark.read, child(self._segments.folder, day)).drop("writer")
+                self._segments.out_of_sight(events.hint("rebalance").write.parquet).rename_to(self._closed / day)
+
+
+def _read_segments(reader: DataFrameReader | DataStreamReader, days: str | list[str]) -> DataFrame:
+    files = reader.schema(_STORED).options(**_CSV_FORMAT, recursiveFileLookup=True)
+    writer = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    return files.csv(days).select("*", writer).toDF(*FEED_FIELDS.names, "writer")
+
+
+def _visible_but(name: str) -> str:
+    """A glob for every entry that isn't hidden and has another name: it differs somewhere, is shorter or is longer."""
+    differing = [f"{name[:place]}[!{letter}{'' if place else '_.'}]*" for place, letter in enumerate(name)]
+    return "{" + ",".join([*differing, *(name[:length] for length in range(1, len(name))), f"{name}?*"]) + "}"
 
 
 def _cell(events: DataFrame, name: str, kind: DataType) -> Column:

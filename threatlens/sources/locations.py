@@ -17,8 +17,12 @@ _SPARK_MARKERS = (SUCCESS_MARKER, "_temporary", "spark-staging-")
 # Some clusters turn the marker off, but without it a finished write can't be told from a stopped one.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
+# A file stream takes a backlog in several batches, so that a failure repeats only one of them.
+BOUNDED_BATCHES = {"recursiveFileLookup": True, "maxBytesPerTrigger": 16 * 2**30}
+
 # By default a file stream silently skips a file that is a week older than the newest one it has seen.
-EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+# That is safe for files that this library writes in place, but not for those that others deliver.
+EVERY_FILE = BOUNDED_BATCHES | {"maxFileAge": "36500d"}
 
 
 def child(path: PathLike, *names: str) -> str:
@@ -66,6 +70,15 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def matches(self) -> list[Location]:
+        """The entries that this path names when it is read as a glob."""
+        return [Location(self.spark, entry.getPath().toString()) for entry in self._files.globStatus(self._path) or []]
+
+    def beside(self, suffix: str) -> Location:
+        """A hidden neighbour, named after this entry."""
+        whole = self._files.makeQualified(self._path)
+        return Location(self.spark, child(whole.getParent().toString(), f"_{whole.getName()}.{suffix}"))
+
     def require_only(self, *prefixes: str) -> None:
         """Before an overwrite: refuse if the folder holds anything but such entries and Spark's own markers."""
         foreign = [name for name in self.names() if not name.lstrip(".").startswith(prefixes + _SPARK_MARKERS)]

@@ -7,12 +7,16 @@ from __future__ import annotations
 
 import secrets
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import StrEnum
+from typing import TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threatlens.schemas import TEXT, schema_of
@@ -23,7 +27,13 @@ from threatlens.sources.workspace import materialize
 # Up to this many partitions are named in a predicate; more are matched by a join.
 MAX_LISTED_PARTITIONS = 10_000
 
-_REDO, _APPLIED = "_redo", "_APPLIED"
+MAX_FOLDER_NAME_BYTES = 255
+
+Audit = TypeVar("Audit")
+
+_REDO, _APPLIED, _APPROVED, _EDITION, _ALL_COLUMNS = "_redo", "_APPLIED", "approved", "_EDITION", "_common_metadata"
+# The characters that Spark writes as %XX in a folder name.
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -82,16 +92,45 @@ class PartitionedDataset:
             return same_values(self.read(), partitions, self.partition_by, "left_semi")
         return self.read().filter(_among(self.partition_by, listed))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole dataset. A folder that holds anything but such a dataset is refused."""
-        self.root.require_only(f"{self.partition_by[0]}=", _REDO)
-        self._write(rows.select(*self.schema.names), "overwrite", {"partitionOverwriteMode": "static"})
+    def edition(self) -> str:
+        """A name that changes whenever the whole dataset is replaced."""
+        return (self.root / _EDITION).read_text() if (self.root / _EDITION).exists() else "first"
+
+    def replace(self, rows: DataFrame, audit: Callable[[DataFrame], Audit] | None = None) -> Audit | None:
+        """Make ``rows`` the whole dataset, once they are written in full and ``audit`` has read them without raising.
+
+        Until then the earlier dataset stays as it is. It is then moved to a hidden folder beside this
+        one, where it can be restored from or left to expire. A folder that holds anything but such a
+        dataset is refused. Returns what ``audit`` does.
+        """
+        self.root.require_only(f"{self.partition_by[0]}=", _REDO, _EDITION, _ALL_COLUMNS)
+        self._require_storable(rows)
+        self._finish_swap()
+        edition = uuid4().hex
+        staged = PartitionedDataset(self.spark, self._editions / f"staged-{edition}", self.schema, self.partition_by)
+        staged._write(rows.select(*self.schema.names), "error", {})
+        findings = audit(staged.read()) if audit else None
+        (staged.root / _EDITION).write_text(edition)
+        staged.root.rename_to(self._editions / _APPROVED)
+        self._finish_swap()
+        return findings
 
     def recover(self) -> None:
-        """Finish a partition rewrite that was stopped midway. Its redo copy stays, marked as applied."""
+        """Finish a replacement or a partition rewrite that was stopped midway. A redo copy stays, marked as applied."""
+        self._finish_swap()
         for redo in self._stopped_rewrites():
             self._apply(redo)
 
+    def declare_columns(self) -> None:
+        """Tell readers that some files have all of this schema's columns, in Parquet's own summary file."""
+        summary = pa.BufferOutputStream()
+        in_files = StructType([field for field in self.schema if field.name not in self.partition_by])
+        pq.write_table(to_arrow_schema(in_files).empty_table(), summary)
+        (self.root / _ALL_COLUMNS).write_bytes(summary.getvalue().to_pybytes())
+
+    def has_declared_columns(self) -> bool:
+        return (self.root / _ALL_COLUMNS).exists()
+
     def open_for_writing(self) -> None:
         """Create the dataset, empty, if it was never finished, and finish any stopped rewrite."""
         if not self.root.is_committed():
@@ -113,6 +152,7 @@ class PartitionedDataset:
         Only a partition that holds an outdated row is rewritten.
         """
         self.open_for_writing()
+        self._require_storable(rows)
         whole_row = F.struct(*self.schema.names)
         stored = self.read().filter(_key_range(rows, key)).select(key, whole_row.alias("stored"))
         paired = rows.join(stored, key, "left")
@@ -133,6 +173,24 @@ class PartitionedDataset:
         self.open_for_writing()
         self._rewrite(rows.withColumn("superseded", F.lit(False)))
 
+    @property
+    def _editions(self) -> Location:
+        return self.root.beside("editions")
+
+    def _finish_swap(self) -> None:
+        if (approved := self._editions / _APPROVED).exists():
+            if self.root.exists():
+                self.root.rename_to(self._editions / f"replaced-{uuid4().hex}")
+            approved.rename_to(self.root)
+
+    def _require_storable(self, rows: DataFrame) -> None:
+        """Refuse a text that is too long for a folder name, or that would be read back as null."""
+        for name in (name for name in self.partition_by if self.schema[name].dataType == TEXT):
+            folder_bytes = len(name) + 1 + F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED_IN_FOLDERS))
+            unfit = (folder_bytes > MAX_FOLDER_NAME_BYTES) | (F.col(name) == _NULL_PARTITION)
+            if (value := rows.filter(unfit).agg(F.min(name)).first()[0]) is not None:
+                raise DatasetError(f"the {name} {value[:400]!r} can't name a partition of {self.root.path}")
+
     def _rewrite(self, rows: DataFrame) -> None:
         """Overwrite the partitions of ``rows`` with those that aren't ``superseded``, from a redo copy.
 

@@ -31,8 +31,11 @@ class Snapshot:
 
     def includes(self, batch: str) -> bool:
         """Whether the latest edition came from this batch, which a restarted stream delivers again."""
+        return self.latest_batch() == batch
+
+    def latest_batch(self) -> str | None:
         latest = self._latest()
-        return latest is not None and latest.batch == batch
+        return None if latest is None else latest.batch
 
     def publish(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows``, which may derive from the latest edition, the next one."""

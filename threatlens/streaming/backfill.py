@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +23,40 @@ def arrival_ranges(rows: DataFrame, key: str, parts: int) -> list[Column]:
     return [F.col(key).between(start, min(start + length - 1, highest)) for start in range(lowest, highest + 1, length)]
 
 
-def backfill(
-    table: DataFrame, start: StartJob, folder: PathLike, key: str | None = None, deliveries: int = DELIVERIES
-) -> None:
-    """Hand ``table`` to a job in several deliveries, in the order of ``key`` if it has one.
+def deliver(
+    table: DataFrame, waiting: Location, inbox: Location, key: str | None, deliveries: int, text: str | None = None
+) -> Iterator[None]:
+    """Move ``table`` into ``inbox`` in several parts, in the order of ``key`` if it has one, pausing after each.
 
-    The job is started for each delivery, catches up and stops, so no micro-batch has to hold all of
-    history. ``folder`` receives the job's inbox and checkpoint; it can go on from there with new files.
+    The parts are Parquet, or plain files of the ``text`` column alone.
     """
-    spark, root = table.sparkSession, Location(table.sparkSession, folder)
     if key is None:
         number = F.pmod(F.hash(*table.columns), deliveries)
     else:
         number = F.coalesce(*[F.when(ids, place) for place, ids in enumerate(arrival_ranges(table, key, deliveries))])
-    waiting, inbox = root / "waiting", (root / "inbox").make_folder()
-    table.withColumn("delivery", number).write.partitionBy("delivery").parquet(waiting.path)
+    columns, form = ([text], "text") if text else (table.columns, "parquet")
+    table.select(*columns, number.alias("delivery")).write.save(waiting.path, form, partitionBy="delivery")
     parts = [part for place in range(deliveries) if (part := waiting / f"delivery={place}").exists()]
     if not parts:
-        # One empty delivery lets the job publish its empty result.
+        # One empty delivery lets a job publish its empty result.
         parts = [waiting / "nothing"]
-        table.write.parquet(parts[0].path)
-    arrivals = spark.readStream.schema(table.schema).options(**EVERY_FILE).parquet(inbox.path)
+        table.select(*columns).write.save(parts[0].path, form)
     for place, part in enumerate(parts):
         part.rename_to(inbox / f"{place:05d}")
+        yield
+
+
+def backfill(
+    table: DataFrame, start: StartJob, folder: PathLike, key: str | None = None, deliveries: int = DELIVERIES
+) -> None:
+    """Hand ``table`` to a job in several deliveries. The job is started for each, catches up and stops.
+
+    ``folder`` receives the job's inbox and checkpoint; it can go on from there with new files.
+    """
+    root = Location(table.sparkSession, folder)
+    inbox = (root / "inbox").make_folder()
+    arrivals = table.sparkSession.readStream.schema(table.schema).options(**EVERY_FILE).parquet(inbox.path)
+    for _ in deliver(table, root / "waiting", inbox, key, deliveries):
         started = start(arrivals, Run(child(folder, "checkpoint")))
         for query in [started] if isinstance(started, StreamingQuery) else started:
             query.awaitTermination()

@@ -1,24 +1,34 @@
 """Keeping the live panel current as events arrive.
 
 The panel covers the feed's whole history, so no event is ever too late and there is no watermark.
-The state is one row per attack type, per hour and type, or per listed event.
+What is remembered is one row per attack type, per hour and type, or per listed event.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.functions.times import utc_day
 from threatlens.operators import live
+from threatlens.plans.logs import LOG_WRITER
 from threatlens.schemas import DATE, DOUBLE, FEED_FIELDS, LONG, TEXT, TIME, schema_of
-from threatlens.sources.locations import PathLike
+from threatlens.session import side_by_side
+from threatlens.sources.feed import LiveFeed, first_open_day
+from threatlens.sources.locations import Location, PathLike, child
 from threatlens.sources.partitioned import PartitionedDataset, same_values
 from threatlens.sources.snapshots import Snapshot
+from threatlens.sources.tables import empty_table
 from threatlens.sources.workspace import cached
 from threatlens.streaming.runtime import Run
 
+FEED_FIGURES = ("total_events", "log_events", "top_attack_type", "avg_severity", "success_pct", "latest_ts")
+
 
 def keep_summary(events: DataFrame, snapshot: Snapshot, run: Run) -> StreamingQuery:
     """Publish :func:`~threatlens.operators.live.live_summary` of all events so far after each batch."""
@@ -37,21 +47,73 @@ def keep_recent_events(
     With a ``key``, an event that is delivered twice takes one place. Without one, equal times are
     ordered by the other columns.
     """
-    ties = [key] if key else FEED_FIELDS.names[1:]
+    return run.each_batch(events, partial(_merge_recent, snapshot, k, key))
+
+
+def _merge_recent(snapshot: Snapshot, k: int, key: str | None, arrived: DataFrame, batch: str) -> None:
+    if snapshot.includes(batch):
+        return
+    ties, listed = [key] if key else FEED_FIELDS.names[1:], snapshot.read()
+    candidates = arrived if listed is None else arrived.unionByName(listed.select(*arrived.columns))
+    if key:
+        # Removing repeats shuffles the whole batch, so it is done only if one would be listed.
+        leaders = live.newest(candidates, k, ties).select(key).collect()
+        if len(set(leaders)) < len(leaders):
+            candidates = candidates.distinct()
+    snapshot.publish(live.recent_events(candidates, k, ties), batch)
+
+
+class LivePanel:
+    """The published panel of a feed: its ``figures`` and its ``recent`` events, and the tallies behind the figures."""
+
+    def __init__(self, spark: SparkSession, path: PathLike):
+        self.figures, self.recent, self._tallies = (
+            Snapshot(spark, child(path, name)) for name in ("figures", "recent", "tallies")
+        )
+
+    def add(self, arrived: DataFrame, batch: str) -> None:
+        """Take in a batch of the feed's stream, once."""
+        with cached(arrived):
+            recent = partial(_merge_recent, self.recent, live.RECENT_EVENTS, None, arrived.drop("writer"), batch)
+            side_by_side(arrived.sparkSession, [recent, partial(self._add_figures, arrived, batch)])
+
+    def read(self) -> DataFrame:
+        """The newest events, each beside the four figures of the whole feed."""
+        figures = self.figures.read().drop("log_events", "latest_ts")
+        return self.recent.read().select("*", F.inline(F.array(figures.select(F.struct("*")).scalar())))
+
+    def _add_figures(self, arrived: DataFrame, batch: str) -> None:
+        if not self._tallies.includes(batch):
+            from_logs = F.count_if(F.col("writer") == LOG_WRITER).alias("from_logs")
+            tallies = live.type_tallies(arrived, from_logs, F.max("ts").alias("latest"))
+            if (earlier := self._tallies.read()) is not None:
+                sums = [*map(F.sum, tallies.columns[1:-1]), F.max("latest")]
+                tallies = tallies.union(earlier).groupBy("attack_type").agg(*sums).toDF(*tallies.columns)
+            self._tallies.publish(tallies, batch)
+        totals = F.zeroifnull(F.sum("from_logs")).alias("log_events"), F.max("latest").alias("latest_ts")
+        self.figures.publish(live.summarize_tallies(self._tallies.read(), *totals).select(*FEED_FIGURES), batch)
+
+
+def follow_feed(
+    feed: LiveFeed, run: Run, start: Callable[[DataFrame, Run], StreamingQuery], **options: object
+) -> StreamingQuery:
+    """Let a job catch up with the feed, and keep it running if ``run`` has an interval.
 
-    def merge(arrived: DataFrame, batch: str) -> None:
-        if snapshot.includes(batch):
-            return
-        listed = snapshot.read()
-        candidates = arrived if listed is None else arrived.unionByName(listed.select(*arrived.columns))
-        if key:
-            # Removing repeats shuffles the whole batch, so it is done only if one would be listed.
-            leaders = live.newest(candidates, k, ties).select(key).collect()
-            if len(set(leaders)) < len(leaders):
-                candidates = candidates.distinct()
-        snapshot.publish(live.recent_events(candidates, k, ties), batch)
+    Having caught up, the job is done with every day that had ended before. That is noted beside its
+    checkpoint, and those days' segments are never listed again.
+    """
+    notes, open_from = Location(feed.spark, child(run.checkpoint, "open-from")), first_open_day()
+    query = start(feed.stream(max(notes.names(), default=None), **options), replace(run, interval=None))
+    query.awaitTermination()
+    (notes / open_from).make_folder()
+    return start(feed.stream(open_from, **options), run) if run.interval else query
 
-    return run.each_batch(events, merge)
+
+def monitor_feed(feed: LiveFeed, panel: LivePanel, run: Run, **options: object) -> StreamingQuery:
+    """Keep the panel current over the whole feed, the plain files of other tools included."""
+    if panel.figures.latest_batch() is None and not Location(feed.spark, run.checkpoint).exists():
+        panel.add(empty_table(feed.spark, schema_of(FEED_FIELDS, writer=TEXT)), "nothing-yet")
+    return follow_feed(feed, run, lambda events, own: own.each_batch(events, panel.add), **options)
 
 
 def hourly_table(spark: SparkSession, path: PathLike) -> PartitionedDataset:
@@ -77,6 +139,10 @@ def keep_hourly_figures(events: DataFrame, path: PathLike, run: Run) -> Streamin
     return run.each_batch(live.hourly_figures(events), upsert, mode="update")
 
 
-def keep_daily_history(events: DataFrame, path: PathLike, run: Run) -> StreamingQuery:
-    """Append each event to the Parquet folder of its UTC day. The checkpoint stands in for ids that events may lack."""
-    return run.append_parquet(events.withColumn("event_day", utc_day(F.col("ts"))), path, ["event_day"])
+def keep_daily_history(feed: LiveFeed, path: PathLike, run: Run) -> StreamingQuery:
+    """Append each event of the feed to the Parquet folder of its UTC day. The checkpoint stands in for ids."""
+
+    def start(events: DataFrame, own: Run) -> StreamingQuery:
+        return own.append_parquet(events.withColumn("event_day", utc_day(F.col("ts"))), path, ["event_day"])
+
+    return follow_feed(feed, run, start)

@@ -2,52 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threatlens.operators.live import summarize_tallies, type_tallies
-from threatlens.operators.logs import STANDARD_RULES, LogRules, normalize_logs
+from threatlens.operators import logs
+from threatlens.operators.log_quality import line_fates
+from threatlens.operators.logs import STANDARD_RULES, LogRules
+from threatlens.operators.text_logs import PLAIN_TEXT, is_text, read_text_lines
 from threatlens.plans.logs import LOG_WRITER
 from threatlens.sources.feed import LiveFeed
+from threatlens.sources.locations import PathLike, child
+from threatlens.sources.segments import Journal
 from threatlens.sources.snapshots import Snapshot
-from threatlens.streaming.live_panel import keep_recent_events
+from threatlens.sources.workspace import cached
+from threatlens.streaming.live_panel import LivePanel, monitor_feed
 from threatlens.streaming.runtime import Run
 
-FEED_FIGURES = ("total_events", "log_events", "top_attack_type", "avg_severity", "success_pct", "latest_ts")
 
+class LineAccounts:
+    """What became of every line: the ``counts`` of each source so far, and the ``quarantine`` of rejected ones."""
 
-def follow_logs(lines: DataFrame, feed: LiveFeed, run: Run, rules: LogRules = STANDARD_RULES) -> StreamingQuery:
-    """Normalize arriving lines and append them to the feed. A batch is one named segment, added once."""
-    return run.each_batch(normalize_logs(lines, rules), lambda events, batch: feed.append(events, LOG_WRITER, batch))
+    def __init__(self, spark: SparkSession, path: PathLike):
+        self.counts = Snapshot(spark, child(path, "line_counts"))
+        self.quarantine = Journal(spark, child(path, "quarantine"))
 
+    def enter(self, judged: DataFrame, batch: str) -> None:
+        """Account for a batch of lines with their ``status``, once."""
+        if self.counts.includes(batch):
+            return
+        self.quarantine.append(judged.filter(logs.is_rejected()).withColumnRenamed("status", "reason"), batch)
+        counts, earlier = line_fates(judged), self.counts.read()
+        if earlier is not None:
+            counts = counts.union(earlier).groupBy("source").sum().toDF(*counts.columns)
+        self.counts.publish(counts, batch)
 
-def keep_feed_figures(events: DataFrame, snapshot: Snapshot, run: Run) -> StreamingQuery:
-    """Publish the live summary of a feed's stream, with its events from logs and its latest time."""
-    from_logs, latest = F.count_if(F.col("writer") == LOG_WRITER), F.max("ts")
-    tallies = type_tallies(events, from_logs.alias("from_logs"), latest.alias("latest"))
 
-    def publish(current: DataFrame, batch: str) -> None:
-        totals = F.zeroifnull(F.sum("from_logs")).alias("log_events"), F.max("latest").alias("latest_ts")
-        snapshot.publish(summarize_tallies(current, *totals).select(*FEED_FIGURES), batch)
+def follow_logs(
+    lines: DataFrame,
+    feed: LiveFeed,
+    run: Run,
+    rules: LogRules = STANDARD_RULES,
+    with_text: bool = False,
+    accounts: LineAccounts | None = None,
+    trace: Journal | None = None,
+) -> StreamingQuery:
+    """Normalize arriving lines and append them to the feed. Every output takes a batch once, under its name.
 
-    return run.each_batch(tallies, publish, mode="complete")
+    ``with_text`` also makes events of system log and firewall lines. The feed has no ids; ``trace``
+    keeps each event beside the id of its line.
+    """
+    parsed = logs.parse_log_lines(lines, rules.keys)
+    if with_text:
+        parsed = parsed.withColumn("status", F.when(is_text(), PLAIN_TEXT).otherwise(F.col("status")))
+
+    def append(batch: DataFrame, name: str) -> None:
+        events = logs.normalize_parsed(batch, rules)
+        if with_text:
+            plain = batch.filter(F.col("status") == PLAIN_TEXT).select(*lines.columns)
+            events = events.union(read_text_lines(plain, rules))
+        feed.append(events if trace is None else trace.append(events, name), LOG_WRITER, name)
+
+    def append_and_account(batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            append(batch, name)
+            accounts.enter(batch.select(*lines.columns, "status"), name)
+
+    return run.each_batch(parsed, append if accounts is None else append_and_account)
 
 
-def monitor_logs(
-    lines: DataFrame, feed: LiveFeed, figures: Snapshot, recent: Snapshot, run: Run, rules: LogRules = STANDARD_RULES
-) -> list[StreamingQuery]:
-    """Follow the logs, and keep the figures and the newest events of the whole feed current.
+def monitor_logs(lines: DataFrame, feed: LiveFeed, panel: LivePanel, run: Run, **following) -> list[StreamingQuery]:
+    """:func:`follow_logs` with these further arguments, and :func:`~.live_panel.monitor_feed`.
 
     The panel reads the feed, not the logs, so it also sees earlier rows and other writers. A run
     that only catches up lets the logs finish first, so that the panel includes them.
     """
-    following = follow_logs(lines, feed, run.part("feed"), rules)
+    appending = follow_logs(lines, feed, run.part("feed"), **following)
     if run.interval is None:
-        following.awaitTermination()
-    events = feed.stream()
-    return [
-        following,
-        keep_feed_figures(events, figures, run.part("figures")),
-        keep_recent_events(events, recent, run.part("recent"), key=None),
-    ]
+        appending.awaitTermination()
+    return [appending, monitor_feed(feed, panel, run.part("panel"))]

@@ -1,55 +1,35 @@
-"""Keeping the event profile current at a cost that follows the batch, not the history."""
+"""Keeping the event profile current without reading past events again, and without streaming state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threatlens.operators.clean import clean_security_events
-from threatlens.operators.enrich import EVENT_GROUP, running_event_figures
+from threatlens.operators.enrich import EVENT_GROUP, PROFILED_EVENT_COLUMNS
 from threatlens.schemas import EVENT_FIGURES, INT, TEXT, schema_of
-from threatlens.sources.locations import PathLike
+from threatlens.sources.event_tallies import EventTallies
+from threatlens.sources.locations import PathLike, child
 from threatlens.sources.partitioned import PartitionedDataset
+from threatlens.sources.workspace import cached
 from threatlens.streaming.runtime import Run
 
 
 def profile_table(spark: SparkSession, path: PathLike) -> PartitionedDataset:
-    """The stored profile. Each row also names the ``batch`` that last changed it."""
-    schema = schema_of(schema_of(attack_type=TEXT, year=INT), EVENT_FIGURES, batch=TEXT)
-    return PartitionedDataset(spark, path, schema, EVENT_GROUP)
+    """The stored profile, with one row per partition."""
+    return PartitionedDataset(spark, path, schema_of(schema_of(attack_type=TEXT, year=INT), EVENT_FIGURES), EVENT_GROUP)
 
 
-def profile_changes(events: DataFrame) -> DataFrame:
-    """A streaming aggregate with one row per group (null ``address``) and one per address of a group.
+def keep_event_profile(events: DataFrame, path: PathLike, run: Run) -> StreamingQuery:
+    """Keep the table at ``path`` equal to the event profile of all security events so far.
 
-    Streams have no exact distinct count, and ``dropDuplicates`` would send all events of a dominant
-    address to one task. An aggregate merges them first. The clock stands still within a micro-batch,
-    so an address is new exactly if it has only ever been seen at one reading of it.
+    Sums and addresses are stored tables beside the checkpoint. Each batch upserts the groups it touched.
     """
-    addresses = F.array_distinct(F.array(F.lit(None).cast("string"), "source_ip"))
-    sightings = clean_security_events(events).withColumn("address", F.explode(addresses))
-    is_new = F.col("address").isNotNull() & (F.min("seen_at") == F.max("seen_at"))
-    return (
-        sightings.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*EVENT_GROUP, "address")
-        .agg(F.struct(*running_event_figures()).alias("figures"), is_new.alias("is_new"))
-    )
-
-
-def apply_changes(changes: DataFrame, batch: str, path: PathLike) -> None:
-    """Upsert the groups that a batch touched. A group that already holds this batch gains no addresses."""
-    table = profile_table(changes.sparkSession, path)
-    table.open_for_writing()
-    of_group = F.when(F.col("address").isNull(), F.col("figures"))
-    running = [F.max(of_group[name]).alias(name) for name in changes.schema["figures"].dataType.names]
-    groups = changes.groupBy(*EVENT_GROUP).agg(*running, F.count_if("is_new").alias("new_addresses"))
-    stored = table.read().select(*EVENT_GROUP, "event_unique_ips", "batch")
-    gained = F.when(F.col("batch") == batch, 0).otherwise(F.col("new_addresses"))
-    updated = {"event_unique_ips": F.zeroifnull("event_unique_ips") + gained, "batch": F.lit(batch)}
-    table.rewrite_partitions(groups.join(stored, list(EVENT_GROUP), "left").withColumns(updated))
 
+    def upsert(arrived: DataFrame, batch: str) -> None:
+        tallies = EventTallies(arrived.sparkSession, child(run.checkpoint, "tallies"))
+        with cached(arrived):
+            tallies.add(arrived, batch)
+            profile_table(arrived.sparkSession, path).rewrite_partitions(tallies.profile_of(arrived))
 
-def keep_event_profile(events: DataFrame, path: PathLike, run: Run) -> StreamingQuery:
-    """Keep the table at ``path`` equal to the event profile of all security events so far."""
-    return run.each_batch(profile_changes(events), lambda changes, batch: apply_changes(changes, batch, path), "update")
+    return run.each_batch(clean_security_events(events).select(*PROFILED_EVENT_COLUMNS), upsert)
