@@ -32,6 +32,7 @@ TEXTS_PER_PRODUCT, NGRAMS_PER_PRODUCT = 64, 8192
 LANDMARK_CHARACTERS = 4096
 TRAINING_TASKS = 8
 
+_LETTER = r"\p{L}"
 _NGRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -125,7 +126,12 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.2) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least that score."""
+    """The rows, unchanged, whose text is in a learned language with at least that score.
+
+    A model that knows no language has no grounds to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(_LETTER))
     rows = documents.select(F.struct("*").alias("row"), F.inline(F.array(_verdict(documents.sparkSession, model))))
     return rows.where((F.col("lang") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
@@ -143,7 +149,7 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 
 def _sample_per_language(examples: DataFrame, max_examples: int, seed: int) -> DataFrame:
     """The sample, with each text's ``turn`` to be a landmark of its language. Few other texts are shuffled."""
-    examples = examples.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", uniform_draw(["text"], "lang", seed))
+    examples = examples.where(F.col("text").rlike(_LETTER)).withColumn("draw", uniform_draw(["text"], "lang", seed))
     counts = stored(examples.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02).alias("texts")), "languages")
     quota = max(max_examples // max(counts.count(), 1), 1)
     likely = examples.join(counts, "lang").where(F.col("draw") * F.col("texts") < 1.25 * quota + 50).distinct()
