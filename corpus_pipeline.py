@@ -24,7 +24,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Learn the languages that ``lang`` names, and drop the documents in none of them.
 
     Texts that are null or have no letter go. A row with a null ``lang`` or id, or a repeated one, is
-    judged by its text like any other. If no row names a language, none is known and all go.
+    judged by its text like any other. If no row names a language, every text with a letter stays.
     """
     return language.keep_identified(docs, language.train_language_model(docs))
 
