@@ -7,6 +7,7 @@
 ``plans``      whole batch jobs, from inputs to published outputs
 ``streaming``  the jobs that keep running as data arrives
 ``queries``    every job and report as a function of ``(spark, data_dir)``
+``llm``        optional: preparing text for training language models
 """
 
 __version__ = "0.1.0"
