@@ -35,7 +35,7 @@ def sample_each(rows: DataFrame, fraction: float = EVENT_FRACTION, seed: int = S
     Equal rows are counted and their copies numbered, in blocks that spread a row of very many
     copies over many tasks.
     """
-    counted = rows.groupBy(F.struct("*").alias("row")).count()
+    counted = rows.select(F.struct("*").alias("row")).groupBy("row").count()
     blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(COPIES_PER_BLOCK))))
     numbers = F.sequence("first", F.least("count", F.col("first") + (COPIES_PER_BLOCK - 1)))
     copies = blocks.repartition("row", "first").withColumn("copy", F.explode(numbers))
