@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlens.functions.draws import SEED, uniform_draw
-from threatlens.llm.arrays import bounds_of, mix, sorted_set
+from threatlens.llm.arrays import mix, sorted_set
 from threatlens.llm.tasks import Columns, map_batches, ship_code, stored, text_slices
 
 UNDETERMINED = "und"
