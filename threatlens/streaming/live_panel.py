@@ -111,9 +111,10 @@ def follow_feed(
 
 def monitor_feed(feed: LiveFeed, panel: LivePanel, run: Run, **options: object) -> StreamingQuery:
     """Keep the panel current over the whole feed, the plain files of other tools included."""
-    if panel.figures.latest_batch() is None and not Location(feed.spark, run.checkpoint).exists():
+    query = follow_feed(feed, run, lambda events, own: own.each_batch(events, panel.add), **options)
+    if not query.isActive and panel.figures.latest_batch() is None:
         panel.add(empty_table(feed.spark, schema_of(FEED_FIELDS, writer=TEXT)), "nothing-yet")
-    return follow_feed(feed, run, lambda events, own: own.each_batch(events, panel.add), **options)
+    return query
 
 
 def hourly_table(spark: SparkSession, path: PathLike) -> PartitionedDataset:
