@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.arrays import ranges, run_starts
+from threatlens.llm.arrays import bounds_of, ranges, run_starts
 from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, merge_spans
 from threatlens.llm.tasks import Columns, map_batches, map_texts, one_text_per_id, stored
 from threatlens.llm.words import SPACE, WORD, window_hashes, word_hashes, words
@@ -43,7 +43,7 @@ _CHAINS = (
 _ALIGNED = (
     "doc_id long, text_hash long, "
     "passages array<struct<start: int, end: int, source_start: int, identity: double, source_id: long>>, "
-    "windows array<struct<start: int, length: int, seed: long>>"
+    "windows array<struct<start: int, length: int, seed: long, is_found: boolean>>"
 )
 
 
@@ -55,7 +55,10 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     ``text_hash`` tells which text the positions refer to.
     """
     texts = one_text_per_id(documents)
-    matches = _seed_matches(map_texts(texts, partial(_minimizers, rules.seed_words), _SEEDS), rules.seed_words)
+    seeds = map_texts(texts, partial(_minimizers, rules.seed_words), _SEEDS)
+    # A first occurrence matters only if its seed overlaps itself, for then others may match it at a shift.
+    informative = f"doc_id != source_id OR start != source_start OR length > {rules.seed_words}"
+    matches = seeds.join(_first_occurrences(seeds), "seed").where(informative)
     by_document = matches.groupBy("doc_id").agg(
         F.flatten(F.collect_list(F.array("start", "length", "source_id", "source_start"))).alias("matches")
     )
@@ -64,12 +67,10 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     work = work.withColumn("text_hash", F.xxhash64("text"))
     aligned = stored(map_texts(work, partial(_align_documents, rules), _ALIGNED), "alignments")
 
-    windows = _seed_matches(aligned.select("doc_id", F.inline("windows")), rules.min_words)
-    exact = windows.where("source_id < doc_id").withColumns(
-        {"end": F.col("start") + F.col("length"), "identity": F.lit(1.0)}
-    )
-    pieces = aligned.select("doc_id", F.inline("passages")).unionByName(exact.drop("length"))
-    return _join_touching(pieces).join(aligned.select("doc_id", "text_hash"), "doc_id")
+    windows, pieces = (aligned.select("doc_id", "text_hash", F.inline(name)) for name in ("windows", "passages"))
+    missed = windows.where("NOT is_found").join(_first_occurrences(windows), "seed").where("source_id < doc_id")
+    exact = missed.withColumns({"end": F.col("start") + F.col("length"), "identity": F.lit(1.0)})
+    return _join_touching(pieces.union(exact.select(*pieces.columns)))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -125,11 +126,8 @@ def _seeds_at(places: np.ndarray, kmers: np.ndarray, bounds: np.ndarray, k: int)
     return owners, {"start": start, "length": length, "seed": kmers[firsts].view(np.int64)}
 
 
-def _seed_matches(seeds: DataFrame, k: int) -> DataFrame:
-    """The seeds that several documents hold, each with ``source_id`` and ``source_start`` of its first occurrence.
-
-    The first occurrence itself is kept only for a self-overlapping seed, which others may match at a shift.
-    """
+def _first_occurrences(seeds: DataFrame) -> DataFrame:
+    """Each ``seed`` that several documents hold, with ``source_id`` and ``source_start`` of its first occurrence."""
     # A decimal of 28 digits orders by document and place at once, and still aggregates by hash.
     position = F.col("doc_id").cast("decimal(19)") * 2**31 + F.col("start")
     firsts = seeds.groupBy("seed").agg(
@@ -137,9 +135,7 @@ def _seed_matches(seeds: DataFrame, k: int) -> DataFrame:
         F.min_by("start", position).alias("source_start"),
         F.max("doc_id").alias("last_id"),
     )
-    shared = stored(firsts.where("source_id < last_id").drop("last_id"), "shared-seeds")
-    informative = F.expr(f"doc_id != source_id OR start != source_start OR length > {k}")
-    return seeds.join(shared, "seed").where(informative).drop("seed")
+    return stored(firsts.where("source_id < last_id").drop("last_id"), "shared-seeds")
 
 
 def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -198,9 +194,12 @@ def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _align_documents(rules: PassageRules, rows: pa.RecordBatch) -> Columns:
-    """Each document's aligned passages, and the windows of its stretches that no exact run explains."""
+    """Each document's aligned passages, and the windows of its stretches that no exact run explains.
+
+    A window whose words all lie in passages ``is_found``: it needs no source, but may be another's.
+    """
     hashes, bounds = word_hashes(rows["text"])
-    unexplained, passages = np.zeros(len(hashes), bool), []
+    unexplained, uncut, passages = np.zeros(len(hashes), bool), np.ones(len(hashes), bool), []
     for row, text in enumerate(rows["text"].cast(pa.binary())):
         target, found = text.as_py().lower().split(), []
         for chain in rows["chains"][row].as_py() or []:
@@ -211,11 +210,14 @@ def _align_documents(rules: PassageRules, rows: pa.RecordBatch) -> Columns:
         for start, end in rows["stretches"][row].as_py():
             window_starts[start : end - rules.min_words + 1] = True
         for start, end, _, identity, _ in found:
+            uncut[bounds[row] + start : bounds[row] + end] = False
             if identity == 1:
                 window_starts[start : end - rules.min_words + 1] = False
         passages.append(sorted(set(found)))
     windows = window_hashes(hashes, rules.min_words)
     owners, seeds = _seeds_at(np.flatnonzero(unexplained), windows, bounds, rules.min_words)
+    uncut_before, firsts = bounds_of(uncut), bounds[owners] + seeds["start"]
+    seeds["is_found"] = uncut_before[firsts] == uncut_before[firsts + seeds["length"]]
     listed = pa.ListArray.from_arrays(
         np.searchsorted(owners, np.arange(len(rows) + 1)), pa.StructArray.from_arrays(seeds.values(), list(seeds))
     )
@@ -228,7 +230,9 @@ def _join_touching(pieces: DataFrame) -> DataFrame:
     opens = pieces.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = opens.withColumn("passage", F.count_if("opens").over(in_order))
     longest = F.min(F.struct(F.col("start") - F.col("end"), "source_id", "start", "source_start", "identity"))
-    joined = numbered.groupBy("doc_id", "passage").agg(
+    joined = numbered.groupBy("doc_id", "passage", "text_hash").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), longest.alias("longest")
     )
-    return joined.select("doc_id", "start", "end", "longest.source_id", "longest.source_start", "longest.identity")
+    return joined.select(
+        "doc_id", "start", "end", "longest.source_id", "longest.source_start", "longest.identity", "text_hash"
+    )
