@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from threatlens.llm.arrays import bounds_of, ranges, run_starts
 from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, merge_spans
-from threatlens.llm.tasks import Columns, map_batches, map_texts, one_text_per_id, stored
+from threatlens.llm.tasks import Columns, beside_texts, is_small, map_batches, map_texts, one_text_per_id, stored
 from threatlens.llm.words import SPACE, WORD, window_hashes, word_hashes, words
 from threatlens.operators.shaping import evaluate_once
 
@@ -63,6 +63,9 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
         F.flatten(F.collect_list(F.array("start", "length", "source_id", "source_start"))).alias("matches")
     )
     chained = stored(map_batches(by_document, partial(_chain_documents, rules), _CHAINS), "chains")
+    involved = chained.select(F.explode(F.array_union(F.array("doc_id"), "chains.source_id")).alias("doc_id"))
+    if is_small(involved):
+        texts = texts.join(F.broadcast(involved), "doc_id", "left_semi")
     work = chained.drop("chains").join(_excerpts(chained, texts), "doc_id", "left").join(texts, "doc_id")
     work = work.withColumn("text_hash", F.xxhash64("text"))
     aligned = stored(map_texts(work, partial(_align_documents, rules), _ALIGNED), "alignments")
@@ -93,7 +96,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         .withField("removed_words", F.coalesce("removed_words", F.lit(0)))
         .withField("passages", F.coalesce("passages", F.array()))
     )
-    return rows.join(stored(cuts, "cuts"), same_text, "left").select(F.inline(F.array(cleaned)))
+    return rows.join(beside_texts(cuts, "cuts"), same_text, "left").select(F.inline(F.array(cleaned)))
 
 
 def _without(text: Column, passages: Column) -> Column:

@@ -21,6 +21,7 @@ from threatlens.sources.workspace import fresh_folder
 
 # A step needs some twenty times the bytes of its slice for temporary arrays.
 SLICE_BYTES = 2**21
+BROADCAST_BYTES = 2**24
 
 _ARCHIVE = "threatlens-code.zip"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -96,6 +97,17 @@ def stored(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table measures at most :data:`BROADCAST_BYTES` as JSON, and so may be broadcast."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def beside_texts(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store rows that will be joined to texts. While they measure small they are broadcast, and no text moves."""
+    table = stored(rows, purpose)
+    return F.broadcast(table) if is_small(table) else table
+
+
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, the one with the greatest ``text``. Rows without an id all stay.
 
