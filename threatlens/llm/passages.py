@@ -56,8 +56,8 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     """
     texts = one_text_per_id(documents)
     seeds = map_texts(texts, partial(_minimizers, rules.seed_words), _SEEDS)
-    # A first occurrence matters only if its seed overlaps itself, for then others may match it at a shift.
-    informative = f"doc_id != source_id OR start != source_start OR length > {rules.seed_words}"
+    # A first occurrence matters only if its seed overlaps itself somewhere, for that may match it at a shift.
+    informative = f"doc_id != source_id OR start != source_start OR longest > {rules.seed_words}"
     matches = seeds.join(_first_occurrences(seeds), "seed").where(informative)
     by_document = matches.groupBy("doc_id").agg(
         F.flatten(F.collect_list(F.array("start", "length", "source_id", "source_start"))).alias("matches")
@@ -137,6 +137,7 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
         F.min("doc_id").alias("source_id"),
         F.min_by("start", position).alias("source_start"),
         F.max("doc_id").alias("last_id"),
+        F.max("length").alias("longest"),
     )
     return stored(firsts.where("source_id < last_id").drop("last_id"), "shared-seeds")
 
