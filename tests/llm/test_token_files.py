@@ -22,14 +22,16 @@ def plain_ids(texts, name=tokens.STANDARD_TOKENIZER):
 
 @pytest.mark.parametrize("name", [tokens.STANDARD_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(monkeypatch, name):
-    monkeypatch.setattr(tokens, "CACHE_BYTES", 100_000)
+    monkeypatch.setattr(tokens, "CACHED_PIECES", 1000)
     # Made-up jumbles of whatever sits at the borders of the split pattern.
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0 　.,.,'!aZ9éж語🙂́", "'s", "'ll", "  ", "word", "<|endoftext|>"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0 　.,(*'!$aZ9éж語🙂́", "'s", "'ll", "  ", "word", "<|endoftext|>"]
     pick = random.Random(1)
     texts = [None, "", *("".join(pick.choices(parts, k=pick.randrange(25))) for _ in range(10_000))]
     with open(tokenizer_file(name=name), encoding="utf-8") as definition:
-        ids, bounds = Encoder(definition.read()).encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(texts, name)
+        encoder = Encoder(definition.read())
+    for some in (texts[:2], texts[:5000], texts, texts[:100]):
+        ids, bounds = encoder.encode(pa.array(some))
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == plain_ids(some, name)
 
 
 @pytest.mark.parametrize("bits", range(1, 33))

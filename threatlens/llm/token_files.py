@@ -117,10 +117,11 @@ def write_token_files(documents: DataFrame, path: PathLike, tokenizer_path: str,
     if not 0 <= end_id < 2**32:
         raise ValueError("end_id must fit 32 bits without a sign")
     tokenizer = share_tokenizer(spark, tokenizer_path)
-    bits = max(encoder_for(tokenizer.value).largest_id(), end_id, 1).bit_length()
+    bits = max(encoder_for(tokenizer.value).largest_id, end_id, 1).bit_length()
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
+    in_order = texts.orderBy("doc_id", F.xxhash64("text")).withColumn("text", F.make_valid_utf8("text"))
     write = partial(_write_shard, folder.make_folder().uri(), tokenizer, end_id, bits)
-    shards = map_batches(texts.orderBy("doc_id", F.xxhash64("text")), write, _SHARDS)
+    shards = map_batches(in_order, write, _SHARDS)
     # One row per task, whatever the size of the corpus.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     shards.withColumn("start", start).write.parquet((folder / MANIFEST).path)

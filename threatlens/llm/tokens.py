@@ -7,20 +7,27 @@ import os
 import re
 from array import array
 from functools import lru_cache, partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from threatlens.llm.arrays import binary_cells, bounds_of, cell_bytes, ranges
 from threatlens.llm.tasks import Columns, map_texts
 from threatlens.llm.words import is_space
 
 STANDARD_TOKENIZER = "byte_bpe_50k.json"
-# A worker forgets its encoded pieces once they take about this much memory.
-CACHE_BYTES, BYTES_PER_ENTRY = 96 * 2**20, 130
+# A worker remembers so many pieces of up to so many bytes, which takes about 100 MB.
+CACHED_PIECES, LONGEST_CACHED_PIECE = 600_000, 48
+PIECES_PER_CALL = 128
+
+_IS_MARK = np.isin(np.arange(256), list(b'.,;:!?()"#$%&*'))
+_PLAIN_TOKEN = re.compile(r"[\w<>|/\[\]-]+", re.ASCII)
 
 
 def tokenizer_file(folder: str | None = None, name: str = STANDARD_TOKENIZER) -> str:
@@ -42,36 +49,60 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_pieces = _splits_at_words(json.loads(definition))
-        self._known, self._known_bytes = {}, 0
-
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds among them. Null is empty."""
-        data, text_bounds = cell_bytes(texts.fill_null(""))
-        is_border = np.zeros(len(data) + 1, bool)
-        if self._by_pieces:
-            is_border[2:-1] = _certain_borders(data)
+        texts = texts.fill_null("")
+        if not self._by_pieces:
+            return self._encode_whole(texts)
+        data, text_bounds = cell_bytes(texts)
+        is_border = _certain_borders(data)
         is_border[text_bounds] = True
         borders = np.flatnonzero(is_border)
         pieces = binary_cells(data, borders).dictionary_encode()
-        encoded = [self._known.get(piece) or self._learn(piece) for piece in pieces.dictionary.to_pylist()]
-        lengths, which = np.fromiter(map(len, encoded), np.int64) // 4, pieces.indices.to_numpy()
+        encoded, which = self._look_up(pieces.dictionary), pieces.indices.to_numpy()
+        lengths = np.fromiter(map(len, encoded), np.int64) // 4
         ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(lengths)[which], lengths[which])]
         return ids, bounds_of(lengths[which])[np.searchsorted(borders, text_bounds)]
 
-    def _learn(self, piece: bytes) -> bytes:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        ids = array("I", self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False).ids)
-        self._known[piece] = ids.tobytes()
-        self._known_bytes += len(piece) + 4 * len(ids) + BYTES_PER_ENTRY
-        return self._known[piece]
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("I"), [0]
+        for text in texts.to_pylist():
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            bounds.append(len(ids))
+        return np.array(ids, np.uint32), np.array(bounds)
+
+    def _look_up(self, pieces: pa.Array) -> list[bytes]:
+        """The ids of each piece. A full cache keeps its older half, since common pieces are met first."""
+        if len(self._known) > CACHED_PIECES:
+            self._known = dict(islice(self._known.items(), CACHED_PIECES // 2))
+        listed = pieces.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._known.get, listed))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(new, self._encode_pieces(pieces.take(np.array(new, np.int64))), strict=True):
+            encoded[place] = ids
+            if len(listed[place]) <= LONGEST_CACHED_PIECE:
+                self._known[listed[place]] = ids
+        return encoded
+
+    def _encode_pieces(self, pieces: pa.Array) -> np.ndarray:
+        """Pieces that meet at a certain border share a call, and are told apart by the lengths of their tokens."""
+        data, bounds = cell_bytes(pieces)
+        ends_call = ~_certain_borders(data)[bounds]
+        ends_call[::PIECES_PER_CALL] = True
+        ids, _ = self._encode_whole(binary_cells(data, bounds[ends_call]).view(pa.string()))
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return binary_cells(ids, id_bounds).to_numpy(zero_copy_only=False)
 
 
 @lru_cache(maxsize=1)
@@ -83,7 +114,8 @@ def encoder_for(definition: str) -> Encoder:
 def token_counts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row, counting one end-of-document token. Null text is empty."""
     step = partial(_count, share_tokenizer(documents.sparkSession, tokenizer_path))
-    return map_texts(documents.select("doc_id", "text"), step, "doc_id long, n_tokens long")
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return map_texts(texts, step, "doc_id long, n_tokens long")
 
 
 def _count(tokenizer: Broadcast, rows: pa.RecordBatch) -> Columns:
@@ -92,22 +124,27 @@ def _count(tokenizer: Broadcast, rows: pa.RecordBatch) -> Columns:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether it is a plain byte-level BPE with the standard split pattern, and no added token spans a border."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     spans_borders = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
+        token["lstrip"] or token["rstrip"] or token["single_word"] or not _PLAIN_TOKEN.fullmatch(token["content"])
         for token in definition.get("added_tokens", [])
     )
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition.get("normalizer") or spans_borders)
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
     )
 
 
 def _certain_borders(data: np.ndarray) -> np.ndarray:
-    """For each byte from the third: whether it is white space after a visible character, or . or , after a letter."""
+    """For each byte and the end: whether it is white space after a visible character, or a mark after a letter."""
     second_last, last, own = data[:-2], data[1:-1], data[2:]
     # No two-byte character from U+00C0 on is white space.
     after_visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
-    after_letter = (last >= ord("a")) & (last <= ord("z"))
-    return (after_visible & is_space(own)) | (after_letter & ((own == ord(".")) | (own == ord(","))))
+    after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[2:-1] = (after_visible & is_space(own)) | (after_letter & _IS_MARK.take(own))
+    return is_border
