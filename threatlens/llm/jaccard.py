@@ -113,12 +113,13 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
 
     The leader is the first by hash, so nearly all holders of a common token choose the same one.
     """
-    prefixes = sets.select("doc_id", F.explode(F.slice("tokens", 1, _prefix_tokens(percent))).alias("token"))
+    prefix = F.slice("tokens", 1, _prefix_tokens(percent))
+    prefixes = sets.select("doc_id", "n_shingles", F.explode(prefix).alias("token"))
     firsts = prefixes.groupBy("token").agg(
         F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader"), F.count("*").alias("holders")
     )
     met = prefixes.join(stored(firsts.where("holders > 1").drop("holders"), "prefix-tokens"), "token")
-    families = met.groupBy("doc_id").agg(
+    families = met.groupBy("doc_id", "n_shingles").agg(
         F.min_by("leader", F.xxhash64("leader")).alias("leader"), F.collect_list("token").alias("prefix")
     )
     return stored(families.withColumn("settled", F.lit(False)), "families")
@@ -129,7 +130,7 @@ def _settle(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     leaders = sets.select("doc_id", "n_shingles", "tokens").toDF("leader", "leader_shingles", "leader_tokens")
     common = F.size(F.array_intersect("tokens", "leader_tokens")).cast("long")
     linked = (100 + percent) * common >= percent * (F.col("n_shingles") + F.col("leader_shingles"))
-    compared = families.join(sets, "doc_id").join(leaders, "leader").withColumn("settled", linked)
+    compared = families.join(sets.drop("n_shingles"), "doc_id").join(leaders, "leader").withColumn("settled", linked)
     return stored(compared.select(*families.columns), "settled-families")
 
 
@@ -139,19 +140,18 @@ def _tiles(families: DataFrame, sets: DataFrame) -> GroupedData:
     A set visits every family that holds one of its prefix tokens, its own included. The visitors from
     one family to another are cut in blocks, and each block faces all blocks that come the other way.
     """
-    entries = families.select(
-        "doc_id", F.struct("leader", "settled").alias("home"), F.explode("prefix").alias("token")
-    )
+    home = F.struct("leader", "settled").alias("home")
+    entries = families.select("doc_id", "n_shingles", home, F.explode("prefix").alias("token"))
     hosts = stored(entries.select("token", F.col("home").alias("host")).distinct(), "prefix-families")
     proven = F.col("home.settled") & (F.col("home") == F.col("host"))
-    visits = entries.join(hosts, "token").where(~proven).drop("token").distinct()
-    visits = stored(visits.join(sets.select("doc_id", "n_shingles"), "doc_id"), "visits")
+    visits = stored(entries.join(hosts, "token").where(~proven).drop("token").distinct(), "visits")
     weight = F.sum(F.col("n_shingles") + SET_WEIGHT)
     blocks = F.least(F.ceil(weight / BLOCK_WEIGHT), F.count("*")).cast("int")
-    sides = stored(visits.groupBy("home", "host").agg(blocks.alias("blocks")), "tile-sides")
+    sides = visits.groupBy("home", "host").agg(blocks.alias("blocks"))
+    both_sides = stored(sides.join(sides.toDF("host", "home", "host_blocks"), ["home", "host"]), "tile-sides")
     facing = (
         visits.drop("n_shingles")
-        .join(sides.join(sides.toDF("host", "home", "host_blocks"), ["home", "host"]), ["home", "host"])
+        .join(both_sides, ["home", "host"])
         .join(sets, "doc_id")
         .withColumn("host_block", F.explode(F.sequence(F.lit(0), F.col("host_blocks") - 1)))
     )
