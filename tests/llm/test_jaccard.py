@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import assert_equals_sql_over, documents, frame, fresh_words, with_clashing_columns
 from tests.support import assert_same_rows, supplied, tuples
-from threatlens.llm import jaccard, queries, queries_sql, shingles
+from threatlens.llm import components, jaccard, queries, queries_sql, shingles
 from threatlens.llm.arrays import bounds_of
 from threatlens.llm.components import connected_components
 from threatlens.llm.prefix_filter import TokenSets
@@ -116,7 +116,9 @@ def test_query_equals_sql(spark):
     assert_equals_sql_over(found, queries_sql.JACCARD_COMPONENTS, documents=queries.read_corpus_table(spark, data))
 
 
-def test_components_of_a_long_path_a_star_and_random_edges(spark):
+def test_components_of_a_long_path_a_star_and_random_edges(spark, setting, monkeypatch):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 50)
     pick = random.Random(2)
     edges = [(n, n + 1) for n in range(300)] + [(2000, n) for n in range(1000, 1300)]
     edges += [tuple(pick.sample(range(3000, 3400), 2)) for _ in range(250)]

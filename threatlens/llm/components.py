@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.tasks import stored
 
+# The graph shrinks fast, and a task with fewer edges than this is mostly overhead.
+EDGES_PER_TASK = 10_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for each end of the edges ``node``-``other``.
@@ -14,16 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step renames every node after the first of itself and its neighbours, and drops the edges
     that this turns into loops. Steps order the nodes by id and by a fresh hash in turn: the one
     collapses a star around a smallest id at once, the other shortens any path by a constant share,
-    so the number of steps is logarithmic. Nodes with nothing but loops are left out.
+    so the number of steps is logarithmic.
     """
     renamings = []
-    edges = _proper(edges)
-    while not renamings or not edges.isEmpty():
-        renaming = _first_neighbours(edges, len(renamings))
-        renamings.append(renaming)
+    while True:
+        renamings.append(_first_neighbours(edges, len(renamings)))
         for _ in ("one end", "the other end"):
-            edges = edges.join(renaming, "node").select(F.col("other").alias("node"), F.col("name").alias("other"))
-        edges = _proper(edges)
+            edges = edges.join(renamings[-1], "node").select("other", "name").toDF("node", "other")
+        ordered = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+        edges = stored(ordered.where("node != other").distinct(), "edges")
+        if not (left := edges.count()):
+            break
+        edges = edges.coalesce(math.ceil(left / EDGES_PER_TASK))
     names = renamings.pop()
     for earlier in reversed(renamings):
         later = names.select(F.col("node").alias("name"), F.col("name").alias("last"))
@@ -33,12 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return names.join(stored(smallest, "components"), "name").select("node", "component")
 
 
-def _proper(edges: DataFrame) -> DataFrame:
-    """Every edge once, without loops."""
-    ordered = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    return stored(ordered.where("node != other").distinct(), "edges")
-
-
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def place(node):
         return F.xxhash64(node, F.lit(step)) if step % 2 else F.col(node)
