@@ -15,7 +15,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threatlens.llm.arrays import binary_cells, bounds_of, mix, run_starts, sorted_set
@@ -29,7 +29,7 @@ SLICES_PER_SHIPMENT = 4
 HOT_SHINGLES, HOT_HOLDERS = 2**19, 1_000
 
 _CENSUS = "doc_id long, n_shingles long, fingerprint binary, repeated array<long>, holders array<long>"
-_PARCELS = "bucket long, first_id long, id_steps binary, payload binary"
+_PARCELS = "bucket int, first_id long, id_steps binary, payload binary"
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,17 @@ def shingle_sets(texts: DataFrame, width: int) -> ShingleSets:
     buckets = max(postings // POSTINGS_PER_BUCKET + 1, context.defaultParallelism)
     hot = context.broadcast(_hot_tokens(census, buckets))
     sent = map_batches(texts, partial(_send_postings, width, buckets, hot), _PARCELS)
-    answered = map_groups(sent.groupBy("bucket"), partial(_rank_bucket, buckets, hot), _PARCELS)
-    shared = map_groups(answered.groupBy("bucket"), _tokens_by_document, "doc_id long, tokens array<long>")
+    answered = map_groups(_by_bucket(sent), partial(_rank_bucket, buckets, hot), _PARCELS)
+    shared = map_groups(_by_bucket(answered), _tokens_by_document, "doc_id long, tokens array<long>")
     return ShingleSets(census.select("doc_id", "n_shingles", "fingerprint"), shared)
 
 
+def _by_bucket(parcels: DataFrame) -> GroupedData:
+    """Buckets are equally heavy, so they are dealt to the tasks in turn; hashing would give some tasks several more."""
+    tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, end to end, and their numbers. A short text is its own shingle."""
     hashes, bounds = word_hashes(texts)
@@ -152,7 +158,7 @@ def _pack(buckets: np.ndarray, doc_ids: np.ndarray, payload: np.ndarray) -> Colu
     steps[firsts] = 0
     bounds = np.append(firsts, len(order))
     return {
-        "bucket": buckets[firsts].astype(np.int64),
+        "bucket": buckets[firsts].astype(np.int32),
         "first_id": doc_ids[firsts],
         "id_steps": binary_cells(_narrow(steps), bounds),
         "payload": binary_cells(payload[order], bounds),
