@@ -30,7 +30,7 @@ from threatlens.llm.arrays import flat
 from threatlens.llm.components import connected_components
 from threatlens.llm.prefix_filter import TokenSets
 from threatlens.llm.shingles import shingle_sets
-from threatlens.llm.tasks import Columns, map_groups, one_row_per_id, one_text_per_id, stored
+from threatlens.llm.tasks import Columns, beside_texts, map_groups, one_row_per_id, one_text_per_id, stored
 
 # One side of a tile weighs about so many tokens, with each set counted as so many more than it has.
 BLOCK_WEIGHT, SET_WEIGHT = 2**19, 2**10
@@ -88,7 +88,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     """One row for each component's smallest id, and the rows without an id, with all their columns."""
     documents = one_row_per_id(documents)
     groups = jaccard_join(documents, width, percent, count_links=False)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
+    copies = beside_texts(groups.where("doc_id != component_id").select("doc_id"), "near-copies")
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.functions.draws import SEED, uniform_draw
-from threatlens.llm.tasks import stored
+from threatlens.llm.tasks import beside_texts, stored
 from threatlens.operators.shaping import rank_rows
 
 # Blocks shrink until the smallest target that has to be rounded is this many, for an error of about 0.2%.
@@ -102,7 +102,7 @@ def repeat_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     share an id, or lack one, get the rounded mean of their numbers.
     """
     times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    copies = stored(mix.documents.groupBy("doc_id").agg(times.alias("times")).where("times > 0"), "copies")
+    copies = beside_texts(mix.documents.groupBy("doc_id").agg(times.alias("times")).where("times > 0"), "copies")
     rows = documents.select(F.struct("*").alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     return rows.select(F.inline(F.array_repeat("row", "times")))
 
