@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, fresh_words, with_clashing_columns
 from tests.support import records, supplied, tuples
-from threatlens.llm import passages, queries
+from threatlens.llm import passages, queries, tasks
 from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains
 
 
@@ -41,7 +41,10 @@ def test_no_exact_repeat_is_missed_among_patchwork_and_periodic_texts(spark, mon
     assert covered(passages.find_passages(rows, PassageRules(15, seed_words=4))) >= expected
 
 
-def test_planted_passages_are_cut_and_all_else_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [tasks.BROADCAST_BYTES, -1])
+def test_planted_passages_are_cut_and_all_else_stays(spark, setting, monkeypatch, broadcast_bytes):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(tasks, "BROADCAST_BYTES", broadcast_bytes)
     pick = random.Random(3)
     shared, other = fresh_words(pick, 200), fresh_words(pick, 60)
     edited = [*shared[:30], "changed", *shared[31:70], "put", "in", *shared[70:110], *shared[113:]]
