@@ -117,15 +117,21 @@ def _best_leaves(messages: DataFrame, paths: DataFrame, branches: int | None) ->
 
 
 def _members(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Every message on the leaves' paths, with its ``depth``. Each level doubles the part of a path that is known."""
-    members = leaves
-    for k, level in enumerate(levels):
+    """Every message on the leaves' paths, with its ``depth``.
+
+    From the longest jump down, each level halves the distance between the messages known of a path.
+    A path enters at the longest jump that fits it, so all levels together make twice its rows at most.
+    """
+    leaves = stored(leaves.select(*_PATH, "branch", "path_score", "message_id", "depth"), "leaves")
+    members, depth = leaves.where(F.lit(False)), F.col("depth")
+    for k, level in reversed(list(enumerate(levels))):
         own = F.struct("message_id", "depth")
-        upper = F.struct(F.col("above").alias("message_id"), (F.col("depth") - 2**k).alias("depth"))
-        both = F.when(F.col("depth") > 2**k, F.array(own, upper)).otherwise(F.array(own))
+        upper = F.struct(F.col("above").alias("message_id"), (depth - 2**k).alias("depth"))
+        both = F.when(depth > 2**k, F.array(own, upper)).otherwise(F.array(own))
         jumps = level.where(F.isnotnull("above")).select(*_MESSAGE, "above")
+        members = members.union(leaves.where(depth.between(2**k + 1, 2 ** (k + 1))))
         members = members.join(jumps, _MESSAGE, "left").select(*_PATH, "branch", "path_score", F.inline(both))
-    return members
+    return members.union(leaves.where(depth == 1))
 
 
 def _render(members: DataFrame) -> DataFrame:
