@@ -218,8 +218,10 @@ def _align_documents(rules: PassageRules, rows: pa.RecordBatch) -> Columns:
             if identity == 1:
                 window_starts[start : end - rules.min_words + 1] = False
         passages.append(sorted(set(found)))
-    windows = window_hashes(hashes, rules.min_words)
-    owners, seeds = _seeds_at(np.flatnonzero(unexplained), windows, bounds, rules.min_words)
+    windows, places = window_hashes(hashes, rules.min_words), np.flatnonzero(unexplained)
+    # With a text's equal windows side by side, a periodic stretch gives one seed per word of its period.
+    places = places[np.lexsort((windows[places], np.searchsorted(bounds, places, side="right")))]
+    owners, seeds = _seeds_at(places, windows, bounds, rules.min_words)
     uncut_before, firsts = bounds_of(uncut), bounds[owners] + seeds["start"]
     seeds["is_found"] = uncut_before[firsts] == uncut_before[firsts + seeds["length"]]
     listed = pa.ListArray.from_arrays(
