@@ -163,10 +163,11 @@ def test_quick_run_keeps_every_incident_and_stays_within_its_errors(spark):
             assert abs((row[count] or 0) - expected) <= 6 * math.sqrt(expected) + 3
         assert (row["event_unique_ips"] or 0) <= (exact["event_unique_ips"] or 0)
         if (row["event_count"] or 0) >= 100:
-            assert abs(row["event_avg_severity"] - exact["event_avg_severity"]) <= 6 * 1.5 / row["event_count"] ** 0.5
+            error = 1.5 / math.sqrt(row["event_count"])
+            assert row["event_avg_severity"] == pytest.approx(exact["event_avg_severity"], abs=6 * error)
         for mean in enrich.SESSION_MEANS if (row["session_count"] or 0) >= 100 else ():
-            error = deviations[row["attack_type"]][mean] / math.sqrt(row["session_count"])
-            assert abs(row[mean] - exact[mean]) <= 6 * error
+            error = (deviations[row["attack_type"]][mean] or 0) / math.sqrt(row["session_count"])
+            assert row[mean] == pytest.approx(exact[mean], abs=6 * error)
 
 
 def test_copies_and_near_copies_of_an_event_are_drawn_one_by_one(spark, monkeypatch):
