@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.draws import SEED, uniform_draw
 from threatlens.llm.arrays import mix, sorted_set
-from threatlens.llm.tasks import Columns, map_batches, ship_code, stored, text_slices
+from threatlens.llm.tasks import Columns, map_batches, release_memory, ship_code, stored, text_slices
 
 UNDETERMINED = "und"
 # A presence matrix is multiplied in blocks of so many texts and n-grams.
@@ -142,7 +142,9 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
 
     def judge(texts: pa.Array) -> pa.Array:
         verdicts = (shared.value.predict(_decoded(rows[0])) for rows in text_slices([pa.record_batch({"text": texts})]))
-        return pa.concat_arrays([pa.StructArray.from_arrays(verdict, ["lang", "score"]) for verdict in verdicts])
+        judged = pa.concat_arrays([pa.StructArray.from_arrays(verdict, ["lang", "score"]) for verdict in verdicts])
+        release_memory()
+        return judged
 
     return F.arrow_udf(judge, "lang string, score double")(F.col("text"))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,7 +27,10 @@ SLICE_BYTES = 2**21
 BROADCAST_BYTES = 2**24
 
 _ARCHIVE = "threatlens-code.zip"
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * SLICE_BYTES),
+}
 
 Columns = dict[str, object]
 
@@ -55,7 +61,8 @@ def map_batches(
     types = arrow_schema(schema)
 
     def run(batches):
-        return (pa.RecordBatch.from_pydict(columns, types) for columns in step(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, types) for columns in step(batches))
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -69,31 +76,56 @@ def map_groups(groups: GroupedData, step: Callable[[pa.Table], Columns], schema:
     """``applyInArrow`` for a step that returns its columns by name. The caller bounds the size of a group."""
     ship_code(groups.session)
     types = arrow_schema(schema)
-    return groups.applyInArrow(lambda group: pa.Table.from_pydict(step(group), types), schema)
+
+    def run(group):
+        result = pa.Table.from_pydict(step(group), types)
+        if group.get_total_buffer_size() > SLICE_BYTES:
+            release_memory()
+        return result
+
+    return groups.applyInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and its allocators would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
         for start, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, end - start)
 
 
-def stored(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
-    """Compute ``rows`` into a table of the shared workspace, which no lost executor can take away.
+@contextmanager
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """For a write that ends a step: small Arrow batches, and shuffle files that are dropped as soon as it is done.
 
-    Nothing will read the shuffle files behind a stored table again, so Spark is asked to drop them
-    at once. A job of several steps then needs the disk of its largest step, not that of all together.
+    A job of several steps then needs the disk of its largest step, not that of all together.
     """
+    before = {name: spark.conf.get(name, None) for name in _FRUGAL_SETTINGS}
+    for name, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def stored(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
+    """Compute ``rows`` into a table of the shared workspace, which no lost executor can take away."""
     spark = rows.sparkSession
     path = fresh_folder(spark, purpose)
-    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with frugally(spark):
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

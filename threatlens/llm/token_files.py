@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threatlens.llm.arrays import binary_cells, bounds_of, run_starts
-from threatlens.llm.tasks import Columns, map_batches, text_slices
+from threatlens.llm.tasks import Columns, frugally, map_batches, text_slices
 from threatlens.llm.tokens import encoder_for, share_tokenizer
 from threatlens.sources.locations import Location, PathLike
 
@@ -124,7 +124,8 @@ def write_token_files(documents: DataFrame, path: PathLike, tokenizer_path: str,
     shards = map_batches(in_order, write, _SHARDS)
     # One row per task, whatever the size of the corpus.
     start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    shards.withColumn("start", start).write.parquet((folder / MANIFEST).path)
+    with frugally(spark):
+        shards.withColumn("start", start).write.parquet((folder / MANIFEST).path)
 
 
 def read_token_files(spark: SparkSession, path: PathLike) -> DataFrame:

@@ -22,8 +22,8 @@ from threatlens.llm.tasks import Columns, map_texts
 from threatlens.llm.words import is_space
 
 STANDARD_TOKENIZER = "byte_bpe_50k.json"
-# A worker remembers so many pieces of up to so many bytes, which takes about 100 MB.
-CACHED_PIECES, LONGEST_CACHED_PIECE = 600_000, 48
+# A worker remembers so many pieces of up to so many bytes, which takes about 60 MB.
+CACHED_PIECES, LONGEST_CACHED_PIECE = 320_000, 48
 PIECES_PER_CALL = 128
 
 _IS_MARK = np.isin(np.arange(256), list(b'.,;:!?()"#$%&*'))
