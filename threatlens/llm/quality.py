@@ -6,16 +6,18 @@ no faster than sorting its words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.expressions import let, total
-from threatlens.llm.words import words
+from threatlens.llm.words import word_count, words
 from threatlens.operators.shaping import evaluate_once
 
 SYMBOLS = "#*$%&|<>"
+NOISE = (*SYMBOLS, "!!", "??")
 # Marks that end a sentence in Latin, CJK, Arabic and Indic scripts.
 SENTENCE_END = "[.!?…。！？؟।]"
 # Signs that separate the entries of a menu or a breadcrumb trail.
@@ -86,7 +88,7 @@ def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules()) -> D
         "doc_id",
         "base.n_words",
         "base.word_chars",
-        _occurrences(F.col("text"), SYMBOLS).alias("n_symbols"),
+        F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size("judged")).cast("long").alias("n_dup_lines"),
         "base.n_repeat_words",
         base_failed.alias("base_failed"),
@@ -115,9 +117,11 @@ def _judge(line: Column, rules: QualityRules) -> Column:
         listed = F.array(*map(F.lit, phrases)).cast("array<string>")
         return let(F.lower(line), lambda lowered: F.exists(listed, lambda phrase: lowered.contains(phrase)))
 
-    def verdict(n_words: Column) -> Column:
-        is_menu = _occurrences(line, MENU_SEPARATORS) >= F.greatest(n_words / rules.words_per_separator, F.lit(2))
-        is_noisy = 100 * _occurrences(line, (*SYMBOLS, "!!", "??")) > rules.max_marks_percent * n_words
+    def verdict(seen: Column) -> Column:
+        n_words = seen["n_words"]
+        separators, noise = (F.when(seen["has_marks"], _occurrences(line, marks)) for marks in (MENU_SEPARATORS, NOISE))
+        is_menu = separators >= F.greatest(n_words / rules.words_per_separator, F.lit(2))
+        is_noisy = 100 * noise > rules.max_marks_percent * n_words
         fault = (
             F.when(is_menu | ((n_words <= rules.navigation_words) & has_any(rules.navigation_phrases)), "navigation")
             .when((n_words <= rules.boilerplate_words) & has_any(rules.boilerplate_phrases), "boilerplate")
@@ -125,34 +129,50 @@ def _judge(line: Column, rules: QualityRules) -> Column:
         )
         return F.struct(line.alias("line"), n_words.alias("n_words"), fault.alias("fault"))
 
-    return let(F.size(words(line)).cast("long"), verdict)
+    has_marks = line.rlike(f"[{''.join(mark.strip() for mark in (*MENU_SEPARATORS, *NOISE))}]")
+    return let(F.struct(word_count(line).alias("n_words"), has_marks.alias("has_marks")), verdict)
 
 
 def _base_figures(all_words: Column, rules: QualityRules) -> Column:
-    width = rules.repeat_window
-    starts = F.sequence(F.lit(1), F.size(all_words) - width + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(all_words, start, width)))
-    repeated = F.when(F.size(all_words) > width, let(windows, lambda listed: _repeated_words(listed, width)))
     return F.struct(
         F.size(all_words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", all_words)).cast("long").alias("word_chars"),
-        F.coalesce(repeated, F.lit(0)).alias("n_repeat_words"),
+        _repeated_words(all_words, rules.repeat_window).alias("n_repeat_words"),
     )
 
 
-def _repeated_words(windows: Column, width: int) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting puts equal windows side by side."""
+def _repeated_words(all_words: Column, width: int) -> Column:
+    """How many words lie in a window that occurs twice or more.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, index - 1)["window"], F.get(ordered, index + 1)["window"])
+    Hashes single out the windows that may repeat, and only those are compared as text. The windows
+    at the very end are each shorter than the one before, so they equal no other.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(all_words, start + 1, width)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, F.lit(width)))
         return total(steps, lambda step: step)
 
-    entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_repeats, let(let(F.sort_array(entries), repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        keys = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 31).bitwiseOR(start))
+        suspects = F.transform(_with_twin(keys, lambda key: F.shiftright(key, 31)), spelled_out)
+        starts = F.sort_array(_with_twin(suspects, lambda window: window["text"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, covered)).otherwise(0)
+
+    windows = F.arrays_zip(*[F.slice(all_words, first + 1, F.size(all_words)) for first in range(width)])
+    return let(F.transform(windows, lambda window: F.xxhash64(window)), count)
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they sort, another item has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            return (key(item) == key(F.get(ordered, index - 1))) | (key(item) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), twins)
