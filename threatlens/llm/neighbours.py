@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from threatlens.functions.draws import SEED
 from threatlens.llm.arrays import flat
 from threatlens.llm.forest import Forest
-from threatlens.llm.tasks import Columns, arrow_schema, map_groups, ship_code, stored
+from threatlens.llm.tasks import Columns, arrow_schema, map_groups, one_row_per_id, ship_code, stored
 
 FORESTS_PER_FILE = 4
 
@@ -85,7 +85,7 @@ def _dealt(vectors: DataFrame, part: str, parts_needed: Column) -> DataFrame:
     usable = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
     dimension = F.size("embedding").alias("dimension")
     parts = usable.select(dimension).groupBy("dimension").agg(F.ceil(parts_needed).alias("parts"))
-    distinct = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).select(dimension, "*")
+    distinct = one_row_per_id(usable, "vec_id", "embedding").select(dimension, "*")
     dealt = distinct.join(stored(parts, "vector-counts"), "dimension")
     return dealt.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.col("parts"))).drop("parts")
 

@@ -140,17 +140,17 @@ def beside_texts(rows: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, the one with the greatest ``text``. Rows without an id all stay.
+def one_row_per_id(table: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Of rows that share a ``key``, the one with the greatest ``content``. Rows without a key all stay.
 
-    Only ids are shuffled to find out whether any repeats.
+    Only keys are shuffled to find out whether any repeats.
     """
-    named = documents.where(F.isnotnull("doc_id"))
-    if named.groupBy("doc_id").count().where("count > 1").count() == 0:
-        return documents
-    rows = named.select(F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.struct("row.text", F.col("row").cast("string"))).alias("row")
-    return rows.groupBy("row.doc_id").agg(greatest).select("row.*").union(documents.where(F.isnull("doc_id")))
+    named = table.where(F.isnotnull(key))
+    if named.groupBy(key).count().where("count > 1").count() == 0:
+        return table
+    rows, row = named.select(F.struct("*").alias("row")), F.col("row")
+    greatest = F.max_by(row, F.struct(row[content], row.cast("string"))).alias("row")
+    return rows.groupBy(row[key]).agg(greatest).select("row.*").union(table.where(F.isnull(key)))
 
 
 def one_text_per_id(documents: DataFrame) -> DataFrame:
