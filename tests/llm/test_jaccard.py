@@ -55,6 +55,7 @@ def drifting_copies(seed, count):
 def test_components_and_link_counts_equal_all_pairs(spark, monkeypatch, width, percent, tight):
     if tight:
         monkeypatch.setattr(jaccard, "BLOCK_WEIGHT", 8 * jaccard.SET_WEIGHT)
+        monkeypatch.setattr(shingles, "MAX_BROADCAST_COPIES", 0)
         monkeypatch.setattr(shingles, "HOT_HOLDERS", 10)
         monkeypatch.setattr(shingles, "HOT_SHINGLES", 150)
         monkeypatch.setattr(shingles, "POSTINGS_PER_BUCKET", 500)

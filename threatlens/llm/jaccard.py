@@ -102,10 +102,7 @@ def _distinct_sets(documents: DataFrame, width: int, percent: int) -> tuple[Data
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")
     shingles = shingle_sets(one_text_per_id(documents), width)
-    equal = shingles.members.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-    classes = stored(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
-    sets = shingles.shared.join(classes.drop("fingerprint"), "doc_id").where(_prefix_tokens(percent) > 0)
-    return shingles.members, classes, stored(sets, "ranked-sets")
+    return shingles.members, shingles.classes, stored(shingles.shared.where(_prefix_tokens(percent) > 0), "ranked-sets")
 
 
 def _families(sets: DataFrame, percent: int) -> DataFrame:

@@ -27,6 +27,7 @@ SLICES_PER_SHIPMENT = 4
 # The commonest shingles would swamp their buckets. Up to so many, of at least so many holders, are
 # ranked beforehand, and their postings are spread over all buckets by document.
 HOT_SHINGLES, HOT_HOLDERS = 2**19, 1_000
+MAX_BROADCAST_COPIES = 2**21
 
 _CENSUS = "doc_id long, n_shingles long, fingerprint binary, repeated array<long>, holders array<long>"
 _PARCELS = "bucket int, first_id long, id_steps binary, payload binary"
@@ -36,12 +37,15 @@ _PARCELS = "bucket int, first_id long, id_steps binary, payload binary"
 class ShingleSets:
     """``members``: ``doc_id``, ``n_shingles`` and the ``fingerprint`` of the set, for every document.
 
-    ``shared``: ``doc_id`` and ``tokens``, for documents with shingles that another one has too. A token
+    ``classes``: the same for the smallest id with each set that isn't empty, and its number of ``copies``.
+
+    ``shared``: the classes with shingles that another document has too, and their ``tokens``. A token
     stands for one such shingle, and tokens ascend from rare to common. The shingles that are left out
     are the rarest of all, so they come before the first token.
     """
 
     members: DataFrame
+    classes: DataFrame
     shared: DataFrame
 
 
@@ -49,13 +53,19 @@ def shingle_sets(texts: DataFrame, width: int) -> ShingleSets:
     """The sets of ``width``-word shingles of ``doc_id`` and ``text``, in two scans and no shuffle of texts."""
     context = texts.sparkSession.sparkContext
     census = stored(map_texts(texts, partial(_census, width), _CENSUS), "shingle-census")
-    postings = census.agg(F.sum("n_shingles")).first()[0] or 0
+    members = census.select("doc_id", "n_shingles", "fingerprint")
+    equal = members.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
+    classes = stored(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
+    postings, n_members = members.agg(F.zeroifnull(F.sum("n_shingles")), F.count("*")).first()
+    # Copies only add postings that are dropped in the end. Skipping them isn't worth a shuffle of texts.
+    if n_members - classes.count() <= MAX_BROADCAST_COPIES:
+        texts = texts.join(F.broadcast(members.join(classes, "doc_id", "left_anti")), "doc_id", "left_anti")
     buckets = max(postings // POSTINGS_PER_BUCKET + 1, context.defaultParallelism)
     hot = context.broadcast(_hot_tokens(census, buckets))
     sent = map_batches(texts, partial(_send_postings, width, buckets, hot), _PARCELS)
     answered = map_groups(_by_bucket(sent), partial(_rank_bucket, buckets, hot), _PARCELS)
     shared = map_groups(_by_bucket(answered), _tokens_by_document, "doc_id long, tokens array<long>")
-    return ShingleSets(census.select("doc_id", "n_shingles", "fingerprint"), shared)
+    return ShingleSets(members, classes, shared.join(classes.drop("fingerprint"), "doc_id"))
 
 
 def _by_bucket(parcels: DataFrame) -> GroupedData:
