@@ -84,7 +84,8 @@ def mix_sources(
     block_size, seats = _house(sources, max_block_size)
     quotas = stored(_quotas(sources, block_size, seats, blocks_per_shard), "quotas")
     placed = _seeded_offsets(rows, F.col("size"), ["doc_id", "size"], rows.count(), seed).join(sources, "key")
-    excerpts = _cut(placed, block_size, max_repeats).join(_select_blocks(quotas, seats, seed), ["key", "block"])
+    blocks = _select_blocks(quotas, seats, seed)
+    excerpts = _cut(placed, block_size, max_repeats).join(blocks.hint("merge"), ["key", "block"])
     taken = excerpts.groupBy("row").agg(F.sum("length").alias("taken"))
     documents = rows.join(sources, "key").join(taken, "row", "left").fillna(0, "taken")
     return Mix(
@@ -151,7 +152,8 @@ def _select_blocks(quotas: DataFrame, n_seats: int, seed: int) -> DataFrame:
     seat = F.explode(F.sequence("before", F.col("before") + F.col("blocks") - 1))
     seats = quotas.select("key", "shard", seat.alias("offset"))
     drawn = _seeded_offsets(seats.select("key", F.col("offset").alias("block")), F.lit(1), ["block"], n_seats, seed)
-    return drawn.join(seats, ["key", "offset"]).select("key", "block", "shard")
+    # Spark would take the seats for as small as their quotas, and broadcast them.
+    return drawn.join(seats.hint("merge"), ["key", "offset"]).select("key", "block", "shard")
 
 
 def _seeded_offsets(rows: DataFrame, size: Column, identity: Sequence[str], n_rows: int, seed: int) -> DataFrame:
@@ -167,7 +169,7 @@ def _seeded_offsets(rows: DataFrame, size: Column, identity: Sequence[str], n_ro
     so_far = Window.partitionBy("key", "slice").orderBy(draw, *identity).rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumn("within", F.sum(size).over(so_far) - size)
     offset = (F.col("earlier") + F.col("within")).alias("offset")
-    return within.join(slices, ["key", "slice"]).select(*rows.columns, offset)
+    return within.join(slices.hint("merge"), ["key", "slice"]).select(*rows.columns, offset)
 
 
 def _cut(placed: DataFrame, block_size: int, max_repeats: int) -> DataFrame:
