@@ -3,11 +3,14 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from tests.llm.corpus import frame, with_clashing_columns
-from tests.support import records, supplied, tuples
-from threatlens.llm import packing, queries
+from tests.llm.corpus import documents, frame, prose, with_clashing_columns
+from tests.support import physical_plan, records, supplied, tuples
+from threatlens.llm import packing, queries, token_files
+from threatlens.llm.tokens import tokenizer_file
 
 LENGTHS = "doc_id long, n_tokens long"
 
@@ -60,6 +63,27 @@ def test_an_empty_table_and_impossible_costs(spark):
         packing.pack_sequences(frame(spark, [], LENGTHS), {})
 
 
+@pytest.mark.parametrize("n_texts", [0, 60])
+def test_filled_sequences_give_back_every_document(spark, tmp_path, n_texts):
+    pick, end_id, pad_id = random.Random(2), 2, 70_000
+    odd = [(1, None), (1, ""), (2, "twice"), (2, "twice"), (3, prose(pick, 5000))]
+    texts = [*odd, *((doc_id, prose(pick, pick.randrange(30))) for doc_id in range(55))][:n_texts]
+    token_files.write_token_files(documents(spark, texts), tmp_path, tokenizer_file(), end_id)
+    tokens = with_clashing_columns(token_files.read_token_files(spark, tmp_path))
+    sequences, found = packing.fill_sequences(tokens, pad_id, {16: 1.0, 64: 3.0}), []
+    for sequence in records(sequences):
+        ids, load = np.frombuffer(sequence["ids"], "<u4").tolist(), 0
+        for piece in sequence["pieces"]:
+            assert piece["offset"] == load
+            load += piece["n_tokens"]
+            found.append((piece["doc_id"], piece["start"], ids[piece["offset"] : load]))
+        assert ids[load:] == [pad_id] * (sequence["capacity"] - load)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    whole = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in texts]
+    assert sorted(found) == sorted((n, at, ids[at : at + 64]) for n, ids in whole for at in range(0, len(ids), 64))
+    assert "Broadcast" not in physical_plan(sequences)
+
+
 def test_query_places_every_token(spark):
     data = supplied("sf0.001")
     lengths = {(doc_id, 0): n_tokens for doc_id, _, n_tokens, _ in tuples(queries.bit_packed_tokens(spark, data))}

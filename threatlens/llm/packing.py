@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.tasks import Columns, map_groups, stored
@@ -17,6 +17,7 @@ from threatlens.llm.tasks import Columns, map_groups, stored
 # length, and attention's share, which grows with the square. Per token, 2,048 is the cheapest.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32_768 for length in (256, 512, 1024, 2048, 4096, 8192)}
 
+_ID_BYTES = 4
 _PLACEMENTS = "sequence_id long, capacity long, offset long, doc_id long, copy long, start long, n_tokens long"
 
 
@@ -50,6 +51,34 @@ def pack_sequences(
     return map_groups(groups, partial(_pack_group, dict(costs)), _PLACEMENTS)
 
 
+def fill_sequences(tokens: DataFrame, pad_id: int, costs: Mapping[int, float] = SEQUENCE_COSTS) -> DataFrame:
+    """The training sequences themselves, from the rows of :func:`~threatlens.llm.token_files.read_token_files`.
+
+    One row per ``sequence_id``: its ``ids`` as little-endian uint32, filled up to ``capacity`` with ``pad_id``,
+    and for the attention mask its ``pieces`` in order, each with ``offset``, ``doc_id``, ``start`` and ``n_tokens``.
+
+    Documents are told apart by their place in the files, so those that share an id keep their own
+    tokens. Long ones are cut before the shuffle. Other columns are ignored; an empty table stays empty.
+    """
+    tokens, longest = tokens.select(F.col("start").alias("place"), "doc_id", "n_tokens", "ids"), max(costs)
+    plan = pack_sequences(tokens.select(F.col("place").alias("doc_id"), "n_tokens"), costs)
+
+    def piece(start: Column) -> Column:
+        ids = F.substring("ids", (start * _ID_BYTES + 1).cast("int"), longest * _ID_BYTES)
+        return F.struct(start.alias("start"), ids.alias("ids"))
+
+    starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))
+    pieces = tokens.where("n_tokens > 0").select("place", "doc_id", F.inline(F.transform(starts, piece)))
+    # Spark would take the tokens for as small as the manifest of their files, and broadcast them.
+    placed = plan.withColumnRenamed("doc_id", "place").join(pieces.hint("merge"), ["place", "start"])
+    content = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)")
+    padded = F.rpad(content, (F.col("capacity") * _ID_BYTES).cast("int"), F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    return placed.groupBy("sequence_id", "capacity").agg(
+        padded.alias("ids"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "n_tokens"))).alias("pieces"),
+    )
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """The bin and offset of each of the descending ``lengths``, and the capacity of each bin.
 
