@@ -61,6 +61,25 @@ def test_features_by_hand():
     assert set(empty.values()) == {0}
 
 
+def test_evidence_grows_with_density_and_with_different_words_but_not_with_repetition():
+    texts = ["grumba Grumbo GRUMBO", "grumba " * 9, "grumba" + " x" * 399, "grumbi grumbu" + " x" * 398, "", None]
+    lexicon = count_entries(pa.array(texts), np.array([1, 1, 0, 0, 1, 0]))
+    weights = zip(lexicon.toxic, lexicon.clean, lexicon.heaviest_clean, strict=True)
+    evidence = dict(zip(lexicon.entries.to_pylist(), weights, strict=True))
+    assert evidence["grumb-"] == (2 + 1, 0.25 + 0.5, 0.5)
+    assert evidence["grumba"] == (1 + 1, 0.25, 0.25)
+    assert len(count_entries(pa.array(["", None]), np.ones(2)).entries) == 0
+
+
+def test_leaving_a_text_out_equals_counting_without_it():
+    pick, labels = random.Random(3), np.arange(12) % 2
+    texts = [f"{made_up(pick, toxic)} {prose(pick, pick.randrange(300))}" for toxic in labels]
+    together = text_features(pa.array(texts), count_entries(pa.array(texts), labels), labels)
+    for place, text in enumerate(texts):
+        others = count_entries(pa.array(texts[:place] + texts[place + 1 :]), np.delete(labels, place))
+        assert together[place].tolist() == text_features(pa.array([text]), others)[0].tolist()
+
+
 def test_an_example_does_not_vouch_for_its_own_words():
     texts, labels = pa.array(["rare words"] * 2), np.ones(2)
     lexicon, strongest = count_entries(texts, labels), FEATURES.index("strongest_entry")
@@ -93,6 +112,13 @@ def test_without_both_kinds_of_example_every_text_gets_the_base_rate(spark, labe
     assert tuples(toxicity.score_toxicity(rows, model)) == [(1, score), (2, score)]
 
 
+def test_examples_without_words_give_an_empty_lexicon(spark):
+    rows = documents(spark, {n: "-" * n for n in range(20)})
+    model = toxicity.train_toxicity_model(rows, frame(spark, [(n, n % 2) for n in range(20)], LABELS), n_trees=2)
+    assert len(model.lexicon.entries) == 0
+    assert all(0 <= score <= 1 for _, score in tuples(toxicity.score_toxicity(rows, model)))
+
+
 def test_query_is_accurate_and_calibrated_on_held_out_labels(spark):
     data = supplied("sf0.1")
     scored = queries.toxicity_scores(spark, data).join(queries.read_corpus_table(spark, data, "labels"), "doc_id")

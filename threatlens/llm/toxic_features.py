@@ -26,7 +26,9 @@ SECOND_PERSON = (
 # Signs that are written for letters to slip past filters, and the letters they stand for.
 STAND_INS, STOOD_FOR = b"013457@$!*", b"oieastasi*"
 STEM_LENGTHS = (4, 5)
-# An entry's strength is the toxic share of its texts, counted as if so many more clean ones held it.
+# A word speaks fully for a text's label if it comes once in so many words; a long text holds many by chance.
+TELLING_SPAN = 100
+# An entry's strength is the toxic share of its evidence, with so much clean evidence added.
 CLEAN_PRIOR = 1.5
 TIERS = (0.5, 0.7, 0.85, 0.95)
 NEARBY_WORDS = 5
@@ -59,11 +61,15 @@ _IS_STAND_IN = _marks(STAND_INS)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Words and stems (written ``stem-``), with the numbers of labelled ``texts`` and of ``toxic`` ones with each."""
+    """Words and stems (written ``stem-``), with the evidence that ``clean`` and ``toxic`` texts give for each.
+
+    ``heaviest_clean`` is the most that a single clean text gives.
+    """
 
     entries: pa.Array
-    texts: np.ndarray
+    clean: np.ndarray
     toxic: np.ndarray
+    heaviest_clean: np.ndarray
 
 
 class Words:
@@ -104,14 +110,38 @@ class Words:
         return np.add.reduceat(marks, self.text_bounds[:-1], dtype=np.int32)
 
 
-def count_entries(texts: pa.Array, toxic: np.ndarray) -> Lexicon:
+class Evidence:
+    """The ``weight`` with which a text, the ``owner``, speaks for each ``entry`` that it holds.
+
+    It is the entry's uses per :data:`TELLING_SPAN` words, but at most 1 for each different word under
+    it: a family of words counts for more than one word said again and again.
+    """
+
+    def __init__(self, words: Words):
+        entries, n_texts = pa.concat_arrays(words.entries()).dictionary_encode(), len(words.counts)
+        by_word = entries.indices.to_numpy().astype(np.int64).reshape(1 + len(STEM_LENGTHS), -1)
+        said = np.unique_all(by_word[0, words.which] * n_texts + words.owners)
+        held = np.unique_inverse(by_word[:, words.which[said.indices]] * n_texts + words.owners[said.indices])
+        self.entries, (self.entry, self.owner) = entries.dictionary, np.divmod(held.values, n_texts)
+        # The stems of a short word coincide, and count once.
+        once = np.diff(held.inverse_indices, axis=0, prepend=-1) != 0
+        forms, uses = (np.bincount(held.inverse_indices.ravel(), each.ravel()) for each in (once, once * said.counts))
+        # Sums of whole 1,024ths are exact, and so the same in any order.
+        self.weight = np.round(1024 * np.minimum(TELLING_SPAN * uses / words.counts[self.owner], forms)) / 1024
+        self._held, self._said = held.inverse_indices, said.inverse_indices
+
+    def weight_at(self, kind: int, places: np.ndarray) -> np.ndarray:
+        """For words by place, their text's weight for one kind of their :meth:`Words.entries`."""
+        return self.weight[self._held[kind, self._said[places]]]
+
+
+def count_entries(texts: pa.Array, labels: np.ndarray) -> Lexicon:
     """Every entry that these labelled texts hold."""
-    words = Words(texts)
-    entries = pa.concat_arrays(words.entries()).dictionary_encode()
-    by_word = entries.indices.to_numpy().astype(np.int64).reshape(1 + len(STEM_LENGTHS), -1)
-    entry, owner = np.divmod(sorted_set((by_word[:, words.which] * len(texts) + words.owners).ravel()), len(texts))
-    toxic_texts = np.bincount(entry[toxic[owner] > 0], minlength=len(entries.dictionary))
-    return Lexicon(entries.dictionary, np.bincount(entry), toxic_texts)
+    evidence = Evidence(Words(texts))
+    toxic = evidence.weight * labels[evidence.owner]
+    clean, heaviest = evidence.weight - toxic, np.zeros(len(evidence.entries))
+    np.maximum.at(heaviest, evidence.entry, clean)
+    return Lexicon(evidence.entries, np.bincount(evidence.entry, clean), np.bincount(evidence.entry, toxic), heaviest)
 
 
 def text_features(texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None = None) -> np.ndarray:
@@ -160,13 +190,15 @@ def _strengths(words: Words, lexicon: Lexicon, own_labels: np.ndarray | None) ->
     """For each word, the strength of the strongest entry that it falls under."""
     strengths = np.zeros(len(words.which))
     found = pc.index_in(pa.concat_arrays(words.entries()), lexicon.entries).fill_null(-1).to_numpy()
-    for entry_of in found.reshape(1 + len(STEM_LENGTHS), -1):
+    own = None if own_labels is None else Evidence(words)
+    for kind, entry_of in enumerate(found.reshape(1 + len(STEM_LENGTHS), -1)):
         places = np.flatnonzero((entry_of >= 0)[words.which])
         entries = entry_of[words.which[places]]
-        texts, toxic = lexicon.texts[entries], lexicon.toxic[entries]
-        if own_labels is not None:
-            texts, toxic = texts - 1, toxic - own_labels[words.owners[places]]
-        strengths[places] = np.maximum(strengths[places], toxic / (texts + CLEAN_PRIOR))
+        total, toxic = lexicon.clean[entries] + lexicon.toxic[entries], lexicon.toxic[entries]
+        if own is not None:
+            weights = own.weight_at(kind, places)
+            total, toxic = total - weights, toxic - weights * own_labels[words.owners[places]]
+        strengths[places] = np.maximum(strengths[places], toxic / (total + CLEAN_PRIOR))
     return strengths
 
 

@@ -27,6 +27,8 @@ from threatlens.sources.workspace import cached
 CALIBRATION_SHARE = 0.25
 EXAMPLES_PER_TASK = 10_000
 
+_LEXICON = "entries string, clean double, toxic double, heaviest_clean double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,7 +53,7 @@ def train_toxicity_model(
 
     Null labels, null ids and labels of absent documents are ignored. Equal texts count once, and
     where their labels disagree they are toxic. A quarter of the examples is kept from the trees,
-    to calibrate them.
+    to calibrate them. The lexicon is broadcast, and holds the ``max_lexicon_entries`` strongest.
     """
     examples = _examples(documents, labels, max_examples, seed)
     n_examples, base_rate = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
@@ -97,12 +99,12 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, seed:
 
 def _learn_lexicon(examples: DataFrame, max_entries: int) -> Lexicon:
     """The strongest entries among those that reach the lowest tier, if only with one text left out."""
-    counted = map_texts(examples, _count_entries, "entry string, texts long, toxic long").groupBy("entry")
-    counts = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    strength = F.col("toxic") / (F.col("texts") - 1 + CLEAN_PRIOR)
-    strong = counts.where((F.col("toxic") > 1) & (strength >= TIERS[0])).orderBy(strength.desc(), "entry")
-    table = strong.limit(max_entries).toArrow()
-    return Lexicon(table["entry"].combine_chunks(), table["texts"].to_numpy(), table["toxic"].to_numpy())
+    counted = map_texts(examples, _count_entries, _LEXICON)
+    sums = counted.groupBy("entries").agg(F.sum("clean"), F.sum("toxic"), F.max("heaviest_clean"))
+    strength = F.col("toxic") / (F.col("toxic") + F.col("clean") - F.col("heaviest_clean") + CLEAN_PRIOR)
+    strong = sums.toDF(*counted.columns).where(strength >= TIERS[0]).orderBy(strength.desc(), "entries")
+    entries, *evidence = strong.limit(max_entries).toArrow().columns
+    return Lexicon(entries.combine_chunks(), *(column.to_numpy() for column in evidence))
 
 
 def _calibrate(judged: DataFrame) -> IsotonicRegressionModel:
@@ -114,8 +116,7 @@ def _calibrate(judged: DataFrame) -> IsotonicRegressionModel:
 
 
 def _count_entries(rows: pa.RecordBatch) -> Columns:
-    counts = count_entries(rows["text"], rows["label"].to_numpy())
-    return {"entry": counts.entries, "texts": counts.texts, "toxic": counts.toxic}
+    return vars(count_entries(rows["text"], rows["label"].to_numpy()))
 
 
 def _features(lexicon: Broadcast, is_counted: bool, rows: pa.RecordBatch) -> Columns:
