@@ -24,6 +24,17 @@ def shared_targets(sizes, weights):
         targets, left = targets | full, left - sum(full.values())
 
 
+def seated_one_by_one(n_seats, weights, sizes, block_size):
+    """The blocks of each shard of 100 and each source."""
+    seats, quotas = Counter(), Counter()
+    for seat in range(n_seats):
+        offering = [source for source in weights if seats[source] * block_size < 3 * sizes[source]]
+        winner = max(offering, key=lambda source: Fraction(weights[source], 2 * seats[source] + 1))
+        seats[winner] += 1
+        quotas[seat // 100, winner] += 1
+    return quotas
+
+
 @pytest.fixture(scope="module")
 def sizes(spark):
     pick = random.Random(1)
@@ -39,12 +50,7 @@ def test_quotas_are_those_of_the_highest_quotients_and_blocks_fill_them(spark, s
     assert {row["source"]: row["target"] for row in documents} == pytest.approx(shared_targets(source_sizes, weights))
 
     quotas = {(shard, source): blocks for shard, source, blocks in tuples(mix.quotas)}
-    seats, expected = Counter(), Counter()
-    for seat in range(sum(quotas.values())):
-        offering = [source for source in weights if seats[source] * mix.block_size < 3 * source_sizes[source]]
-        winner = max(offering, key=lambda source: Fraction(weights[source], 2 * seats[source] + 1))
-        seats[winner] += 1
-        expected[seat // 100, winner] += 1
+    expected = seated_one_by_one(sum(quotas.values()), weights, source_sizes, mix.block_size)
     assert quotas == expected and mix.block_size > 1
 
     filled, taken, excerpts = Counter(), Counter(), tuples(mix.excerpts)
@@ -56,6 +62,17 @@ def test_quotas_are_those_of_the_highest_quotients_and_blocks_fill_them(spark, s
     assert all(row["taken"] == taken[row["doc_id"]] <= 3 * row["size"] for row in documents)
 
 
+def test_a_small_mix_of_vast_sources_fills_every_seat_without_listing_all_their_blocks(spark):
+    weights = {"a": 31, "b": 1, "c": 1, "d": 2, "e": 1, "tiny": 7}
+    sizes = dict.fromkeys(weights, 10**14) | {"tiny": 10}
+    rows = frame(spark, [(doc_id, *source) for doc_id, source in enumerate(sizes.items())], SIZES)
+    weighted = frame(spark, [(source, float(weight)) for source, weight in weights.items()], WEIGHTS)
+    mix = mixing.mix_sources(rows, weighted, budget=1e-10, blocks_per_shard=100)
+    quotas = {(shard, source): blocks for shard, source, blocks in tuples(mix.quotas)}
+    assert quotas == seated_one_by_one(50_000 // mix.block_size, weights, sizes, mix.block_size)
+    assert sum(row["taken"] for row in records(mix.documents)) == 50_000
+
+
 def test_the_seed_alone_decides_the_selection(spark, sizes):
     weights = frame(spark, [("hot", 1.0), ("b", 3.0)], WEIGHTS)
     first = tuples(mixing.mix_sources(sizes, weights, budget=0.3).excerpts)

@@ -82,7 +82,8 @@ def mix_sources(
     )
     sources = _with_targets(stored(sources, "sources"), budget)
     block_size, seats = _house(sources, max_block_size)
-    quotas = stored(_quotas(sources, block_size, seats, blocks_per_shard), "quotas")
+    sources = _with_offers(sources, block_size)
+    quotas = stored(_quotas(sources, seats, blocks_per_shard), "quotas")
     placed = _seeded_offsets(rows, F.col("size"), ["doc_id", "size"], rows.count(), seed).join(sources, "key")
     blocks = _select_blocks(quotas, seats, seed)
     excerpts = _cut(placed, block_size, max_repeats).join(blocks.hint("merge"), ["key", "block"])
@@ -133,11 +134,24 @@ def _house(sources: DataFrame, max_block_size: int) -> tuple[int, int]:
     return block_size, (full_seats or 0) + (2 * round(shared or 0) + block_size) // (2 * block_size)
 
 
-def _quotas(sources: DataFrame, block_size: int, seats: int, blocks_per_shard: int) -> DataFrame:
+def _with_offers(sources: DataFrame, block_size: int) -> DataFrame:
+    """Add how many blocks of its stream each source has ``offered``: all that could win a seat.
+
+    The house is full before the lightest source is a whole block above its target, and by then no
+    other is further above its own than in proportion to its weight. So the number of blocks follows
+    what the mix takes, however much more a source holds.
+    """
+    lightest = sources.where("target > 0").agg(F.min("weight")).first()[0] or 1.0
+    may_win = F.col("target") / block_size + F.col("weight") / lightest + 1
+    offered = F.ceil(F.least(may_win, F.col("limit") / block_size))
+    return sources.withColumn("offered", F.when(F.col("target") > 0, offered).otherwise(0))
+
+
+def _quotas(sources: DataFrame, seats: int, blocks_per_shard: int) -> DataFrame:
     """Per source and shard: its number of ``blocks``, and how many seats it has won ``before``."""
-    offered = F.ceil(F.col("limit") / block_size)
-    pages = sources.where("target > 0").select(
-        "key", "weight", "limit", F.explode(F.sequence(F.lit(0), offered - 1, F.lit(BLOCKS_PER_TARGET))).alias("page")
+    offered = F.col("offered")
+    pages = sources.where(offered > 0).select(
+        "key", "weight", offered, F.explode(F.sequence(F.lit(0), offered - 1, F.lit(BLOCKS_PER_TARGET))).alias("page")
     )
     seat = F.explode(F.sequence("page", F.least(F.col("page") + BLOCKS_PER_TARGET, offered) - 1))
     claims = pages.repartition("key", "page").select("key", "weight", seat.alias("seat"))
@@ -173,10 +187,11 @@ def _seeded_offsets(rows: DataFrame, size: Column, identity: Sequence[str], n_ro
 
 
 def _cut(placed: DataFrame, block_size: int, max_repeats: int) -> DataFrame:
-    """The part of each document in each block of its source's stream."""
+    """The part of each document in each offered block of its source's stream."""
     passes = placed.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
     passes = passes.withColumn("at", F.col("epoch") * F.col("source_size") + F.col("offset"))
-    blocks = F.expr(f"sequence(at div {block_size}, (at + size - 1) div {block_size})")
+    passes = passes.where(F.col("at") < F.col("offered") * block_size)
+    blocks = F.expr(f"sequence(at div {block_size}, least((at + size - 1) div {block_size}, offered - 1))")
     start = F.greatest(F.col("block") * block_size - F.col("at"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_size - F.col("at"), F.col("size"))
     return passes.withColumn("block", F.explode(blocks)).withColumns({"start": start, "length": end - start})
