@@ -10,6 +10,7 @@ from threatlens.operators import logs
 from threatlens.operators.log_quality import key_inventory
 from threatlens.operators.text_logs import normalize_text_logs
 from threatlens.plans.logs import audit_logs, ingest_log_files
+from threatlens.plans.quarantine import COPIES_PER_PAGE, set_aside
 from threatlens.queries.logs import normalize_text_logs as text_events
 from threatlens.sources.feed import FEED_HEADER, read_live_feed
 from threatlens.sources.text_files import read_json_logs
@@ -263,6 +264,27 @@ def test_quarantine_keeps_the_rejected_lines_with_their_reason(spark, tmp_path):
     assert tuples(held.select("line_id", "line", "reason")) == [(3, "[1]", "non_object"), (4, "{", "malformed")]
 
 
+def test_every_copy_of_a_much_repeated_line_reaches_the_quarantine(spark, tmp_path):
+    # A made-up cut line, whose copies wouldn't fit into one row.
+    line, copies = '{"cut' + "x" * 17_000, 2 * COPIES_PER_PAGE + 1
+    lines = spark.range(copies).selectExpr("'ids' AS source", "'malformed' AS status", f"'{line}' AS line")
+    counts = set_aside(lines, lines["status"] == "malformed", ["source"], ["line"], tmp_path / "held")
+    held = spark.read.parquet(str(tmp_path / "held"))
+    assert tuples(counts) == tuples(held.groupBy("source", "reason").count()) == [("ids", "malformed", copies)]
+    assert held.first()["line"] == line
+
+
+def test_a_failure_among_the_text_lines_appends_no_json_event_either(spark, tmp_path, monkeypatch):
+    def failing(lines, rules):
+        return logs.normalize_logs(lines, rules).filter("assert_true(source IS NULL, 'disk full') IS NULL")
+
+    monkeypatch.setattr("threatlens.plans.logs.normalize_text_logs", failing)
+    (tmp_path / "mixed.log").write_text('{"message":"ransom"}\nplain text\n')
+    with pytest.raises(Exception, match="disk full"):
+        ingest_log_files(spark, tmp_path / "mixed.log", tmp_path / "feed", with_text=True)
+    assert read_live_feed(spark, tmp_path / "feed").isEmpty()
+
+
 def test_log_files_are_appended_to_a_headed_feed(spark, tmp_path):
     log_file, feed = tmp_path / "sensor.json", tmp_path / "feed"
     log_file.write_bytes(b'{"message":"ransom \xff"}\r\n\n[1]\n{"cut\n')

@@ -23,15 +23,22 @@ LOG_WRITER = "logs"
 
 
 def ingest_logs(
-    lines: DataFrame, feed: LiveFeed, rules: logs.LogRules = logs.STANDARD_RULES, trace: PathLike | None = None
+    lines: DataFrame,
+    feed: LiveFeed,
+    rules: logs.LogRules = logs.STANDARD_RULES,
+    trace: PathLike | None = None,
+    with_text: bool = False,
 ) -> dict[str, int]:
-    """Normalize log lines and append the events to the feed. Returns how many lines had each status.
+    """Normalize log lines and append all their events to the feed, or none. Returns how many lines had each status.
 
     The feed has no ids. With ``trace``, a new table there keeps each event beside the id of its line.
+    ``with_text`` also makes events of plain-text lines, which the counts list as malformed JSON.
     """
     tally = Observation()
     parsed = logs.parse_log_lines(lines, rules.keys).observe(tally, *status_counts())
     events = logs.normalize_parsed(parsed, rules)
+    if with_text:
+        events = events.union(normalize_text_logs(lines, rules))
     feed.append(events if trace is None else store(events, trace), LOG_WRITER)
     counts = observed(tally)
     log.info("appended to %s: %s", feed.root.path, counts)
@@ -46,15 +53,9 @@ def ingest_log_files(
     rules: logs.LogRules = logs.STANDARD_RULES,
     with_text: bool = False,
 ) -> dict[str, int]:
-    """:func:`ingest_logs` from log files, tagged with ``source`` or else 'custom'.
-
-    ``with_text`` also appends the events of plain-text lines, which the counts list as malformed JSON.
-    """
+    """:func:`ingest_logs` from log files, tagged with ``source`` or else 'custom'."""
     lines, feed = read_log_lines(spark, input_path, source), LiveFeed(spark, feed_path)
-    counts = ingest_logs(lines, feed, rules)
-    if with_text:
-        feed.append(normalize_text_logs(lines, rules), LOG_WRITER)
-    return counts
+    return ingest_logs(lines, feed, rules, with_text=with_text)
 
 
 def audit_logs(lines: DataFrame, quarantine: PathLike) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from threatlens.sources.locations import PathLike
 from threatlens.sources.workspace import materialize, store
 
+# A broken sensor may send one line billions of times, so equal lines are written out again page by page.
+COPIES_PER_PAGE = 2**16
+
 
 def set_aside(
     lines: DataFrame, rejected: Column, origin: Sequence[str], evidence: Sequence[str], quarantine: PathLike
@@ -22,6 +25,7 @@ def set_aside(
     kept = F.when(rejected, F.struct(*evidence)).alias("evidence")
     ledger = materialize(lines.groupBy(*origin, "status", kept).count(), "line-ledger")
     held = ledger.filter(F.col("evidence").isNotNull())
-    each_copy = F.inline(F.array_repeat("evidence", F.col("count").cast("int")))
-    store(held.select(*origin, each_copy, F.col("status").alias("reason")), quarantine)
+    pages = held.withColumn("left", F.explode(F.sequence("count", F.lit(1), F.lit(-COPIES_PER_PAGE))))
+    copies = pages.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(COPIES_PER_PAGE)))))
+    store(copies.select(*origin, "evidence.*", F.col("status").alias("reason")), quarantine)
     return ledger.drop("evidence")
