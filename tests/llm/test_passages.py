@@ -72,6 +72,22 @@ def test_planted_passages_are_cut_and_all_else_stays(spark, setting, monkeypatch
     assert dict(tuples(cleaned.select("doc_id", "text"))) == texts | {2: f"  {head}\n{tail}\n", 4: "own ", 9: "own"}
 
 
+def with_edits(words, places):
+    """A copy with some words changed, made up for the test."""
+    return [f"not-{word}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_one_shared_seed_is_enough_to_find_an_edited_copy(spark, monkeypatch):
+    monkeypatch.setattr(passages, "TEXT_BYTES_PER_BUCKET", 10_000, raising=False)
+    pick, texts, expected = random.Random(6), {}, []
+    one_seed = [4, 9, 14, 19, *range(28, 54, 5)]
+    for size, places in [(51, [7, 43]), (60, [30, 38, 46, 54]), (60, range(5, 60, 10)), (58, one_seed)] * 10:
+        source, source_id = fresh_words(pick, size), len(texts)
+        texts |= {source_id: " ".join(source), source_id + 1: " ".join(with_edits(source, places))}
+        expected.append((source_id + 1, 0, size, source_id, 0, pytest.approx(1 - len(places) / size)))
+    assert sorted(tuples(passages.find_passages(documents(spark, texts)).drop("text_hash"))) == expected
+
+
 def chain_score(chain, gap_cost):
     gaps = sum(x - (px + n) + y - (py + n) for (px, py, n), (x, y, _) in zip(chain, chain[1:], strict=False))
     return sum(n for _, _, n in chain) - gap_cost * gaps

@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import accumulate
 from typing import NamedTuple
 
 Fragment = tuple[int, int, int]
@@ -20,7 +21,7 @@ class PassageRules:
     """What counts as a repeated passage, and how it is searched for.
 
     A passage has ``min_words`` or more, and its matching words make up ``min_identity`` of its
-    matches and edits. Any exact run of ``2 * seed_words - 1`` words holds a seed. A chain gains 1 per
+    matches and edits. Any exact run of ``seed_words`` words is a seed. A chain gains 1 per
     matched word, loses ``gap_cost`` per word skipped in either text, and skips at most ``max_gap`` at once.
     """
 
@@ -125,6 +126,9 @@ def align_chain(target: Sequence, source: Sequence, chain: Iterable[Fragment], r
         return []
     reach = rules.min_words
     blocks, x_done, y_done = [], max(runs[0][0] - reach, 0), max(runs[0][1] - reach, 0)
+    first, last = min(x for x, _, _ in runs), max(x + n for x, _, n in runs)
+    if not _has_enough_words(target[max(first - reach, 0) : last + reach], set(source), rules):
+        return []
     for x, y, n in runs:
         overlap = max(x_done - x, y_done - y, 0)
         if overlap < n:
@@ -136,6 +140,12 @@ def align_chain(target: Sequence, source: Sequence, chain: Iterable[Fragment], r
     return [passage for passage in found if passage.end - passage.start >= rules.min_words]
 
 
+def _has_enough_words(target: Sequence, known: set, rules: PassageRules) -> bool:
+    """Whether some stretch would be a passage if all its ``known`` words matched. No alignment can do better."""
+    sums = [0, *accumulate((word in known) - rules.min_identity + 1e-9 for word in target)]
+    return any(high >= low for high, low in zip(sums[rules.min_words :], accumulate(sums, min), strict=False))
+
+
 def _exact_runs(target: Sequence, source: Sequence, chain: Iterable[Fragment]) -> list[Fragment]:
     """Check each fragment on the words themselves and extend it both ways as far as they agree."""
     runs, reached = [], {}

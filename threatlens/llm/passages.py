@@ -1,6 +1,6 @@
 """Substring deduplication: finding and removing passages that an earlier document has too, exactly or nearly.
 
-1. Seeds are the minimizers among each text's k-mers of words, with A-Z lowered.
+1. Seeds are all k-mers of each text's words, with A-Z lowered.
 2. Every seed is joined to its first occurrence in the corpus, so a seed that a million documents
    share makes a million matches, not their square.
 3. A document's matches with one source are chained in order, with gap costs, through a Fenwick tree.
@@ -16,26 +16,37 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.arrays import bounds_of, ranges, run_starts
+from threatlens.llm.arrays import binary_cells, bounds_of, cell_bytes, flat, ranges, run_starts
 from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, merge_spans
-from threatlens.llm.tasks import Columns, beside_texts, is_small, map_batches, map_texts, one_text_per_id, stored
+from threatlens.llm.tasks import (
+    Columns,
+    beside_texts,
+    is_small,
+    map_batches,
+    map_groups,
+    map_texts,
+    one_text_per_id,
+    stored,
+)
 from threatlens.llm.words import SPACE, WORD, window_hashes, word_hashes, words
 from threatlens.operators.shaping import evaluate_once
 
 CHAINS_PER_SOURCE_ROW = 256
+TEXT_BYTES_PER_BUCKET = 2**21
 
-_SEEDS = "doc_id long, start int, length int, seed long"
+_SEED_TYPES = {"doc_id": np.int64, "start": np.int32, "length": np.int32, "seed": np.int64}
+_CELLS = "bucket long, doc_id binary, start binary, length binary, seed binary"
+_MATCHES = "doc_id long, start int, length int, source_id long, source_start int, is_first boolean"
 _CHAINS = (
     "doc_id long, stretches array<array<int>>, "
     "chains array<struct<source_id: long, excerpt_start: int, excerpt_words: int, fragments: array<array<int>>>>"
@@ -55,14 +66,8 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     ``text_hash`` tells which text the positions refer to.
     """
     texts = one_text_per_id(documents)
-    seeds = map_texts(texts, partial(_minimizers, rules.seed_words), _SEEDS)
-    # A first occurrence matters only if its seed overlaps itself somewhere, for that may match it at a shift.
-    informative = f"doc_id != source_id OR start != source_start OR longest > {rules.seed_words}"
-    matches = seeds.join(_first_occurrences(seeds), "seed").where(informative)
-    by_document = matches.groupBy("doc_id").agg(
-        F.flatten(F.collect_list(F.array("start", "length", "source_id", "source_start"))).alias("matches")
-    )
-    chained = stored(map_batches(by_document, partial(_chain_documents, rules), _CHAINS), "chains")
+    matches = _first_matches(texts, rules.seed_words)
+    chained = stored(map_batches(matches, partial(_chain_documents, rules), _CHAINS), "chains")
     involved = chained.select(F.explode(F.array_union(F.array("doc_id"), "chains.source_id")).alias("doc_id"))
     if is_small(involved):
         texts = texts.join(F.broadcast(involved), "doc_id", "left_semi")
@@ -110,14 +115,56 @@ def _without(text: Column, passages: Column) -> Column:
     return F.concat_ws("", F.regexp_extract(text, f"^{SPACE}*", 0), F.transform(F.array(spaced_words), rest)[0])
 
 
-def _minimizers(k: int, rows: pa.RecordBatch) -> Columns:
-    """Of every ``k`` consecutive k-mers of a text, the one with the smallest hash."""
+def _first_matches(texts: DataFrame, k: int) -> DataFrame:
+    """Each document's ``matches``: the k-mers that it shares with another, and their first occurrences.
+
+    There is a k-mer for every word, so they travel packed by hash bucket, and only shared ones become rows.
+    """
+    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
+    cells = map_texts(texts, partial(_seed_cells, k, buckets), _CELLS)
+    return _by_document(map_groups(cells.groupBy("bucket"), partial(_match_bucket, k), _MATCHES))
+
+
+def _by_document(matches: DataFrame) -> DataFrame:
+    numbers = F.array(*[F.col(name).cast("long") for name in matches.drop("doc_id").columns])
+    return matches.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list(numbers)).alias("matches"))
+
+
+def _seed_cells(k: int, buckets: int, rows: pa.RecordBatch) -> Columns:
+    """All k-mers of these texts, as one row of packed columns for each range of hashes."""
     hashes, bounds = word_hashes(rows["text"])
-    kmers = window_hashes(hashes, k)
-    windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - 2 * k + 2, 0))
-    chosen = windows + sliding_window_view(kmers, k).argmin(axis=1)[windows] if len(windows) else windows
-    owners, seeds = _seeds_at(chosen[run_starts(chosen)], kmers, bounds, k)
-    return {"doc_id": rows["doc_id"].take(owners), **seeds}
+    kmers, places = window_hashes(hashes, k), ranges(bounds[:-1], np.maximum(np.diff(bounds) - k + 1, 0))
+    owners, seeds = _seeds_at(places[np.argsort(kmers[places], kind="stable")], kmers, bounds, k)
+    seeds["doc_id"] = rows["doc_id"].to_numpy()[owners]
+    bucket = (seeds["seed"].view(np.uint64) >> 32) * np.uint64(buckets) >> 32
+    # In the order of the texts, ids repeat and compress well.
+    order, firsts = np.lexsort((owners, bucket)), np.flatnonzero(run_starts(bucket))
+    cells = {name: binary_cells(seeds[name][order], np.append(firsts, len(order))) for name in _SEED_TYPES}
+    return {"bucket": bucket[firsts].astype(np.int64), **cells}
+
+
+def _match_bucket(k: int, cells: pa.Table) -> Columns:
+    columns = [cell_bytes(cells[name].combine_chunks())[0].view(kind) for name, kind in _SEED_TYPES.items()]
+    doc_id, start, _, seed = columns
+    order = np.argsort(seed)
+    is_new = run_starts(seed[order])
+    order = order[~(is_new & np.roll(is_new, -1))]
+    order = order[np.lexsort((start[order], doc_id[order], seed[order]))]
+    doc_id, start, length, seed = (column[order] for column in columns)
+    firsts = np.flatnonzero(run_starts(seed))
+    counts = np.diff(firsts, append=len(seed))
+    first, count, longest = (np.repeat(each, counts) for each in (firsts, counts, np.maximum.reduceat(length, firsts)))
+    matches = {
+        "doc_id": doc_id,
+        "start": start,
+        "length": length,
+        "source_id": doc_id[first],
+        "source_start": start[first],
+        # A seed that overlaps itself somewhere may match its first occurrence at a shift.
+        "is_first": run_starts(seed) & (longest == k),
+    }
+    is_shared = doc_id[first] < doc_id[first + count - 1]
+    return {name: column[is_shared] for name, column in matches.items()}
 
 
 def _seeds_at(places: np.ndarray, kmers: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, Columns]:
@@ -142,33 +189,42 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     return stored(firsts.where("source_id < last_id").drop("last_id"), "shared-seeds")
 
 
+def _match_runs(k: int, batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[int]]]]:
+    """Each document's matches in order. Those that go on word by word are joined; the words matched come last."""
+    numbers, bounds = flat(batch["matches"])
+    width = _MATCHES.count(",")
+    matches, owners = numbers.reshape(-1, width), np.repeat(np.arange(len(batch)), np.diff(bounds) // width)
+    matches = matches[np.lexsort((matches[:, 0], owners))]
+    start, length, source_id, source_start, *flags = matches.T
+    steps = np.arange(len(matches))
+    steady = (owners, start - steps, length, source_id, source_start - steps, *flags)
+    firsts = np.flatnonzero(np.logical_or.reduce([length > k, *map(run_starts, steady)]))
+    further = np.diff(firsts, append=len(matches)) - 1
+    runs = np.column_stack([matches[firsts], k + further])
+    runs[:, 1] += further
+    edges = pairwise(np.searchsorted(owners[firsts], np.arange(len(batch) + 1)))
+    return zip(batch["doc_id"].to_pylist(), (runs[first:last].tolist() for first, last in edges), strict=True)
+
+
 def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         found = {"doc_id": [], "stretches": [], "chains": []}
-        for doc_id, numbers in zip(batch["doc_id"].to_pylist(), batch["matches"], strict=True):
-            matches = sorted(numbers.values.to_numpy().reshape(-1, 4).tolist())
-            stretches, chains = _chain_document(doc_id, matches, rules)
-            if stretches or chains:
-                for column, value in zip(found.values(), (doc_id, stretches, chains), strict=True):
+        for doc_id, matches in _match_runs(rules.seed_words, batch):
+            parts = _chain_document(doc_id, matches, rules)
+            if any(parts):
+                for column, value in zip(found.values(), (doc_id, *parts), strict=True):
                     column.append(value)
         yield found
 
 
-def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules) -> tuple[list, list]:
-    """The stretches that shared seeds cover without a break, and the chains that may be part of a passage."""
-    k, reach = rules.seed_words, rules.min_words
-
-    def long_enough(spans: list[list[int]]) -> list[list[int]]:
-        """A repeat can reach ``k - 1`` words beyond its outermost seeds."""
-        widened = ([max(start - k + 1, 0), end + k - 1] for start, end in spans)
-        return [[start, end] for start, end in widened if end - start >= rules.min_words]
-
-    covered = merge_spans((start, start + length) for start, length, _, _ in matches)
-    edges = [edge for span in merge_spans(long_enough(merge_spans(covered, rules.max_gap))) for edge in span]
+def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules) -> tuple[list, ...]:
+    """The stretches of ``min_words`` that shared seeds cover without a break, and the chains of all matches."""
+    reach = rules.min_words
+    covered = merge_spans((start, start + length) for start, length, _, _, is_first, *_ in matches if not is_first)
     diagonals, fragments = defaultdict(list), defaultdict(list)
-    for start, _, source_id, source_start in matches:
-        if source_id != doc_id and bisect_right(edges, start) % 2:
-            diagonals[source_id, source_start - start].append((start, start + k))
+    for start, _, source_id, source_start, *_, matched in matches:
+        if source_id != doc_id:
+            diagonals[source_id, source_start - start].append((start, start + matched))
     for (source_id, shift), spans in diagonals.items():
         fragments[source_id] += [(start, start + shift, end - start) for start, end in merge_spans(spans)]
     chains = []
@@ -176,7 +232,7 @@ def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules)
         for chain in collinear_chains(own, rules):
             first, last = max(chain[0][1] - reach, 0), chain[-1][1] + chain[-1][2] + reach
             chains.append((source_id, first, last - first, [[x, y - first, n] for x, y, n in chain]))
-    return long_enough(covered), chains
+    return [[start, end] for start, end in covered if end - start >= rules.min_words], chains
 
 
 def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
