@@ -6,8 +6,8 @@ import pytest
 
 from tests.llm.corpus import documents, fresh_words, with_clashing_columns
 from tests.support import records, supplied, tuples
-from threatlens.llm import passages, queries, tasks
-from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains
+from threatlens.llm import contexts, passages, queries, tasks
+from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, possible_spans
 
 
 def repeated_words(texts, width):
@@ -88,6 +88,41 @@ def test_one_shared_seed_is_enough_to_find_an_edited_copy(spark, monkeypatch):
     assert sorted(tuples(passages.find_passages(documents(spark, texts)).drop("text_hash"))) == expected
 
 
+def test_an_edited_copy_finds_its_source_behind_earlier_pieces(spark, monkeypatch):
+    monkeypatch.setattr(contexts, "SEEDS_PER_TILE_SIDE", 4)
+    pick, texts, expected = random.Random(7), {}, []
+    for size, places, padding in [(60, [30], 0), (60, [30], 40), (51, [7, 43], 40), (60, range(12, 56, 6), 40)]:
+        whole, source_id = fresh_words(pick, size), len(texts) + 6
+        for part in [*[whole[:49], whole[11:], whole[5:54]] * 2, whole, with_edits(whole, places)]:
+            texts[len(texts)] = " ".join(fresh_words(pick, padding) + part + fresh_words(pick, padding))
+        identity = pytest.approx(1 - len(places) / size)
+        expected.append((source_id + 1, padding, padding + size, source_id, padding, identity))
+    short = fresh_words(pick, 44)
+    longer = [*short[:14], *fresh_words(pick, 3), *short[14:30], *fresh_words(pick, 3), *short[30:]]
+    texts |= {100 + place: " ".join(part) for place, part in enumerate([short[:30], short[14:], short, longer])}
+    expected.append((103, 0, 50, 102, 0, pytest.approx(44 / 50)))
+    assert sorted(tuples(passages.find_passages(documents(spark, texts)).drop("text_hash"))) == expected
+
+
+@pytest.mark.parametrize("min_identity", [0.5, 0.7, 0.8, 0.95])
+def test_possible_spans_hold_every_aligned_passage(min_identity):
+    pick, rules, count = random.Random(8), PassageRules(min_identity=min_identity), 0
+    k = rules.anchor_words
+    for _ in range(300):
+        source = fresh_words(pick, 150)
+        target, weights = [], [3 * min_identity, *[1 - min_identity] * 3]
+        for word in source:
+            target += pick.choices([[word], [], ["edit"], [word, "edit"]], weights)[0]
+        places = {tuple(source[y : y + k]): y for y in range(len(source) - k + 1)}
+        chain = [(x, places[run], k) for x in range(len(target)) if (run := tuple(target[x : x + k])) in places]
+        spans = possible_spans([(x, x + k) for x, _, _ in chain], rules.min_words, rules)
+        for passage in align_chain(target, source, chain, rules):
+            assert any(start <= passage.start and passage.end <= end for start, end in spans)
+            count += 1
+    assert count > 50
+    assert possible_spans([(0, 4), (40, 70), (110, 114)], 50, PassageRules()) == []
+
+
 def chain_score(chain, gap_cost):
     gaps = sum(x - (px + n) + y - (py + n) for (px, py, n), (x, y, _) in zip(chain, chain[1:], strict=False))
     return sum(n for _, _, n in chain) - gap_cost * gaps

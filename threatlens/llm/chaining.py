@@ -10,7 +10,8 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from math import ceil, inf
 from typing import NamedTuple
 
 Fragment = tuple[int, int, int]
@@ -35,6 +36,16 @@ class PassageRules:
         if not 0 < 2 * self.seed_words - 1 <= self.min_words or not 0 < self.min_identity < 1:
             raise ValueError("min_words must be at least 2 * seed_words - 1, and min_identity between 0 and 1")
 
+    @property
+    def edit_cost(self) -> float:
+        """The matching words that ``min_identity`` demands for one edit."""
+        return self.min_identity / (1 - self.min_identity) - 1e-9
+
+    @property
+    def anchor_words(self) -> int:
+        """Every passage begins and ends with an exact run of at least so many words."""
+        return min(max(ceil(self.edit_cost), 1), self.seed_words)
+
 
 class Passage(NamedTuple):
     start: int
@@ -73,6 +84,28 @@ def merge_spans(spans: Iterable[tuple[int, int]], gap: int = 0) -> list[list[int
     return merged
 
 
+def possible_spans(anchors: Iterable[tuple[int, int]], least: int, rules: PassageRules) -> list[list[int]]:
+    """The spans of ``least`` words or more that can hold a passage, given all shared runs of ``anchor_words``.
+
+    At best, all words of these ascending runs match, and between them only the first word and then one in
+    ``anchor_words`` is an edit. A passage crosses a gap only if the words on either side can pay for that.
+    """
+    spans, penalty = merge_spans(anchors), min(rules.edit_cost, rules.anchor_words)
+    per_word = (penalty + 1) / rules.anchor_words - 1
+    costs = [penalty + per_word * (start - end - 1) for (_, end), (start, _) in pairwise(spans)]
+    ahead = [end - start for start, end in spans]
+    for index in reversed(range(len(costs))):
+        ahead[index] += max(ahead[index + 1] - costs[index], 0)
+    joined, behind = [], 0
+    for (start, end), cost, best in zip(spans, [inf, *costs], ahead, strict=False):
+        if min(behind, best) >= cost:
+            joined[-1][1] = end
+        else:
+            joined.append([start, end])
+        behind = max(behind - cost, 0) + end - start
+    return [[start, end] for start, end in joined if end - start >= least]
+
+
 def collinear_chains(fragments: Iterable[Fragment], rules: PassageRules) -> list[list[Fragment]]:
     """Divide fragments into chains that ascend in both texts, taking the best-scoring chain first."""
     fragments = sorted(fragments)
@@ -136,7 +169,7 @@ def align_chain(target: Sequence, source: Sequence, chain: Iterable[Fragment], r
             blocks.append((x + overlap, y + overlap, n - overlap))
             x_done, y_done = x + n, y + n
     blocks += _matching_blocks(target, source, x_done, x_done + reach, y_done, y_done + reach)
-    found = [*(Passage(x, x + n, y, 1.0) for x, y, n in runs), *_good_stretches(blocks, rules.min_identity)]
+    found = [*(Passage(x, x + n, y, 1.0) for x, y, n in runs), *_good_stretches(blocks, rules.edit_cost)]
     return [passage for passage in found if passage.end - passage.start >= rules.min_words]
 
 
@@ -170,13 +203,12 @@ def _matching_blocks(target: Sequence, source: Sequence, x: int, x_end: int, y:
     return [(x + i, y + j, n) for i, j, n in blocks if n]
 
 
-def _good_stretches(blocks: list[Fragment], min_identity: float) -> Iterator[Passage]:
+def _good_stretches(blocks: list[Fragment], penalty: float) -> Iterator[Passage]:
     """The maximal-scoring stretches of an alignment (Ruzzo and Tompa, 1999).
 
     An edit costs as many matches as ``min_identity`` demands for it, so a stretch holds together
     only if each of its beginnings and endings is at least that similar.
     """
-    penalty = min_identity / (1 - min_identity) - 1e-9
     stretches, matches, edits = [], 0, 0
     x_done, y_done, _ = blocks[0]
     for x, y, n in blocks:

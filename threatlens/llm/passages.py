@@ -7,6 +7,9 @@
 4. Each chain is aligned with an excerpt of its source, which gives the passage and its identity.
 5. Seeds can belong to sources that hold only pieces of a passage. Such stretches are joined once
    more, by all their windows of ``min_words``. So no exact repeat of that length is missed.
+6. Shared seeds that still lie outside the passages are joined to all their earlier occurrences, and
+   these matches are chained and aligned too. Only places where no passage is possible are left out,
+   such as a common line amid unrelated text.
 
 Earlier means a smaller ``doc_id``; repetition within one document is left to the quality rules.
 Null and empty texts have no passages, and long ones are read whole. Rows without ``doc_id`` take no
@@ -16,6 +19,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -27,7 +31,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.llm.arrays import binary_cells, bounds_of, cell_bytes, flat, ranges, run_starts
-from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, merge_spans
+from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, merge_spans, possible_spans
+from threatlens.llm.contexts import candidate_pairs
 from threatlens.llm.tasks import (
     Columns,
     beside_texts,
@@ -46,11 +51,14 @@ TEXT_BYTES_PER_BUCKET = 2**21
 
 _SEED_TYPES = {"doc_id": np.int64, "start": np.int32, "length": np.int32, "seed": np.int64}
 _CELLS = "bucket long, doc_id binary, start binary, length binary, seed binary"
-_MATCHES = "doc_id long, start int, length int, source_id long, source_start int, is_first boolean"
+_MATCHES = "doc_id long, start int, length int, source_id long, source_start int, is_first boolean, is_common boolean"
+_MATCH_COLUMNS = [field.split()[0] for field in _MATCHES.split(",")]
 _CHAINS = (
-    "doc_id long, stretches array<array<int>>, "
+    "doc_id long, stretches array<array<int>>, regions array<array<int>>, "
     "chains array<struct<source_id: long, excerpt_start: int, excerpt_words: int, fragments: array<array<int>>>>"
 )
+_REGIONS = "doc_id long, regions array<array<int>>, targets array<array<int>>"
+_SEEDS = "doc_id long, start int, length int, seed long, is_open boolean"
 _ALIGNED = (
     "doc_id long, text_hash long, "
     "passages array<struct<start: int, end: int, source_start: int, identity: double, source_id: long>>, "
@@ -68,17 +76,17 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     texts = one_text_per_id(documents)
     matches = _first_matches(texts, rules.seed_words)
     chained = stored(map_batches(matches, partial(_chain_documents, rules), _CHAINS), "chains")
-    involved = chained.select(F.explode(F.array_union(F.array("doc_id"), "chains.source_id")).alias("doc_id"))
-    if is_small(involved):
-        texts = texts.join(F.broadcast(involved), "doc_id", "left_semi")
-    work = chained.drop("chains").join(_excerpts(chained, texts), "doc_id", "left").join(texts, "doc_id")
-    work = work.withColumn("text_hash", F.xxhash64("text"))
-    aligned = stored(map_texts(work, partial(_align_documents, rules), _ALIGNED), "alignments")
+    aligned = _alignments(chained, texts, rules)
 
     windows, pieces = (aligned.select("doc_id", "text_hash", F.inline(name)) for name in ("windows", "passages"))
     missed = windows.where("NOT is_found").join(_first_occurrences(windows), "seed").where("source_id < doc_id")
     exact = missed.withColumns({"end": F.col("start") + F.col("length"), "identity": F.lit(1.0)})
-    return _join_touching(pieces.union(exact.select(*pieces.columns)))
+    found = stored(pieces.union(exact.select(*pieces.columns)), "passages")
+
+    matches = _further_matches(texts, chained, found, rules)
+    chained = stored(map_batches(matches, partial(_chain_documents, rules), _CHAINS), "further-chains")
+    aligned = _alignments(chained.withColumn("stretches", F.slice("stretches", 1, 0)), texts, rules)
+    return _join_touching(found.union(aligned.select("doc_id", "text_hash", F.inline("passages"))))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -125,17 +133,76 @@ def _first_matches(texts: DataFrame, k: int) -> DataFrame:
     return _by_document(map_groups(cells.groupBy("bucket"), partial(_match_bucket, k), _MATCHES))
 
 
+def _further_matches(texts: DataFrame, chained: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each document's ``matches`` of the seeds that no passage ``found`` explains, with all earlier occurrences.
+
+    Their number grows with the square of a seed's holders. So the regions around common seeds are first
+    narrowed to where enough short runs are shared for a passage, and the holders to the pairs whose
+    contexts agree enough. Both tests are upper bounds on an alignment, so they lose no passage.
+    """
+    crowded = chained.where("size(regions) > 0").select("doc_id", "regions")
+    shared_runs = _first_matches(texts.join(beside_texts(crowded, "regions"), "doc_id"), rules.anchor_words)
+    possible = map_batches(shared_runs, partial(_narrow_regions, rules), _REGIONS)
+    cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
+    work = texts.join(beside_texts(possible.join(cuts, "doc_id", "left"), "narrow-regions"), "doc_id")
+    seeds = stored(map_texts(work, partial(_region_seeds, rules.seed_words), _SEEDS), "region-seeds")
+    sources = seeds.select("seed", F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
+    asked = candidate_pairs(seeds, texts, rules).join(seeds.where("is_open").hint("merge"), "doc_id")
+    matches = asked.join(sources.hint("merge"), ["source_id", "seed"])
+    return _by_document(matches.withColumns({"is_first": F.lit(False), "is_common": F.lit(False)}))
+
+
+def _narrow_regions(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ``regions`` that may hold a passage or its source, and the ``targets`` that may hold a passage."""
+    for batch in batches:
+        found = {"doc_id": [], "regions": [], "targets": []}
+        for doc_id, matches in _match_runs(rules.anchor_words, batch):
+            shared = ((start, start + length) for start, length, *_ in matches)
+            repeated = ((start, start + length) for start, length, source_id, *_ in matches if source_id < doc_id)
+            # A source lacks the words that its copy has put in.
+            if regions := possible_spans(shared, int(rules.min_words * rules.min_identity), rules):
+                found["doc_id"].append(doc_id)
+                found["regions"].append(regions)
+                found["targets"].append(possible_spans(repeated, rules.min_words, rules))
+        yield found
+
+
+def _region_seeds(k: int, rows: pa.RecordBatch) -> Columns:
+    """The seeds of the ``regions``. One ``is_open`` if it has a word in the ``targets`` that the ``cuts`` lack."""
+    owners, seeds, bounds = _all_seeds(k, rows)
+    firsts = bounds[owners] + seeds["start"]
+    ends = firsts + seeds["length"]
+    open_before = bounds_of(_within(rows["targets"], bounds) & ~_within(rows["cuts"], bounds))
+    return {**seeds, "is_open": open_before[ends] > open_before[firsts]}
+
+
+def _within(spans: pa.Array, bounds: np.ndarray, k: int = 1) -> np.ndarray:
+    """Marks the words that begin a k-mer within one of their text's spans."""
+    marks = np.zeros(bounds[-1], bool)
+    for (first, last), own in zip(pairwise(bounds), spans.to_pylist(), strict=True):
+        for start, end in own or []:
+            marks[first:last][start : max(end - k + 1, 0)] = True
+    return marks
+
+
+def _all_seeds(k: int, rows: pa.RecordBatch) -> tuple[np.ndarray, Columns, np.ndarray]:
+    """The k-mers of the texts, or of their ``regions`` if given, by hash: rows, seeds, and the bounds of the words."""
+    hashes, bounds = word_hashes(rows["text"])
+    kmers, places = window_hashes(hashes, k), ranges(bounds[:-1], np.maximum(np.diff(bounds) - k + 1, 0))
+    if "regions" in rows.column_names:
+        places = places[_within(rows["regions"], bounds, k)[places]]
+    owners, seeds = _seeds_at(places[np.argsort(kmers[places], kind="stable")], kmers, bounds, k)
+    return owners, {"doc_id": rows["doc_id"].to_numpy()[owners], **seeds}, bounds
+
+
 def _by_document(matches: DataFrame) -> DataFrame:
-    numbers = F.array(*[F.col(name).cast("long") for name in matches.drop("doc_id").columns])
+    numbers = F.array(*[F.col(name).cast("long") for name in _MATCH_COLUMNS[1:]])
     return matches.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list(numbers)).alias("matches"))
 
 
 def _seed_cells(k: int, buckets: int, rows: pa.RecordBatch) -> Columns:
     """All k-mers of these texts, as one row of packed columns for each range of hashes."""
-    hashes, bounds = word_hashes(rows["text"])
-    kmers, places = window_hashes(hashes, k), ranges(bounds[:-1], np.maximum(np.diff(bounds) - k + 1, 0))
-    owners, seeds = _seeds_at(places[np.argsort(kmers[places], kind="stable")], kmers, bounds, k)
-    seeds["doc_id"] = rows["doc_id"].to_numpy()[owners]
+    owners, seeds, _ = _all_seeds(k, rows)
     bucket = (seeds["seed"].view(np.uint64) >> 32) * np.uint64(buckets) >> 32
     # In the order of the texts, ids repeat and compress well.
     order, firsts = np.lexsort((owners, bucket)), np.flatnonzero(run_starts(bucket))
@@ -162,6 +229,7 @@ def _match_bucket(k: int, cells: pa.Table) -> Columns:
         "source_start": start[first],
         # A seed that overlaps itself somewhere may match its first occurrence at a shift.
         "is_first": run_starts(seed) & (longest == k),
+        "is_common": count > 2,
     }
     is_shared = doc_id[first] < doc_id[first + count - 1]
     return {name: column[is_shared] for name, column in matches.items()}
@@ -192,7 +260,7 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
 def _match_runs(k: int, batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[int]]]]:
     """Each document's matches in order. Those that go on word by word are joined; the words matched come last."""
     numbers, bounds = flat(batch["matches"])
-    width = _MATCHES.count(",")
+    width = len(_MATCH_COLUMNS) - 1
     matches, owners = numbers.reshape(-1, width), np.repeat(np.arange(len(batch)), np.diff(bounds) // width)
     matches = matches[np.lexsort((matches[:, 0], owners))]
     start, length, source_id, source_start, *flags = matches.T
@@ -208,7 +276,7 @@ def _match_runs(k: int, batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[
 
 def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        found = {"doc_id": [], "stretches": [], "chains": []}
+        found = {"doc_id": [], "stretches": [], "regions": [], "chains": []}
         for doc_id, matches in _match_runs(rules.seed_words, batch):
             parts = _chain_document(doc_id, matches, rules)
             if any(parts):
@@ -218,8 +286,19 @@ def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) ->
 
 
 def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules) -> tuple[list, ...]:
-    """The stretches of ``min_words`` that shared seeds cover without a break, and the chains of all matches."""
+    """A document's stretches, its regions, and the chains of all its matches.
+
+    A stretch is ``min_words`` or more that shared seeds cover without a break. A region is all that a chain
+    through a common seed can reach. Such a seed occurs over twice, so its first occurrence can hide another.
+    """
     reach = rules.min_words
+    common = [start for start, *_, is_common, _ in matches if is_common]
+    linked = merge_spans(((start, start + length) for start, length, *_ in matches), rules.max_gap)
+    regions = merge_spans(
+        (max(start - reach, 0), end + reach)
+        for start, end in linked
+        if bisect_left(common, start) < bisect_left(common, end)
+    )
     covered = merge_spans((start, start + length) for start, length, _, _, is_first, *_ in matches if not is_first)
     diagonals, fragments = defaultdict(list), defaultdict(list)
     for start, _, source_id, source_start, *_, matched in matches:
@@ -232,7 +311,17 @@ def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules)
         for chain in collinear_chains(own, rules):
             first, last = max(chain[0][1] - reach, 0), chain[-1][1] + chain[-1][2] + reach
             chains.append((source_id, first, last - first, [[x, y - first, n] for x, y, n in chain]))
-    return [[start, end] for start, end in covered if end - start >= rules.min_words], chains
+    return [[start, end] for start, end in covered if end - start >= rules.min_words], regions, chains
+
+
+def _alignments(chained: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    chained = chained.where("size(stretches) + size(chains) > 0").drop("regions")
+    involved = chained.select(F.explode(F.array_union(F.array("doc_id"), "chains.source_id")).alias("doc_id"))
+    if is_small(involved := stored(involved.distinct(), "involved")):
+        texts = texts.join(F.broadcast(involved), "doc_id", "left_semi")
+    work = chained.drop("chains").join(_excerpts(chained, texts), "doc_id", "left").join(texts, "doc_id")
+    work = work.withColumn("text_hash", F.xxhash64("text"))
+    return stored(map_texts(work, partial(_align_documents, rules), _ALIGNED), "alignments")
 
 
 def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
