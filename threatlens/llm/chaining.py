@@ -175,7 +175,10 @@ def align_chain(target: Sequence, source: Sequence, chain: Iterable[Fragment], r
 
 def _has_enough_words(target: Sequence, known: set, rules: PassageRules) -> bool:
     """Whether some stretch would be a passage if all its ``known`` words matched. No alignment can do better."""
-    sums = [0, *accumulate((word in known) - rules.min_identity + 1e-9 for word in target)]
+    is_known = list(map(known.__contains__, target))
+    if sum(is_known) < rules.min_words * (rules.min_identity - 1e-6):
+        return False
+    sums = [0, *accumulate(word - rules.min_identity + 1e-9 for word in is_known)]
     return any(high >= low for high, low in zip(sums[rules.min_words :], accumulate(sums, min), strict=False))
 
 

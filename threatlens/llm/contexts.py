@@ -2,11 +2,13 @@
 
 The first ``min_words`` of a passage match well enough by themselves, and lie near a seed of its chain.
 So two documents whose contexts share too few q-grams at every seed have no passage along those seeds.
+Nor have two that share only a line or a repeated word a little shorter than a passage: the contexts reach
+far enough to show either the passage's end, or that it goes on for twice ``min_words``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from math import ceil
 
@@ -23,23 +25,47 @@ from threatlens.llm.words import window_hashes, word_hashes
 SEEDS_PER_TILE_SIDE = 512
 CONTEXTS_PER_BATCH = 2048
 
-_CONTEXTS = "doc_id long, seed long, is_open boolean, target_parts int, source_parts int, context binary"
+_CONTEXTS = "doc_id long, seed long, is_open boolean, follows long, target_parts int, source_parts int, context binary"
 
 
-def candidate_pairs(seeds: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every ``doc_id`` and earlier ``source_id`` that may have a passage along seeds that are open in the former.
+def seed_holders(seeds: DataFrame) -> DataFrame:
+    """Each document's ``seeds`` that are open in a document which isn't their first holder, as a stored table.
 
-    The holders of a seed are compared in tiles of bounded size, which emit only the pairs that pass.
+    A seed ``is_implied`` if it ``follows`` the same seed in all its holders, which are then compared there.
     """
     opened = seeds.where("is_open").groupBy("seed").agg(F.max("doc_id").alias("last_id"))
     holders = seeds.join(beside_texts(opened, "open-seeds"), "seed").where("doc_id <= last_id")
     sizes = holders.groupBy("seed").agg(
         F.ceil(F.count_if("is_open") / SEEDS_PER_TILE_SIDE).cast("int").alias("target_parts"),
         F.ceil(F.count_if(F.expr("doc_id < last_id")) / SEEDS_PER_TILE_SIDE).cast("int").alias("source_parts"),
+        F.expr("min(follows) = max(follows) AND min(follows) != 0").alias("is_implied"),
     )
     wanted = holders.join(sizes.where("source_parts > 0"), "seed").groupBy("doc_id")
-    listed = wanted.agg(F.collect_list(F.struct("start", "seed", "is_open", *sizes.columns[1:])).alias("seeds"))
-    work = texts.join(beside_texts(listed, "holders"), "doc_id")
+    seed = F.struct("start", "length", "seed", "is_open", "follows", *sizes.columns[1:])
+    return stored(wanted.agg(F.collect_list(seed).alias("seeds")), "holders")
+
+
+def pair_matches(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Where each pair's open seeds lie in either document. Only a seed that both of them hold becomes a row."""
+    targets = holders.select("doc_id", F.filter("seeds", lambda seed: seed["is_open"]).alias("seeds"))
+    sources = holders.withColumnRenamed("doc_id", "source_id")
+    asked = pairs.join(targets.select("doc_id", F.col("seeds.seed").alias("asked")).hint("merge"), "doc_id")
+    both = asked.join(sources.select("source_id", F.col("seeds.seed").alias("held")).hint("merge"), "source_id")
+    shared = both.select("doc_id", "source_id", F.explode(F.array_intersect("held", "asked")).alias("seed"))
+    own = targets.select("doc_id", F.inline("seeds")).select("doc_id", "seed", "start", "length")
+    other = sources.select("source_id", F.inline("seeds")).selectExpr("source_id", "seed", "start AS source_start")
+    return shared.join(other.hint("merge"), ["source_id", "seed"]).join(own.hint("merge"), ["doc_id", "seed"])
+
+
+def candidate_pairs(holders: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Every ``doc_id`` and earlier ``source_id`` that may have a passage along seeds that are open in the former.
+
+    The holders of a seed are compared in tiles of bounded size, which emit only the pairs that pass. Two texts are
+    compared once for an exact run, at its first open seed: a run is either a passage or ends well within that context.
+    """
+    leading = holders.withColumn("seeds", F.filter("seeds", lambda seed: ~seed["is_implied"])).where("size(seeds) > 0")
+    brief = leading.withColumn("seeds", F.transform("seeds", lambda seed: seed.dropFields("length", "is_implied")))
+    work = texts.join(beside_texts(brief, "leading-seeds"), "doc_id")
     contexts = map_batches(work, partial(_contexts, rules), _CONTEXTS)
 
     target, source = (F.pmod(F.hash("doc_id"), F.col(parts)) for parts in ("target_parts", "source_parts"))
@@ -52,10 +78,15 @@ def candidate_pairs(seeds: DataFrame, texts: DataFrame, rules: PassageRules) ->
     return stored(map_groups(groups, partial(_compare, rules), "doc_id long, source_id long").distinct(), "pairs")
 
 
+def _in_source(rules: PassageRules) -> int:
+    """The most words of the source that the first ``min_words`` of a passage stand for."""
+    return ceil(rules.min_words / rules.min_identity)
+
+
 def _contexts(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """The word hashes around each of the ``seeds``. Beyond the ends of a text stands the hash of its id."""
-    reach = ceil(rules.min_words / rules.min_identity) + max(rules.min_words, rules.max_gap)
-    around = np.arange(-reach, rules.seed_words + reach)
+    reach = _in_source(rules) + max(rules.min_words, rules.max_gap)
+    around = np.arange(-reach, rules.seed_words + reach + _in_source(rules))
     for rows in text_slices(batches):
         hashes, bounds = word_hashes(rows["text"])
         all_seeds, all_owners = rows["seeds"].flatten(), rows["seeds"].value_parent_indices().to_numpy()
@@ -71,29 +102,67 @@ def _contexts(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterato
 
 
 def _compare(rules: PassageRules, tile: pa.Table) -> Columns:
-    """The pairs in which some ``min_words`` of the target have as many words, pairs and triples as a passage needs."""
+    """The pairs that share as many words, pairs and triples as a passage needs, and in places that could make one."""
     ids, width = tile["doc_id"].to_numpy(), rules.min_words
-    hashes = cell_bytes(tile["context"].combine_chunks())[0].view(np.uint32).astype(np.uint64)
-    places = np.arange(len(hashes)).reshape(len(ids), -1)
+    contexts = cell_bytes(tile["context"].combine_chunks())[0].view(np.uint32).astype(np.uint64).reshape(len(ids), -1)
     targets, sources = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_target", "is_source"))
     passes, matched = ids[targets, None] > ids[sources], width * rules.min_identity
+    follows = tile["follows"].to_numpy()
+    passes &= (follows[targets, None] != follows[sources]) | (follows[sources] == 0)
     for q in (3, 2, 1):
-        if not passes.any():
-            break
-        grams = window_hashes(hashes, q)[places[:, : places.shape[1] - q + 1]]
-        known, own = np.unique(grams[targets], return_inverse=True)
-        other = np.minimum(np.searchsorted(known, grams[sources]), len(known) - 1)
-        is_known = known[other] == grams[sources]
-        holds = np.zeros((len(known), len(sources)), bool)
-        holds[other[is_known], np.nonzero(is_known)[0]] = True
         # Every edit begins another exact run, and a run has q - 1 q-grams fewer than words.
         needed, span = matched - (q - 1) * (width - matched + 1) - 1e-6, width - q + 1
-        for target in np.flatnonzero(passes.any(axis=1)) if needed > 0 else []:
-            shared = holds[own[target]]
-            passes[target] &= shared.sum(axis=0, dtype=np.int32) >= needed
-            if len(left := np.flatnonzero(passes[target])):
-                sums = np.zeros((len(left), len(shared) + 1), np.int32)
-                np.cumsum(shared.T[left], axis=1, dtype=np.int32, out=sums[:, 1:])
-                passes[target, left] = (sums[:, span:] - sums[:, :-span]).max(axis=1) >= needed
+        if needed > 0 and passes.any():
+            shared_by = _sharing(contexts, targets, sources, q)
+            for target in np.flatnonzero(passes.any(axis=1)):
+                shared = shared_by(target)
+                passes[target] &= shared.sum(axis=1, dtype=np.int32) >= needed
+                if len(left := np.flatnonzero(passes[target])):
+                    passes[target, left] = _most_within(shared[left], span) >= needed
+    if passes.any():
+        sharings = [_sharing(contexts, targets, sources, q) for q in (1, 2, rules.anchor_words)]
+        for target in np.flatnonzero(passes.any(axis=1)):
+            left = np.flatnonzero(passes[target])
+            passes[target, left] = _may_align(*(shared_by(target)[left] for shared_by in sharings), rules)
     target, source = np.nonzero(passes)
     return {"doc_id": ids[targets[target]], "source_id": ids[sources[source]]}
+
+
+def _sharing(contexts: np.ndarray, targets: np.ndarray, sources: np.ndarray, q: int) -> Callable[[int], np.ndarray]:
+    """Tells for a target which of its q-grams each source has, in one row per source."""
+    places = np.arange(contexts.size).reshape(contexts.shape)
+    grams = window_hashes(contexts.ravel(), q)[places[:, : places.shape[1] - q + 1]]
+    known, own = np.unique(grams[targets], return_inverse=True)
+    other = np.minimum(np.searchsorted(known, grams[sources]), len(known) - 1)
+    is_known = known[other] == grams[sources]
+    holds = np.zeros((len(known), len(sources)), bool)
+    holds[other[is_known], np.nonzero(is_known)[0]] = True
+    bits = np.packbits(holds, axis=1)
+    return lambda target: np.unpackbits(bits[own[target]], axis=1, count=len(sources)).view(bool).T
+
+
+def _most_within(marks: np.ndarray, span: int) -> np.ndarray:
+    """For each row, the most marks in ``span`` consecutive places."""
+    sums = np.zeros((len(marks), marks.shape[1] + 1), np.int32)
+    np.cumsum(marks, axis=1, dtype=np.int32, out=sums[:, 1:])
+    return (sums[:, span:] - sums[:, :-span]).max(axis=1)
+
+
+def _may_align(words: np.ndarray, pairs: np.ndarray, anchors: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """For each source, whether the target's words, word pairs and anchors that it has could make a passage.
+
+    A word that the source lacks is an edit, and an edit breaks two pairs at most. That bounds the score of any
+    stretch. A passage runs from anchor to anchor, and none of its beginnings and endings has a negative score.
+    """
+    gains, breaks = np.where(words, 1, -rules.edit_cost), np.zeros(words.shape)
+    breaks[:, 1:] = (words[:, :-1] & words[:, 1:] & ~pairs) * min(rules.edit_cost, (rules.edit_cost + 1) / 2)
+    after = np.cumsum(gains - breaks, axis=1)
+    before = after - gains
+    opens, closes = np.zeros((2, *words.shape), bool)
+    opens[:, : anchors.shape[1]] = closes[:, -anchors.shape[1] :] = anchors
+    # The end of a context only shows how a passage goes on that began nearer to the seed.
+    opens[:, 1 - rules.min_words - _in_source(rules) :] = False
+    has_begun = after + 1e-6 >= np.minimum.accumulate(np.where(opens, before, np.inf), axis=1)
+    can_end = before - 1e-6 <= np.maximum.accumulate(np.where(closes, after, -np.inf)[:, ::-1], axis=1)[:, ::-1]
+    short, long = rules.min_words, 2 * rules.min_words
+    return (_most_within(has_begun & can_end, short) == short) | (_most_within(has_begun, long) == long)

@@ -21,8 +21,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -30,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.arrays import binary_cells, bounds_of, cell_bytes, flat, ranges, run_starts
+from threatlens.llm.arrays import binary_cells, bounds_of, cell_bytes, mix, ranges, run_starts
 from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, merge_spans, possible_spans
-from threatlens.llm.contexts import candidate_pairs
+from threatlens.llm.contexts import candidate_pairs, pair_matches, seed_holders
 from threatlens.llm.tasks import (
     Columns,
     beside_texts,
@@ -41,6 +41,7 @@ from threatlens.llm.tasks import (
     map_groups,
     map_texts,
     one_text_per_id,
+    scratch_tables,
     stored,
 )
 from threatlens.llm.words import SPACE, WORD, window_hashes, word_hashes, words
@@ -48,17 +49,19 @@ from threatlens.operators.shaping import evaluate_once
 
 CHAINS_PER_SOURCE_ROW = 256
 TEXT_BYTES_PER_BUCKET = 2**21
+SEED_PASSES = 3
 
-_SEED_TYPES = {"doc_id": np.int64, "start": np.int32, "length": np.int32, "seed": np.int64}
-_CELLS = "bucket long, doc_id binary, start binary, length binary, seed binary"
-_MATCHES = "doc_id long, start int, length int, source_id long, source_start int, is_first boolean, is_common boolean"
-_MATCH_COLUMNS = [field.split()[0] for field in _MATCHES.split(",")]
+Runs = Iterable[tuple[int, list[list[int]]]]
+
+_PLACE_TYPES = {"doc_id": np.int64, "start": np.int32, "length": np.int32}
+_SEED_TYPES = _PLACE_TYPES | {"seed": np.int64}
+_MATCH_TYPES = _PLACE_TYPES | {"source_id": np.int64, "source_start": np.int32, "is_first": bool, "is_common": bool}
 _CHAINS = (
-    "doc_id long, stretches array<array<int>>, regions array<array<int>>, "
+    "doc_id long, stretches array<array<int>>, regions array<array<int>>, shared array<array<int>>, "
     "chains array<struct<source_id: long, excerpt_start: int, excerpt_words: int, fragments: array<array<int>>>>"
 )
 _REGIONS = "doc_id long, regions array<array<int>>, targets array<array<int>>"
-_SEEDS = "doc_id long, start int, length int, seed long, is_open boolean"
+_SEEDS = "doc_id long, start int, length int, seed long, is_open boolean, follows long"
 _ALIGNED = (
     "doc_id long, text_hash long, "
     "passages array<struct<start: int, end: int, source_start: int, identity: double, source_id: long>>, "
@@ -74,8 +77,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     ``text_hash`` tells which text the positions refer to.
     """
     texts = one_text_per_id(documents)
-    matches = _first_matches(texts, rules.seed_words)
-    chained = stored(map_batches(matches, partial(_chain_documents, rules), _CHAINS), "chains")
+    chained = _from_first_matches(texts, rules.seed_words, partial(_chain_documents, rules), _CHAINS)
     aligned = _alignments(chained, texts, rules)
 
     windows, pieces = (aligned.select("doc_id", "text_hash", F.inline(name)) for name in ("windows", "passages"))
@@ -83,8 +85,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     exact = missed.withColumns({"end": F.col("start") + F.col("length"), "identity": F.lit(1.0)})
     found = stored(pieces.union(exact.select(*pieces.columns)), "passages")
 
-    matches = _further_matches(texts, chained, found, rules)
-    chained = stored(map_batches(matches, partial(_chain_documents, rules), _CHAINS), "further-chains")
+    chained = _further_chains(texts, chained, found, rules)
     aligned = _alignments(chained.withColumn("stretches", F.slice("stretches", 1, 0)), texts, rules)
     return _join_touching(found.union(aligned.select("doc_id", "text_hash", F.inline("passages"))))
 
@@ -123,57 +124,77 @@ def _without(text: Column, passages: Column) -> Column:
     return F.concat_ws("", F.regexp_extract(text, f"^{SPACE}*", 0), F.transform(F.array(spaced_words), rest)[0])
 
 
-def _first_matches(texts: DataFrame, k: int) -> DataFrame:
-    """Each document's ``matches``: the k-mers that it shares with another, and their first occurrences.
+def _from_first_matches(texts: DataFrame, k: int, step: Callable[[Runs], Columns], schema: str) -> DataFrame:
+    """Store what ``step`` makes of each document's matches: the k-mers that it shares, and their first occurrences.
 
-    There is a k-mer for every word, so they travel packed by hash bucket, and only shared ones become rows.
+    There is a k-mer for every word, and together they outweigh the texts. So they travel packed by hash bucket,
+    and each pass shuffles only its share of the buckets. The shared ones return packed by groups of documents.
     """
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
-    cells = map_texts(texts, partial(_seed_cells, k, buckets), _CELLS)
-    return _by_document(map_groups(cells.groupBy("bucket"), partial(_match_bucket, k), _MATCHES))
+    match, shares = partial(_match_bucket, k, buckets), []
+    with scratch_tables(texts.sparkSession, "matches") as store:
+        for share in range(min(SEED_PASSES, buckets)):
+            cells = map_texts(texts, partial(_seed_cells, k, buckets, share), _cell_schema(_SEED_TYPES))
+            shares.append(store(map_groups(cells.groupBy("bucket"), match, _cell_schema(_MATCH_TYPES))))
+        groups = reduce(DataFrame.union, shares).groupBy("bucket")
+        result = map_groups(groups, lambda cells: step(_match_runs(k, _unpacked(cells, _MATCH_TYPES))), schema)
+        return stored(result, "matched")
 
 
-def _further_matches(texts: DataFrame, chained: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each document's ``matches`` of the seeds that no passage ``found`` explains, with all earlier occurrences.
+def _further_chains(texts: DataFrame, chained: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """Each document's chains of the seeds that no passage ``found`` explains, with all earlier occurrences.
 
     Their number grows with the square of a seed's holders. So the regions around common seeds are first
     narrowed to where enough short runs are shared for a passage, and the holders to the pairs whose
     contexts agree enough. Both tests are upper bounds on an alignment, so they lose no passage.
     """
-    crowded = chained.where("size(regions) > 0").select("doc_id", "regions")
-    shared_runs = _first_matches(texts.join(beside_texts(crowded, "regions"), "doc_id"), rules.anchor_words)
-    possible = map_batches(shared_runs, partial(_narrow_regions, rules), _REGIONS)
+    crowded = chained.where("size(regions) > 0")
+    around = texts.join(beside_texts(crowded.select("doc_id", "regions"), "regions"), "doc_id")
+    possible = _from_first_matches(around, rules.anchor_words, partial(_narrow_regions, rules), _REGIONS)
     cuts = found.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
-    work = texts.join(beside_texts(possible.join(cuts, "doc_id", "left"), "narrow-regions"), "doc_id")
-    seeds = stored(map_texts(work, partial(_region_seeds, rules.seed_words), _SEEDS), "region-seeds")
-    sources = seeds.select("seed", F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    asked = candidate_pairs(seeds, texts, rules).join(seeds.where("is_open").hint("merge"), "doc_id")
-    matches = asked.join(sources.hint("merge"), ["source_id", "seed"])
-    return _by_document(matches.withColumns({"is_first": F.lit(False), "is_common": F.lit(False)}))
+    spans = possible.join(crowded.select("doc_id", "shared"), "doc_id").join(cuts, "doc_id", "left")
+    work = texts.join(beside_texts(spans, "narrow-regions"), "doc_id")
+    with scratch_tables(texts.sparkSession, "region-seeds") as store:
+        holders = seed_holders(store(map_texts(work, partial(_region_seeds, rules.seed_words), _SEEDS)))
+    matches = pair_matches(candidate_pairs(holders, texts, rules), holders)
+    listed = _by_document(matches.withColumns({"is_first": F.lit(False), "is_common": F.lit(False)}))
+    return stored(map_batches(listed, partial(_chain_listed, rules), _CHAINS), "further-chains")
+
 
+def _by_document(matches: DataFrame) -> DataFrame:
+    return matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*_MATCH_TYPES)).alias("matches"))
 
-def _narrow_regions(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _narrow_regions(rules: PassageRules, runs: Runs) -> Columns:
     """The ``regions`` that may hold a passage or its source, and the ``targets`` that may hold a passage."""
-    for batch in batches:
-        found = {"doc_id": [], "regions": [], "targets": []}
-        for doc_id, matches in _match_runs(rules.anchor_words, batch):
-            shared = ((start, start + length) for start, length, *_ in matches)
-            repeated = ((start, start + length) for start, length, source_id, *_ in matches if source_id < doc_id)
-            # A source lacks the words that its copy has put in.
-            if regions := possible_spans(shared, int(rules.min_words * rules.min_identity), rules):
-                found["doc_id"].append(doc_id)
-                found["regions"].append(regions)
-                found["targets"].append(possible_spans(repeated, rules.min_words, rules))
-        yield found
+    found = {"doc_id": [], "regions": [], "targets": []}
+    for doc_id, matches in runs:
+        shared = ((start, start + length) for start, length, *_ in matches)
+        repeated = ((start, start + length) for start, length, source_id, *_ in matches if source_id < doc_id)
+        # A source lacks the words that its copy has put in.
+        if regions := possible_spans(shared, int(rules.min_words * rules.min_identity), rules):
+            found["doc_id"].append(doc_id)
+            found["regions"].append(regions)
+            found["targets"].append(possible_spans(repeated, rules.min_words, rules))
+    return found
 
 
 def _region_seeds(k: int, rows: pa.RecordBatch) -> Columns:
-    """The seeds of the ``regions``. One ``is_open`` if it has a word in the ``targets`` that the ``cuts`` lack."""
-    owners, seeds, bounds = _all_seeds(k, rows)
+    """The ``shared`` seeds of the ``regions``. One ``is_open`` if it has a word in ``targets`` but not in ``cuts``.
+
+    A seed ``follows`` the one that begins a word before it, unless only the later of the two is open. 0 is none.
+    """
+    places, kmers, bounds = _kmers(k, rows)
+    places = places[_within(rows["shared"], bounds, k)[places]]
+    owners, seeds = _seeds_by_hash(k, rows, places, kmers, bounds)
     firsts = bounds[owners] + seeds["start"]
     ends = firsts + seeds["length"]
     open_before = bounds_of(_within(rows["targets"], bounds) & ~_within(rows["cuts"], bounds))
-    return {**seeds, "is_open": open_before[ends] > open_before[firsts]}
+    is_open = open_before[ends] > open_before[firsts]
+    previous, was_open = np.zeros(bounds[-1] + len(rows), np.int64), np.zeros(bounds[-1] + len(rows), bool)
+    apart = firsts + owners
+    previous[apart + 1], was_open[apart + 1] = seeds["seed"], is_open
+    return {**seeds, "is_open": is_open, "follows": np.where(is_open & ~was_open[apart], 0, previous[apart])}
 
 
 def _within(spans: pa.Array, bounds: np.ndarray, k: int = 1) -> np.ndarray:
@@ -185,33 +206,53 @@ def _within(spans: pa.Array, bounds: np.ndarray, k: int = 1) -> np.ndarray:
     return marks
 
 
-def _all_seeds(k: int, rows: pa.RecordBatch) -> tuple[np.ndarray, Columns, np.ndarray]:
-    """The k-mers of the texts, or of their ``regions`` if given, by hash: rows, seeds, and the bounds of the words."""
+def _kmers(k: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where k-mers begin in the texts, or in their ``regions`` if given; the hash at each word; the texts' bounds."""
     hashes, bounds = word_hashes(rows["text"])
-    kmers, places = window_hashes(hashes, k), ranges(bounds[:-1], np.maximum(np.diff(bounds) - k + 1, 0))
+    places = ranges(bounds[:-1], np.maximum(np.diff(bounds) - k + 1, 0))
     if "regions" in rows.column_names:
         places = places[_within(rows["regions"], bounds, k)[places]]
+    return places, window_hashes(hashes, k), bounds
+
+
+def _seeds_by_hash(
+    k: int, rows: pa.RecordBatch, places: np.ndarray, kmers: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, Columns]:
     owners, seeds = _seeds_at(places[np.argsort(kmers[places], kind="stable")], kmers, bounds, k)
-    return owners, {"doc_id": rows["doc_id"].to_numpy()[owners], **seeds}, bounds
+    return owners, {"doc_id": rows["doc_id"].to_numpy()[owners], **seeds}
 
 
-def _by_document(matches: DataFrame) -> DataFrame:
-    numbers = F.array(*[F.col(name).cast("long") for name in _MATCH_COLUMNS[1:]])
-    return matches.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list(numbers)).alias("matches"))
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32).astype(np.min_scalar_type(buckets))
+
+
+def _cell_schema(types: dict) -> str:
+    return ", ".join(["bucket long", *(f"{name} binary" for name in types)])
+
+
+def _packed(columns: Columns, bucket: np.ndarray, owners: np.ndarray) -> Columns:
+    """One row of packed columns for each bucket. In the order of their ``owners``, ids repeat and compress well."""
+    order = np.lexsort((owners, bucket))
+    firsts = np.flatnonzero(run_starts(bucket[order]))
+    cells = {name: binary_cells(column[order], np.append(firsts, len(order))) for name, column in columns.items()}
+    return {"bucket": bucket[order[firsts]].astype(np.int64), **cells}
 
 
-def _seed_cells(k: int, buckets: int, rows: pa.RecordBatch) -> Columns:
-    """All k-mers of these texts, as one row of packed columns for each range of hashes."""
-    owners, seeds, _ = _all_seeds(k, rows)
-    bucket = (seeds["seed"].view(np.uint64) >> 32) * np.uint64(buckets) >> 32
-    # In the order of the texts, ids repeat and compress well.
-    order, firsts = np.lexsort((owners, bucket)), np.flatnonzero(run_starts(bucket))
-    cells = {name: binary_cells(seeds[name][order], np.append(firsts, len(order))) for name in _SEED_TYPES}
-    return {"bucket": bucket[firsts].astype(np.int64), **cells}
+def _unpacked(cells: pa.Table, types: dict) -> Columns:
+    return {name: cell_bytes(cells[name].combine_chunks())[0].view(kind) for name, kind in types.items()}
 
 
-def _match_bucket(k: int, cells: pa.Table) -> Columns:
-    columns = [cell_bytes(cells[name].combine_chunks())[0].view(kind) for name, kind in _SEED_TYPES.items()]
+def _seed_cells(k: int, buckets: int, share: int, rows: pa.RecordBatch) -> Columns:
+    """The k-mers of these texts that fall into one ``share`` of the buckets, which are ranges of hashes."""
+    places, kmers, bounds = _kmers(k, rows)
+    places = places[_bucket_of(kmers[places], buckets) % SEED_PASSES == share]
+    owners, seeds = _seeds_by_hash(k, rows, places, kmers, bounds)
+    return _packed(seeds, _bucket_of(seeds["seed"], buckets), owners.astype(np.min_scalar_type(len(rows))))
+
+
+def _match_bucket(k: int, groups: int, cells: pa.Table) -> Columns:
+    """The matches among a bucket's seeds, packed for so many ``groups`` of documents."""
+    columns = _unpacked(cells, _SEED_TYPES).values()
     doc_id, start, _, seed = columns
     order = np.argsort(seed)
     is_new = run_starts(seed[order])
@@ -232,7 +273,8 @@ def _match_bucket(k: int, cells: pa.Table) -> Columns:
         "is_common": count > 2,
     }
     is_shared = doc_id[first] < doc_id[first + count - 1]
-    return {name: column[is_shared] for name, column in matches.items()}
+    shared = {name: column[is_shared] for name, column in matches.items()}
+    return _packed(shared, _bucket_of(mix(shared["doc_id"].view(np.uint64)), groups), shared["doc_id"])
 
 
 def _seeds_at(places: np.ndarray, kmers: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, Columns]:
@@ -257,43 +299,49 @@ def _first_occurrences(seeds: DataFrame) -> DataFrame:
     return stored(firsts.where("source_id < last_id").drop("last_id"), "shared-seeds")
 
 
-def _match_runs(k: int, batch: pa.RecordBatch) -> Iterator[tuple[int, list[list[int]]]]:
+def _match_runs(k: int, matches: Columns) -> Runs:
     """Each document's matches in order. Those that go on word by word are joined; the words matched come last."""
-    numbers, bounds = flat(batch["matches"])
-    width = len(_MATCH_COLUMNS) - 1
-    matches, owners = numbers.reshape(-1, width), np.repeat(np.arange(len(batch)), np.diff(bounds) // width)
-    matches = matches[np.lexsort((matches[:, 0], owners))]
-    start, length, source_id, source_start, *flags = matches.T
-    steps = np.arange(len(matches))
-    steady = (owners, start - steps, length, source_id, source_start - steps, *flags)
+    order = np.lexsort((matches["start"], matches["doc_id"]))
+    doc_id, *columns = (matches[name][order] for name in _MATCH_TYPES)
+    start, length, source_id, source_start, *flags = columns
+    steps = np.arange(len(order))
+    steady = (doc_id, start - steps, length, source_id, source_start - steps, *flags)
     firsts = np.flatnonzero(np.logical_or.reduce([length > k, *map(run_starts, steady)]))
-    further = np.diff(firsts, append=len(matches)) - 1
-    runs = np.column_stack([matches[firsts], k + further])
+    further = np.diff(firsts, append=len(order)) - 1
+    runs = np.column_stack([*(column[firsts] for column in columns), k + further])
     runs[:, 1] += further
-    edges = pairwise(np.searchsorted(owners[firsts], np.arange(len(batch) + 1)))
-    return zip(batch["doc_id"].to_pylist(), (runs[first:last].tolist() for first, last in edges), strict=True)
+    edges = np.flatnonzero(run_starts(doc_id[firsts]))
+    own = (runs[first:last].tolist() for first, last in pairwise([*edges, len(runs)]))
+    return zip(doc_id[firsts[edges]].tolist(), own, strict=True)
 
 
-def _chain_documents(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _chain_listed(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        found = {"doc_id": [], "stretches": [], "regions": [], "chains": []}
-        for doc_id, matches in _match_runs(rules.seed_words, batch):
-            parts = _chain_document(doc_id, matches, rules)
-            if any(parts):
-                for column, value in zip(found.values(), (doc_id, *parts), strict=True):
-                    column.append(value)
-        yield found
+        listed = batch["matches"].flatten()
+        matches = {name: listed.field(name).to_numpy(zero_copy_only=False) for name in _MATCH_TYPES}
+        yield _chain_documents(rules, _match_runs(rules.seed_words, matches))
+
+
+def _chain_documents(rules: PassageRules, runs: Runs) -> Columns:
+    found = {"doc_id": [], "stretches": [], "regions": [], "shared": [], "chains": []}
+    for doc_id, matches in runs:
+        parts = _chain_document(doc_id, matches, rules)
+        if any(parts):
+            for column, value in zip(found.values(), (doc_id, *parts), strict=True):
+                column.append(value)
+    return found
 
 
 def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules) -> tuple[list, ...]:
-    """A document's stretches, its regions, and the chains of all its matches.
+    """A document's stretches, its regions, the spans of its shared seeds, and the chains of all its matches.
 
     A stretch is ``min_words`` or more that shared seeds cover without a break. A region is all that a chain
     through a common seed can reach. Such a seed occurs over twice, so its first occurrence can hide another.
     """
     reach = rules.min_words
     common = [start for start, *_, is_common, _ in matches if is_common]
-    linked = merge_spans(((start, start + length) for start, length, *_ in matches), rules.max_gap)
+    shared = merge_spans((start, start + length) for start, length, *_ in matches)
+    linked = merge_spans(shared, rules.max_gap)
     regions = merge_spans(
         (max(start - reach, 0), end + reach)
         for start, end in linked
@@ -311,11 +359,11 @@ def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules)
         for chain in collinear_chains(own, rules):
             first, last = max(chain[0][1] - reach, 0), chain[-1][1] + chain[-1][2] + reach
             chains.append((source_id, first, last - first, [[x, y - first, n] for x, y, n in chain]))
-    return [[start, end] for start, end in covered if end - start >= rules.min_words], regions, chains
+    return [[start, end] for start, end in covered if end - start >= rules.min_words], regions, shared, chains
 
 
 def _alignments(chained: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    chained = chained.where("size(stretches) + size(chains) > 0").drop("regions")
+    chained = chained.where("size(stretches) + size(chains) > 0").drop("regions", "shared")
     involved = chained.select(F.explode(F.array_union(F.array("doc_id"), "chains.source_id")).alias("doc_id"))
     if is_small(involved := stored(involved.distinct(), "involved")):
         texts = texts.join(F.broadcast(involved), "doc_id", "left_semi")
