@@ -137,6 +137,11 @@ def test_tasks_keep_growing_with_the_rows_and_a_forest_keeps_its_parts(planted):
         assert [(part.getNumTrees, part.getSeed()) for part in parts] == [(25, 42), (25, 67), (10, 92)]
 
 
+def test_many_examples_fill_their_tasks_before_more_are_added():
+    sizes = [0, 30_000, 300_000, 3_000_000, 19_000_000, 600_000_000]
+    assert [training.training_tasks(size) for size in sizes] == [1, 3, 24, 24, 96, 2400]
+
+
 def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):
     tuning = tune_random_forest(tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES, SMALL_GRID)
     assert list(tuning.cv_f1) == [Setting(4, 1), Setting(4, 6), Setting(12, 1), Setting(12, 6)]
