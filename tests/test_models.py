@@ -142,6 +142,28 @@ def test_many_examples_fill_their_tasks_before_more_are_added():
     assert [training.training_tasks(size) for size in sizes] == [1, 3, 24, 24, 96, 2400]
 
 
+def _limits_in(module, monkeypatch):
+    """The list of how many jobs the module lets run side by side from now on."""
+    limits = []
+
+    def recording(spark, jobs, at_once=8):
+        limits.append(at_once)
+        return side_by_side(spark, jobs, at_once)
+
+    monkeypatch.setattr(module, "side_by_side", recording)
+    return limits
+
+
+def test_parts_that_fill_the_memory_are_fitted_in_turn_to_the_same_forest(planted, monkeypatch):
+    sessions, limits = tasks.decided_sessions(planted), _limits_in(training, monkeypatch)
+    with training.training_set(sessions, tasks.OUTCOME) as examples:
+        together = training.train_random_forest(examples, trees=30, depth=2)
+        monkeypatch.setattr(training, "ROWS_IN_FITS_PER_CORE", 1, raising=False)
+        in_turn = training.train_random_forest(examples, trees=30, depth=2)
+    assert limits[0] > 1 == limits[1]
+    assert_same_rows(together.predict(sessions), in_turn.predict(sessions))
+
+
 def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):
     tuning = tune_random_forest(tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES, SMALL_GRID)
     assert list(tuning.cv_f1) == [Setting(4, 1), Setting(4, 6), Setting(12, 1), Setting(12, 6)]
