@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, records, supplied, table, tuples
 from threatlens.ml import evaluation, tasks, training
+from threatlens.ml import tuning as forest_tuning
 from threatlens.ml.tuning import Grid, Setting, tune_random_forest
 from threatlens.operators.sampling import mark_split, split_train_test
 from threatlens.plans import modelling
@@ -164,6 +165,14 @@ def test_parts_that_fill_the_memory_are_fitted_in_turn_to_the_same_forest(plante
     assert_same_rows(together.predict(sessions), in_turn.predict(sessions))
 
 
+def test_folds_and_depths_that_fill_the_memory_are_taken_in_turn(planted, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_IN_FITS_PER_CORE", 1, raising=False)
+    limits, grid = _limits_in(forest_tuning, monkeypatch), Grid(trees=(4,), depths=(1, 2), folds=2)
+    scores = forest_tuning.cross_validate(tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES, grid)
+    assert limits == [1, 1, 1]
+    assert list(scores) == grid.settings and min(scores.values()) > 0
+
+
 def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):
     tuning = tune_random_forest(tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES, SMALL_GRID)
     assert list(tuning.cv_f1) == [Setting(4, 1), Setting(4, 6), Setting(12, 1), Setting(12, 6)]
