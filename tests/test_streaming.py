@@ -79,6 +79,24 @@ def test_every_line_is_accounted_for_once_across_replays(spark, tmp_path):
     assert feed.read().count() == 3
 
 
+def test_a_large_batch_is_held_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "PARSED_BYTES_PER_TASK", 10_000, raising=False)
+    held = []
+
+    class WatchedAccounts(logs.LineAccounts):
+        def enter(self, judged, batch):
+            parts = judged.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+            held.extend(count for _, count in tuples(parts))
+            super().enter(judged, batch)
+
+    feed, accounts = LiveFeed(spark, tmp_path / "feed"), WatchedAccounts(spark, tmp_path / "accounts")
+    # The log line is made up for the test.
+    lines = table(spark, "raw_logs", [{"source": "ids", "line": '{"alert": {"a": 1, "a": 2}}'}] * 400).coalesce(1)
+    backfill(lines, lambda rows, run: logs.follow_logs(rows, feed, run, accounts=accounts), tmp_path, "line_id", 1)
+    assert sum(held) == feed.read().count() == 400 and max(held) <= 40
+    assert tuples(accounts.counts.read()) == [("ids", 400, 400, 0, 0, 0)]
+
+
 def test_mixed_logs_by_hand(spark, tmp_path, empty_dir):
     received, logged = utc("2025-01-02 00:00:00"), utc("2025-01-01 08:00:00")
     data = write_tables(tmp_path, raw_logs=JSON_LINES, text_logs=TEXT_LINES)

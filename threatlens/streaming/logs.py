@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threatlens.functions.json_values import allow_repeated_keys
 from threatlens.operators import logs
 from threatlens.operators.log_quality import line_fates
 from threatlens.operators.logs import STANDARD_RULES, LogRules
@@ -19,6 +22,9 @@ from threatlens.sources.workspace import cached
 from threatlens.streaming.live_panel import LivePanel, monitor_feed
 from threatlens.streaming.runtime import Run
 
+# A parsed line takes about its own length and the second figure in memory, which is many times its size in a file.
+PARSED_BYTES_PER_TASK, PARSED_BYTES_PER_LINE = 2**25, 256
+
 
 class LineAccounts:
     """What became of every line: the ``counts`` of each source so far, and the ``quarantine`` of rejected ones."""
@@ -38,6 +44,13 @@ class LineAccounts:
         self.counts.publish(counts, batch)
 
 
+def _in_bounded_parts(lines: DataFrame) -> DataFrame:
+    """Deal out a large batch so that no task holds more than about :data:`PARSED_BYTES_PER_TASK` of it."""
+    ((size,),) = lines.agg(F.sum(F.zeroifnull(F.octet_length("line")) + PARSED_BYTES_PER_LINE)).collect()
+    parts = ceil((size or 0) / PARSED_BYTES_PER_TASK)
+    return lines.repartition(max(parts, lines.sparkSession.sparkContext.defaultParallelism)) if parts > 1 else lines
+
+
 def follow_logs(
     lines: DataFrame,
     feed: LiveFeed,
@@ -52,9 +65,12 @@ def follow_logs(
     ``with_text`` also makes events of system log and firewall lines. The feed has no ids; ``trace``
     keeps each event beside the id of its line.
     """
-    parsed = logs.parse_log_lines(lines, rules.keys)
-    if with_text:
-        parsed = parsed.withColumn("status", F.when(is_text(), PLAIN_TEXT).otherwise(F.col("status")))
+
+    def parse(arrived: DataFrame) -> DataFrame:
+        parsed = logs.parse_log_lines(arrived, rules.keys)
+        if with_text:
+            parsed = parsed.withColumn("status", F.when(is_text(), PLAIN_TEXT).otherwise(F.col("status")))
+        return parsed
 
     def append(batch: DataFrame, name: str) -> None:
         events = logs.normalize_parsed(batch, rules)
@@ -63,12 +79,16 @@ def follow_logs(
             events = events.union(read_text_lines(plain, rules))
         feed.append(events if trace is None else trace.append(events, name), LOG_WRITER, name)
 
-    def append_and_account(batch: DataFrame, name: str) -> None:
-        with cached(batch):
+    def append_and_account(arrived: DataFrame, name: str) -> None:
+        with cached(parse(_in_bounded_parts(arrived))) as batch:
             append(batch, name)
             accounts.enter(batch.select(*lines.columns, "status"), name)
 
-    return run.each_batch(parsed, append if accounts is None else append_and_account)
+    if accounts is None:
+        return run.each_batch(parse(lines), append)
+    # A stream works in copies of the session, which have the settings of the moment when it starts.
+    allow_repeated_keys(lines.sparkSession)
+    return run.each_batch(lines, append_and_account)
 
 
 def monitor_logs(lines: DataFrame, feed: LiveFeed, panel: LivePanel, run: Run, **following) -> list[StreamingQuery]:
