@@ -173,6 +173,10 @@ def test_folds_and_depths_that_fill_the_memory_are_taken_in_turn(planted, monkey
     assert list(scores) == grid.settings and min(scores.values()) > 0
 
 
+def test_a_forest_writes_no_checkpoints():
+    assert {part.getCheckpointInterval() for part in training.forest_parts(100, 10)} == {-1}
+
+
 def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):
     tuning = tune_random_forest(tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES, SMALL_GRID)
     assert list(tuning.cv_f1) == [Setting(4, 1), Setting(4, 6), Setting(12, 1), Setting(12, 6)]
