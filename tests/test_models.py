@@ -173,6 +173,20 @@ def test_folds_and_depths_that_fill_the_memory_are_taken_in_turn(planted, monkey
     assert list(scores) == grid.settings and min(scores.values()) > 0
 
 
+def test_cross_validation_prepares_each_row_once(spark, planted):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value):
+        prepared.add(1)
+        return value
+
+    sessions, task = tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES
+    watched = sessions.withColumn("data_compromised_gb", counted("data_compromised_gb"))
+    forest_tuning.cross_validate(watched, task, Grid(trees=(2,), depths=(1, 2)))
+    assert prepared.value == sessions.count()
+
+
 def test_a_forest_writes_no_checkpoints():
     assert {part.getCheckpointInterval() for part in training.forest_parts(100, 10)} == {-1}
 
