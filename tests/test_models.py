@@ -118,6 +118,14 @@ def test_a_single_example_can_be_learned(planted, learner):
     assert row["predicted"] == row["actual"]
 
 
+def test_scoring_runs_as_compiled_code(planted, setting):
+    sessions = tasks.complete_sessions(planted)
+    with training.training_set(sessions, tasks.TYPE_FROM_ALL_INPUTS) as examples:
+        network = training.train_mlp(examples, iterations=1)
+    setting("spark.sql.codegen.fallback", "false")
+    assert len(records(network.predict(sessions))) == 901
+
+
 def test_without_sessions_the_model_queries_keep_their_columns(spark, empty_dir, results):
     def shape(query):
         result = query(spark, empty_dir)
