@@ -199,6 +199,11 @@ def test_a_forest_writes_no_checkpoints():
     assert {part.getCheckpointInterval() for part in training.forest_parts(100, 10)} == {-1}
 
 
+def test_only_deep_forests_cache_the_node_of_every_row():
+    caching = [{part.getCacheNodeIds() for part in training.forest_parts(100, depth)} for depth in (5, 10)]
+    assert caching == [{False}, {True}]
+
+
 def test_tuning_chooses_the_depth_that_the_signal_needs(spark, planted):
     tuning = tune_random_forest(tasks.measured_sessions(planted), tasks.TYPE_FROM_MEASURES, SMALL_GRID)
     assert list(tuning.cv_f1) == [Setting(4, 1), Setting(4, 6), Setting(12, 1), Setting(12, 6)]
