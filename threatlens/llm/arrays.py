@@ -59,3 +59,20 @@ def cell_bytes(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = (cells := cells.cast(pa.large_binary())).buffers()
     bounds = np.frombuffer(offsets, np.int64, len(cells) + 1, 8 * cells.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def plane_cells(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Like :func:`binary_cells`, but a cell has the first bytes of all its numbers, then their second, and so on.
+
+    The high bytes of similar numbers then form runs, which compress well even where no number repeats.
+    """
+    planes = np.ascontiguousarray(data.view(np.uint8).reshape(-1, data.itemsize).T)
+    return pc.binary_join_element_wise(*(binary_cells(plane, bounds) for plane in planes), b"")
+
+
+def plane_numbers(cells: pa.Array, kind: type) -> np.ndarray:
+    """The numbers of :func:`plane_cells` end to end."""
+    (data, bounds), width = cell_bytes(cells), np.dtype(kind).itemsize
+    planes = binary_cells(data, bounds_of(np.repeat(np.diff(bounds) // width, width)))
+    by_plane, _ = cell_bytes(planes.take(np.arange(len(planes)).reshape(-1, width).T.ravel()))
+    return np.stack(by_plane.reshape(width, -1), axis=1).ravel().view(kind)

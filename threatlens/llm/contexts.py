@@ -14,18 +14,25 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.llm.arrays import binary_cells, cell_bytes, mix
+from threatlens.llm.arrays import binary_cells, cell_bytes, mix, run_starts
 from threatlens.llm.chaining import PassageRules
-from threatlens.llm.tasks import Columns, beside_texts, map_batches, map_groups, stored, text_slices
+from threatlens.llm.tasks import Columns, beside_texts, map_batches, map_groups, stored, text_slices, texts_of
 from threatlens.llm.words import window_hashes, word_hashes
 
 SEEDS_PER_TILE_SIDE = 512
 CONTEXTS_PER_BATCH = 2048
 
-_CONTEXTS = "doc_id long, seed long, is_open boolean, follows long, target_parts int, source_parts int, context binary"
+# Texts are aligned in blocks that hold about so many pages of sources, and as many of targets for each source.
+PAGES_PER_BLOCK_SIDE, WORDS_PER_PAGE = 64, 4096
+
+_CONTEXTS = (
+    "doc_id long, seed long, is_open boolean, follows long, target_parts int, source_parts int, "
+    "pages long, context binary"
+)
+_PAIRS = "source_id long, targets array<long>, source_pages long, target_pages long"
 
 
 def seed_holders(seeds: DataFrame) -> DataFrame:
@@ -45,37 +52,58 @@ def seed_holders(seeds: DataFrame) -> DataFrame:
     return stored(wanted.agg(F.collect_list(seed).alias("seeds")), "holders")
 
 
-def pair_matches(pairs: DataFrame, holders: DataFrame) -> DataFrame:
-    """Where each pair's open seeds lie in either document. Only a seed that both of them hold becomes a row."""
-    targets = holders.select("doc_id", F.filter("seeds", lambda seed: seed["is_open"]).alias("seeds"))
-    sources = holders.withColumnRenamed("doc_id", "source_id")
-    asked = pairs.join(targets.select("doc_id", F.col("seeds.seed").alias("asked")).hint("merge"), "doc_id")
-    both = asked.join(sources.select("source_id", F.col("seeds.seed").alias("held")).hint("merge"), "source_id")
-    shared = both.select("doc_id", "source_id", F.explode(F.array_intersect("held", "asked")).alias("seed"))
-    own = targets.select("doc_id", F.inline("seeds")).select("doc_id", "seed", "start", "length")
-    other = sources.select("source_id", F.inline("seeds")).selectExpr("source_id", "seed", "start AS source_start")
-    return shared.join(other.hint("merge"), ["source_id", "seed"]).join(own.hint("merge"), ["doc_id", "seed"])
-
-
 def candidate_pairs(holders: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Every ``doc_id`` and earlier ``source_id`` that may have a passage along seeds that are open in the former.
+    """Each ``source_id`` with the later ``targets`` that may have a passage along seeds that are open in them.
 
-    The holders of a seed are compared in tiles of bounded size, which emit only the pairs that pass. Two texts are
+    The holders of a seed are compared in tiles of bounded size, which emit one row per source at most. Two texts are
     compared once for an exact run, at its first open seed: a run is either a passage or ends well within that context.
     """
     leading = holders.withColumn("seeds", F.filter("seeds", lambda seed: ~seed["is_implied"])).where("size(seeds) > 0")
     brief = leading.withColumn("seeds", F.transform("seeds", lambda seed: seed.dropFields("length", "is_implied")))
-    work = texts.join(beside_texts(brief, "leading-seeds"), "doc_id")
+    work = texts_of(leading, texts).join(beside_texts(brief, "leading-seeds"), "doc_id")
     contexts = map_batches(work, partial(_contexts, rules), _CONTEXTS)
 
-    target, source = (F.pmod(F.hash("doc_id"), F.col(parts)) for parts in ("target_parts", "source_parts"))
+    target, source = (_part_of(F.col("doc_id"), parts) for parts in ("target_parts", "source_parts"))
     targets, sources = (F.sequence(F.lit(0), F.col(parts) - 1) for parts in ("target_parts", "source_parts"))
     row, column = F.transform(sources, lambda s: F.array(target, s)), F.transform(targets, lambda t: F.array(t, source))
     own_tiles = F.when(F.col("is_open"), F.array_union(row, column)).otherwise(column)
     tiles = contexts.withColumn("tile", F.explode(own_tiles))
     roles = {"is_target": F.col("is_open") & (F.col("tile")[0] == target), "is_source": F.col("tile")[1] == source}
     groups = tiles.withColumns(roles).groupBy("seed", "tile")
-    return stored(map_groups(groups, partial(_compare, rules), "doc_id long, source_id long").distinct(), "pairs")
+    return stored(map_groups(groups, partial(_targets_by_source, rules), _PAIRS), "pairs")
+
+
+def pair_blocks(pairs: DataFrame) -> DataFrame:
+    """Deal the pairs into blocks of bounded size, each pair into one, as a stored table.
+
+    A ``block`` has one row for each ``doc_id`` in it, which lists the ``targets`` that it is a source for there.
+    Sources with the same last target form a family and share their blocks, for they tend to share the others too.
+    """
+    sources = pairs.groupBy("source_id").agg(
+        F.max(F.array_max("targets")).alias("family"),
+        F.max("source_pages").alias("source_pages"),
+        F.sum("target_pages").alias("target_pages"),
+    )
+    families = sources.groupBy("family").agg(
+        F.ceil(F.sum("source_pages") / PAGES_PER_BLOCK_SIDE).alias("source_parts"),
+        F.ceil(F.max("target_pages") / PAGES_PER_BLOCK_SIDE).alias("target_parts"),
+    )
+    placed = pairs.select("source_id", "targets").hint("merge").join(sources.join(families, "family"), "source_id")
+    parts = F.array_distinct(F.transform("targets", lambda target: _part_of(target, "target_parts")))
+    dealt = placed.withColumn("part", F.explode(parts)).select(
+        F.xxhash64("family", _part_of(F.col("source_id"), "source_parts"), "part").alias("block"),
+        F.col("source_id").alias("doc_id"),
+        F.filter("targets", lambda target: _part_of(target, "target_parts") == F.col("part")).alias("targets"),
+    )
+    united = F.array_distinct(F.flatten(F.collect_set("targets"))).alias("targets")
+    listed = dealt.groupBy("block", "doc_id").agg(united)
+    targets = listed.groupBy("block").agg(united).select("block", F.explode("targets").alias("doc_id"))
+    return stored(listed.join(targets, ["block", "doc_id"], "full"), "blocks")
+
+
+def _part_of(doc_id: Column, parts: str) -> Column:
+    """Parts are ranges of hashes, so that the documents of one part stay together when they are divided anew."""
+    return F.shiftright(F.pmod(F.xxhash64(doc_id), 2**31) * F.col(parts), 31).cast("int")
 
 
 def _in_source(rules: PassageRules) -> int:
@@ -98,7 +126,21 @@ def _contexts(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterato
             own = hashes.take(bounds[owners, None] + places, mode="clip")
             context = np.where(inside, own, mix(ids.view(np.uint64))[:, None]).astype(np.uint32)
             cells = binary_cells(context.ravel(), np.arange(len(ids) + 1) * len(around))
-            yield {"doc_id": ids, **seeds, "context": cells}
+            yield {"doc_id": ids, **seeds, "pages": np.diff(bounds)[owners] // WORDS_PER_PAGE + 1, "context": cells}
+
+
+def _targets_by_source(rules: PassageRules, tile: pa.Table) -> Columns:
+    """A tile's pairs listed by source, with the pages of the texts on either side."""
+    pairs, ids = _compare(rules, tile), tile["doc_id"].to_numpy()
+    by_source, by_id = np.lexsort((pairs["doc_id"], pairs["source_id"])), np.argsort(ids)
+    targets, sources = pairs["doc_id"][by_source], pairs["source_id"][by_source]
+    ids, pages, firsts = ids[by_id], tile["pages"].to_numpy()[by_id], np.flatnonzero(run_starts(sources))
+    return {
+        "source_id": sources[firsts],
+        "targets": pa.ListArray.from_arrays(np.append(firsts, len(targets)).astype(np.int32), targets),
+        "source_pages": pages[np.searchsorted(ids, sources[firsts])],
+        "target_pages": np.add.reduceat(pages[np.searchsorted(ids, targets)], firsts),
+    }
 
 
 def _compare(rules: PassageRules, tile: pa.Table) -> Columns:

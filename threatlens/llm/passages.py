@@ -7,9 +7,9 @@
 4. Each chain is aligned with an excerpt of its source, which gives the passage and its identity.
 5. Seeds can belong to sources that hold only pieces of a passage. Such stretches are joined once
    more, by all their windows of ``min_words``. So no exact repeat of that length is missed.
-6. Shared seeds that still lie outside the passages are joined to all their earlier occurrences, and
-   these matches are chained and aligned too. Only places where no passage is possible are left out,
-   such as a common line amid unrelated text.
+6. Shared seeds that still lie outside the passages meet all their earlier occurrences. Only places where
+   no passage is possible are left out, such as a common line amid unrelated text. These matches are chained
+   and aligned within blocks of texts, so neither they nor the pairs of documents become rows.
 
 Earlier means a smaller ``doc_id``; repetition within one document is left to the quality rules.
 Null and empty texts have no passages, and long ones are read whole. Rows without ``doc_id`` take no
@@ -30,21 +30,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.arrays import binary_cells, bounds_of, cell_bytes, mix, ranges, run_starts
-from threatlens.llm.chaining import PassageRules, align_chain, collinear_chains, merge_spans, possible_spans
-from threatlens.llm.contexts import candidate_pairs, pair_matches, seed_holders
+from threatlens.llm.arrays import bounds_of, mix, plane_cells, plane_numbers, ranges, run_starts
+from threatlens.llm.chaining import Passage, PassageRules, align_chain, collinear_chains, merge_spans, possible_spans
+from threatlens.llm.contexts import candidate_pairs, pair_blocks, seed_holders
 from threatlens.llm.tasks import (
     Columns,
     beside_texts,
-    is_small,
-    map_batches,
     map_groups,
     map_texts,
     one_text_per_id,
     scratch_tables,
     stored,
+    texts_of,
 )
-from threatlens.llm.words import SPACE, WORD, window_hashes, word_hashes, words
+from threatlens.llm.words import SPACE, WORD, window_hashes, word_bounds, word_hashes, words
 from threatlens.operators.shaping import evaluate_once
 
 CHAINS_PER_SOURCE_ROW = 256
@@ -52,10 +51,12 @@ TEXT_BYTES_PER_BUCKET = 2**21
 SEED_PASSES = 3
 
 Runs = Iterable[tuple[int, list[list[int]]]]
+Pieces = Iterator[tuple[int, int, int, float, int]]
 
 _PLACE_TYPES = {"doc_id": np.int64, "start": np.int32, "length": np.int32}
 _SEED_TYPES = _PLACE_TYPES | {"seed": np.int64}
 _MATCH_TYPES = _PLACE_TYPES | {"source_id": np.int64, "source_start": np.int32, "is_first": bool, "is_common": bool}
+_HELD_SEED = ("start", "seed", "is_open")
 _CHAINS = (
     "doc_id long, stretches array<array<int>>, regions array<array<int>>, shared array<array<int>>, "
     "chains array<struct<source_id: long, excerpt_start: int, excerpt_words: int, fragments: array<array<int>>>>"
@@ -67,6 +68,7 @@ _ALIGNED = (
     "passages array<struct<start: int, end: int, source_start: int, identity: double, source_id: long>>, "
     "windows array<struct<start: int, length: int, seed: long, is_found: boolean>>"
 )
+_PIECES = "doc_id long, text_hash long, start int, end int, source_start int, identity double, source_id long"
 
 
 def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -84,10 +86,7 @@ def find_passages(documents: DataFrame, rules: PassageRules = PassageRules()) ->
     missed = windows.where("NOT is_found").join(_first_occurrences(windows), "seed").where("source_id < doc_id")
     exact = missed.withColumns({"end": F.col("start") + F.col("length"), "identity": F.lit(1.0)})
     found = stored(pieces.union(exact.select(*pieces.columns)), "passages")
-
-    chained = _further_chains(texts, chained, found, rules)
-    aligned = _alignments(chained.withColumn("stretches", F.slice("stretches", 1, 0)), texts, rules)
-    return _join_touching(found.union(aligned.select("doc_id", "text_hash", F.inline("passages"))))
+    return _join_touching(found.union(_further_passages(texts, chained, found, rules)))
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -141,8 +140,8 @@ def _from_first_matches(texts: DataFrame, k: int, step: Callable[[Runs], Columns
         return stored(result, "matched")
 
 
-def _further_chains(texts: DataFrame, chained: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each document's chains of the seeds that no passage ``found`` explains, with all earlier occurrences.
+def _further_passages(texts: DataFrame, chained: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages along the seeds that none of those ``found`` explains, from all their earlier occurrences.
 
     Their number grows with the square of a seed's holders. So the regions around common seeds are first
     narrowed to where enough short runs are shared for a passage, and the holders to the pairs whose
@@ -156,13 +155,57 @@ def _further_chains(texts: DataFrame, chained: DataFrame, found: DataFrame, rule
     work = texts.join(beside_texts(spans, "narrow-regions"), "doc_id")
     with scratch_tables(texts.sparkSession, "region-seeds") as store:
         holders = seed_holders(store(map_texts(work, partial(_region_seeds, rules.seed_words), _SEEDS)))
-    matches = pair_matches(candidate_pairs(holders, texts, rules), holders)
-    listed = _by_document(matches.withColumns({"is_first": F.lit(False), "is_common": F.lit(False)}))
-    return stored(map_batches(listed, partial(_chain_listed, rules), _CHAINS), "further-chains")
-
-
-def _by_document(matches: DataFrame) -> DataFrame:
-    return matches.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*_MATCH_TYPES)).alias("matches"))
+    blocks = pair_blocks(candidate_pairs(holders, texts, rules))
+    seeds = F.transform("seeds", lambda seed: F.struct(*(seed[name].alias(name) for name in _HELD_SEED)))
+    paired = texts_of(blocks, texts).join(holders.withColumn("seeds", seeds).hint("merge"), "doc_id")
+    work = paired.withColumn("text_hash", F.xxhash64("text")).join(blocks.hint("merge"), "doc_id")
+    return stored(map_groups(work.groupBy("block"), partial(_align_block, rules), _PIECES), "further-passages")
+
+
+def _align_block(rules: PassageRules, block: pa.Table) -> Columns:
+    """Match, chain and align each target's open seeds with its sources. Only its outermost passages are returned."""
+    ids, texts = block["doc_id"].to_pylist(), [text.as_py().lower() for text in block["text"].cast(pa.binary())]
+    sources = defaultdict(list)
+    for row, targets in enumerate(block["targets"].to_pylist()):
+        if targets:
+            places = defaultdict(list)
+            for start, seed, _ in _held_seeds(block, row):
+                places[seed].append(start)
+            source = (ids[row], texts[row], word_bounds(texts[row]), places)
+            for doc_id in targets:
+                sources[doc_id].append(source)
+    pieces = {name: [] for name in ("doc_id", "text_hash", *Passage._fields, "source_id")}
+    for row, doc_id in enumerate(ids):
+        if doc_id in sources:
+            asked = [(start, seed) for start, seed, is_open in _held_seeds(block, row) if is_open]
+            for passage in _outermost(_align_sources(texts[row].split(), asked, sources[doc_id], rules)):
+                piece = (doc_id, block["text_hash"][row].as_py(), *passage)
+                for column, value in zip(pieces.values(), piece, strict=True):
+                    column.append(value)
+    return pieces
+
+
+def _held_seeds(block: pa.Table, row: int) -> list[tuple[int, int, bool]]:
+    fields = block["seeds"][row].values.flatten()
+    return sorted(zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields), strict=True))
+
+
+def _align_sources(target: list[bytes], asked: list[tuple], sources: list[tuple], rules: PassageRules) -> Pieces:
+    """The passages of a target's words along the seeds ``asked`` for, wherever one of its ``sources`` has them."""
+    for source_id, text, bounds, places in sources:
+        matches = ((x, source_id, y, rules.seed_words) for x, seed in asked for y in places.get(seed, ()))
+        for _, first, length, fragments in _chains(matches, rules):
+            excerpt = text[bounds[first] : bounds[min(first + length, len(bounds) - 1)]]
+            yield from _align_excerpt(target, rules, source_id, first, fragments, excerpt)
+
+
+def _outermost(passages: Pieces) -> Pieces:
+    """The passages that lie within no other. Of those over the same words, the one with the first source stays."""
+    reached = 0
+    for passage in sorted(passages, key=lambda each: (each[0], -each[1], each[-1], each)):
+        if passage[1] > reached:
+            reached = passage[1]
+            yield passage
 
 
 def _narrow_regions(rules: PassageRules, runs: Runs) -> Columns:
@@ -234,12 +277,12 @@ def _packed(columns: Columns, bucket: np.ndarray, owners: np.ndarray) -> Columns
     """One row of packed columns for each bucket. In the order of their ``owners``, ids repeat and compress well."""
     order = np.lexsort((owners, bucket))
     firsts = np.flatnonzero(run_starts(bucket[order]))
-    cells = {name: binary_cells(column[order], np.append(firsts, len(order))) for name, column in columns.items()}
+    cells = {name: plane_cells(column[order], np.append(firsts, len(order))) for name, column in columns.items()}
     return {"bucket": bucket[order[firsts]].astype(np.int64), **cells}
 
 
 def _unpacked(cells: pa.Table, types: dict) -> Columns:
-    return {name: cell_bytes(cells[name].combine_chunks())[0].view(kind) for name, kind in types.items()}
+    return {name: plane_numbers(cells[name].combine_chunks(), kind) for name, kind in types.items()}
 
 
 def _seed_cells(k: int, buckets: int, share: int, rows: pa.RecordBatch) -> Columns:
@@ -315,13 +358,6 @@ def _match_runs(k: int, matches: Columns) -> Runs:
     return zip(doc_id[firsts[edges]].tolist(), own, strict=True)
 
 
-def _chain_listed(rules: PassageRules, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        listed = batch["matches"].flatten()
-        matches = {name: listed.field(name).to_numpy(zero_copy_only=False) for name in _MATCH_TYPES}
-        yield _chain_documents(rules, _match_runs(rules.seed_words, matches))
-
-
 def _chain_documents(rules: PassageRules, runs: Runs) -> Columns:
     found = {"doc_id": [], "stretches": [], "regions": [], "shared": [], "chains": []}
     for doc_id, matches in runs:
@@ -348,10 +384,16 @@ def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules)
         if bisect_left(common, start) < bisect_left(common, end)
     )
     covered = merge_spans((start, start + length) for start, length, _, _, is_first, *_ in matches if not is_first)
-    diagonals, fragments = defaultdict(list), defaultdict(list)
-    for start, _, source_id, source_start, *_, matched in matches:
-        if source_id != doc_id:
-            diagonals[source_id, source_start - start].append((start, start + matched))
+    stretches = [[start, end] for start, end in covered if end - start >= rules.min_words]
+    repeats = ((x, source_id, y, matched) for x, _, source_id, y, *_, matched in matches if source_id != doc_id)
+    return stretches, regions, shared, _chains(repeats, rules)
+
+
+def _chains(matches: Iterable[tuple[int, int, int, int]], rules: PassageRules) -> list[tuple]:
+    """The chains of one document's ascending matches, each with its source and the excerpt that it needs of it."""
+    reach, diagonals, fragments = rules.min_words, defaultdict(list), defaultdict(list)
+    for start, source_id, source_start, matched in matches:
+        diagonals[source_id, source_start - start].append((start, start + matched))
     for (source_id, shift), spans in diagonals.items():
         fragments[source_id] += [(start, start + shift, end - start) for start, end in merge_spans(spans)]
     chains = []
@@ -359,21 +401,22 @@ def _chain_document(doc_id: int, matches: list[list[int]], rules: PassageRules)
         for chain in collinear_chains(own, rules):
             first, last = max(chain[0][1] - reach, 0), chain[-1][1] + chain[-1][2] + reach
             chains.append((source_id, first, last - first, [[x, y - first, n] for x, y, n in chain]))
-    return [[start, end] for start, end in covered if end - start >= rules.min_words], regions, shared, chains
+    return chains
 
 
 def _alignments(chained: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Align the chains. Their excerpts are stored first, so that sources and targets never fill the disk together."""
     chained = chained.where("size(stretches) + size(chains) > 0").drop("regions", "shared")
-    involved = chained.select(F.explode(F.array_union(F.array("doc_id"), "chains.source_id")).alias("doc_id"))
-    if is_small(involved := stored(involved.distinct(), "involved")):
-        texts = texts.join(F.broadcast(involved), "doc_id", "left_semi")
-    work = chained.drop("chains").join(_excerpts(chained, texts), "doc_id", "left").join(texts, "doc_id")
-    work = work.withColumn("text_hash", F.xxhash64("text"))
-    return stored(map_texts(work, partial(_align_documents, rules), _ALIGNED), "alignments")
+    with scratch_tables(texts.sparkSession, "excerpts") as store:
+        excerpts = store(_excerpts(chained, texts)).groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))
+        # Excerpts of one source compress so well that Spark would take them for small enough to broadcast.
+        work = chained.drop("chains").join(excerpts.hint("merge"), "doc_id", "left")
+        work = work.join(texts_of(chained, texts), "doc_id").withColumn("text_hash", F.xxhash64("text"))
+        return stored(map_texts(work, partial(_align_documents, rules), _ALIGNED), "alignments")
 
 
 def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's chains with the words of the source around them.
+    """Every chain with the words of the source around it.
 
     A source is split into words once for a bounded number of chains, and only excerpts travel on.
     """
@@ -383,11 +426,20 @@ def _excerpts(chained: DataFrame, texts: DataFrame) -> DataFrame:
     requests = salted.groupBy("source_id", F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")).agg(
         F.collect_list(F.struct("doc_id", "excerpt_start", "excerpt_words", "fragments")).alias("requests")
     )
-    sources = requests.join(texts.toDF("source_id", "text"), "source_id")
+    quoted = texts_of(chains.select(F.col("source_id").alias("doc_id")), texts)
+    sources = requests.join(quoted.toDF("source_id", "text"), "source_id")
     asked = evaluate_once(sources, words=words(F.col("text"))).select("source_id", "words", F.inline("requests"))
     excerpt = F.array_join(F.slice("words", F.col("excerpt_start") + 1, "excerpt_words"), " ")
     chain = F.struct("source_id", "excerpt_start", "fragments", excerpt.cast("binary").alias("excerpt"))
-    return asked.select("doc_id", chain.alias("chain")).groupBy("doc_id").agg(F.collect_list("chain").alias("chains"))
+    return asked.select("doc_id", chain.alias("chain"))
+
+
+def _align_excerpt(
+    target: list[bytes], rules: PassageRules, source_id: int, excerpt_start: int, fragments: list, excerpt: bytes
+) -> Pieces:
+    """The passages along one chain, each with its place in the whole source and then that source's id."""
+    for passage in align_chain(target, excerpt.lower().split(), fragments, rules):
+        yield (*passage._replace(source_start=passage.source_start + excerpt_start), source_id)
 
 
 def _align_documents(rules: PassageRules, rows: pa.RecordBatch) -> Columns:
@@ -400,9 +452,7 @@ def _align_documents(rules: PassageRules, rows: pa.RecordBatch) -> Columns:
     for row, text in enumerate(rows["text"].cast(pa.binary())):
         target, found = text.as_py().lower().split(), []
         for chain in rows["chains"][row].as_py() or []:
-            for passage in align_chain(target, chain["excerpt"].lower().split(), chain["fragments"], rules):
-                in_source = passage._replace(source_start=passage.source_start + chain["excerpt_start"])
-                found.append((*in_source, chain["source_id"]))
+            found += _align_excerpt(target, rules, **chain)
         window_starts = unexplained[bounds[row] : bounds[row] + max(len(target) - rules.min_words + 1, 0)]
         for start, end in rows["stretches"][row].as_py():
             window_starts[start : end - rules.min_words + 1] = True

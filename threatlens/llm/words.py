@@ -34,6 +34,12 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def word_bounds(text: bytes) -> np.ndarray:
+    """The byte at which each word of a text begins, followed by the text's end."""
+    edges = np.flatnonzero(np.diff(is_space(np.frombuffer(text, np.uint8)), prepend=True))
+    return np.append(edges[::2], len(text))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A-Z lowered, and the bounds of each text's words among them."""
     data, text_bounds = spaced_bytes(pc.ascii_lower(texts))
