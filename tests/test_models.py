@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, records, supplied, table, tuples
 from threatlens.ml import evaluation, tasks, training
 from threatlens.ml import tuning as forest_tuning
+from threatlens.ml.pruning import prune_forest
 from threatlens.ml.tuning import Grid, Setting, tune_random_forest
 from threatlens.operators.sampling import mark_split, split_train_test
 from threatlens.plans import modelling
@@ -195,6 +196,40 @@ def test_cross_validation_prepares_each_row_once(spark, planted):
     assert prepared.value == sessions.count()
 
 
+def test_large_folds_get_the_same_scores_without_growing_the_shallow_forest(planted, monkeypatch):
+    grown, fit = [], training.TrainingSet.fit
+
+    def recording(examples, *learners):
+        grown.extend(learner.getMaxDepth() for learner in learners)
+        return fit(examples, *learners)
+
+    monkeypatch.setattr(training.TrainingSet, "fit", recording)
+    sessions, grid = tasks.measured_sessions(planted), Grid(trees=(4,), depths=(2, 6, 7), folds=2)
+    apart = forest_tuning.cross_validate(sessions, tasks.TYPE_FROM_MEASURES, grid)
+    assert sorted(grown) == [2, 2, 6, 6, 7, 7]
+    grown.clear()
+    monkeypatch.setattr(forest_tuning, "ROWS_WORTH_PRUNING", 1, raising=False)
+    assert forest_tuning.cross_validate(sessions, tasks.TYPE_FROM_MEASURES, grid) == apart
+    assert sorted(grown) == [6, 6, 7, 7]
+
+
+@pytest.mark.parametrize("task", [tasks.TYPE_FROM_MEASURES, tasks.TYPE_FROM_ALL_INPUTS])
+def test_a_pruned_forest_is_the_one_grown_to_that_depth(spark, planted, task):
+    sessions = tasks.complete_sessions(planted)
+    with training.training_set(sessions, task, rows_per_task=500) as examples:
+        deep, shallow = (training.train_random_forest(examples, trees=30, depth=depth) for depth in (10, 5))
+    pruned = prune_forest(spark, deep, 5)
+
+    def splits(forest):
+        return [part.toDebugString.splitlines()[1:] for part in forest.models]
+
+    def votes(forest):
+        return dict(forest.with_votes(sessions).select("session_id", "votes").collect())
+
+    assert splits(pruned) == splits(shallow) != splits(deep)
+    assert votes(pruned) == votes(shallow)
+
+
 def test_a_forest_writes_no_checkpoints():
     assert {part.getCheckpointInterval() for part in training.forest_parts(100, 10)} == {-1}
 
